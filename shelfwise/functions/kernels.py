@@ -70,8 +70,15 @@ class Ridge:
         sums = [None] * len(sizes)
         for row in np.flatnonzero(~is_whole):
             sums[row] = self._normal_equations(*problems(np.array([row]), sizes[row])).ravel()
-        result = rows.select(["id", "n_ratings", "feeds"]).append_column("features", to_lists(solved))
-        return result.append_column("sums", pa.array(sums, pa.list_(pa.float64())))
+        return pa.table(
+            {
+                "id": rows["id"],
+                "n_ratings": rows["n_ratings"],
+                "feeds": rows["feeds"].cast(pa.list_(pa.int32())),
+                "features": to_lists(solved),
+                "sums": pa.array(sums, pa.list_(pa.float64())),
+            }
+        )
 
     def solve_sums(self, sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
         """``features`` from the added-up ``sums`` of all of an id's pieces."""
@@ -105,6 +112,7 @@ def top_in_tile(requests: pa.Table, offers: pa.Table, k: int) -> pa.Table:
     if not requests.num_rows or not offers.num_rows:
         return _matches(requests, offers, np.zeros((0, k), dtype=np.int64), np.zeros((0, k)))
     queries, items = to_matrix(requests["features"]), to_matrix(offers["features"])
+    k = min(k, len(items))
     longest_first = np.argsort(-np.linalg.norm(items, axis=1))
     offers, items = offers.take(longest_first), items[longest_first]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 WORD_RUN = r"[\p{L}\p{N}_]+"
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
-NON_TERM_RUN = "[^a-zA-Z0-9]+"
+TERM_RUN = "[a-zA-Z0-9]+"
 
 
 def space_pieces(line: Column) -> Column:
@@ -29,10 +29,14 @@ def words(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(WORD_RUN), 0)
 
 
-def terms(text: Column) -> Column:
-    """Lowercased runs of ASCII letters and digits.
+def term_runs(text: Column) -> Column:
+    """Runs of ASCII letters and digits, in their original case.
 
-    Other characters are blanked first, since some non-ASCII capitals lowercase to ASCII.
+    Lowercase them only afterwards: some non-ASCII capitals have ASCII lowercase forms.
     """
-    plain = F.lower(F.regexp_replace(text, NON_TERM_RUN, " "))
-    return F.array_remove(F.split(plain, " "), "")
+    return F.regexp_extract_all(text, F.lit(TERM_RUN), 0)
+
+
+def distinct_terms(text: Column) -> Column:
+    """The lowercased ``term_runs``, each once."""
+    return F.array_distinct(F.transform(term_runs(text), F.lower))

@@ -6,28 +6,31 @@ import dataclasses
 from functools import cached_property
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.records import is_finite
-from shelfwise.operators import dictionaries
-from shelfwise.operators.dictionaries import per_kind
+from shelfwise.operators.dictionaries import MAX_CODE, per_kind
 from shelfwise.operators.factor_model import VECTOR_COLUMNS, AlsParams, FactorModel
 from shelfwise.operators.least_squares import Side
 from shelfwise.operators.ratings import PAIR
-from shelfwise.plans.lookup import Lookup, key_sizes
+from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.parallel import side_by_side, task_count
+from shelfwise.plans.skew import harmless_rows
 from shelfwise.plans.workspace import materialize, materialize_counted
 
 # MLlib sends a message between every two blocks and holds each block in one task's memory.
 MLLIB_RATINGS_PER_BLOCK = 2_000_000
 MLLIB_MAX_BLOCKS = 1000
 
+# MLlib starts up faster, which outweighs the wait for an id of a few times the harmless size.
+MLLIB_SKEW_ALLOWANCE = 5
+
 ITERATIONS_PER_CHECKPOINT = 5
 
-# Suits sparse shop data, where picking an item says more than the stars given to it.
-IMPLICIT_PARAMS = AlsParams(rank=16, iterations=10, penalty=0.1, confidence=4.0)
+# For shop data in which picking an item says more than the stars given to it.
+CHOICE_PARAMS = AlsParams(rank=10, iterations=10, penalty=0.3, confidence=4.0)
 
 
 class Trainer:
@@ -40,23 +43,37 @@ class Trainer:
     def __init__(self, ratings: DataFrame):
         self._spark = ratings.sparkSession
         usable = ratings.where(is_finite("rating")).select(*PAIR, "rating").dropna()
-        self.ratings, self.n_ratings = materialize_counted(usable)
+        self._ratings, self.n_ratings = materialize_counted(usable)
         self._n_blocks = task_count(self._spark, self.n_ratings, MLLIB_RATINGS_PER_BLOCK)
+        self._ids = per_kind(self._spark, self._number_ids)
+
+    @property
+    def ratings(self) -> DataFrame:
+        """The training ratings, spread evenly for scoring."""
+        return self._ratings.repartition(self._n_blocks)
+
+    @property
+    def suits_mllib(self) -> bool:
+        fair_share = self.n_ratings / max(self._n_blocks, MLLIB_SKEW_ALLOWANCE)
+        bearable = max(MLLIB_SKEW_ALLOWANCE * harmless_rows(self._spark), fair_share)
+        return 0 < self.n_ratings <= MLLIB_MAX_BLOCKS * MLLIB_RATINGS_PER_BLOCK and all(
+            ids.top_load <= bearable and ids.measures["parts"] * ids.measures["slots"] <= MAX_CODE
+            for ids in self._ids.values()
+        )
 
     def fit(self, params: AlsParams) -> FactorModel:
-        if self._suits_mllib:
+        if self.suits_mllib:
             return self._fit_with_mllib(params)
         return self.resume(self.untrained(params), params.iterations)
 
     def fit_all(self, grid: list[AlsParams]) -> list[FactorModel]:
-        """One model per parameter set, several at a time."""
-        self._prepare()
-        return side_by_side(self._spark, self.fit, grid, width=5)
+        """One model per parameter set. After the first has prepared the data, the others overlap."""
+        return [self.fit(grid[0]), *side_by_side(self._spark, self.fit, grid[1:])]
 
     def untrained(self, params: AlsParams) -> FactorModel:
         """Random vectors for all users and items."""
         features = vectors.random_vector("id", params.rank, params.seed)
-        users, items = (sizes.table.toDF("id", "n_ratings").withColumn("features", features) for sizes in self._sizes.values())
+        users, items = (ids.table.withColumn("features", features) for ids in self._ids.values())
         return FactorModel.of(users, items, dataclasses.replace(params, iterations=0))
 
     def resume(self, model: FactorModel, iterations: int) -> FactorModel:
@@ -71,30 +88,30 @@ class Trainer:
             users = user_side.solve(items, params.penalty, params.confidence)
         return FactorModel.of(users, items, params)
 
-    def _prepare(self) -> object:
-        """Compute what all fits share, before threads race to do so."""
-        return self._encoded if self._suits_mllib else self._sides
-
     @cached_property
-    def _sizes(self) -> dict[str, Lookup]:
-        return per_kind(self._spark, lambda kind: key_sizes(self.ratings, f"{kind}_id", "n_ratings"))
+    def _sides(self) -> tuple[Side, Side]:
+        users, items = side_by_side(self._spark, lambda columns: Side(self._ratings, *columns), [PAIR, PAIR[::-1]])
+        side_by_side(self._spark, lambda sides: Side.feed(*sides), [(users, items), (items, users)])
+        return users, items
 
-    @property
-    def _suits_mllib(self) -> bool:
-        return 0 < self.n_ratings <= MLLIB_MAX_BLOCKS * MLLIB_RATINGS_PER_BLOCK and not any(
-            sizes.has_hot_key or sizes.top_load > MLLIB_RATINGS_PER_BLOCK for sizes in self._sizes.values()
+    def _number_ids(self, kind: str) -> Lookup:
+        """Each id's rating count and its place in the stored table, from which ``_code`` follows."""
+        ids = (
+            self._ratings.groupBy(F.col(f"{kind}_id").alias("id"))
+            .agg(F.count("*").alias("n_ratings"))
+            .sortWithinPartitions("id")
+            .withColumns({"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id() % 2**33})
         )
+        return Lookup(ids, "id", load="n_ratings", measures={"parts": F.max("part") + 1, "slots": F.max("slot") + 1})
 
-    @cached_property
-    def _codes(self) -> dict[str, Lookup]:
-        sizes = self._sizes
-        return per_kind(self._spark, lambda kind: dictionaries.code_lookup(dictionaries.assign_codes(sizes[kind].table, kind), kind))
-
-    @cached_property
-    def _encoded(self) -> DataFrame:
-        return dictionaries.attach_codes(self.ratings, self._codes).select("user_code", "item_code", "rating")
+    def _code(self, kind: str) -> Column:
+        """A unique 32-bit stand-in for the id, as MLlib requires; it costs no shuffle."""
+        return (F.col("slot") * self._ids[kind].measures["parts"] + F.col("part")).cast("int").alias(kind)
 
     def _fit_with_mllib(self, params: AlsParams) -> FactorModel:
+        encoded = self._ratings
+        for kind, ids in self._ids.items():
+            encoded = ids.join(encoded, self._code(kind), by=f"{kind}_id")
         fitted = ALS(
             rank=params.rank,
             maxIter=params.iterations,
@@ -104,29 +121,22 @@ class Trainer:
             seed=params.seed,
             numUserBlocks=self._n_blocks,
             numItemBlocks=self._n_blocks,
-            userCol="user_code",
-            itemCol="item_code",
-        ).fit(self._encoded)
+        ).fit(encoded)
         factors = {"user": fitted.userFactors, "item": fitted.itemFactors}
 
         def decoded(kind: str) -> Lookup:
-            codes = self._codes[kind].table.toDF("id", "n_ratings", "code")
-            return Lookup(factors[kind].toDF("code", "features").join(codes, "code").select(*VECTOR_COLUMNS), "id")
+            codes = self._ids[kind].table.select("id", "n_ratings", self._code(kind))
+            return Lookup(factors[kind].toDF(kind, "features").join(codes, kind).select(*VECTOR_COLUMNS), "id")
 
         return FactorModel(*per_kind(self._spark, decoded).values(), params)
 
-    @cached_property
-    def _sides(self) -> tuple[Side, Side]:
-        users, items = side_by_side(self._spark, lambda columns: Side(self.ratings, *columns), [PAIR, PAIR[::-1]])
-        side_by_side(self._spark, lambda sides: Side.feed(*sides), [(users, items), (items, users)])
-        return users, items
-
 
 def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
     """A model of the finite ratings in ``user_id, item_id, rating``."""
     return Trainer(ratings).fit(params)
 
 
-def train_on_choices(ratings: DataFrame, params: AlsParams = IMPLICIT_PARAMS) -> FactorModel:
+def train_on_choices(ratings: DataFrame, params: AlsParams = CHOICE_PARAMS, popularity: float = 1.0) -> FactorModel:
     """A model of which items users pick; how they rate them, and how often, is ignored."""
-    return train(ratings.select(*PAIR).distinct().withColumn("rating", F.lit(1.0)), params)
+    picks = materialize(ratings.select(*PAIR).distinct())
+    return train(picks.withColumn("rating", F.lit(1.0)), params).favouring_popular(picks, popularity)

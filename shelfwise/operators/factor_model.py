@@ -13,13 +13,15 @@ from shelfwise.functions.records import is_finite
 from shelfwise.operators.least_squares import fit_vectors
 from shelfwise.operators.matching import approximate_matches, best_matches
 from shelfwise.operators.ratings import PAIR
+from shelfwise.plans.frames import small_table
 from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.parallel import side_by_side
 from shelfwise.plans.workspace import materialize
 from shelfwise.sources.versioned import Versions
 
 VECTOR_COLUMNS = ["id", "n_ratings", "features"]
 LIST_COLUMNS = ["user_id", "pos", "item_id", "score"]
-PARAMS_SCHEMA = "struct<rank: int, iterations: int, penalty: double, confidence: double, seed: bigint>"
+PARAMS_SCHEMA = "rank int, iterations int, penalty double, confidence double, seed bigint"
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,10 @@ class FactorModel:
 
     @classmethod
     def of(cls, users: DataFrame, items: DataFrame, params: AlsParams, is_stored: bool = False) -> FactorModel:
-        sides = (Lookup(side.select(*VECTOR_COLUMNS), "id", is_stored=is_stored) for side in (users, items))
-        return cls(*sides, params)
+        def lookup(side: DataFrame) -> Lookup:
+            return Lookup(side.select(*VECTOR_COLUMNS), "id", is_stored=is_stored)
+
+        return cls(*side_by_side(users.sparkSession, lookup, (users, items)), params)
 
     def vectors(self) -> DataFrame:
         """Both sides as one table: ``side, id, n_ratings, features``."""
@@ -68,7 +72,8 @@ class FactorModel:
         """
         queries = self.users.table
         if users is not None:
-            queries = materialize(queries.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi"))
+            wanted = users.select(F.col("user_id").alias("id")).distinct()
+            queries = materialize(queries.join(wanted, "id", "left_semi"))
         skip = None if seen is None else seen.select(*PAIR)
         return best_matches(queries, self.items.table, k, skip).toDF(*LIST_COLUMNS)
 
@@ -83,6 +88,21 @@ class FactorModel:
         cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("score")))
         return nearest.withColumn("score", cosine).toDF("item_id", "pos", "neighbour_id", "similarity")
 
+    def favouring_popular(self, picks: DataFrame, weight: float) -> FactorModel:
+        """The model with one more dimension, which adds a popularity prior to every score.
+
+        The prior is ``weight`` times the root of the share of users who have the item among the
+        distinct ``picks``. It carries the users whose own picks are too few to say much.
+        """
+        n_users = max(1, picks.select("user_id").distinct().count())
+        shares = picks.groupBy(F.col("item_id").alias("id")).agg(F.sqrt(F.count("*") / n_users).alias("prior"))
+        extended = F.array_append("features", F.coalesce("prior", F.lit(0.0)).cast("float"))
+        return FactorModel.of(
+            self.users.table.withColumn("prior", F.lit(weight)).withColumn("features", extended),
+            self.items.table.join(shares, "id", "left").withColumn("features", extended),
+            dataclasses.replace(self.params, rank=self.params.rank + 1),
+        )
+
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """``id, n_ratings, features`` for the unknown users who rated known items, without training."""
         usable = self.items.join(ratings.where(is_finite("rating")), how="left_semi", by="item_id")
@@ -91,7 +111,8 @@ class FactorModel:
 
 
 def both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
-    return users.select(F.lit("user").alias("side"), *VECTOR_COLUMNS).union(items.select(F.lit("item"), *VECTOR_COLUMNS))
+    labelled = users.select(F.lit("user").alias("side"), *VECTOR_COLUMNS)
+    return labelled.union(items.select(F.lit("item"), *VECTOR_COLUMNS))
 
 
 class ModelStore:
@@ -99,7 +120,9 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._users, self._items, self._params = (Versions(spark, f"{path}/{part}") for part in ("users", "items", "params"))
+        self._users = Versions(spark, f"{path}/users")
+        self._items = Versions(spark, f"{path}/items")
+        self._params = Versions(spark, f"{path}/params", PARAMS_SCHEMA)
 
     def numbers(self) -> list[int]:
         return self._params.numbers()
@@ -109,8 +132,7 @@ class ModelStore:
         number = self._users.next_number()
         self._users.write(number, model.users.table)
         self._items.write(number, model.items.table)
-        params = F.struct(*map(F.lit, dataclasses.astuple(model.params))).cast(PARAMS_SCHEMA).alias("params")
-        self._params.write(number, self._spark.range(1, numPartitions=1).select(params).select("params.*"))
+        self._params.write(number, small_table(self._spark, [dataclasses.astuple(model.params)], PARAMS_SCHEMA))
         return number
 
     def load(self, number: int | None = None) -> FactorModel:

@@ -18,7 +18,8 @@ from shelfwise.operators.terms import TermSet
 from shelfwise.operators.tfidf import unit_weights
 from shelfwise.plans.workspace import materialize
 
-PARAMS = AlsParams(rank=32, iterations=8, penalty=0.05, confidence=20.0)
+PARAMS = AlsParams(rank=16, iterations=8, penalty=0.3, confidence=10.0)
+POPULARITY_WEIGHT = 1.5
 
 # A pick rated below this says less about the user's taste.
 LIKED_FROM = 3.0
@@ -46,7 +47,8 @@ def recommend_with_text(
         .where("df > 1 AND unit_weight > 0 AND doc_id != ''")
         .select(_tagged(TERM_TAG, "term"), "doc_id", F.col("unit_weight") * text_strength)
     )
-    lists = als.train(picks.union(wording), params).recommend(k, users=picks, seen=picks)
+    model = als.train(picks.union(wording), params).favouring_popular(picks, POPULARITY_WEIGHT)
+    lists = model.recommend(k, users=picks, seen=picks)
     return lists.withColumn("user_id", F.substr("user_id", F.lit(len(USER_TAG) + 1)))
 
 

@@ -26,7 +26,7 @@ COHORTS = {"all": (1, 199), "repeat": (2, 199)}
 PROFILE_STATEMENT = """
 WITH ids AS (
     SELECT grouping(item_id) = 1 AS by_user, user_id <> '' AS is_user, item_id <> '' AS is_item, count(*) AS n
-    FROM IDENTIFIER(:ratings)
+    FROM {ratings}
     GROUP BY GROUPING SETS ((user_id), (item_id))
 )
 SELECT coalesce(sum(n) FILTER (WHERE by_user), 0) AS n_ratings,
@@ -42,7 +42,7 @@ FROM ids
 def profile(ratings: DataFrame, view: str = "ratings", active_from: int = ACTIVE_FROM) -> DataFrame:
     """One row of totals, from a single scan. The ratings stay available to SQL as ``view``."""
     ratings.createOrReplaceTempView(view)
-    return ratings.sparkSession.sql(PROFILE_STATEMENT, args={"ratings": view, "active_from": active_from})
+    return ratings.sparkSession.sql(PROFILE_STATEMENT, args={"active_from": active_from}, ratings=ratings)
 
 
 def validation_report(raw: DataFrame) -> DataFrame:

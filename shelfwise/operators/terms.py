@@ -74,17 +74,16 @@ def listed_terms(rows: DataFrame, column: str, *keys: str) -> DataFrame:
 def term_occurrences(rows: DataFrame, stopwords: TermSet, once_per_row: bool = False) -> DataFrame:
     """Replace the ``text`` column by one ``term`` row per occurrence, without stop words."""
     others = [name for name in rows.columns if name != "text"]
-    terms = text.terms(F.col("text"))
-    if once_per_row:
-        terms = F.array_distinct(terms)
-    return stopwords.drop(rows.select(*others, F.explode(terms).alias("term")))
+    split = text.distinct_terms if once_per_row else text.term_runs
+    runs = rows.select(*others, F.explode(split(F.col("text"))).alias("term"))
+    return stopwords.drop(runs.withColumn("term", F.lower("term")))
 
 
 def with_term_sets(rows: DataFrame, stopwords: TermSet) -> DataFrame:
     """Replace the ``text`` column by ``terms``, the row's distinct terms without stop words."""
     if not isinstance(stopwords.members, Lookup):
         listed = F.lit(list(stopwords.members)).cast("array<string>")
-        return rows.withColumn("terms", F.array_except(text.terms(F.col("text")), listed)).drop("text")
+        return rows.withColumn("terms", F.array_except(text.distinct_terms(F.col("text")), listed)).drop("text")
     numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     occurrences = term_occurrences(numbered.select("_row", "text"), stopwords, once_per_row=True)
     sets = occurrences.groupBy("_row").agg(F.collect_list("term").alias("terms"))

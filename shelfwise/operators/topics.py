@@ -25,9 +25,8 @@ def cluster_documents(weights: DataFrame, k: int = 20, tolerance: float = 0.03)
     stay together, and all ``k`` clusters are used if there are that many distinct vectors.
     """
     postings = stage(unit_weights(weights).select("doc_id", "term", "unit_weight"))
-    fingerprint = F.bit_xor(F.xxhash64("term", F.round("unit_weight", 6))).alias("fingerprint")
-    documents = materialize(postings.groupBy("doc_id").agg(F.expr("sum(unit_weight) > 0 AS has_length"), fingerprint))
-    documents = documents.select("doc_id", F.when(F.col("has_length"), F.col("fingerprint")).otherwise(0).alias("fingerprint"))
+    entry = F.expr("if(unit_weight = 0, 0, xxhash64(term, rint(unit_weight * 1e6)))")
+    documents = materialize(postings.groupBy("doc_id").agg(F.bit_xor(entry).alias("fingerprint")))
 
     # Fingerprints are hashes, so the lowest ones are a random choice of distinct vectors.
     seeds = top_rows(documents.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), ["fingerprint"], k)
@@ -51,29 +50,34 @@ def _place(postings: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame,
 
     Also gives the clusters' sizes and the number of documents that are not at their nearest.
     """
-    counts = {str(c): F.expr(f"count_if(cluster = {c})") for c in range(k)}
-    membership = Lookup(members, "doc_id", measures=counts)
-    sizes = [membership.measures[name] for name in counts]
+    clusters = range(k)
+    membership = Lookup(members, "doc_id", measures={f"n{c}": F.expr(f"count_if(cluster = {c})") for c in clusters})
+    sizes = [membership.measures[f"n{c}"] for c in clusters]
     labelled = membership.join(postings, "cluster", how="left")
 
-    means = [F.expr(f"sum(if(cluster = {c}, unit_weight, 0D)) / {max(1, sizes[c])} AS c{c}") for c in range(k)]
-    squares = {str(c): F.expr(f"coalesce(sum(c{c} * c{c}), 0D)") for c in range(k)}
-    centres = Lookup(labelled.groupBy("term").agg(F.count("*").alias("df"), *means), "term", "df", measures=squares)
-
-    distances = ", ".join(
-        f"sum(unit_weight * (unit_weight - 2 * c{c})) + {centres.measures[str(c)]!r}D" if sizes[c] else "double('inf')"
-        for c in range(k)
+    # Sums stand in for the centres until the last step, so every pass runs the same compiled code.
+    sums = (
+        labelled.groupBy("term", "cluster")
+        .agg(F.sum("unit_weight").alias("total"), F.count("*").alias("n"))
+        .groupBy("term")
+        .agg(F.sum("n").alias("df"), *(F.expr(f"sum(if(cluster = {c}, total, 0D)) AS s{c}") for c in clusters))
     )
+    centres = Lookup(sums, "term", "df", measures={f"q{c}": F.expr(f"sum(s{c} * s{c})") for c in clusters})
+    squares = [centres.measures[f"q{c}"] or 0.0 for c in clusters]
+    dots = ", ".join(f"sum(unit_weight * s{c})" for c in clusters)
+    to_distance = "if(sizes[c] = 0, double('inf'), square - 2 * dot / sizes[c] + squares[c] / sizes[c] / sizes[c])"
     placed, measured = materialize_measured(
-        centres.join(labelled, *(f"c{c}" for c in range(k)))
+        centres.join(labelled, *(f"s{c}" for c in clusters))
         .groupBy("doc_id", "cluster")
-        .agg(F.expr(f"array({distances}) AS distances"))
+        .agg(F.expr("sum(unit_weight * unit_weight) AS square"), F.expr(f"array({dots}) AS dots"))
+        .withColumns({"sizes": F.lit(sizes), "squares": F.lit(squares)})
+        .withColumn("distances", F.expr(f"transform(dots, (dot, c) -> greatest(0D, {to_distance}))"))
         .withColumn("least", F.array_min("distances"))
         .selectExpr(
             "doc_id",
             "cluster",
-            "if(cluster IS NULL, NULL, greatest(distances[cluster], 0D)) AS distance",
-            f"""if(distances[cluster] <= least + {TIE}, cluster,
+            "get(distances, cluster) AS distance",
+            f"""if(get(distances, cluster) <= least + {TIE}, cluster,
                    int(array_position(transform(distances, d -> d <= least + {TIE / 2}), true)) - 1) AS nearest""",
         ),
         n_moving=F.expr("count_if(NOT cluster <=> nearest)"),

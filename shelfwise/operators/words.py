@@ -44,13 +44,16 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     below half of it.
     """
     counters = 10 * one_in
+    accumulate = F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch")
+    combine = F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     merged = (
         tokens(lines, text.words)
         .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
+        .agg(accumulate, F.count("*").alias("total"))
+        # Sketches cannot be combined from nothing; with a constant key, no text gives no row.
+        .groupBy(F.lit("all"))
+        .agg(combine, F.sum("total").alias("total"))
     )
     return (
         merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total")

@@ -23,7 +23,6 @@ def query(spark: SparkSession, data_dir: str) -> TermSet:
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review as a search document: author and product as the id, body and headline as the text."""
     return reviews.review_documents(read_table(spark, data_dir, "reviews"))
 
 
@@ -58,7 +57,7 @@ SEARCH_TERMS = f"""search_terms AS (
     SELECT *, count(*) OVER (PARTITION BY search_id) AS n_terms
     FROM (SELECT DISTINCT search_id, {LISTED_TERM.format("query_text")} AS term FROM saved_searches))"""
 
-REVIEW_DOCUMENTS_SQL = f"""
+REVIEW_DOCUMENTS = f"""
 SELECT reviewer_id || '-' || asin AS doc_id, {REVIEW_TEXT} AS text
 FROM reviews WHERE reviewer_id IS NOT NULL AND asin IS NOT NULL
 """
@@ -75,7 +74,7 @@ weights AS (
     SELECT *, coalesce(weight / nullif(sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)), 0), 0) AS unit_weight
     FROM (SELECT *, (1 + log10(tf)) * idf AS weight FROM raw_weights))"""
 
-REVIEW_WEIGHTS = f"{STOPWORDS}, docs AS ({REVIEW_DOCUMENTS_SQL}), {WEIGHTS}"
+REVIEW_WEIGHTS = f"{STOPWORDS}, docs AS ({REVIEW_DOCUMENTS}), {WEIGHTS}"
 PRODUCT_WEIGHTS = f"""{STOPWORDS},
 docs AS (
     SELECT asin AS doc_id, string_agg({REVIEW_TEXT}, ' ') AS text FROM reviews WHERE asin IS NOT NULL GROUP BY asin),

@@ -32,6 +32,14 @@ def _saved_searches(spark: SparkSession, data_dir: str) -> search.SavedSearches:
     return search.SavedSearches(read_table(spark, data_dir, "saved_searches"))
 
 
+REVIEW_DOCUMENTS_SQL = inputs.REVIEW_DOCUMENTS
+
+
+def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review as a search document: author and product as the id, body and headline as the text."""
+    return inputs.review_documents(spark, data_dir)
+
+
 TERM_FREQUENCY_SQL = f"WITH {REVIEW_WEIGHTS} SELECT * FROM counts"
 
 
@@ -112,7 +120,7 @@ WITH {inputs.STOPWORDS}, {inputs.PARSED_REVIEW_LINES},
 edits AS (
     SELECT reviewer_id || '-' || asin AS doc_id, {inputs.REVIEW_TEXT} AS text FROM parsed_lines WHERE doc_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY received_at DESC, line_id DESC) = 1),
-docs AS (SELECT * FROM ({inputs.REVIEW_DOCUMENTS_SQL}) ANTI JOIN edits USING (doc_id) UNION ALL SELECT * FROM edits),
+docs AS (SELECT * FROM ({REVIEW_DOCUMENTS_SQL}) ANTI JOIN edits USING (doc_id) UNION ALL SELECT * FROM edits),
 {inputs.WEIGHTS}
 SELECT doc_id, term, tf, unit_weight FROM weights
 """

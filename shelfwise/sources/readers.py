@@ -34,10 +34,11 @@ def read_raw_ratings(spark: SparkSession, path: str, multiline: bool = False) ->
     """Headerless rating exports, as text.
 
     ``broken_line`` holds the line where it has not exactly four fields. ``multiline`` allows line
-    breaks inside quoted fields, at the price of one task per file.
+    breaks inside quoted fields; records must then end in a bare line feed, and each file takes one task.
     """
     schema = StructType([*schemas.RAW_RATING_CSV, StructField("broken_line", StringType())])
-    return spark.read.csv(path, schema, escape='"', multiLine=multiline, columnNameOfCorruptRecord="broken_line")
+    reader = spark.read.options(multiLine=True, lineSep="\n") if multiline else spark.read
+    return reader.csv(path, schema, escape='"', columnNameOfCorruptRecord="broken_line")
 
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfwise.operators.least_squares import fit_vectors
 from shelfwise.operators.matching import best_matches
 from shelfwise.operators.ratings import PAIR, parse_rating_lines
 from shelfwise.plans.lookup import key_set
+from shelfwise.plans.parallel import side_by_side
 from shelfwise.plans.workspace import materialize, measure, stage
 from shelfwise.sources.versioned import KeyedTable, Versions
 from shelfwise.streaming.base import StreamJob
@@ -108,10 +109,13 @@ class RecommenderRefresh(StreamJob):
         if not self.ratings.table.changes.has(0):
             self.ratings.merge(ratings)
         current = self.ratings.table.read(0)
-        if not self.items.changes.has(0):
-            self.items.upsert(0, als.train(current, self._params).items.table)
-        # Users are solved from the stored items, so the sides fit together after a stop in between.
-        self.users.upsert(0, fit_vectors(current, "user_id", "item_id", self.items.read(0), self._params.penalty))
+        if not self.users.changes.has(0):
+            model = als.train(current, self._params)
+            self.users.upsert(0, model.users.table)
+            self.items.upsert(0, model.items.table)
+        elif not self.items.changes.has(0):
+            # A run stopped between the two sides. New training would not fit the stored users.
+            self.items.upsert(0, fit_vectors(current, "item_id", "user_id", self.users.read(0), self._params.penalty))
         self._renew_lists(0, self.users.read(0), current)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -123,9 +127,11 @@ class RecommenderRefresh(StreamJob):
         version = number + 1
         changes = materialize(self.ratings.newer(batch, number))
         self.ratings.table.upsert(version, changes)
-        of_users, of_items = (
-            materialize(self.ratings.table.read(version, only=key_set(changes, column).keep)) for column in PAIR
-        )
+
+        def all_ratings_of(column: str) -> DataFrame:
+            return materialize(self.ratings.table.read(version, only=key_set(changes, column).keep))
+
+        of_users, of_items = side_by_side(self.spark, all_ratings_of, PAIR)
 
         items = self._with_newcomers(self._vectors(self.items, number, of_users, "item_id"), changes)
         self.users.upsert(version, fit_vectors(of_users, "user_id", "item_id", items, self._params.penalty))

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwise.plans.frames import small_table
 from shelfwise.plans.skew import HOT_KEY_SETTING
+from shelfwise.sources.filesystem import Folder
 from shelfwise.sources.schemas import TABLES
 
 # Limits so low that small tables take the plans meant for huge ones.
@@ -43,6 +48,47 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[Callable]:
+    """Start ``compute(**parameters)`` for the module's selected tests that use this fixture.
+
+    Queries on tiny tables mostly wait for Spark's scheduler, so several at a time finish much sooner.
+    Yields a function from a test's request to its result.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        futures = {
+            item: pool.submit(compute, **item.callspec.params)
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        }
+        yield lambda test_request: futures[test_request.node].result()
+        pool.shutdown(cancel_futures=True)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows under a DDL schema, or under that of the dataset table with this name."""
+    return small_table(spark, rows, TABLES.get(schema, schema))
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
+@contextmanager
+def stopping_at(table: str, version: int) -> Iterator[None]:
+    """Have the job inside fail just before that version of that table would become visible."""
+    rename = Folder.rename_to
+
+    def rename_or_stop(source: Folder, target: Folder) -> None:
+        if str(target).endswith(f"{table}/version={version}"):
+            raise RuntimeError("stopped on purpose")
+        rename(source, target)
+
+    with mock.patch.object(Folder, "rename_to", rename_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> None:
     fields = StructType.fromDDL(schema)
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -68,8 +114,8 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    table = frame.toArrow()
+def rows_of(result: DataFrame) -> list[tuple]:
+    table = result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -78,8 +124,8 @@ def written_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().split("\n")[:-1]]
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
@@ -91,14 +137,14 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives in DuckDB."""
     with database(data_dir) as connection:
         expected = connection.sql(statement)
-        columns = [(name, _duckdb_type(kind)) for name, kind in frame.dtypes]
+        columns = [(name, _duckdb_type(kind)) for name, kind in result.dtypes]
         wanted = [(name, str(kind)) for name, kind in zip(expected.columns, expected.types)]
         assert columns == wanted, f"got {columns}, expected {wanted}"
-        assert_rows(frame, expected.fetchall())
+        assert_rows(result, expected.fetchall())
 
 
 def _duckdb_type(kind: str) -> str:
