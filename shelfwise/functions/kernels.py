@@ -107,13 +107,15 @@ class Ridge:
         return np.linalg.solve(matrix, equations[..., -1:])[..., 0]
 
 
-def top_in_tile(requests: pa.Table, offers: pa.Table, k: int) -> pa.Table:
-    """For each request, the ``k`` offers with the greatest dot product that are not in its ``skip`` list."""
+def top_in_tile(requests: pa.Table, offers: pa.Table) -> pa.Table:
+    """For each request, its ``depth`` offers with the greatest dot product that are not in its ``skip`` list."""
     if not requests.num_rows or not offers.num_rows:
-        return _matches(requests, offers, np.zeros((0, k), dtype=np.int64), np.zeros((0, k)))
+        return _matches(requests[:0], offers, np.zeros((0, 1), dtype=np.int64), np.zeros((0, 1)))
+    k = min(pc.max(requests["depth"]).as_py(), offers.num_rows)
+    # Rows arrive in any order; sorting them makes a retried task break ties the same way.
+    offers = offers.sort_by("id")
     queries, items = to_matrix(requests["features"]), to_matrix(offers["features"])
-    k = min(k, len(items))
-    longest_first = np.argsort(-np.linalg.norm(items, axis=1))
+    longest_first = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
     offers, items = offers.take(longest_first), items[longest_first]
 
     skip = requests["skip"].combine_chunks()
@@ -154,12 +156,14 @@ def _scan(
 
 
 def _matches(requests: pa.Table, offers: pa.Table, slots: np.ndarray, scores: np.ndarray) -> pa.Table:
-    rows, places = np.nonzero(scores > -np.inf)
+    depths = requests["depth"].to_numpy()
+    rows, places = np.nonzero((scores > -np.inf) & (np.arange(scores.shape[1]) < depths[:, None]))
     return pa.table(
         {
             "id": requests["id"].take(rows),
             "pos": (places + 1).astype(np.int32),
             "match_id": offers["id"].take(slots[rows, places]),
             "score": scores[rows, places],
+            "depth": depths[rows],
         }
     )

@@ -28,5 +28,9 @@ def random_vector(key: str, rank: int, seed: int) -> Column:
 
 def with_unit_length(vectors: DataFrame) -> DataFrame:
     """``id, features`` with every vector scaled to length 1; a zero vector stays zero."""
-    scaled = F.expr("transform(features, x -> coalesce(try_divide(x, length), 0D))")
-    return vectors.withColumn("length", length("features")).select("id", scaled.alias("features"))
+    # Scaling inside the aggregate's last step computes the length once, not once per element.
+    scaled = F.expr(
+        """aggregate(features, 0D, (total, x) -> total + double(x) * x,
+                     total -> transform(features, x -> if(total = 0, 0D, x / sqrt(total))))"""
+    )
+    return vectors.select("id", scaled.alias("features"))

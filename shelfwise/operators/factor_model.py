@@ -77,6 +77,18 @@ class FactorModel:
         skip = None if seen is None else seen.select(*PAIR)
         return best_matches(queries, self.items.table, k, skip).toDF(*LIST_COLUMNS)
 
+    def candidates(self, k: int, users: DataFrame, seen: DataFrame, n_unseen: int) -> DataFrame:
+        """The lists of ``recommend(k, users)``, as far as they can hold a user's first ``n_unseen`` new items.
+
+        Seen items stay in. Leaving out the tail, which nobody would reach, saves shuffling it.
+        """
+        depths = users.select("user_id", F.lit(True).alias("wanted")).union(seen.select("user_id", F.lit(False)))
+        depths = depths.groupBy(F.col("user_id").alias("id")).agg(
+            F.bool_or("wanted").alias("wanted"), (F.count_if(~F.col("wanted")) + n_unseen).alias("depth")
+        )
+        queries = materialize(self.users.table.join(depths.where("wanted"), "id"))
+        return best_matches(queries, self.items.table, k).toDF(*LIST_COLUMNS)
+
     def recommend_approximately(self, k: int) -> DataFrame:
         """Nearly the lists of ``recommend``, scoring only a shortlist of items for each user."""
         return approximate_matches(self.users.table, self.items.table, k, self.params.rank).toDF(*LIST_COLUMNS)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dictionaries import KINDS
 from shelfwise.operators.ratings import ACTIVE_FROM, PAIR, has_both_ids
-from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.frames import union_all
+from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.workspace import materialize, materialize_counted
 
+# Real data settles within a few passes; after this many, long chains are the likely cause.
+PASSES_PER_SHORTCUT = 8
+
 
 def _links(ratings: DataFrame) -> DataFrame:
     return materialize(ratings.where(has_both_ids()).groupBy(*PAIR).agg(F.count("*").alias("n_rows")))
@@ -19,17 +26,42 @@ def dense_core(ratings: DataFrame, min_items: int = ACTIVE_FROM, min_users: int
 
     Gives ``user_id, item_id, n_rows``. Sparse users and items are removed in turn until none is left.
     """
+    needed = {"user": min_items, "item": min_users}
 
-    def sparse(links: DataFrame, column: str, needed: int) -> Lookup:
-        return Lookup(links.groupBy(column).count().where(F.col("count") < needed).select(column), column)
+    def sparse(links: DataFrame, kind: str) -> Lookup:
+        return Lookup(_slack(links, kind, needed).where("slack < 0").drop("slack"), f"{kind}_id")
 
     links = _links(ratings)
-    while True:
-        links = materialize(sparse(links, "user_id", min_items).drop(links))
-        items = sparse(links, "item_id", min_users)
+    for n_passes in itertools.count(1):
+        links = materialize(sparse(links, "user").drop(links))
+        items = sparse(links, "item")
         if not items.n_rows:
             return links.select(*PAIR, "n_rows")
-        links = items.drop(links)
+        links = items.drop(links if n_passes % PASSES_PER_SHORTCUT else _without_chains(links, needed))
+
+
+def _slack(links: DataFrame, kind: str, needed: dict[str, int]) -> DataFrame:
+    """How many links each user or item can lose."""
+    return links.groupBy(f"{kind}_id").agg((F.count("*") - needed[kind]).alias("slack"))
+
+
+def _without_chains(links: DataFrame, needed: dict[str, int]) -> DataFrame:
+    """Remove at once what would otherwise unravel one link per pass.
+
+    Whoever has no slack falls with any neighbour. So a connected group of such users and items
+    falls as a whole if one of them is already short.
+    """
+    tight = {kind: Lookup(_slack(links, kind, needed).where("slack <= 0"), f"{kind}_id") for kind in KINDS}
+    groups = materialize(components(tight["user"].keep(tight["item"].keep(links))))
+    members = {
+        kind: groups.where(F.col("kind") == kind).select(F.col("external_id").alias(f"{kind}_id"), "component")
+        for kind in KINDS
+    }
+    short = (members[kind].join(tight[kind].table.where("slack < 0"), f"{kind}_id") for kind in KINDS)
+    falling = key_set(union_all(rows.select("component") for rows in short), "component")
+    for kind in KINDS:
+        links = key_set(falling.keep(members[kind]), f"{kind}_id").drop(links)
+    return links
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -73,7 +105,8 @@ def _roots(edges: DataFrame) -> Lookup | None:
         both_ways = edges.union(edges.select("other", "node"))
         seed = len(contractions)
         winner = F.max(F.greatest(_priority("node", seed), _priority("other", seed)))["name"]
-        labels = Lookup(both_ways.groupBy("node").agg(winner.alias("label"), F.count("*").alias("n")), "node", load="n")
+        chosen = both_ways.groupBy("node").agg(winner.alias("label"), F.count("*").alias("n"))
+        labels = Lookup(chosen, "node", load="n")
         contractions.append(labels)
         renamed = labels.join(labels.join(edges, "label"), F.col("label").alias("other_label"), by="other")
         edges, n_edges = _simplify(renamed.select("label", "other_label").toDF("node", "other"))
@@ -87,7 +120,7 @@ def _roots(edges: DataFrame) -> Lookup | None:
 
 def _priority(node: str, seed: int) -> Column:
     """Popular items go first, so that hubs swallow their neighbours in one pass."""
-    return F.struct(F.col(node)["tier"].alias("tier"), F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("name"))
+    return F.expr(f"struct({node}.tier AS tier, xxhash64({seed}, {node}) AS lot, {node} AS name)")
 
 
 def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -24,7 +24,8 @@ MATCHES_PER_TILE = 2_000_000
 # Each wave of the exact search reaches this many times as far into the catalogue.
 WAVE_GROWTH = 4
 
-MAX_CELLS = 16_384
+# A prime, so that the shards of one large cell are dealt to different tasks.
+MAX_CELLS = 16_381
 MAX_SHORTLIST = 4096
 AUDITED_QUERIES = 2000
 
@@ -35,35 +36,31 @@ def best_matches(
     """Exactly the ``k`` best items for each query, leaving out the (query id, item id) pairs of ``skip``.
 
     Items are cut into blocks, longest vectors first, and visited in waves. A dot product cannot
-    exceed the product of the lengths, so a query stops once its ``k``-th score beats all that the
-    remaining blocks could offer. Both inputs are read several times and should be stored.
+    exceed the product of the lengths, so a query stops once its last score beats all that the
+    remaining blocks could offer. A ``depth`` column in ``queries`` asks for fewer than ``k`` items.
+    Both inputs are read several times and should be stored.
     """
-    queries, items = queries.select("id", "features"), items.select("id", "features")
+    queries, items = _with_depth(queries, k), items.select("id", "features")
     n_blocks = math.ceil(items.count() / block_size)
     if n_blocks <= 1:
         blocks = items.withColumn("block", F.lit(0))
-        return _visit_blocks(queries, queries.count(), blocks, range(1), _skip_lists(skip, blocks), k)
+        return _visit_blocks(queries, queries.count(), blocks, range(1), _skip_lists(skip, blocks), k).drop("depth")
 
     ranked = number_sorted(items.withColumn("length", vectors.length("features")), [], [F.desc("length"), "id"])
     blocks = materialize(ranked.select("id", "features", "length", F.expr(f"(pos - 1) div {block_size} AS block")))
     skip_lists = _skip_lists(skip, blocks)
     wave, n_open, best = range(1), queries.count(), None
-    while True:
+    while wave and (n_open or best is None):
         found = _visit_blocks(queries, n_open, blocks, wave, skip_lists, k)
         if best is not None:
-            found = top_per_group(best.union(found).drop("pos"), ["id"], [F.desc("score"), "match_id"], k)
-        best = materialize(found.select("id", "pos", "match_id", "score"))
+            merged = top_per_group(best.union(found).drop("pos"), ["id"], [F.desc("score"), "match_id"], k)
+            found = merged.where("pos <= depth").select(*found.columns)
+        best = materialize(found)
         wave = range(wave.stop, min(n_blocks, wave.stop * WAVE_GROWTH))
-        if not wave:
-            return best
-        ceiling = measure(blocks.where(F.col("block") == wave.start), length=F.max("length"))["length"]
-        queries, n_open = materialize_counted(
-            queries.join(best.where(F.col("pos") == k), "id", "left")
-            .where(F.col("score").isNull() | (F.col("score") < vectors.length("features") * ceiling))
-            .select("id", "features")
-        )
-        if not n_open:
-            return best
+        if wave:
+            ceiling = measure(blocks.where(F.col("block") == wave.start), length=F.max("length"))["length"]
+            queries, n_open = materialize_counted(_still_open(queries, best, ceiling))
+    return best.drop("depth")
 
 
 def approximate_matches(queries: DataFrame, items: DataFrame, k: int, rank: int, recall: float = 0.95) -> DataFrame:
@@ -75,30 +72,48 @@ def approximate_matches(queries: DataFrame, items: DataFrame, k: int, rank: int,
     """
     queries, items = queries.select("id", "features"), items.select("id", "features")
     n_cells = min(MAX_CELLS, math.isqrt(queries.count()) + 1)
-    directions = vectors.with_unit_length(queries)
-    pivots = top_rows(directions, [F.xxhash64("id")], n_cells).select((F.col("pos") - 1).alias("id"), "features")
-    homes = best_matches(queries, materialize(pivots), 1).select("id", F.col("match_id").alias("cell"))
-    homes = materialize(homes)
-    centres = homes.join(directions, "id").groupBy("cell").agg(vectors.mean_vector("features", rank))
-    shortlists = best_matches(materialize(centres.toDF("id", "features")), items, max(k, MAX_SHORTLIST))
+    homes, centres = _cells(queries, n_cells, rank)
+    shortlists = best_matches(centres, items, max(k, MAX_SHORTLIST))
     shortlists = materialize(shortlists.select(F.col("id").alias("cell"), "pos", "match_id"))
 
     audited = materialize(queries.orderBy(F.hash("id")).limit(AUDITED_QUERIES))
     wanted = best_matches(audited, items, k).select("id", "match_id").join(homes, "id")
-    depth = F.coalesce(F.col("pos").cast("double"), F.lit(math.inf))
-    needed = measure(wanted.join(shortlists, ["cell", "match_id"], "left"), depth=F.percentile_approx(depth, recall))
-    if needed["depth"] in (None, math.inf):
+    place = F.coalesce(F.col("pos").cast("double"), F.lit(math.inf))
+    needed = measure(wanted.join(shortlists, ["cell", "match_id"], "left"), length=F.percentile_approx(place, recall))
+    if needed["length"] in (None, math.inf):
         return best_matches(queries, items, k)
 
     sizes = key_sizes(homes, "cell", "n")
     shards = F.ceil(F.col("n") / _requests_per_tile(k))
-    requests = sizes.join(homes.join(queries, "id"), "n").withColumn("shard", F.pmod(F.xxhash64("id"), shards))
+    requests = sizes.join(homes.join(_with_depth(queries, k), "id"), "n")
+    requests = requests.withColumn("shard", F.pmod(F.xxhash64("id"), shards))
     offers = (
-        sizes.join(shortlists.where(F.col("pos") <= max(k, needed["depth"])), "n")
+        sizes.join(shortlists.where(F.col("pos") <= max(k, needed["length"])), "n")
         .join(items.toDF("match_id", "features"), "match_id")
         .select("cell", F.col("match_id").alias("id"), "features", _each_of(shards).alias("shard"))
     )
-    return _score_tiles(requests, offers, F.col("shard") * n_cells + F.col("cell"), n_cells, k)
+    return _score_tiles(requests, offers, F.col("shard") * MAX_CELLS + F.col("cell"), n_cells).drop("depth")
+
+
+def _with_depth(queries: DataFrame, k: int) -> DataFrame:
+    depth = F.least("depth", F.lit(k)) if "depth" in queries.columns else F.lit(k)
+    return queries.select("id", "features", depth.cast("int").alias("depth"))
+
+
+def _still_open(queries: DataFrame, best: DataFrame, ceiling: float) -> DataFrame:
+    """The queries whose list is not full, or could be improved by an item of length ``ceiling``."""
+    weakest = best.where("pos = depth").select("id", "score")
+    can_improve = F.col("score").isNull() | (F.col("score") < vectors.length("features") * ceiling)
+    return queries.join(weakest, "id", "left").where(can_improve).drop("score")
+
+
+def _cells(queries: DataFrame, n_cells: int, rank: int) -> tuple[DataFrame, DataFrame]:
+    """Each query's ``cell``, by the nearest of some randomly chosen queries, and each cell's mean direction."""
+    chosen = top_rows(queries, [F.xxhash64("id")], n_cells).select((F.col("pos") - 1).alias("id"), "features")
+    nearest = best_matches(queries, materialize(vectors.with_unit_length(chosen)), 1)
+    homes = materialize(nearest.select("id", F.col("match_id").alias("cell")))
+    members = homes.join(vectors.with_unit_length(queries), "id").groupBy("cell")
+    return homes, materialize(members.agg(vectors.mean_vector("features", rank)).toDF("id", "features"))
 
 
 def _skip_lists(skip: DataFrame | None, blocks: DataFrame) -> DataFrame | None:
@@ -114,27 +129,26 @@ def _visit_blocks(
 ) -> DataFrame:
     """Each query's best items within each block of the wave."""
     shards = task_count(queries.sparkSession, n_queries, _requests_per_tile(k))
+    first, last = wave[0], wave[-1]
     requests = queries.select(
         "*",
-        F.explode(F.sequence(F.lit(wave.start), F.lit(wave.stop - 1))).alias("block"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("block"),
         F.pmod(F.xxhash64("id"), shards).alias("shard"),
     )
     if skip_lists is not None:
         requests = requests.join(skip_lists, ["id", "block"], "left")
-    offers = blocks.where(F.col("block").between(wave.start, wave.stop - 1)).withColumn("shard", _each_of(F.lit(shards)))
-    return _score_tiles(requests, offers, (F.col("block") - wave.start) * shards + F.col("shard"), len(wave) * shards, k)
+    offers = blocks.where(F.col("block").between(first, last)).withColumn("shard", _each_of(F.lit(shards)))
+    return _score_tiles(requests, offers, (F.col("block") - first) * shards + F.col("shard"), len(wave) * shards)
 
 
-def _score_tiles(requests: DataFrame, offers: DataFrame, tile: Column, n_tiles: int, k: int) -> DataFrame:
+def _score_tiles(requests: DataFrame, offers: DataFrame, tile: Column, n_tiles: int) -> DataFrame:
     id_type, match_type = (frame.schema["id"].dataType.simpleString() for frame in (requests, offers))
     if "skip" not in requests.columns:
         requests = requests.withColumn("skip", F.lit(None).cast(f"array<{match_type}>"))
     tile = tile.cast("int").alias("tile")
-    top_in_tile = kernels.top_in_tile
-    tiles = pair_blocks(requests.select(tile, "id", "features", "skip"), offers.select(tile, "id", "features"), "tile", n_tiles)
-    return tiles.applyInArrow(
-        lambda asked, offered: top_in_tile(asked, offered, k),
-        f"id {id_type}, pos int, match_id {match_type}, score double",
+    requests, offers = requests.select(tile, "id", "features", "depth", "skip"), offers.select(tile, "id", "features")
+    return pair_blocks(requests, offers, "tile", n_tiles).applyInArrow(
+        kernels.top_in_tile, f"id {id_type}, pos int, match_id {match_type}, score double, depth int"
     )
 
 

@@ -143,4 +143,5 @@ def recommend_from_neighbours(neighbours: DataFrame, train: DataFrame, users: Da
         .agg(F.sum("similarity").alias("score"))
         .join(seen, PAIR, "left_anti")
     )
-    return top_per_group(candidates, ["user_id"], best_first("score", "item_id"), k).select("user_id", "pos", "item_id", "score")
+    best = top_per_group(candidates, ["user_id"], best_first("score", "item_id"), k)
+    return best.select("user_id", "pos", "item_id", "score")

@@ -89,4 +89,5 @@ def _founders(placed: DataFrame, unused: list[int]) -> tuple[DataFrame, int]:
     """For each unused cluster, one of the vectors that are farthest from their centres."""
     strays = placed.where(F.col("distance") > TIE).groupBy("fingerprint").agg(F.max("distance").alias("distance"))
     farthest = top_rows(strays, [F.desc("distance"), "fingerprint"], len(unused))
-    return materialize_counted(farthest.select("fingerprint", F.element_at(F.lit(unused), F.col("pos")).alias("founded")))
+    founded = F.element_at(F.lit(unused), F.col("pos")).alias("founded")
+    return materialize_counted(farthest.select("fingerprint", founded))

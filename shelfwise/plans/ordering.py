@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.plans.parallel import task_count
 from shelfwise.plans.skew import KeyCensus
 from shelfwise.plans.workspace import materialize
 
@@ -15,6 +16,8 @@ Order = Sequence[Column | str]
 # Scores are compared at this precision, so that the order of a sum cannot decide a tie.
 SCORE_DECIMALS = 9
 
+ROWS_PER_SLICE = 5_000_000
+
 
 def best_first(score: str, *ties: Column | str) -> list[Column | str]:
     """The order of a ranked list: highest score first, then ascending ``ties``."""
@@ -52,26 +55,35 @@ def number_rows(
     so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum(weight) if weight else F.count("*")
-    return KeyCensus.take(rows, keys).route(
+    census = KeyCensus.take(rows, keys)
+    slices = task_count(rows.sparkSession, census.n_rows, ROWS_PER_SLICE)
+    return census.route(
         rows,
         ordinary=lambda part: part.withColumns({name: total.over(so_far), "group_size": total.over(whole)}),
-        hot=lambda part: number_sorted(part, keys, order, name, weight),
+        hot=lambda part: number_sorted(part, keys, order, name, weight, slices),
     )
 
 
 def number_sorted(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str = "pos", weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str = "pos",
+    weight: str | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """``number_rows`` for a few very large groups, or for the whole table without ``keys``.
 
     A range shuffle cuts the sorted rows into slices. A row's position is its place in its slice
     plus the size of the slices before it, so only one row per slice and group is brought together.
+    Without ``slices``, Spark chooses their number from the shuffled bytes.
     """
     # Range bounds are sampled, so the slices are stored before anything is derived from them.
     # The input partition is the last sort key, which lets a run of equal rows span slices.
+    ranges = [*keys, *order, "_origin"]
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(*([slices, *ranges] if slices else ranges))
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_row"))
     )

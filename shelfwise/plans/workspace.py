@@ -88,8 +88,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as Parquet, for large tables that are later read by column."""
+    """Like ``materialize`` but as Parquet, for large tables that are later read by column.
+
+    The folder made for them here is removed again when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -32,6 +32,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")

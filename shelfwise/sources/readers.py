@@ -45,9 +45,3 @@ def read_split(spark: SparkSession, path: str) -> DataFrame:
     """A train or test CSV with a header, as ``user_id, item_id, rating``. A bad line fails the job."""
     rows = spark.read.csv(path, schemas.SPLIT_CSV, header=True, mode="FAILFAST")
     return rows.toDF("user_id", "item_id", "rating")
-
-
-def read_recommendation_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Saved recommendations, one nested list per user."""
-    schema = schemas.RECOMMENDATION_LISTS
-    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -9,12 +9,23 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.sources.versioned import KeyedTable
 
 
+def running_counts(stream: DataFrame, *keys: Column | str) -> DataFrame:
+    """For update mode: each key's count ``n`` so far, and whether it ``is_new`` in this batch.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before they are shuffled.
+    """
+    # In a stream this is the batch's own time, which a replay of the batch gets again.
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("_seen_at") == F.max("_seen_at")).alias("is_new"))
+
+
 class StreamJob(ABC):
     """Everything that a job keeps lives under ``path``; the same path resumes it.
 

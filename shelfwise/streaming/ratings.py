@@ -14,7 +14,7 @@ from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.ordering import top_per_group
 from shelfwise.plans.workspace import materialize
 from shelfwise.sources.versioned import KeyedTable, Versions
-from shelfwise.streaming.base import AggregateJob, StreamJob
+from shelfwise.streaming.base import AggregateJob, StreamJob, running_counts
 from shelfwise.streaming.tally import UserTally
 
 WEEK_SECONDS = 7 * 24 * 3600
@@ -28,6 +28,7 @@ class EncodedRatings(StreamJob):
     """Append the distinct ratings of arriving CSV lines with stable codes, and quarantine bad lines."""
 
     source = "rating_csv_lines"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -36,16 +37,13 @@ class EncodedRatings(StreamJob):
         self._ratings = Versions(spark, f"{path}/ratings", f"{RATING}, user_code int, item_code int")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return ratings.parse_rating_lines(stream)
+        rejected = F.when(F.col("status") != "ok", F.struct(*stream.columns, "status")).alias("rejected")
+        return running_counts(ratings.parse_rating_lines(stream), *RATING_COLUMNS, rejected)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        batch = materialize(batch)
-        is_ok = F.col("status") == "ok"
-        self.quarantine.write(number, batch.where(~is_ok).drop(*RATING_COLUMNS))
-        arrived = key_set(batch.where(is_ok), *RATING_COLUMNS)
-        repeated = arrived.keep(self._ratings.read_all(number - 1))
-        fresh = materialize(arrived.table.join(repeated, RATING_COLUMNS, "left_anti"))
-        self._ratings.write(number, self.dictionaries.encode(fresh))
+        fresh = materialize(batch.where("is_new"))
+        self.quarantine.write(number, fresh.where("rejected IS NOT NULL").select("rejected.*"))
+        self._ratings.write(number, self.dictionaries.encode(fresh.where("rejected IS NULL").select(*RATING_COLUMNS)))
 
     def read(self) -> DataFrame:
         return self._ratings.read_all()
@@ -127,8 +125,10 @@ class WeeklyItemRatings(AggregateJob):
         self.table = KeyedTable(spark, f"{path}/weeks", schema, ["item_id", "week_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', loaded_at)"
-        loaded = F.expr(f"({micros} - pmod({micros}, 1000000)) div 1000000")
+        # Built from the calendar fields, so that the session's time zone plays no part.
+        loaded = F.expr(
+            "unix_date(date(loaded_at)) * 86400L + hour(loaded_at) * 3600 + minute(loaded_at) * 60 + second(loaded_at)"
+        )
         return (
             ratings.valid_ratings(stream)
             .groupBy("item_id", (F.col("ts") - F.pmod("ts", WEEK_SECONDS)).alias("week_start"))
@@ -163,4 +163,4 @@ class RecentHistory(StreamJob):
 
     def read(self) -> DataFrame:
         entries = self.table.read().select("user_id", F.posexplode("recent").alias("index", "entry"))
-        return entries.select("user_id", (F.col("index") + 1).alias("pos"), "entry.item_id", "entry.rating", "entry.ts")
+        return entries.selectExpr("user_id", "index + 1 AS pos", "entry.item_id", "entry.rating", "entry.ts")

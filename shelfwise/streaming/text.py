@@ -12,7 +12,7 @@ from shelfwise.operators.search import SavedSearches
 from shelfwise.operators.terms import TermSet, term_occurrences
 from shelfwise.plans.workspace import materialize
 from shelfwise.sources.versioned import KeyedTable, Versions
-from shelfwise.streaming.base import AggregateJob, StreamJob
+from shelfwise.streaming.base import AggregateJob, StreamJob, running_counts
 
 ALERT_FROM_SCORE = 0.2
 
@@ -47,18 +47,13 @@ class Vocabulary(AggregateJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         occurrences = term_occurrences(review_documents(stream), self._stopwords)
-        # In a stream this is the batch's own time, which a replay of the batch gets again.
-        stamped = occurrences.withColumn("seen_at", F.current_timestamp())
-        return (
-            stamped.withColumn("doc_id", F.explode(F.array("doc_id", F.lit(None))))
-            .groupBy("term", "doc_id")
-            .agg(F.count("*").alias("tf"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        )
+        with_totals = occurrences.withColumn("doc_id", F.explode(F.array("doc_id", F.lit(None))))
+        return running_counts(with_totals, "term", "doc_id")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         is_total = F.col("doc_id").isNull()
         return batch.groupBy("term").agg(
-            F.count_if(F.col("is_new") & ~is_total).alias("df"), F.max(F.when(is_total, F.col("tf"))).alias("total_tf")
+            F.count_if(F.col("is_new") & ~is_total).alias("df"), F.max(F.when(is_total, F.col("n"))).alias("total_tf")
         )
 
 

@@ -22,6 +22,7 @@ ODD_TEXTS = [
     "The the THE",
     'say "red", (fox,1) back\\slash 100%',
 ]
+SEARCHES = [None, "", "?!", "red fox", "red fox", "sky the", "nothing", " ".join(WORDS)]
 ODD_IDS = [None, "", " u1", "U1", "007", "7", "a,b", 'q"t', "#x", "\N{GRINNING FACE}", "\N{FULLWIDTH DIGIT ONE}"]
 ODD_RATINGS = [None, "", "4", " 4.0 ", "4,0", "NaN", "1e1", "10.0", "-1.5", "4.", "4.0\n", "\t4", "1234567890"]
 ODD_TIMES = [None, "", "0", "-1", "-604801", " 5 ", "5.0", "2023-01-01", "9" * 18, "9" * 19]
@@ -35,7 +36,7 @@ def tables() -> dict[str, list[tuple]]:
         "documents": list(enumerate([None, "orre ment", "orre ment", "the", *ODD_TEXTS, "Thatin ment ment fox"])),
         "stopword_lines": [("The",), ("",), (" and, it's",), ("fox_hunt",), ("the",)],
         "query_lines": [("Red fox,",), ("the RED unknown",)],
-        "saved_searches": list(enumerate([None, "", "?!", "red fox", "red fox", "sky the", "nothing", " ".join(WORDS)])),
+        "saved_searches": list(enumerate(SEARCHES)),
         "reviews": _reviews(dice),
         "review_json_lines": _received(dice, _review_lines(dice)),
         "ratings_raw": _raw_ratings(dice),
@@ -117,8 +118,8 @@ def _raw_ratings(dice: random.Random) -> list[tuple]:
 
 def _rating_lines(dice: random.Random) -> list[str]:
     plain = [",".join(field or "" for field in _raw_fields(dice)).replace("\n", "") for _ in range(60)]
-    odd = ['"u1","p""1","4.0","9"', '"u,1",p1, 4 ,9', '"u1,p1,4,9', '"u1"x,p1,4,9', "u1;p1;4;9", "u1,p1,4,9,", ",,,", ""]
-    return plain + plain[:5] + odd + ["userId,itemId,rating,timestamp", '"",p1,4,9']
+    odd = ['"u1","p""1","4.0","9"', '"u,1",p1, 4 ,9', '"u1,p1,4,9', '"u1"x,p1,4,9', "u1;p1;4;9", "u1,p1,4,9,"]
+    return plain + plain[:5] + odd + ["userId,itemId,rating,timestamp", '"",p1,4,9', ",,,", ""]
 
 
 def _received(dice: random.Random, lines: list[str]) -> list[tuple]:

@@ -56,18 +56,21 @@ def brute_neighbours(rows, k):
     return result
 
 
-@pytest.mark.parametrize(("query", "brute"), [(ratings_dense_core, brute_core), (rating_graph_components, brute_components)])
+@pytest.mark.parametrize(
+    ("query", "brute"), [(ratings_dense_core, brute_core), (rating_graph_components, brute_components)]
+)
 def test_queries_equal_brute_force(spark, odd_dir, either_plan, query, brute):
     data_dir = dataset("sf0.001") if either_plan == "roomy" else odd_dir
     assert_rows(query(spark, data_dir), brute(sql_rows(data_dir, LINKS_SQL)))
 
 
 def test_removals_cascade_down_a_ladder(spark):
-    """Each rung stands only while the one before it does, and the first has a loose end."""
+    """Each rung stands only while the one before it does, and the first has a loose end. A ring has none."""
     solid = [(user, item) for user in "ab" for item in "xyz"]
-    ladder = [(f"rung{n}", item) for n in range(12) for item in ("x", f"rail{n}", "y" if n == 11 else f"rail{n + 1}")]
-    repeats = [("repeater", "x")] * 5
-    assert_rows(graph.dense_core(frame(spark, solid + ladder + repeats, PAIRS)), [(*link, 1) for link in solid])
+    ring = [(f"link{n}", item) for n in range(5) for item in ("x", f"joint{n}", f"joint{(n + 1) % 5}")]
+    ladder = [(f"rung{n}", item) for n in range(80) for item in ("x", f"rail{n}", "y" if n == 79 else f"rail{n + 1}")]
+    core = graph.dense_core(frame(spark, solid + ring + ladder + [("repeater", "x")] * 5, PAIRS))
+    assert_rows(core, [(*link, 1) for link in solid + ring])
 
 
 def test_a_long_chain_is_one_component(spark):

@@ -70,7 +70,7 @@ CSV_CASES = {
 
 
 @pytest.mark.parametrize(
-    ("job", "cases"), [(ingest.ingest_review_lines, JSON_CASES), (ingest.ingest_rating_lines, CSV_CASES)], ids=["json", "csv"]
+    ("job", "cases"), [(ingest.ingest_review_lines, JSON_CASES), (ingest.ingest_rating_lines, CSV_CASES)]
 )
 def test_every_line_is_accepted_or_quarantined_unchanged(spark, tmp_path, job, cases):
     outcomes = [(number, line, *outcome) for number, (line, outcome) in enumerate(cases.items())]
@@ -91,8 +91,9 @@ def test_ids_survive_a_trip_through_a_csv_writer(spark):
 
 
 def test_strict_mode_fails_before_writing(spark, tmp_path):
+    bad = write_lines(tmp_path / "bad.csv", ["u,p,4,1", "u,p,five,1"])
     with pytest.raises(ingest.BadLineError, match="bad_rating: 'u,p,five,1'"):
-        ingest.ingest_ratings(spark, write_lines(tmp_path / "bad.csv", ["u,p,4,1", "u,p,five,1"]), str(tmp_path / "out"), strict=True)
+        ingest.ingest_ratings(spark, bad, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
-    good = ingest.ingest_reviews(spark, write_lines(tmp_path / "good.json", [f"{{{IDS}}}"]), str(tmp_path / "out"), strict=True)
-    assert_rows(good, [("ok", "u-p", "", None, None)])
+    good = write_lines(tmp_path / "good.json", [f"{{{IDS}}}"])
+    assert_rows(ingest.ingest_reviews(spark, good, str(tmp_path / "out"), strict=True), [("ok", "u-p", "", None, None)])

@@ -7,11 +7,12 @@ import pytest
 
 from shelfwise.operators import matching
 from tests.linear_algebra import assert_best_lists
-from tests.support import frame, plan_of, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 def table(spark, vectors):
-    return frame(spark, [(key, vector.tolist()) for key, vector in vectors.items()], "id bigint, features array<double>")
+    rows = [(key, vector.tolist()) for key, vector in vectors.items()]
+    return frame(spark, rows, "id bigint, features array<double>")
 
 
 def random_vectors(n, seed, rank=4):
@@ -34,11 +35,20 @@ def test_best_matches_are_exact(spark, n_items, block_size, k):
 def test_many_queries_in_one_tile_keep_their_own_skip_lists(spark):
     queries, items = random_vectors(6000, seed=3), random_vectors(12, seed=4)
     skip = {(key, key % 12) for key in queries}
-    found = matching.best_matches(table(spark, queries), table(spark, items), 2, frame(spark, skip, "a bigint, b bigint"))
+    pairs = frame(spark, skip, "query bigint, item bigint")
+    found = matching.best_matches(table(spark, queries), table(spark, items), 2, pairs)
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
     assert_best_lists(rows_of(found), queries, items, 2, skip)
 
 
+@pytest.mark.parametrize("block_size", [1000, 4])
+def test_each_query_can_ask_for_fewer_items(spark, block_size):
+    queries, items = table(spark, random_vectors(10, seed=7)), table(spark, random_vectors(30, seed=8))
+    whole = rows_of(matching.best_matches(queries, items, 5))
+    cut = matching.best_matches(queries.withColumn("depth", queries.id + 1), items, 5, block_size=block_size)
+    assert_rows(cut, [row for row in whole if row[1] <= row[0] + 1])
+
+
 def test_short_items_are_never_visited(spark, monkeypatch):
     waves = []
     visit = matching._visit_blocks

@@ -88,7 +88,8 @@ def test_both_solvers_minimise_the_same_implicit_cost(spark, either_plan):
         own = {item: rating for key, item, rating in picks if key == user}
         strength = np.array([own.get(item, 0.0) for item in partners])
         weighted = x.T * (1 + params.confidence * strength)
-        expected[user] = np.linalg.solve(weighted @ x + params.penalty * len(own) * np.eye(3), weighted @ (strength > 0))
+        shrinkage = params.penalty * len(own) * np.eye(3)
+        expected[user] = np.linalg.solve(weighted @ x + shrinkage, weighted @ (strength > 0))
     assert_same_vectors(vectors_of(fitted.users.table), expected)
 
 

@@ -74,7 +74,8 @@ def test_broadcast_budget(spark, setting, budget):
 
 
 def test_row_bytes_grow_with_nested_content(spark):
-    rows = frame(spark, [(None, None), ("abc", [{"s": "x" * 100, "v": [1.0, 2.0]}])], "a string, b array<struct<s string, v array<double>>>")
+    schema = "a string, b array<struct<s string, v array<double>>>"
+    rows = frame(spark, [(None, None), ("abc", [{"s": "x" * 100, "v": [1.0, 2.0]}])], schema)
     assert rows_of(rows.select(row_bytes(rows.schema))) == [(24,), (24 + 3 + 8 + 108 + 24,)]
 
 

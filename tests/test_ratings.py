@@ -21,7 +21,12 @@ ACTIVITY = {"one": 1, "two": 2, "three": 3, "nine": 9, "ten": 10, "nineteen": 19
 VALID = [(user, f"p{n}", float(n % 5 + 1), n) for user, count in ACTIVITY.items() for n in range(count)]
 
 # Made-up faults; none of them may lift its user over the activity limit.
-INVALID = {"two,p7,five,1": "bad_rating", "two,p7,4.0,": "bad_ts", "two,,4.0,1": "bad_id", "two,p7,4.0,1,x": "bad_shape"}
+INVALID = {
+    "two,p7,five,1": "bad_rating",
+    "two,p7,4.0,": "bad_ts",
+    "two,,4.0,1": "bad_id",
+    "two,p7,4.0,1,x": "bad_shape",
+}
 
 
 @pytest.fixture
@@ -38,16 +43,15 @@ def data_lines(folder):
 def test_prepare_job_writes_each_kept_row_once(spark, tmp_path, export):
     rows = rows_of(jobs.prepare_ratings(spark, export, str(tmp_path / "out"), test_share=0.3))
     assert_rows([row[:3] for row in rows], [row[:3] for row in VALID if ACTIVITY[row[0]] > 2])
-    assert {(row[0], row[3]) for row in rows} == {(user, code) for code, user in enumerate(sorted({r[0] for r in rows}))}
+    assert {(row[3], row[0]) for row in rows} == set(enumerate(sorted({row[0] for row in rows})))
     for side in ("train", "test"):
         expected = sorted(f"{user},{item},{rating}" for _, _, rating, user, item, split in rows if split == side)
         assert expected and data_lines(tmp_path / "out" / side) == expected
     invalid = spark.read.parquet(str(tmp_path / "out" / "invalid"))
     assert_rows(invalid.select("status"), [(status,) for status in INVALID.values()])
     report = dict(zip(*(line.split(",") for line in written_lines(tmp_path / "out" / "profile"))))
-    assert [report[name] for name in ("n_ratings", "n_items", "n_users", "n_single_users", "n_active_ratings")] == [
-        "64", "20", "7", "1", "61"
-    ]
+    expected = {"n_ratings": "64", "n_items": "20", "n_users": "7", "n_single_users": "1", "n_active_ratings": "61"}
+    assert expected.items() <= report.items()
 
 
 def test_temporal_job_holds_out_the_newest_tenth(spark, tmp_path, export):
@@ -55,9 +59,8 @@ def test_temporal_job_holds_out_the_newest_tenth(spark, tmp_path, export):
     held_out = {("ten", "p9"), ("nineteen", "p18"), ("twenty", "p19"), ("twenty", "p18")}
     expected = [(*row[:3], "test" if row[:2] in held_out else "train") for row in VALID if ACTIVITY[row[0]] > 2]
     assert_rows(rows, expected)
-    users, items = (
-        {key: code for key, _, code in rows_of(spark.read.parquet(str(tmp_path / "out" / name)))} for name in ("users", "items")
-    )
+    saved = [rows_of(spark.read.parquet(str(tmp_path / "out" / name))) for name in ("users", "items")]
+    users, items = ({key: code for key, _, code in entries} for entries in saved)
     for side in ("train", "test"):
         encoded = sorted(f"{users[user]},{items[item]},{rating}" for user, item, rating, split in rows if split == side)
         assert data_lines(tmp_path / "out" / side) == encoded
@@ -65,7 +68,7 @@ def test_temporal_job_holds_out_the_newest_tenth(spark, tmp_path, export):
 
 def test_copies_of_one_row_are_split_independently(spark):
     n = 20_000
-    sides = Counter(split for (split,) in rows_of(splits.random_split(spark.range(n).select(F.lit("same"))).select("split")))
+    sides = Counter(split for _, split in rows_of(splits.random_split(spark.range(n).select(F.lit("same")))))
     assert sides.total() == n and abs(sides["test"] - n / 10) <= 2 * n**0.5
 
 
@@ -80,7 +83,7 @@ def test_activity_report(spark, tmp_path, export, caplog):
     with caplog.at_level("INFO", "shelfwise"):
         bins = rows_of(jobs.report_activity(spark, export, str(tmp_path / "out")))
     counts = [1, 3, 6, 9, 10, 19, 20]
-    assert [line for line in written_lines(tmp_path / "out" / "distribution") if line[0] != "n"] == [f"{n},1" for n in counts]
+    assert written_lines(tmp_path / "out" / "distribution") == ["n_ratings,n_users", *(f"{n},1" for n in counts)]
     assert caplog.messages == [f"{n} ratings: 1 users" for n in counts]
     for cohort in ("all", "repeat"):
         assert sum((hi - lo) * density for name, _, lo, hi, _, density in bins if name == cohort) == pytest.approx(1)
@@ -93,7 +96,11 @@ def test_activity_report(spark, tmp_path, export, caplog):
         ([(200, 1)], []),
         (
             [(1, 1), (199, 1)],
-            [("all", 0, 1.0, 2.98, 1, 1 / 3.96), ("all", 99, 197.02, 199.0, 1, 1 / 3.96), ("repeat", 50, 199.0, 199.01, 1, 100.0)],
+            [
+                ("all", 0, 1.0, 2.98, 1, 1 / 3.96),
+                ("all", 99, 197.02, 199.0, 1, 1 / 3.96),
+                ("repeat", 50, 199.0, 199.01, 1, 100.0),
+            ],
         ),
     ],
 )
@@ -128,7 +135,8 @@ def test_stored_codes_never_change(spark, tmp_path):
         stored.extend(later)
     assert_rows(stored.encode(later), [("z", "x", 2, 0), ("a", "m", 1, 1), ("m", "m", 0, 1)])
     stored.extend(later)
-    assert_rows(stored.read(), [("user", "m", 0), ("user", "a", 1), ("user", "z", 2), ("item", "x", 0), ("item", "m", 1)])
+    expected = [("user", "m", 0), ("user", "a", 1), ("user", "z", 2), ("item", "x", 0), ("item", "m", 1)]
+    assert_rows(stored.read(), expected)
 
 
 def test_codes_never_wrap_around(spark):
@@ -138,9 +146,13 @@ def test_codes_never_wrap_around(spark):
 
 def test_estimated_reach_is_close_and_ignores_repeats(spark):
     dice = random.Random(8)
-    months = {"2023-01": datetime(2023, 1, 31, 23, 59), "2023-02": datetime(2023, 2, 1), "2023-04": datetime(2023, 4, 9)}
-    sizes = {"2023-01": 20_000, "2023-02": 300, "2023-04": 0}
-    pairs = {month: [(f"u{dice.randrange(30_000)}", f"p{dice.randrange(900)}") for _ in range(n)] for month, n in sizes.items()}
+    loads = {datetime(2023, 1, 31, 23, 59): 20_000, datetime(2023, 2, 1): 300, datetime(2023, 4, 9): 0}
+    months = {f"{moment:%Y-%m}": moment for moment in loads}
+    sizes = {month: loads[moment] for month, moment in months.items()}
+    pairs = {
+        month: [(f"u{dice.randrange(30_000)}", f"p{dice.randrange(900)}") for _ in range(n)]
+        for month, n in sizes.items()
+    }
     rows = [(*pair, None, None, "toys", months[month]) for month in months for pair in [*pairs[month], ("", None)]]
     raw = frame(spark, rows, "ratings_raw")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from shelfwise.jobs import recommender as jobs
-from shelfwise.operators import lists
 from shelfwise.operators.factor_model import AlsParams
 from shelfwise.sources import writers
 from tests.linear_algebra import finite, planted_ratings
@@ -16,7 +15,8 @@ PARAMS = AlsParams(rank=3, iterations=3, penalty=0.05)
 
 
 def split_file(path, rows):
-    lines = [f"{user},{item},{'' if rating is None else rating}".replace("nan", "NaN").replace("inf", "Inf") for user, item, rating in rows]
+    spelling = {"None": "", "nan": "NaN", "inf": "Inf"}
+    lines = [f"{user},{item},{spelling.get(str(rating), rating)}" for user, item, rating in rows]
     return write_lines(path, ["userId,itemId,rating", *lines])
 
 
@@ -28,7 +28,7 @@ def files(tmp_path):
 def test_hand_worked_conversion(spark, tmp_path):
     """User 1 converts at once and user 2 second; user 3 has seen their item, and user 4 has no list."""
     recs = [(user, pos, item, 0.0) for user in (1, 2, 3, 9) for pos, item in enumerate((10, 11, 12), 1)]
-    writers.write_table(lists.nest(frame(spark, recs, "saved_recs")), str(tmp_path / "recs"))
+    writers.write_table(frame(spark, recs, "saved_recs"), str(tmp_path / "recs"))
     train = split_file(tmp_path / "train.csv", [(1, 10, 5.0), (2, 13, 5.0), (3, 11, None)])
     test = split_file(tmp_path / "test.csv", [(1, 11, 1.0), (2, 11, None), (2, 12, 5.0), (3, 11, 5.0), (4, 10, 5.0)])
     rates = jobs.judge_recommendations(spark, train, test, str(tmp_path / "recs"), max_k=3)
@@ -46,7 +46,8 @@ def test_saved_lists_are_reused_and_convert_like_fresh_ones(spark, tmp_path, fil
     assert [row[:2] for row in saved] == [(user, pos) for user in known for pos in range(1, 9)]
 
     seen, wanted = ({row[:2] for row in rows} for rows in (TRAIN, TEST))
-    unseen = [[(user, item) for owner, _, item, _ in saved if owner == user and (user, item) not in seen] for user in users]
+    offered = [(user, item) for user, _, item, _ in saved if (user, item) not in seen]
+    unseen = [[pair for pair in offered if pair[0] == user] for user in users]
     hits = {k: sum(bool(wanted.intersection(pairs[:k])) for pairs in unseen) for k in range(1, 6)}
     expected = [(k, n, len(users), n / len(users)) for k, n in hits.items()]
     assert_rows(jobs.judge_recommendations(spark, *files, recs, max_k=5), expected)

@@ -139,4 +139,5 @@ def test_merges_equal_a_rebuild_across_stops_and_reruns(spark, tmp_path):
     version = index.unit_weights.latest()
     index.merge(arrived.union(edits(spark, ("d-1", "stale", 1))), STOPWORDS)
     assert index.unit_weights.latest() == version
-    assert_rows(index.read(), rebuilt(spark, [("d-1", "blue hunt"), ("d-2", "the"), *DOCUMENTS[2:], ("d-5", "red sky")]))
+    merged = [("d-1", "blue hunt"), ("d-2", "the"), *DOCUMENTS[2:], ("d-5", "red sky")]
+    assert_rows(index.read(), rebuilt(spark, merged))

@@ -100,7 +100,8 @@ def test_encoded_ratings_are_distinct_and_keep_their_codes(run):
     ]
     job = run(ratings.EncodedRatings, batches, "job/ratings")
     assert_rows(job.read(), [("m", "x", 4.0, 1, 0, 0), ("a", "x", 2.0, 2, 1, 0), ("m", "b", 0.0, 3, 0, 1)])
-    assert_rows(job.quarantine.read_all().drop("received_at"), [(12, "broken", "bad_shape"), (32, "a,b,five,1", "bad_rating")])
+    rejected = [(12, LOADED, "broken", "bad_shape"), (32, LOADED, "a,b,five,1", "bad_rating")]
+    assert_rows(job.quarantine.read_all(), rejected)
 
 
 def test_held_ratings_are_released_with_the_third(run, either_plan):
@@ -122,7 +123,11 @@ def test_users_leave_their_old_activity(run):
 
 
 def test_late_ratings_correct_their_own_week(run):
-    batches = [raw(("a", "x", 4, WEEK), ("a", "x", 1, -1)), raw(("b", "x", 5, 2 * WEEK)), raw(("c", "x", 1, 2 * WEEK - 1))]
+    batches = [
+        raw(("a", "x", 4, WEEK), ("a", "x", 1, -1)),
+        raw(("b", "x", 5, 2 * WEEK)),
+        raw(("c", "x", 1, 2 * WEEK - 1)),
+    ]
     expected = [("x", -WEEK, 1, 1.0, 1), ("x", WEEK, 2, 2.5, 0), ("x", 2 * WEEK, 1, 5.0, 0)]
     assert_rows(run(ratings.WeeklyItemRatings, batches, "changes").read(), expected)
 
@@ -147,7 +152,8 @@ def test_conversion_counts_a_user_once_at_their_best_position(spark, run):
 
 
 def test_predictions_mark_cold_pairs(spark, run):
-    users, items = (frame(spark, [(1, 1, v)], "id bigint, n_ratings bigint, features array<float>") for v in ([1, 2], [3, 4]))
+    schema = "id bigint, n_ratings bigint, features array<float>"
+    users, items = (frame(spark, [(1, 1, vector)], schema) for vector in ([1, 2], [3, 4]))
     model = FactorModel.of(users, items, AlsParams(rank=2))
     batches = [[(1, 1, 5.0)], [(1, 1, 5.0), (2, 1, None)], [(1, 2, 3.0)]]
     expected = [(1, 1, 5.0, False, 11.0)] * 2 + [(2, 1, None, True, None), (1, 2, 3.0, True, None)]
@@ -165,8 +171,12 @@ def test_the_refreshed_recommender_follows_new_users_and_items(spark, tmp_path,
 
     with stopping_at("items/changes", 0):
         make_job(spark, str(tmp_path / "job"))
-    batches = [received(10, "u0,p0,5,2", "new,fresh,4,2", "bad"), received(20, "u0,p1,5,2", "u1,fresh,2,2", "u2,p1,1,0")]
-    job = run(make_job, [*batches, received(30, "bad")], "items/changes", version=2)
+    batches = [
+        received(10, "u0,p0,5,2", "new,fresh,4,2", "bad"),
+        received(20, "u0,p1,5,2", "u1,fresh,2,2", "u2,p1,1,0"),
+        received(30, "bad"),
+    ]
+    job = run(make_job, batches, "items/changes", version=2)
 
     current = {row[:2]: row[2] for row in history}
     current |= {("u0", "p0"): 5.0, ("new", "fresh"): 4.0, ("u0", "p1"): 5.0, ("u1", "fresh"): 2.0}

@@ -40,12 +40,12 @@ def weigh(spark, texts):
 def themed_texts(n):
     """A third are copies of one text, and one has only the word that all share."""
     dice = random.Random(6)
-    themed = [" ".join(f"t{number % 6}w{dice.randrange(25)}" for _ in range(dice.randint(1, 14))) for number in range(n)]
+    themed = [" ".join(f"t{i % 6}w{dice.randrange(25)}" for _ in range(dice.randint(1, 14))) for i in range(n)]
     return [f"always {text}" for text in [*themed, *["stock phrase"] * (n // 2), ""]]
 
 
 def reviews(spark, rows):
-    full = [(author, product, None, None, text, stars, None, None, datetime(2022, 1, 1)) for author, product, text, stars in rows]
+    full = [(*ids, None, None, text, stars, None, None, datetime(2022, 1, 1)) for *ids, text, stars in rows]
     return frame(spark, full, "reviews")
 
 
