@@ -39,7 +39,7 @@ JOBS = {
     "report-activity": ratings.report_activity,
     "measure-conversion": recommender.measure_conversion,
     "save-recommendations": recommender.save_recommendations,
-    "judge-recommendations": recommender.judge_recommendations,
+    "evaluate-recommendations": recommender.evaluate_recommendations,
     "sweep-parameters": recommender.sweep_parameters,
     "run-end-to-end": recommender.run_end_to_end,
 }

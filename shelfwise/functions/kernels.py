@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -47,25 +48,28 @@ class Ridge:
         self.background = background
 
     def solve_block(self, rows: pa.Table, partners: pa.Table) -> pa.Table:
-        """``features`` for rows that hold all of their id's ratings, and ``sums`` for mere pieces."""
+        """``features`` for the rows that hold a whole id, and ``sums`` for those that hold a piece."""
         fixed = to_matrix(partners["features"])
         rank = fixed.shape[1]
         slots = pc.index_in(pc.list_flatten(rows["partners"]), partners["id"].combine_chunks()).to_numpy()
         ratings = pc.list_flatten(rows["ratings"]).to_numpy()
+        copies = pc.list_flatten(rows["copies"]).to_numpy()
         sizes = pc.list_value_length(rows["ratings"]).to_numpy()
         starts = np.cumsum(sizes) - sizes
-        is_whole = sizes == rows["n_ratings"].to_numpy()
+        is_whole = rows["is_whole"].to_numpy()
+        shrinkage = self._shrinkage(rows["n_ratings"])
 
-        def problems(members: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        def problems(members: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             entries = starts[members, None] + np.arange(size)
-            return fixed[slots[entries]], ratings[entries]
+            return fixed[slots[entries]], ratings[entries, None], copies[entries, None]
 
+        # Ids with equally many partners are stacked and solved in one call.
         solved = np.zeros((len(sizes), rank), dtype=np.float32)
         for size in np.unique(sizes[is_whole]).tolist():
             alike = np.flatnonzero(is_whole & (sizes == size))
             step = max(1, SCRATCH_CELLS // (rank * max(rank, size)))
             for members in np.split(alike, range(step, len(alike), step)):
-                solved[members] = self._solve(*problems(members, size))
+                solved[members] = self._solve(*problems(members, size), shrinkage[members])
 
         sums = [None] * len(sizes)
         for row in np.flatnonzero(~is_whole):
@@ -83,27 +87,28 @@ class Ridge:
     def solve_sums(self, sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
         """``features`` from the added-up ``sums`` of all of an id's pieces."""
         cells = to_matrix(sums)
-        rank = int(np.sqrt(cells.shape[1]))
-        equations = cells.reshape(-1, rank, rank + 1)
-        return to_lists(self._solve_equations(equations, n_ratings.to_numpy()[:, None, None]).astype(np.float32))
+        rank = math.isqrt(cells.shape[1])
+        solved = self._solve_equations(cells.reshape(-1, rank, rank + 1), self._shrinkage(n_ratings))
+        return to_lists(solved.astype(np.float32))
 
-    def _solve(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def _shrinkage(self, n_ratings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return self.penalty * n_ratings.to_numpy()[:, None, None]
+
+    def _solve(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
         _, size, rank = x.shape
         if self.confidence is not None or size >= rank:
-            return self._solve_equations(self._normal_equations(x, y), size)
-        # With fewer ratings than dimensions, the dual system is smaller and has the same solution.
-        dual = x @ x.mT + self.penalty * size * np.eye(size)
-        return (x.mT @ np.linalg.solve(dual, y[..., None]))[..., 0]
+            return self._solve_equations(self._normal_equations(x, y, copies), shrinkage)
+        # With fewer partners than dimensions, the dual system is smaller and has the same solution.
+        dual = x @ x.mT + shrinkage / copies * np.eye(size)
+        return (x.mT @ np.linalg.solve(dual, y))[..., 0]
 
-    def _normal_equations(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def _normal_equations(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """The matrix of each problem with its right-hand side as a last column."""
-        if self.confidence is None:
-            return x.mT @ np.concatenate([x, y[..., None]], axis=2)
-        extra = self.confidence * y[..., None]
-        return x.mT @ np.concatenate([x * extra, 1 + extra], axis=2)
+        weight, target = (1, y) if self.confidence is None else (self.confidence * y, 1 + self.confidence * y)
+        return x.mT @ np.concatenate([x * (copies * weight), copies * target], axis=2)
 
-    def _solve_equations(self, equations: np.ndarray, n_ratings: np.ndarray | int) -> np.ndarray:
-        matrix = equations[..., :-1] + self.background + self.penalty * n_ratings * np.eye(equations.shape[1])
+    def _solve_equations(self, equations: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
+        matrix = equations[..., :-1] + self.background + shrinkage * np.eye(equations.shape[1])
         return np.linalg.solve(matrix, equations[..., -1:])[..., 0]
 
 

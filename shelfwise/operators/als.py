@@ -13,7 +13,7 @@ from shelfwise.functions import vectors
 from shelfwise.functions.records import is_finite
 from shelfwise.operators.dictionaries import MAX_CODE, per_kind
 from shelfwise.operators.factor_model import VECTOR_COLUMNS, AlsParams, FactorModel
-from shelfwise.operators.least_squares import Side
+from shelfwise.operators.least_squares import Side, merge_repeats
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.parallel import side_by_side, task_count
@@ -90,7 +90,8 @@ class Trainer:
 
     @cached_property
     def _sides(self) -> tuple[Side, Side]:
-        users, items = side_by_side(self._spark, lambda columns: Side(self._ratings, *columns), [PAIR, PAIR[::-1]])
+        pairs = merge_repeats(self._ratings)
+        users, items = side_by_side(self._spark, lambda columns: Side(pairs, *columns), [PAIR, PAIR[::-1]])
         side_by_side(self._spark, lambda sides: Side.feed(*sides), [(users, items), (items, users)])
         return users, items
 

@@ -39,7 +39,7 @@ def monthly_reach(raw: DataFrame) -> DataFrame:
 
 
 def _estimate(sketch: str) -> Column:
-    """A merged sketch is judged by its registers alone, which the order of the rows cannot change."""
+    """A merged sketch is estimated from its registers alone, which the order of the rows cannot change."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.records import is_finite
 from shelfwise.operators.lists import distinct_users, first_unseen, rated_flags
+from shelfwise.operators.ratings import PAIR
+from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.workspace import materialize
 
 
@@ -21,6 +23,12 @@ def squared_error() -> Column:
     return (F.col("rating") - F.col("prediction")) ** 2
 
 
+def with_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Add to each rating its pair's ``prediction`` from a table, or null. Repeats never multiply."""
+    by_pair = predictions.groupBy(*PAIR).agg(F.avg("prediction").alias("prediction"))
+    return Lookup(by_pair, PAIR).join(ratings, "prediction", how="left")
+
+
 def prediction_error(predictions: DataFrame) -> DataFrame:
     """One row on the finite ratings: ``n_rows``, ``n_scored`` that have a prediction, and their ``mse``."""
     return predictions.where(is_finite("rating")).agg(

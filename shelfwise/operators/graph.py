@@ -11,7 +11,7 @@ from shelfwise.operators.dictionaries import KINDS
 from shelfwise.operators.ratings import ACTIVE_FROM, PAIR, has_both_ids
 from shelfwise.plans.frames import union_all
 from shelfwise.plans.lookup import Lookup, key_set
-from shelfwise.plans.workspace import materialize, materialize_counted
+from shelfwise.plans.workspace import materialize, materialize_counted, stage
 
 # Real data settles within a few passes; after this many, long chains are the likely cause.
 PASSES_PER_SHORTCUT = 8
@@ -126,7 +126,7 @@ def _priority(node: str, seed: int) -> Column:
 def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each edge once, without loops."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize_counted(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return materialize_counted(edges.where(F.col("node") != F.col("other")).select(*ends).distinct(), stage)
 
 
 def _relabel(rows: DataFrame, labels: Lookup | None) -> DataFrame:

@@ -6,63 +6,76 @@ that leaves open: folding in new ids, resuming from saved vectors, and ids of an
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import kernels
-from shelfwise.plans.lookup import key_sizes
+from shelfwise.operators.ratings import PAIR
+from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.parallel import pair_blocks, task_count
-from shelfwise.plans.skew import harmless_rows, salt
-from shelfwise.plans.workspace import materialize, materialize_measured
+from shelfwise.plans.skew import harmless_rows
+from shelfwise.plans.workspace import materialize
+
+PAIRS_PER_BLOCK = 250_000
+
 
-RATINGS_PER_BLOCK = 250_000
+def merge_repeats(ratings: DataFrame) -> DataFrame:
+    """Each pair once, with its mean ``rating`` and its number of ``copies``; the best vectors stay the same."""
+    return materialize(ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating"), F.count("*").alias("copies")))
 
 
 class Side:
-    """The ratings of all users, or of all items, laid out once in blocks of bounded size.
+    """The pairs of ``merge_repeats`` by user or by item, laid out once in blocks of bounded size.
 
-    An id with very many ratings is cut into pieces in different blocks. Its normal equations are
+    An id with very many partners is cut into pieces in different blocks. Its normal equations are
     then added up from those of the pieces, which gives the same solution.
     """
 
-    def __init__(self, ratings: DataFrame, own: str, partner: str):
-        spark = ratings.sparkSession
-        rows = ratings.select(F.col(own).alias("id"), F.col(partner).alias("partner"), F.col("rating").cast("double"))
-        sizes = key_sizes(rows, "id", "n_ratings")
-        self._n_blocks = task_count(spark, sizes.total_load, RATINGS_PER_BLOCK)
-        piece = salt(rows, F.ceil(F.col("n_ratings") / harmless_rows(spark)))
-        block = F.pmod(F.hash("id").cast("bigint") + F.col("piece"), self._n_blocks).cast("int")
-        self._pieces, measured = materialize_measured(
-            sizes.join(rows, "n_ratings")
-            .withColumn("piece", piece)
-            .groupBy("id", "n_ratings", "piece")
-            .agg(F.collect_list(F.struct("partner", "rating")).alias("entries"))
-            .select(
-                block.alias("block"),
+    def __init__(self, pairs: DataFrame, own: str, partner: str):
+        spark = pairs.sparkSession
+        pairs = pairs.withColumnsRenamed({own: "id", partner: "partner"})
+        counts = pairs.groupBy("id").agg(F.count("*").alias("n_pairs"), F.sum("copies").alias("n_ratings"))
+        sizes = Lookup(counts, "id", load="n_pairs")
+        self._n_blocks = task_count(spark, sizes.total_load, PAIRS_PER_BLOCK)
+
+        piece_size = harmless_rows(spark)
+        self._pieces = materialize(
+            sizes.join(pairs, "n_pairs", "n_ratings")
+            .withColumn("piece", F.pmod(F.xxhash64("partner"), F.ceil(F.col("n_pairs") / piece_size)))
+            .groupBy("id", "piece", "n_pairs", "n_ratings")
+            .agg(F.collect_list(F.struct("partner", "rating", "copies")).alias("entries"))
+            .selectExpr(
+                f"int(pmod(hash(id) + piece, {self._n_blocks})) AS block",
                 "id",
                 "n_ratings",
-                F.col("entries.partner").alias("partners"),
-                F.col("entries.rating").alias("ratings"),
-                F.array().cast("array<int>").alias("feeds"),
-            ),
-            n_cut=F.count_if(F.size("ratings") < F.col("n_ratings")),
-        )
-        self._has_cut_ids = measured["n_cut"] > 0
-        self._routes = (
-            self._pieces.select(F.explode("partners").alias("id"), "block")
-            .groupBy("id")
-            .agg(F.collect_set("block").alias("feeds"))
+                f"n_pairs <= {piece_size} AS is_whole",
+                "entries.partner AS partners",
+                "entries.rating AS ratings",
+                "entries.copies AS copies",
+                "cast(NULL AS array<int>) AS feeds",
+            )
         )
-
-    def feed(self, other: Side) -> None:
-        """Have every solved vector carry the blocks of ``other`` that need it, saving a join per step."""
-        self._pieces = materialize(self._pieces.drop("feeds").join(other._routes, "id"))
+        self._cut_ids = None
+        if sizes.top_load > piece_size:
+            cut = sizes.table.where(F.col("n_pairs") > piece_size)
+            self._cut_ids = cut.selectExpr("id", "cast(NULL AS array<int>) AS feeds")
 
     def address(self, vectors: DataFrame) -> DataFrame:
-        """Tag the partners' ``id, features`` with the blocks that need them. All must be there."""
-        return vectors.join(self._routes, "id")
+        """Add to rows with a partner's ``id`` the blocks that it ``feeds``. Every partner must be there."""
+        needs = self._pieces.select(F.explode("partners").alias("id"), "block")
+        return vectors.join(needs.groupBy("id").agg(F.collect_set("block").alias("feeds")), "id")
+
+    def feed(self, other: Side) -> None:
+        """Have all solved vectors come addressed for ``other``, which saves a join in every step."""
+        pieces = other.address(self._pieces.where("is_whole").drop("feeds"))
+        if self._cut_ids is not None:
+            pieces = pieces.unionByName(self._pieces.where("NOT is_whole"))
+            self._cut_ids = materialize(other.address(self._cut_ids.drop("feeds")))
+        self._pieces = materialize(pieces)
 
     def solve(self, partners: DataFrame, penalty: float, confidence: float | None = None) -> DataFrame:
         """``id, n_ratings, feeds, features`` of this side, from the addressed partner vectors."""
@@ -73,12 +86,12 @@ class Side:
         ridge = kernels.Ridge(penalty, confidence, background)
 
         id_type = self._pieces.schema["id"].dataType.simpleString()
-        delivered = partners.select(F.explode("feeds").alias("block"), "id", "features")
+        delivered = partners.selectExpr("explode(feeds) AS block", "id", "features")
         solved = pair_blocks(self._pieces, delivered, "block", self._n_blocks).applyInArrow(
             lambda rows, vectors: ridge.solve_block(rows, vectors),
             f"id {id_type}, n_ratings bigint, feeds array<int>, features array<float>, sums array<double>",
         )
-        if not self._has_cut_ids:
+        if self._cut_ids is None:
             return solved.drop("sums")
 
         @F.arrow_udf("array<float>")
@@ -86,29 +99,25 @@ class Side:
             return ridge.solve_sums(sums, n_ratings)
 
         solved = materialize(solved)
-        pieces = solved.where(F.col("sums").isNotNull())
-        rejoined = (
-            _add_up(pieces, "id", "n_ratings")
-            .join(pieces.groupBy("id").agg(F.first("feeds").alias("feeds")), "id")
-            .withColumn("features", from_sums("sums", "n_ratings"))
-        )
-        return solved.where(F.col("sums").isNull()).unionByName(rejoined).drop("sums")
+        rejoined = _add_up(solved, "id", "n_ratings").join(self._cut_ids, "id")
+        rejoined = rejoined.withColumn("features", from_sums("sums", "n_ratings"))
+        return solved.where("sums IS NULL").unionByName(rejoined).drop("sums")
 
 
 def fit_vectors(ratings: DataFrame, own: str, partner: str, partner_vectors: DataFrame, penalty: float) -> DataFrame:
     """``id, n_ratings, features`` for each id in the column ``own``. Every partner must have a vector."""
-    side = Side(ratings, own, partner)
+    side = Side(merge_repeats(ratings), own, partner)
     return side.solve(side.address(partner_vectors), penalty).drop("feeds")
 
 
 def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
     """The element-wise total of the ``sums`` arrays of each key."""
     return (
-        parts.select(*keys, F.posexplode("sums").alias("cell", "value"))
+        parts.selectExpr(*keys, "posexplode(sums) AS (cell, value)")
         .groupBy(*keys, "cell")
         .agg(F.sum("value").alias("value"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"].alias("sums"))
+        .agg(F.expr("sort_array(collect_list(struct(cell, value))).value AS sums"))
     )
 
 
@@ -116,5 +125,5 @@ def _gram(vectors: DataFrame) -> np.ndarray:
     """The rank-by-rank sum of the vectors' outer products."""
     parts = vectors.select("features").mapInArrow(kernels.gram_of_vectors, "sums array<double>")
     cells = np.array(_add_up(parts).first().sums)
-    rank = round(len(cells) ** 0.5)
+    rank = math.isqrt(len(cells))
     return cells.reshape(rank, rank)

@@ -40,7 +40,7 @@ def rating_status(is_broken: Column) -> Column:
 
 
 def with_numbers(raw: DataFrame) -> DataFrame:
-    """Read ``rating`` and ``ts`` as numbers, without judging them."""
+    """Read ``rating`` and ``ts`` as numbers, without checking them."""
     return raw.withColumns({"rating": F.col("rating").try_cast("double"), "ts": F.col("ts").try_cast("bigint")})
 
 
@@ -55,9 +55,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     # A generator keeps later filters from being pushed below the parse and repeating it.
     split = lines.select("*", F.explode(F.array(csv_fields(F.col("line"), len(names)))).alias("_fields"))
     raw = split.withColumns({name: F.get("_fields", index) for index, name in enumerate(names)})
-    judged = with_numbers(raw.withColumn("status", rating_status(F.col("_fields").isNull())))
+    checked = with_numbers(raw.withColumn("status", rating_status(F.col("_fields").isNull())))
     fields = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in names]
-    return judged.select(*lines.columns, "status", *fields)
+    return checked.select(*lines.columns, "status", *fields)
 
 
 def of_active_users(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataFrame:

@@ -80,6 +80,7 @@ def _place(postings: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame,
             f"""if(get(distances, cluster) <= least + {TIE}, cluster,
                    int(array_position(transform(distances, d -> d <= least + {TIE / 2}), true)) - 1) AS nearest""",
         ),
+        store=stage,
         n_moving=F.expr("count_if(NOT cluster <=> nearest)"),
     )
     return placed, sizes, measured["n_moving"]

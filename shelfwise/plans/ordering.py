@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.plans.parallel import task_count
-from shelfwise.plans.skew import KeyCensus
+from shelfwise.plans.parallel import shuffle_partitions
+from shelfwise.plans.skew import KeyCensus, harmless_rows
 from shelfwise.plans.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -16,8 +16,6 @@ Order = Sequence[Column | str]
 # Scores are compared at this precision, so that the order of a sum cannot decide a tie.
 SCORE_DECIMALS = 9
 
-ROWS_PER_SLICE = 5_000_000
-
 
 def best_first(score: str, *ties: Column | str) -> list[Column | str]:
     """The order of a ranked list: highest score first, then ascending ``ties``."""
@@ -56,7 +54,7 @@ def number_rows(
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum(weight) if weight else F.count("*")
     census = KeyCensus.take(rows, keys)
-    slices = task_count(rows.sparkSession, census.n_rows, ROWS_PER_SLICE)
+    slices = min(shuffle_partitions(rows.sparkSession), census.n_rows // harmless_rows(rows.sparkSession) + 1)
     return census.route(
         rows,
         ordinary=lambda part: part.withColumns({name: total.over(so_far), "group_size": total.over(whole)}),

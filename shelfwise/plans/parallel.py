@@ -20,6 +20,10 @@ R = TypeVar("R")
 SMALLEST_TASK_SHARE = 0.002
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     """Enough tasks to keep each within ``per_task`` and, given the work, all cores busy.
 
@@ -41,7 +45,7 @@ def side_by_side(spark: SparkSession, run: Callable[[T], R], inputs: Iterable[T]
 def pair_blocks(left: DataFrame, right: DataFrame, block: str, n_blocks: int) -> PandasCogroupedOps:
     """Bring together the rows of both tables that share a block number, dealing blocks evenly to tasks."""
     spark = left.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    width = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     tasks = max(1, min(n_blocks, width))
 
     def grouped(rows: DataFrame) -> GroupedData:

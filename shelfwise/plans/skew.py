@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from shelfwise.plans.parallel import shuffle_partitions
 from shelfwise.plans.workspace import materialize_measured
 
 HOT_KEY_SETTING = "spark.shelfwise.hotKeyRows"
@@ -29,8 +30,7 @@ def hot_limit(spark: SparkSession, n_rows: int, row_cost: int = 1) -> float:
     So a table of any size has at most four hot keys per shuffle partition, and they can always be
     broadcast.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, harmless_rows(spark) / row_cost, n_rows / (HOT_KEYS_PER_PARTITION * partitions))
+    return max(1, harmless_rows(spark) / row_cost, n_rows / (HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)))
 
 
 def salt(rows: DataFrame, pieces: Column) -> Column:

@@ -6,6 +6,7 @@ import queue
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from shelfwise.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 30
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -52,25 +55,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` but as Parquet, in a new folder that is removed when the application ends.
+
+    Use it for large tables that are later read by column, and once in each pass of a loop that
+    joins a table to itself: a checkpoint inherits Spark's size estimate, whose digits would
+    multiply with every pass until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
     """The values of named aggregates over all rows."""
     return rows.agg(*_named(measures)).first().asDict()
 
 
-def _named(measures: dict[str, Column]) -> list[Column]:
-    return [aggregate.alias(name) for name, aggregate in measures.items()]
-
-
 def materialize_measured(
-    rows: DataFrame, /, keep: Column | None = None, **measures: Column
+    rows: DataFrame, /, store: Store = materialize, keep: Column | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with aggregates of the rows taken in the same pass.
+    """Store the rows, and take aggregates of them in the same pass.
 
     With ``keep``, all rows are measured but only those that meet the condition are stored.
     """
     observation = Observation()
     observed = rows.observe(observation, *_named(measures))
-    stored = materialize(observed if keep is None else observed.where(keep))
+    stored = store(observed if keep is None else observed.where(keep))
 
     # Observed values travel as listener events, which an overloaded application may drop.
     arrived = queue.SimpleQueue()
@@ -81,19 +94,11 @@ def materialize_measured(
         return stored, measure(stored if keep is None else rows, **measures)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows."""
-    stored, measured = materialize_measured(rows, n=F.count("*"))
+def materialize_counted(rows: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
+    """Store the rows, and count them in the same pass."""
+    stored, measured = materialize_measured(rows, store, n=F.count("*"))
     return stored, measured["n"]
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as Parquet, for large tables that are later read by column.
-
-    The folder made for them here is removed again when the application ends.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+def _named(measures: dict[str, Column]) -> list[Column]:
+    return [aggregate.alias(name) for name, aggregate in measures.items()]

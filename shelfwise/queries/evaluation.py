@@ -1,4 +1,4 @@
-"""Judging ``saved_recs`` against ``ratings_train`` and ``ratings_test``."""
+"""Evaluating ``saved_recs`` against ``ratings_train`` and ``ratings_test``."""
 
 from __future__ import annotations
 
@@ -69,6 +69,21 @@ def recs_seen_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.rated_entries(*inputs.recs_train_test(spark, data_dir))
 
 
+PREDICTION_MSE_SQL = """
+SELECT count(*) AS n_rows, count(score) AS n_scored, avg((rating - score) ** 2) AS mse
+FROM ratings_test
+LEFT JOIN (SELECT user_id, item_id, arg_min(score, list_pos) AS score FROM saved_recs GROUP BY ALL)
+USING (user_id, item_id) WHERE isfinite(rating)
+"""
+
+
+def prediction_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved scores predict the test ratings of the pairs that they cover."""
+    recs, test = (read_table(spark, data_dir, name) for name in ("saved_recs", "ratings_test"))
+    scores = lists.first_entries(recs).withColumnRenamed("score", "prediction")
+    return evaluation.prediction_error(evaluation.with_predictions(test, scores))
+
+
 CONVERSION_RATE_SQL = f"WITH {SAVED_SHOWN} SELECT * FROM rates"
 
 

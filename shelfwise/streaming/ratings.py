@@ -77,14 +77,14 @@ class ActiveUserRatings(StreamJob):
             (was_active | (F.size(held) + F.col("n_new") >= self._active_from)).alias("is_active"),
         )
         users = Lookup(users, "user_id", load="n_new")
-        judged = users.join(batch, "is_active")
+        checked = users.join(batch, "is_active")
 
         released = users.table.where("is_active").select("user_id", F.inline("held"))
-        self.passed.write(number, judged.where("is_active").select(*RATING_COLUMNS).unionByName(released))
+        self.passed.write(number, checked.where("is_active").select(*RATING_COLUMNS).unionByName(released))
 
         # Only users below the limit have rows to hold, so these lists stay shorter than it.
         more = F.collect_list(F.struct(*ENTRY_COLUMNS)).alias("more")
-        waiting = judged.where("NOT is_active").groupBy("user_id").agg(more)
+        waiting = checked.where("NOT is_active").groupBy("user_id").agg(more)
         changed = users.table.where("NOT was_active").join(waiting, "user_id", "left")
         self._users.upsert(number, changed.withColumn("held", F.coalesce(F.concat("held", "more"), F.array())))
 

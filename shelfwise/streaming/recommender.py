@@ -1,4 +1,4 @@
-"""Streaming jobs around the recommender: judging its lists, scoring pairs and following new ratings."""
+"""Streaming jobs around the recommender: evaluating its lists, scoring pairs and following new ratings."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from shelfwise.operators.factor_model import LIST_COLUMNS, AlsParams, FactorMode
 from shelfwise.operators.least_squares import fit_vectors
 from shelfwise.operators.matching import best_matches
 from shelfwise.operators.ratings import PAIR, parse_rating_lines
-from shelfwise.plans.lookup import key_set
-from shelfwise.plans.parallel import side_by_side
+from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.workspace import materialize, measure, stage
 from shelfwise.sources.versioned import KeyedTable, Versions
 from shelfwise.streaming.base import StreamJob
 from shelfwise.streaming.tally import UserTally
 
 REFRESH_PARAMS = AlsParams(rank=10, iterations=10, penalty=0.1)
+NEGLIGIBLE_SHARE = 0.05
 
 
 class ConversionTracker(StreamJob):
@@ -79,8 +79,9 @@ class RecommenderRefresh(StreamJob):
     """Keep a model's vectors and each user's ``k`` best unseen items current from arriving CSV lines.
 
     ``initialize`` trains once and stores version 0. Each batch then merges its ratings, solves the
-    users and items that they touch against all their ratings, and renews those users' lists. Other
-    lists lag behind the moving item vectors until all are renewed, every ``renew_all_every`` batches.
+    users and items that they touch against all their ratings, and renews those users' lists. What a
+    batch barely moves waits for the full pass every ``renew_all_every`` batches: the vectors of
+    items with a great many ratings, and the lists of the other users.
     """
 
     source = "rating_csv_lines"
@@ -127,21 +128,22 @@ class RecommenderRefresh(StreamJob):
         version = number + 1
         changes = materialize(self.ratings.newer(batch, number))
         self.ratings.table.upsert(version, changes)
+        is_full_pass = version % self._renew_all_every == 0
 
-        def all_ratings_of(column: str) -> DataFrame:
-            return materialize(self.ratings.table.read(version, only=key_set(changes, column).keep))
-
-        of_users, of_items = side_by_side(self.spark, all_ratings_of, PAIR)
-
-        items = self._with_newcomers(self._vectors(self.items, number, of_users, "item_id"), changes)
+        of_users = materialize(self.ratings.table.read(version, only=key_set(changes, "user_id").keep))
+        known_items = materialize(self._vectors(self.items, number, of_users, "item_id"))
+        items = self._with_newcomers(known_items, changes)
         self.users.upsert(version, fit_vectors(of_users, "user_id", "item_id", items, self._params.penalty))
+
+        due = None if is_full_pass else self._moved_items(known_items, changes).keep
+        of_items = materialize(self.ratings.table.read(version, only=due))
         users = self._vectors(self.users, version, of_items, "user_id")
         self.items.upsert(version, fit_vectors(of_items, "item_id", "user_id", users, self._params.penalty))
 
-        if version % self._renew_all_every:
-            self._renew_lists(version, self.users.changes.read(version), of_users)
+        if is_full_pass:
+            self._renew_lists(version, materialize(users), of_items)
         else:
-            self._renew_lists(version, materialize(self.users.read(version)), self.ratings.table.read(version))
+            self._renew_lists(version, self.users.changes.read(version), of_users)
 
     def read(self) -> DataFrame:
         return lists.unnest(self.lists.read(), "pos")
@@ -150,9 +152,15 @@ class RecommenderRefresh(StreamJob):
     def _vectors(table: KeyedTable, version: int, ratings: DataFrame, column: str) -> DataFrame:
         return table.read(version, only=key_set(ratings.select(F.col(column).alias("id")), "id").keep)
 
+    @staticmethod
+    def _moved_items(known: DataFrame, changes: DataFrame) -> Lookup:
+        """The items for which the batch is not negligible, so that its work stays in proportion to its size."""
+        sizes = known.select(F.col("id").alias("item_id"), "n_ratings")
+        touched = changes.groupBy("item_id").count().join(sizes, "item_id", "left").fillna({"n_ratings": 0})
+        return key_set(touched.where(F.col("count") > NEGLIGIBLE_SHARE * F.col("n_ratings")), "item_id")
+
     def _with_newcomers(self, known: DataFrame, changes: DataFrame) -> DataFrame:
         """New items start as the average known one, or at random where none is known."""
-        known = materialize(known)
         measured = measure(known, n=F.count("*"), mean=vectors.mean_vector("features", self._params.rank))
         if measured["n"]:
             start = F.lit(measured["mean"]).cast("array<float>")

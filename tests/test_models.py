@@ -25,8 +25,8 @@ from tests.support import assert_rows, frame, rows_of, settings, stopping_at
 TRAIN, TEST = planted_ratings()
 PARAMS = AlsParams(rank=4, iterations=8, penalty=0.02)
 
-# One account with a third of all rows, most of them copies.
-WITH_BULK_ACCOUNT = TRAIN + [(7, n % 3, 4.0) for n in range(len(TRAIN) // 2)]
+# One account with a third of all rows, most of them repeated pairs.
+WITH_BULK_ACCOUNT = TRAIN + [(7, n % 130, n % 4 + 1.0) for n in range(len(TRAIN) // 2)]
 
 
 @pytest.fixture(scope="module")

@@ -31,7 +31,7 @@ def test_hand_worked_conversion(spark, tmp_path):
     writers.write_table(frame(spark, recs, "saved_recs"), str(tmp_path / "recs"))
     train = split_file(tmp_path / "train.csv", [(1, 10, 5.0), (2, 13, 5.0), (3, 11, None)])
     test = split_file(tmp_path / "test.csv", [(1, 11, 1.0), (2, 11, None), (2, 12, 5.0), (3, 11, 5.0), (4, 10, 5.0)])
-    rates = jobs.judge_recommendations(spark, train, test, str(tmp_path / "recs"), max_k=3)
+    rates = jobs.evaluate_recommendations(spark, train, test, str(tmp_path / "recs"), max_k=3)
     assert_rows(rates, [(1, 1, 4, 0.25), (2, 2, 4, 0.5), (3, 2, 4, 0.5)])
 
 
@@ -50,7 +50,7 @@ def test_saved_lists_are_reused_and_convert_like_fresh_ones(spark, tmp_path, fil
     unseen = [[pair for pair in offered if pair[0] == user] for user in users]
     hits = {k: sum(bool(wanted.intersection(pairs[:k])) for pairs in unseen) for k in range(1, 6)}
     expected = [(k, n, len(users), n / len(users)) for k, n in hits.items()]
-    assert_rows(jobs.judge_recommendations(spark, *files, recs, max_k=5), expected)
+    assert_rows(jobs.evaluate_recommendations(spark, *files, recs, max_k=5), expected)
     assert_rows(jobs.measure_conversion(spark, *files, PARAMS, candidates=8), expected)
 
 

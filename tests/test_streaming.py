@@ -181,7 +181,8 @@ def test_the_refreshed_recommender_follows_new_users_and_items(spark, tmp_path,
     current = {row[:2]: row[2] for row in history}
     current |= {("u0", "p0"): 5.0, ("new", "fresh"): 4.0, ("u0", "p1"): 5.0, ("u1", "fresh"): 2.0}
     users, items = vectors_of(job.users.read()), vectors_of(job.items.read())
-    touched = [(item, user, rating) for (user, item), rating in current.items() if item in ("p1", "fresh")]
-    assert_same_vectors(vectors_of(job.items.changes.read(2)), best_vectors(touched, users, params.penalty))
+    by_item = [(item, user, rating) for (user, item), rating in current.items()]
+    assert_same_vectors(items, best_vectors(by_item, users, params.penalty))
+    assert vectors_of(job.items.changes.read(1)).keys() == {"p0", "fresh"}
     assert {user for user, _ in rows_of(job.lists.changes.read(1))} == {"u0", "new"}
     assert_best_lists(rows_of(job.read()), users, items, 2, set(current))
