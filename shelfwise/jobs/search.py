@@ -54,10 +54,10 @@ def review_edits(lines: DataFrame) -> DataFrame:
     return review_documents(parse_review_lines(lines).where(F.col("status") == "ok"), "received_at", "line_id")
 
 
-def update_index(spark: SparkSession, lines_path: str, stopwords_path: str, index_path: str) -> DataFrame:
+def update_index(spark: SparkSession, lines_path: str, index_path: str) -> DataFrame:
     """Merge a table of received JSON lines into the index, which then equals a full rebuild."""
     index = SavedIndex(spark, index_path)
-    index.merge(review_edits(spark.read.parquet(lines_path)), read_terms(spark, stopwords_path))
+    index.merge(review_edits(spark.read.parquet(lines_path)))
     return index.read().drop("df")
 
 

@@ -38,6 +38,10 @@ class AlsParams:
     confidence: float | None = None
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.iterations < 0 or self.penalty <= 0:
+            raise ValueError(f"rank and penalty must be positive, and iterations not negative: {self}")
+
 
 @dataclass(frozen=True)
 class FactorModel:

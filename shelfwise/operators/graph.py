@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from shelfwise.plans.frames import union_all
 from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.workspace import materialize, materialize_counted, stage
 
+log = logging.getLogger(__name__)
+
 # Real data settles within a few passes; after this many, long chains are the likely cause.
 PASSES_PER_SHORTCUT = 8
 
@@ -35,6 +38,7 @@ def dense_core(ratings: DataFrame, min_items: int = ACTIVE_FROM, min_users: int
     for n_passes in itertools.count(1):
         links = materialize(sparse(links, "user").drop(links))
         items = sparse(links, "item")
+        log.info("dense core: pass %d finds %d sparse items", n_passes, items.n_rows)
         if not items.n_rows:
             return links.select(*PAIR, "n_rows")
         links = items.drop(links if n_passes % PASSES_PER_SHORTCUT else _without_chains(links, needed))
@@ -102,6 +106,7 @@ def _roots(edges: DataFrame) -> Lookup | None:
     contractions = []
     edges, n_edges = _simplify(edges)
     while n_edges:
+        log.info("components: %d edges left", n_edges)
         both_ways = edges.union(edges.select("other", "node"))
         seed = len(contractions)
         winner = F.max(F.greatest(_priority("node", seed), _priority("other", seed)))["name"]

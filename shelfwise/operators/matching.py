@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import kernels, vectors
 from shelfwise.plans.lookup import Lookup, key_sizes
-from shelfwise.plans.ordering import number_sorted, top_per_group, top_rows
+from shelfwise.plans.ordering import number_sorted, sample_rows, top_per_group
 from shelfwise.plans.parallel import pair_blocks, task_count
 from shelfwise.plans.workspace import materialize, materialize_counted, measure
 
@@ -71,12 +71,13 @@ def approximate_matches(queries: DataFrame, items: DataFrame, k: int, rank: int,
     ``recall``; if no length will do, the search is exact.
     """
     queries, items = queries.select("id", "features"), items.select("id", "features")
-    n_cells = min(MAX_CELLS, math.isqrt(queries.count()) + 1)
-    homes, centres = _cells(queries, n_cells, rank)
+    n_queries = queries.count()
+    n_cells = min(MAX_CELLS, math.isqrt(n_queries) + 1)
+    homes, centres = _cells(queries, sample_rows(queries, "id", n_cells, n_queries), rank)
     shortlists = best_matches(centres, items, max(k, MAX_SHORTLIST))
     shortlists = materialize(shortlists.select(F.col("id").alias("cell"), "pos", "match_id"))
 
-    audited = materialize(queries.orderBy(F.hash("id")).limit(AUDITED_QUERIES))
+    audited = materialize(sample_rows(queries, "id", AUDITED_QUERIES, n_queries, seed=1))
     wanted = best_matches(audited, items, k).select("id", "match_id").join(homes, "id")
     place = F.coalesce(F.col("pos").cast("double"), F.lit(math.inf))
     needed = measure(wanted.join(shortlists, ["cell", "match_id"], "left"), length=F.percentile_approx(place, recall))
@@ -107,10 +108,10 @@ def _still_open(queries: DataFrame, best: DataFrame, ceiling: float) -> DataFram
     return queries.join(weakest, "id", "left").where(can_improve).drop("score")
 
 
-def _cells(queries: DataFrame, n_cells: int, rank: int) -> tuple[DataFrame, DataFrame]:
-    """Each query's ``cell``, by the nearest of some randomly chosen queries, and each cell's mean direction."""
-    chosen = top_rows(queries, [F.xxhash64("id")], n_cells).select((F.col("pos") - 1).alias("id"), "features")
-    nearest = best_matches(queries, materialize(vectors.with_unit_length(chosen)), 1)
+def _cells(queries: DataFrame, pivots: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
+    """Each query's ``cell``, which is that of the pivot nearest in direction, and each cell's mean direction."""
+    pivots = materialize(vectors.with_unit_length(pivots.withColumn("id", F.col("pos") - 1)))
+    nearest = best_matches(queries, pivots, 1)
     homes = materialize(nearest.select("id", F.col("match_id").alias("cell")))
     members = homes.join(vectors.with_unit_length(queries), "id").groupBy("cell")
     return homes, materialize(members.agg(vectors.mean_vector("features", rank)).toDF("id", "features"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup, key_set
-from shelfwise.plans.ordering import SCORE_DECIMALS, best_first, top_per_group, top_rows
+from shelfwise.plans.ordering import TIE, best_first, top_per_group, top_rows
 from shelfwise.plans.parallel import task_count
 from shelfwise.plans.workspace import materialize, materialize_measured, stage
 
@@ -83,8 +83,8 @@ def _meetings(links: DataFrame, tile_edge: int, tasks: int) -> DataFrame:
 
 def _bulk_candidates(items: Lookup, k: int) -> DataFrame:
     """``a, b``: every item b that can be among a's nearest with no ordinary user in common."""
-    # Similarities tie once they agree to SCORE_DECIMALS, so near misses stay in the running.
-    slack = 2 * 10.0**-SCORE_DECIMALS * math.sqrt(items.measures["most_users"])
+    # Similarities that nearly agree count as tied, so near misses stay in the running.
+    slack = 2 * TIE * math.sqrt(items.measures["most_users"])
     marked = items.table.where(F.col("mask") != 0)
     by_mask = marked.select(
         F.col("mask").alias("b_mask"), F.col("item_id").alias("b"), (1 / F.sqrt("n_users")).alias("strength")

@@ -25,14 +25,15 @@ class SavedIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        def stage(name: str, schema: str) -> Versions:
+        def folder(name: str, schema: str) -> Versions:
             return Versions(spark, f"{path}/{name}", schema)
 
-        self.documents = stage("documents", f"doc_id string, n_rows bigint, revision {REVISION}")
-        self.counts = stage("counts", COUNTS)
-        self.weights = stage("weights", WEIGHTS)
-        self.lengths = stage("lengths", "doc_id string, length double, n_terms bigint")
-        self.unit_weights = stage("unit_weights", f"{WEIGHTS}, unit_weight double")
+        self.stopwords = folder("stopwords", "term string")
+        self.documents = folder("documents", f"doc_id string, n_rows bigint, revision {REVISION}")
+        self.counts = folder("counts", COUNTS)
+        self.weights = folder("weights", WEIGHTS)
+        self.lengths = folder("lengths", "doc_id string, length double, n_terms bigint")
+        self.unit_weights = folder("unit_weights", f"{WEIGHTS}, unit_weight double")
 
     def exists(self) -> bool:
         return self.unit_weights.latest() is not None
@@ -42,7 +43,11 @@ class SavedIndex:
         return self.unit_weights.read()
 
     def build(self, documents: DataFrame, stopwords: TermSet) -> None:
-        """Write the stages of the first version that are not finished yet."""
+        """Write the stages of the first version that are not finished yet.
+
+        The stop words are saved too, so that later merges cannot use different ones.
+        """
+        self.stopwords.write(0, stopwords.to_table(documents.sparkSession))
         if not self.documents.has(0):
             sizes = documents.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
             self.documents.write(0, sizes.withColumn("revision", F.lit(None).cast(REVISION)))
@@ -50,7 +55,7 @@ class SavedIndex:
             self.counts.write(0, tfidf.count_terms(documents, stopwords).table)
         self._derive_weights(0)
 
-    def merge(self, edits: DataFrame, stopwords: TermSet) -> None:
+    def merge(self, edits: DataFrame) -> None:
         """Add or replace documents, given as ``doc_id, text, received_at, line_id``.
 
         The latest edit of a document wins, also against those merged earlier, so merging the same
@@ -74,7 +79,7 @@ class SavedIndex:
         replaced = key_set(fresh, "doc_id")
         added = fresh.select("doc_id", F.lit(1).cast("bigint").alias("n_rows"), "revision")
         self.documents.write(version, replaced.drop(documents).unionByName(added))
-        new_counts = tfidf.count_terms(fresh, stopwords).table
+        new_counts = tfidf.count_terms(fresh, TermSet.from_table(self.stopwords.read())).table
         self.counts.write(version, replaced.drop(self.counts.read(current)).unionByName(new_counts))
         self._derive_weights(version)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text
+from shelfwise.plans.frames import small_table
 from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.workspace import stage
 
@@ -34,8 +35,11 @@ class TermSet:
         in a query's size, unless ``keep_empty`` is off.
         """
         terms = listed_terms(lines, "line")
-        if not keep_empty:
-            terms = terms.where(F.col("term") != "")
+        return cls.from_table(terms if keep_empty else terms.where(F.col("term") != ""))
+
+    @classmethod
+    def from_table(cls, terms: DataFrame) -> TermSet:
+        """The set of a ``term`` column that holds each value once."""
         found = terms.take(MAX_INLINE_TERMS + 1)
         if len(found) > MAX_INLINE_TERMS:
             return cls(Lookup(terms, "term"))
@@ -45,6 +49,11 @@ class TermSet:
     def size(self) -> int:
         return self.members.n_rows if isinstance(self.members, Lookup) else len(self.members)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        if isinstance(self.members, Lookup):
+            return self.members.table
+        return small_table(spark, [(term,) for term in self.members], "term string")
+
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a boolean column that says whether the row's term is in the set."""
         if isinstance(self.members, Lookup):
@@ -60,7 +69,7 @@ class TermSet:
     def plus(self, term: str) -> TermSet:
         if isinstance(self.members, Lookup):
             table = self.members.table
-            extra = table.sparkSession.range(1).select(F.lit(term).alias("term"))
+            extra = small_table(table.sparkSession, [(term,)], "term string")
             return TermSet(Lookup(table.union(extra).distinct(), "term"))
         return TermSet(tuple(sorted({*self.members, term})))
 

@@ -6,84 +6,106 @@ the centres are a table with one row per term and one column per cluster.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.tfidf import unit_weights
 from shelfwise.plans.lookup import Lookup
-from shelfwise.plans.ordering import SCORE_DECIMALS, top_rows
+from shelfwise.plans.ordering import TIE, top_rows
 from shelfwise.plans.workspace import materialize, materialize_counted, materialize_measured, stage
 
-# Distances this close count as equal.
-TIE = 10.0**-SCORE_DECIMALS
+log = logging.getLogger(__name__)
 
 
-def cluster_documents(weights: DataFrame, k: int = 20, tolerance: float = 0.03) -> DataFrame:
+def cluster_documents(weights: DataFrame, k: int = 20, tolerance: float = 0.04) -> DataFrame:
     """``doc_id, cluster, distance``: the squared distance to the mean of the document's cluster.
 
     Stops when at most the share ``tolerance`` of the documents has a nearer centre. Equal vectors
     stay together, and all ``k`` clusters are used if there are that many distinct vectors.
     """
     postings = stage(unit_weights(weights).select("doc_id", "term", "unit_weight"))
-    entry = F.expr("if(unit_weight = 0, 0, xxhash64(term, rint(unit_weight * 1e6)))")
-    documents = materialize(postings.groupBy("doc_id").agg(F.bit_xor(entry).alias("fingerprint")))
+    fingerprints = _fingerprints(postings)
 
     # Fingerprints are hashes, so the lowest ones are a random choice of distinct vectors.
-    seeds = top_rows(documents.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), ["fingerprint"], k)
+    seeds = top_rows(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), ["fingerprint"], k)
     members = seeds.select("doc_id", (F.col("pos") - 1).alias("cluster"))
     while True:
-        placed, sizes, n_moving = _place(postings, members, k)
+        centres = _Centres(postings, members, k)
+        placed, n_moving = _place(centres.distances())
+        log.info("topics: %d documents have a nearer centre", n_moving)
         members = placed.select("doc_id", F.col("nearest").alias("cluster"))
-        unused = [cluster for cluster in range(k) if not sizes[cluster]]
-        if unused:
-            founders, n_founders = _founders(placed.join(documents, "doc_id"), unused)
-            if n_founders:
-                moved = members.join(documents, "doc_id").join(F.broadcast(founders), "fingerprint", "left")
-                members = moved.select("doc_id", F.coalesce("founded", "cluster").alias("cluster"))
-                continue
-        if n_moving <= tolerance * sum(sizes):
+
+        unused = [cluster for cluster, size in enumerate(centres.sizes) if not size]
+        founders, n_founders = _founders(placed.join(fingerprints, "doc_id"), unused) if unused else (None, 0)
+        if n_founders:
+            moved = members.join(fingerprints, "doc_id").join(F.broadcast(founders), "fingerprint", "left")
+            members = moved.select("doc_id", F.coalesce("founded", "cluster").alias("cluster"))
+        elif n_moving <= tolerance * sum(centres.sizes):
             return placed.select("doc_id", "cluster", "distance")
 
 
-def _place(postings: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame, list[int], int]:
-    """Every document's ``cluster``, ``distance`` to its centre and ``nearest`` centre.
+class _Centres:
+    """The mean vectors of the clusters in ``members``, kept as sums and ``sizes``.
 
-    Also gives the clusters' sizes and the number of documents that are not at their nearest.
+    Dividing only at the very end lets every pass run the same compiled code.
     """
-    clusters = range(k)
-    membership = Lookup(members, "doc_id", measures={f"n{c}": F.expr(f"count_if(cluster = {c})") for c in clusters})
-    sizes = [membership.measures[f"n{c}"] for c in clusters]
-    labelled = membership.join(postings, "cluster", how="left")
-
-    # Sums stand in for the centres until the last step, so every pass runs the same compiled code.
-    sums = (
-        labelled.groupBy("term", "cluster")
-        .agg(F.sum("unit_weight").alias("total"), F.count("*").alias("n"))
-        .groupBy("term")
-        .agg(F.sum("n").alias("df"), *(F.expr(f"sum(if(cluster = {c}, total, 0D)) AS s{c}") for c in clusters))
-    )
-    centres = Lookup(sums, "term", "df", measures={f"q{c}": F.expr(f"sum(s{c} * s{c})") for c in clusters})
-    squares = [centres.measures[f"q{c}"] or 0.0 for c in clusters]
-    dots = ", ".join(f"sum(unit_weight * s{c})" for c in clusters)
-    to_distance = "if(sizes[c] = 0, double('inf'), square - 2 * dot / sizes[c] + squares[c] / sizes[c] / sizes[c])"
+
+    def __init__(self, postings: DataFrame, members: DataFrame, k: int):
+        self._columns = {f"sum{cluster}": f"cluster = {cluster}" for cluster in range(k)}
+        counts = {name: F.expr(f"count_if({is_member})") for name, is_member in self._columns.items()}
+        membership = Lookup(members, "doc_id", measures=counts)
+        self.sizes = [membership.measures[name] for name in self._columns]
+        self._postings = membership.join(postings, "cluster", how="left")
+
+        pivoted = [F.expr(f"sum(if({is_member}, total, 0D)) AS {name}") for name, is_member in self._columns.items()]
+        sums = (
+            self._postings.groupBy("term", "cluster")
+            .agg(F.sum("unit_weight").alias("total"), F.count("*").alias("n"))
+            .groupBy("term")
+            .agg(F.sum("n").alias("df"), *pivoted)
+        )
+        squares = {name: F.expr(f"coalesce(sum({name} * {name}), 0D)") for name in self._columns}
+        self._sums = Lookup(sums, "term", load="df", measures=squares)
+
+    def distances(self) -> DataFrame:
+        """``doc_id, cluster, distances``: every document's squared distance to each centre."""
+        dots = ", ".join(f"sum(unit_weight * {name})" for name in self._columns)
+        to_centre = "greatest(0D, square - 2 * dot / sizes[c] + squares[c] / sizes[c] / sizes[c])"
+        distances = f"transform(dots, (dot, c) -> if(sizes[c] > 0, {to_centre}, double('inf')))"
+        return (
+            self._sums.join(self._postings, *self._columns)
+            .groupBy("doc_id", "cluster")
+            .agg(F.expr("sum(unit_weight * unit_weight) AS square"), F.expr(f"array({dots}) AS dots"))
+            .withColumn("sizes", F.lit(self.sizes))
+            .withColumn("squares", F.lit([self._sums.measures[name] for name in self._columns]))
+            .selectExpr("doc_id", "cluster", f"{distances} AS distances")
+        )
+
+
+def _fingerprints(postings: DataFrame) -> DataFrame:
+    """A hash of each document's vector."""
+    entry = F.expr("if(unit_weight = 0, 0, xxhash64(term, rint(unit_weight * 1e6)))")
+    return materialize(postings.groupBy("doc_id").agg(F.bit_xor(entry).alias("fingerprint")))
+
+
+def _place(distances: DataFrame) -> tuple[DataFrame, int]:
+    """Each document's own ``distance`` and ``nearest`` cluster, and how many are not in that one.
+
+    In a tie a document stays where it is, or else takes the lowest cluster.
+    """
+    own, least = F.get("distances", F.col("cluster")), F.col("least")
+    lowest_nearest = F.array_position(F.transform("distances", lambda value: value <= least + TIE / 2), True) - 1
+    nearest = F.when(own <= least + TIE, F.col("cluster")).otherwise(lowest_nearest.cast("int"))
     placed, measured = materialize_measured(
-        centres.join(labelled, *(f"s{c}" for c in clusters))
-        .groupBy("doc_id", "cluster")
-        .agg(F.expr("sum(unit_weight * unit_weight) AS square"), F.expr(f"array({dots}) AS dots"))
-        .withColumns({"sizes": F.lit(sizes), "squares": F.lit(squares)})
-        .withColumn("distances", F.expr(f"transform(dots, (dot, c) -> greatest(0D, {to_distance}))"))
-        .withColumn("least", F.array_min("distances"))
-        .selectExpr(
-            "doc_id",
-            "cluster",
-            "get(distances, cluster) AS distance",
-            f"""if(get(distances, cluster) <= least + {TIE}, cluster,
-                   int(array_position(transform(distances, d -> d <= least + {TIE / 2}), true)) - 1) AS nearest""",
+        distances.withColumn("least", F.array_min("distances")).select(
+            "doc_id", "cluster", own.alias("distance"), nearest.alias("nearest")
         ),
         store=stage,
         n_moving=F.expr("count_if(NOT cluster <=> nearest)"),
     )
-    return placed, sizes, measured["n_moving"]
+    return placed, measured["n_moving"]
 
 
 def _founders(placed: DataFrame, unused: list[int]) -> tuple[DataFrame, int]:

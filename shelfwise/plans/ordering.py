@@ -15,6 +15,7 @@ Order = Sequence[Column | str]
 
 # Scores are compared at this precision, so that the order of a sum cannot decide a tie.
 SCORE_DECIMALS = 9
+TIE = 10.0**-SCORE_DECIMALS
 
 
 def best_first(score: str, *ties: Column | str) -> list[Column | str]:
@@ -28,6 +29,15 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "*")
 
 
+def sample_rows(rows: DataFrame, key: str, k: int, n_rows: int, seed: int = 0) -> DataFrame:
+    """``top_rows`` in an order drawn from a hash of the unique ``key``.
+
+    Draws too high to be among the first ``k`` of ``n_rows`` never leave their task.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), key), 2**62) / 2**62
+    return top_rows(rows.where(draw * n_rows < 2 * k + 100), [draw], k)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "pos") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 

@@ -55,14 +55,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize`` but as Parquet, in a new folder that is removed when the application ends.
 
     Use it for large tables that are later read by column, and once in each pass of a loop that
     joins a table to itself: a checkpoint inherits Spark's size estimate, whose digits would
-    multiply with every pass until planning stalls.
+    multiply with every pass until planning stalls. ``reader`` hands the rows to another session.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
     Folder(spark, path).remove_at_exit()

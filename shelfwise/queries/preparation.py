@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.jobs.ingest import ingest_rating_lines
 from shelfwise.operators import dictionaries, graph, ratings, splits
 from shelfwise.operators.current_ratings import CurrentRatings
-from shelfwise.plans.workspace import new_folder, stage
+from shelfwise.plans.workspace import new_folder
 from shelfwise.queries import inputs
 from shelfwise.queries.inputs import PARSED_RATING_LINES, VALID
 from shelfwise.sources.readers import read_table
@@ -102,8 +102,8 @@ FROM active
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings of active users under dense integer codes."""
-    active = stage(ratings.of_active_users(inputs.valid_ratings(spark, data_dir)))
-    return dictionaries.encode(active).select("user_code", "item_code", "rating", "ts")
+    encoding = dictionaries.encode(inputs.valid_ratings(spark, data_dir), ratings.ACTIVE_FROM)
+    return encoding.ratings.select("user_code", "item_code", "rating", "ts")
 
 
 RANDOM_SPLIT_SQL = f"""

@@ -28,6 +28,13 @@ def _review_counts(spark: SparkSession, data_dir: str) -> tfidf.TermCounts:
     return tfidf.count_terms(inputs.review_documents(spark, data_dir), inputs.stopwords(spark, data_dir))
 
 
+def _review_index(spark: SparkSession, data_dir: str, index_path: str) -> SavedIndex:
+    index = SavedIndex(spark, index_path or new_folder(spark, "review-index"))
+    if not index.exists():
+        index.build(inputs.review_documents(spark, data_dir), inputs.stopwords(spark, data_dir))
+    return index
+
+
 def _saved_searches(spark: SparkSession, data_dir: str) -> search.SavedSearches:
     return search.SavedSearches(read_table(spark, data_dir, "saved_searches"))
 
@@ -96,9 +103,7 @@ SEARCH_SAVED_INDEX_SQL = COSINE_SCORES_SQL
 
 def search_saved_index(spark: SparkSession, data_dir: str, index_path: str = "", output_path: str = "") -> DataFrame:
     """Every review's score from a saved index, which is built first if it is missing."""
-    index = SavedIndex(spark, index_path or new_folder(spark, "review-index"))
-    if not index.exists():
-        index.build(inputs.review_documents(spark, data_dir), inputs.stopwords(spark, data_dir))
+    index = _review_index(spark, data_dir, index_path)
     return write_table(index.scores(inputs.query(spark, data_dir)), output_path or new_folder(spark, "scores"))
 
 
@@ -128,11 +133,8 @@ SELECT doc_id, term, tf, unit_weight FROM weights
 
 def search_index_upsert(spark: SparkSession, data_dir: str, index_path: str = "") -> DataFrame:
     """The saved review index after merging the received JSON lines into it."""
-    stopwords = inputs.stopwords(spark, data_dir)
-    index = SavedIndex(spark, index_path or new_folder(spark, "review-index"))
-    if not index.exists():
-        index.build(inputs.review_documents(spark, data_dir), stopwords)
-    index.merge(review_edits(read_table(spark, data_dir, "review_json_lines")), stopwords)
+    index = _review_index(spark, data_dir, index_path)
+    index.merge(review_edits(read_table(spark, data_dir, "review_json_lines")))
     return index.read().select("doc_id", "term", "tf", "unit_weight")
 
 

@@ -41,7 +41,8 @@ class EncodedRatings(StreamJob):
         return running_counts(ratings.parse_rating_lines(stream), *RATING_COLUMNS, rejected)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = materialize(batch.where("is_new"))
+        # A stateful query's own session runs without adaptive execution.
+        fresh = stage(batch.where("is_new"), reader=self.spark)
         self.quarantine.write(number, fresh.where("rejected IS NOT NULL").select("rejected.*"))
         self._ratings.write(number, self.dictionaries.encode(fresh.where("rejected IS NULL").select(*RATING_COLUMNS)))
 

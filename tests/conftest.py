@@ -60,5 +60,5 @@ def scenarios(spark, odd_dir, tmp_path_factory):
     return {
         "sample": Scenario(spark, dataset("sf0.001")),
         "odd_and_cramped": Scenario(cramped_session, odd_dir),
-        "empty": Scenario(spark, write_dataset(tmp_path_factory.mktemp("empty"))),
+        "empty": Scenario(spark.newSession(), write_dataset(tmp_path_factory.mktemp("empty"))),
     }

@@ -131,13 +131,13 @@ def test_merges_equal_a_rebuild_across_stops_and_reruns(spark, tmp_path):
     index.build(documents(spark, [*DOCUMENTS, ("d-1", "again")]), STOPWORDS)
     before = rows_of(index.read())
     with stopping_at("unit_weights", 1):
-        index.merge(edits(spark, ("d-3", "abandoned edit", 9)), STOPWORDS)
+        index.merge(edits(spark, ("d-3", "abandoned edit", 9)))
     assert_rows(index.read(), before)
 
     arrived = edits(spark, ("d-1", "old news", 2), ("d-1", "blue hunt", 3), ("d-2", "the", 2), ("d-5", "red sky", 2))
-    index.merge(arrived, STOPWORDS)
+    index.merge(arrived)
     version = index.unit_weights.latest()
-    index.merge(arrived.union(edits(spark, ("d-1", "stale", 1))), STOPWORDS)
+    index.merge(arrived.union(edits(spark, ("d-1", "stale", 1))))
     assert index.unit_weights.latest() == version
     merged = [("d-1", "blue hunt"), ("d-2", "the"), *DOCUMENTS[2:], ("d-5", "red sky")]
     assert_rows(index.read(), rebuilt(spark, merged))
