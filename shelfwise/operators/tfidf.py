@@ -38,7 +38,7 @@ def count_terms(documents: DataFrame, stopwords: TermSet) -> TermCounts:
     made of very many rows is instead counted where its rows lie, and merged term by term.
     """
     documents = documents.select("doc_id", "text")
-    census = KeyCensus.take(documents, ["doc_id"], row_cost=TYPICAL_TERMS_PER_TEXT)
+    census = KeyCensus.take(documents, ["doc_id"], row_cost=TYPICAL_TERMS_PER_TEXT, exact=True)
     tasks = task_count(documents.sparkSession, census.n_rows, TEXTS_PER_TASK)
 
     def count(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfwise.plans.workspace import materialize_measured
 HOT_KEY_SETTING = "spark.shelfwise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 HOT_KEYS_PER_PARTITION = 4
+SAMPLED_ROWS_PER_HOT_KEY = 200
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -53,20 +54,25 @@ class KeyCensus:
 
     keys: list[str]
     n_rows: int
-    n_keys: int
+    n_keys: int | None
     hot: DataFrame | None
 
     @classmethod
-    def take(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> KeyCensus:
+    def take(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1, exact: bool = False) -> KeyCensus:
         """Count rows per key in one pass over the key columns.
 
-        ``row_cost`` says how many plain rows one of these rows is worth in the work to come.
+        Unless ``exact``, the counts are scaled up from a sample, which shuffles far less. Which keys
+        are hot decides only how rows are routed, never what a result holds. ``row_cost`` says how
+        many plain rows one of these rows is worth in the work to come.
         """
         spark = rows.sparkSession
+        harmless = hot_limit(spark, 0, row_cost)
+        one_in = 1 if exact else max(1, int(harmless / SAMPLED_ROWS_PER_HOT_KEY))
+        counted_rows = rows.sample(1 / one_in, seed=0) if one_in > 1 else rows
         size = F.col("_size")
         large, measured = materialize_measured(
-            rows.groupBy(*keys).agg(F.count("*").alias("_size")),
-            keep=size > hot_limit(spark, 0, row_cost),
+            counted_rows.groupBy(*keys).agg((F.count("*") * one_in).alias("_size")),
+            keep=size > harmless,
             total=F.sum(size),
             keys=F.count("*"),
             most=F.max(size),
@@ -76,7 +82,7 @@ class KeyCensus:
         hot = None
         if counted["most"] > limit:
             hot = large.where(size > limit).select(*keys, F.ceil(size / limit).alias("_pieces"))
-        return cls(list(keys), counted["total"], counted["keys"], hot)
+        return cls(list(keys), counted["total"], counted["keys"] if exact else None, hot)
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send the rows of hot keys through ``hot``, the others through ``ordinary``."""

@@ -9,6 +9,9 @@ from shelfwise.sources import schemas
 
 FILES_PER_BATCH = 1000
 
+# RFC 4180 quoting. Left unset, the second option makes the parser swallow NUL characters.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a dataset folder, stored as ``<name>.parquet``."""
@@ -38,7 +41,7 @@ def read_raw_ratings(spark: SparkSession, path: str, multiline: bool = False) ->
     """
     schema = StructType([*schemas.RAW_RATING_CSV, StructField("broken_line", StringType())])
     reader = spark.read.options(multiLine=True, lineSep="\n") if multiline else spark.read
-    return reader.csv(path, schema, escape='"', columnNameOfCorruptRecord="broken_line")
+    return reader.csv(path, schema, columnNameOfCorruptRecord="broken_line", **DOUBLED_QUOTES)
 
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 
 import pytest
 
 from shelfwise.jobs import ingest
 from shelfwise.operators.ratings import parse_rating_lines
+from shelfwise.operators.reviews import parse_review_lines
 from tests.support import assert_rows, frame, write_lines
 
 IDS = '"reviewerID": "u", "asin": "p"'
@@ -81,6 +83,34 @@ def test_every_line_is_accepted_or_quarantined_unchanged(spark, tmp_path, job, c
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [row[:3] for row in outcomes if row[2] != "ok"])
 
 
+def test_damaged_json_is_read_like_python_reads_it(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def expected(line):
+        try:
+            value = json.loads(line, parse_constant=refuse)
+        except ValueError:
+            return line, False, None, None, None
+        fields = value if isinstance(value, dict) else {}
+        kinds = {"asin": (str,), "overall": (int, float), "unixReviewTime": (int,)}
+        typed = [fields[name] if type(fields.get(name)) in allowed else None for name, allowed in kinds.items()]
+        return line, isinstance(value, dict), *typed
+
+    dice = random.Random(9)
+    whole = '{"asin": "p\\n\\"", "x": [1.5e3, {"a": null}, true], "overall": -4.25, "unixReviewTime": 107, "y": {}}'
+    lines = set()
+    for _ in range(20_000):
+        line = whole
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randrange(len(line) + 1)
+            line = line[:at] + dice.choice(["", *'{}[]",:\\ \t\x0b\x0001.e-+/\'u']) + line[at + dice.randint(0, 2) :]
+        lines.add(line)
+    parsed = parse_review_lines(frame(spark, zip(lines), "line string"))
+    found = parsed.selectExpr("line", "status != 'malformed'", "asin", "overall", "unix_review_time")
+    assert_rows(found, map(expected, lines))
+
+
 def test_ids_survive_a_trip_through_a_csv_writer(spark):
     dice = random.Random(2)
     rows = [(*("".join(dice.choices('a ,"\\#\xe9', k=dice.randint(1, 5))) for _ in "ui"), 4.0, n) for n in range(300)]

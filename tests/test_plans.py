@@ -101,6 +101,12 @@ def test_census_finds_only_the_hot_key(skewed, cramped):
     assert [key for key, _ in rows_of(census.hot)] == ["hot"]
 
 
+def test_a_sampled_census_finds_the_hot_key_of_a_large_table(spark):
+    census = KeyCensus.take(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS key"), ["key"])
+    assert census.n_rows == pytest.approx(300_000, rel=0.1)
+    assert [key for key, _ in rows_of(census.hot)] == [-1]
+
+
 def test_joins_spread_a_third_of_identical_rows(spark, skewed, cramped):
     with settings(spark, UNCOALESCED):
         sizes = key_sizes(skewed, "key")
