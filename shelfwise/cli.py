@@ -11,6 +11,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs import ingest, ratings, recommender, search, words
@@ -103,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfwise").setLevel(logging.INFO)
     try:
         run(build_session(), args).show(args.show, truncate=60)
-    except (FileExistsError, FileNotFoundError, ingest.BadLineError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ingest.BadLineError) as error:
         raise SystemExit(f"shelfwise: {error}") from error
 
 

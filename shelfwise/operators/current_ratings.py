@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ratings import PAIR, latest_per_pair
-from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.workspace import materialize_counted
 from shelfwise.sources.versioned import KeyedTable
 
@@ -37,7 +37,10 @@ class CurrentRatings:
 
     def changes_since(self, version: int) -> DataFrame:
         """The whole table, each row marked 'inserted', 'updated' or 'kept' relative to ``version``."""
-        return _compare(self.table.read(), self.table.read(version))
+        later = [number for number in self.table.changes.numbers() if number > version]
+        changed = key_set(self.table.changes.read_many(later), *PAIR)
+        kept = changed.drop(self.table.read(version)).withColumn("change", F.lit("kept"))
+        return _compare(self.table.read(only=changed.keep), self.table.read(version, changed.keep)).unionByName(kept)
 
 
 def _compare(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def ranking_metrics(recs: DataFrame, train: DataFrame, test: DataFrame, max_k: i
         )
     )
     cutoffs = test.sparkSession.range(1, max_k + 1, numPartitions=1).select(F.col("id").cast("int").alias("k"))
-    return cutoffs.join(means, "k", "left").fillna({"n_users": 0})
+    return cutoffs.join(means, "k", "left").fillna({"n_users": 0}).orderBy("k")
 
 
 def item_exposure(recs: DataFrame, train: DataFrame, test: DataFrame, k: int) -> DataFrame:

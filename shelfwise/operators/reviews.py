@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import records
 from shelfwise.operators.terms import TermSet, term_occurrences
+from shelfwise.plans.lookup import key_set
 from shelfwise.sources import schemas
 
 LOWEST_STARS = 1
@@ -68,7 +69,7 @@ def reconcile_with_ratings(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     pair = ["reviewer_id", "asin"]
     reviewed = reviews.where(has_ids()).select(*pair, "overall", F.lit(True).alias("is_review"))
-    rated = ratings.select("user_id", "item_id", "rating", F.lit(False))
+    rated = ratings.select("user_id", "item_id", "rating", F.lit(False)).toDF(*reviewed.columns)
     in_reviews, in_ratings = F.col("reviews") > 0, F.col("ratings") > 0
     status = (
         F.when(~F.bool_or(in_ratings), "unrated")
@@ -77,7 +78,7 @@ def reconcile_with_ratings(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
         .otherwise("differ")
     )
     return (
-        reviewed.union(rated)
+        reviewed.unionByName(key_set(reviewed, *pair).keep(rated))
         .groupBy(*pair, "overall")
         .agg(F.count_if("is_review").alias("reviews"), F.count_if(~F.col("is_review")).alias("ratings"))
         .groupBy(*pair)

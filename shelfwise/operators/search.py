@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.terms import TermSet, listed_terms
-from shelfwise.operators.tfidf import scaled, unit_weights, vector_length
+from shelfwise.operators.tfidf import document_lengths, scaled, unit_weights, vector_length
 from shelfwise.plans.frames import small_table
 from shelfwise.plans.lookup import Lookup, key_sizes
 from shelfwise.plans.ordering import best_first, top_per_group, top_rows
@@ -97,12 +97,14 @@ class SavedSearches:
 
     def scores(self, weights: DataFrame) -> DataFrame:
         """``search_id, doc_id, score`` for each document that holds a term of the search."""
-        units = unit_weights(weights).select("doc_id", "term", "unit_weight")
-        return (
-            self._terms.join(units, "search_id", "n_terms")
+        matches = (
+            self._terms.join(weights.select("doc_id", "term", "weight"), "search_id", "n_terms")
             .groupBy("search_id", "doc_id")
-            .agg((F.sum("unit_weight") / F.sqrt(F.max("n_terms"))).alias("score"))
+            .agg(F.sum("weight").alias("matched"), F.sqrt(F.max("n_terms")).alias("query_length"))
         )
+        # Scaling the sums, not the weights, keeps the postings that match nothing out of the shuffle.
+        score = scaled("matched", "length") / F.col("query_length")
+        return matches.join(document_lengths(weights), "doc_id").select("search_id", "doc_id", score.alias("score"))
 
     def best_documents(self, weights: DataFrame, k: int = TOP_K) -> DataFrame:
         """The ``k`` best matching documents of each search."""

@@ -104,18 +104,24 @@ class KeyedTable:
     def read(self, upto: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of version ``upto``. ``only`` filters by key before anything is shuffled."""
         snapshot, changes = self._since_snapshot(upto)
-        rows = self.changes.read_many(changes)
-        if snapshot:
-            rows = rows.unionByName(self.snapshots.read_many(snapshot))
-        if only:
-            rows = only(rows)
-        if len(snapshot) + len(changes) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(self._fold(name).alias(name) for name in values))
-        return rows.select(*self.schema.names)
-
-    def _fold(self, name: str) -> Column:
-        return self._combine[name](name) if name in self._combine else F.max_by(name, "version")
+        base = self.snapshots.read_many(snapshot) if snapshot else self.changes.read_many(changes[:1])
+        later = changes if snapshot else changes[1:]
+        if not later:
+            return (only(base) if only else base).select(*self.schema.names)
+
+        recent = self.changes.read_many(later)
+        if only or self._combine:
+            everything = base.unionByName(recent)
+            return self._fold(only(everything) if only else everything)
+        # While the changes are few, this leaves the bulk of the table unshuffled.
+        return self._fold(recent).unionByName(base.join(recent, self.keys, "left_anti").drop("version"))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        def folded(name: str) -> Column:
+            return self._combine[name](name) if name in self._combine else F.max_by(name, "version")
+
+        values = [folded(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values).select(*self.schema.names)
 
     def _since_snapshot(self, upto: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes after it."""

@@ -13,6 +13,7 @@ from shelfwise.operators.postings import posting_blocks
 from shelfwise.operators.saved_index import SavedIndex
 from shelfwise.operators.terms import TermSet
 from shelfwise.queries import search as queries
+from shelfwise.sources.schemas import TABLES
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -21,6 +22,7 @@ from tests.support import (
     rows_of,
     stopping_at,
     write_lines,
+    write_parquet,
     written_lines,
 )
 
@@ -141,3 +143,12 @@ def test_merges_equal_a_rebuild_across_stops_and_reruns(spark, tmp_path):
     assert index.unit_weights.latest() == version
     merged = [("d-1", "blue hunt"), ("d-2", "the"), *DOCUMENTS[2:], ("d-5", "red sky")]
     assert_rows(index.read(), rebuilt(spark, merged))
+
+
+def test_update_job_applies_the_stop_words_of_the_build(spark, tmp_path, files):
+    reviews, _, stopwords = files
+    jobs.build_index(spark, reviews, stopwords, str(tmp_path / "index"))
+    line = json.dumps({"reviewerID": "d", "asin": "3", "summary": "The end"})
+    write_parquet(tmp_path / "lines.parquet", [(1, datetime(2024, 1, 1), line)], TABLES["review_json_lines"])
+    updated = jobs.update_index(spark, str(tmp_path / "lines.parquet"), str(tmp_path / "index"))
+    assert_rows(updated.where("doc_id = 'd-3'").select("term", "unit_weight"), [("end", 1.0)])

@@ -60,3 +60,12 @@ def test_a_keyed_table_folds_changes_across_snapshots(spark, tmp_path):
     assert_rows(table.read(), [("every", -4, 5), *((f"only{n}", None, 10) for n in range(5))])
     assert_rows(table.read(2, only=lambda rows: rows.where("key = 'every'")), [("every", -2, 3)])
     assert_rows(table.read(-1), [])
+
+
+def test_the_newest_row_of_a_key_wins_even_if_it_is_null(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "value int, key string", ["key"], snapshot_every=3)
+    expected = {}
+    for number, change in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"c": 3}, {"b": None, "c": 4}, {"c": 5}]):
+        table.upsert(number, frame(spark, change.items(), "key string, value int"))
+        expected |= change
+        assert_rows(table.read(), [(value, key) for key, value in expected.items()])

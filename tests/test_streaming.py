@@ -64,6 +64,20 @@ def test_word_counts(run):
     assert_rows(run(text.WordCounts, batches).read(), [("a", 2), ("b", 2), ("c", 1), ("", 2)])
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = text.WordCounts(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path / "inbox"), job.source), every="100 milliseconds")
+    try:
+        assert_rows(job.read(), [])
+        write_parquet(tmp_path / "draft.parquet", [("f", 1, "late late")], TABLES[job.source])
+        (tmp_path / "draft.parquet").rename(tmp_path / "inbox" / "1.parquet")
+        query.processAllAvailable()
+        assert_rows(job.read(), [("late", 2)])
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("table", [None, "changes"])
 def test_vocabulary_counts_a_document_once(run, table):
     def reviews(*rows):

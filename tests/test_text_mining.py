@@ -9,7 +9,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from shelfwise.operators import hybrid, tfidf
+from shelfwise.operators import evaluation, hybrid, popularity, splits, tfidf
 from shelfwise.operators.factor_model import AlsParams
 from shelfwise.operators.similar_texts import similar_documents
 from shelfwise.operators.stars import StarsModel
@@ -17,6 +17,7 @@ from shelfwise.operators.terms import TermSet
 from shelfwise.operators.topics import cluster_documents
 from shelfwise.queries import inputs
 from shelfwise.queries import reviews as queries
+from shelfwise.sources.readers import read_table
 from tests.support import dataset, frame, rows_of, sql_rows
 
 NO_STOPWORDS = TermSet.of([])
@@ -131,3 +132,17 @@ def test_wording_links_products_that_share_no_user(spark):
     owned = {user: product for user, product, _, _ in rows} | {"rater": "lamp0"}
     alike = {(user, other) for user, own in owned.items() for other in owned.values() if other[:4] == own[:4]}
     assert {(user, item) for user, _, item, _ in lists} == alike - set(owned.items())
+
+
+def test_hybrid_lists_beat_popularity_on_held_out_picks(spark):
+    data_dir = dataset("sf0.01")
+    divided = splits.pair_split(inputs.valid_ratings(spark, data_dir), test_share=0.2)
+    train = splits.side(divided, "train")
+    held_out = splits.side(divided, "test").join(train, "user_id", "left_semi")
+    held_out_pairs = held_out.selectExpr("user_id AS reviewer_id", "item_id AS asin")
+    known_reviews = read_table(spark, data_dir, "reviews").join(held_out_pairs, held_out_pairs.columns, "left_anti")
+
+    lists = hybrid.recommend_with_text(train, known_reviews, inputs.stopwords(spark, data_dir))
+    personal = evaluation.conversion_rates(lists.withColumnRenamed("pos", "list_pos"), train, held_out, max_k=10)
+    popular = popularity.popularity_conversion(train, held_out, n_candidates=500, max_k=10)
+    assert max(rows_of(personal))[1] > max(rows_of(popular))[1]
