@@ -20,10 +20,11 @@ from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.ordering import TIE, best_first, top_per_group, top_rows
 from shelfwise.plans.parallel import task_count
-from shelfwise.plans.workspace import materialize, materialize_measured, stage
+from shelfwise.plans.workspace import materialize, materialize_counted, materialize_measured, stage
 
 BULK_FROM_ITEMS = 1000
-MASK_BITS = 12
+MASK_BITS = 62
+MAX_DISTINCT_MASKS = 4096
 TILE_EDGE = 256
 PAIRS_PER_TASK = 50_000_000
 
@@ -33,27 +34,49 @@ def item_neighbours(
 ) -> DataFrame:
     """``item_id, pos, neighbour_id, n_common, similarity`` for the ``k`` nearest items of each."""
     links = materialize(ratings.select(*PAIR).distinct())
-    work = F.sum(F.pow("n_items", 2))
     users = Lookup(
-        links.groupBy("user_id").agg(F.count("*").alias("n_items")), "user_id", load="n_items", measures={"work": work}
+        links.groupBy("user_id").agg(F.count("*").alias("n_items")), "user_id", "n_items", measures={"work": _work()}
     )
-    largest = top_rows(users.table.where(F.col("n_items") >= bulk_from), [F.desc("n_items"), "user_id"], MASK_BITS)
-    bulk, saved = materialize_measured(largest, work=work)
-    bits = F.broadcast(bulk.select("user_id", F.expr("shiftleft(1, pos - 1) AS bit")))
+    bulk, spared = materialize_measured(_bulk_accounts(links, users.table, bulk_from), work=_work())
+    items = Lookup(_mask_items(links, bulk), "item_id", measures={"most_users": F.max("n_users")})
 
-    items = links.join(bits, "user_id", "left").groupBy("item_id")
-    items = items.agg(F.count("*").alias("n_users"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-    items = Lookup(items, "item_id", measures={"most_users": F.max("n_users")})
-
-    ordinary = users.join(links.join(bits, "user_id", "left_anti"), "n_items")
-    tasks = task_count(ratings.sparkSession, (users.measures["work"] or 0) - (saved["work"] or 0), PAIRS_PER_TASK)
+    ordinary = users.join(links.join(F.broadcast(bulk), "user_id", "left_anti"), "n_items")
+    tasks = task_count(ratings.sparkSession, (users.measures["work"] or 0) - (spared["work"] or 0), PAIRS_PER_TASK)
     meetings = _meetings(ordinary, tile_edge, tasks)
-    if saved["work"]:
+    if spared["work"]:
         meetings = meetings.unionByName(_bulk_candidates(items, k).withColumn("n", F.lit(0)))
     pairs = meetings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("n").alias("n"))
     return _nearest(pairs if items.fits_broadcast else stage(pairs), items, k)
 
 
+def _work() -> Column:
+    return F.sum(F.pow("n_items", 2))
+
+
+def _bulk_accounts(links: DataFrame, users: DataFrame, bulk_from: int) -> DataFrame:
+    """The largest accounts, each with its ``bit``: as many as keep the distinct masks few."""
+    largest = top_rows(users.where(F.col("n_items") >= bulk_from), [F.desc("n_items"), "user_id"], MASK_BITS)
+    accounts, n_accounts = materialize_counted(largest.withColumn("bit", F.expr("shiftleft(1L, pos - 1)")))
+    if 2**n_accounts <= MAX_DISTINCT_MASKS:
+        return accounts
+    masks_by_width = (
+        _mask_items(links, accounts)
+        .select("mask", F.explode(F.sequence(F.lit(1), F.lit(n_accounts))).alias("pos"))
+        .groupBy("pos")
+        .agg(F.expr("count(DISTINCT mask & (shiftleft(1L, pos) - 1)) AS n_masks"))
+    )
+    return accounts.join(masks_by_width.where(F.col("n_masks") <= MAX_DISTINCT_MASKS), "pos", "left_semi")
+
+
+def _mask_items(links: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Each item's ``n_users`` and the ``mask`` of the bulk accounts among them."""
+    return (
+        links.join(F.broadcast(bulk), "user_id", "left")
+        .groupBy("item_id")
+        .agg(F.count("*").alias("n_users"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+    )
+
+
 def _meetings(links: DataFrame, tile_edge: int, tasks: int) -> DataFrame:
     """``a, b, n = 1`` whenever a user rated both items; a long history is cut into tiles for many tasks."""
     n_chunks = F.ceil(F.col("n_items") / tile_edge)
@@ -92,7 +115,7 @@ def _bulk_candidates(items: Lookup, k: int) -> DataFrame:
     # One more than k, as an item may find itself.
     delegates = _strongest(by_mask, "b_mask", k + 1, slack).withColumn("bit", _each_bit("b_mask"))
 
-    # There are fewer than 2^MASK_BITS masks. Two of them meet at their lowest shared bit only.
+    # There are at most MAX_DISTINCT_MASKS masks. Two of them meet at their lowest shared bit only.
     masks = F.broadcast(marked.select("mask").distinct().withColumn("bit", _each_bit("mask")))
     shared = F.col("mask").bitwiseAND(F.col("b_mask"))
     offers = (

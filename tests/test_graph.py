@@ -79,8 +79,11 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(graph.components(frame(spark, rows, PAIRS)), brute_components(rows))
 
 
-@pytest.mark.parametrize(("n_bulk", "bulk_from"), [(1, 30), (4, 30), (16, 30), (4, 1000)])
-def test_neighbours_are_exact_with_bulk_accounts(spark, n_bulk, bulk_from):
+@pytest.mark.parametrize(
+    ("n_bulk", "bulk_from", "max_masks"), [(1, 30, 4096), (4, 30, 4096), (16, 30, 20), (70, 30, 4096), (4, 1000, 4096)]
+)
+def test_neighbours_are_exact_with_bulk_accounts(spark, monkeypatch, n_bulk, bulk_from, max_masks):
+    monkeypatch.setattr(neighbours, "MAX_DISTINCT_MASKS", max_masks)
     dice = random.Random(n_bulk)
     rows = [(user, dice.randrange(90)) for user in range(60) for _ in range(dice.randint(1, 4))]
     rows += [(-1 - user, item) for user in range(n_bulk) for item in dice.sample(range(120), dice.randint(30, 110))]
@@ -88,8 +91,9 @@ def test_neighbours_are_exact_with_bulk_accounts(spark, n_bulk, bulk_from):
     assert_rows(found, brute_neighbours(rows, 3))
 
 
-def test_an_account_that_rated_everything_is_not_paired_up(spark):
-    """Its 100,000 items would make five billion pairs."""
-    rows = spark.range(100_000).selectExpr("0L AS user_id", "id AS item_id")
+@pytest.mark.parametrize("n", [1, 20])
+def test_accounts_that_rated_everything_are_not_paired_up(spark, n):
+    """The 100,000 items of each would make five billion pairs."""
+    rows = spark.range(n * 100_000).selectExpr(f"id % {n} AS user_id", f"id div {n} AS item_id")
     found = neighbours.item_neighbours(rows, k=2).groupBy("neighbour_id", "n_common", "similarity").count()
-    assert_rows(found, [(0, 1, 1.0, 99_999), (1, 1, 1.0, 99_999), (2, 1, 1.0, 2)])
+    assert_rows(found, [(0, n, 1.0, 99_999), (1, n, 1.0, 99_999), (2, n, 1.0, 2)])
