@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.records import is_finite
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.frames import union_all
-from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.lookup import Lookup, RepeatedJoin
 from shelfwise.plans.workspace import materialize_measured
 
 SPLITS = ("train", "test")
@@ -70,15 +70,15 @@ def adjusted_means(ratings: DataFrame, iterations: int = 20) -> DataFrame:
     fit = [
         (F.sum(F.col("total") - F.col("n") * (mean + F.col("bias"))) / F.sum("n")).alias("bias"),
         F.sum("n").alias("n_ratings"),
-        F.count("*").alias("n_pairs"),
     ]
 
     corrected = pairs.withColumn("bias", F.lit(0.0))
     biases = {}
-    for _ in range(iterations):
-        for side in ("item", "user"):
-            biases[side] = Lookup(corrected.groupBy(f"{side}_id").agg(*fit), f"{side}_id", load="n_pairs")
-            corrected = biases[side].join(pairs, "bias")
+    with RepeatedJoin(pairs) as by_item, RepeatedJoin(pairs) as by_user:
+        for _ in range(iterations):
+            for side, held in (("item", by_item), ("user", by_user)):
+                biases[side] = Lookup(corrected.groupBy(f"{side}_id").agg(*fit), f"{side}_id")
+                corrected = held.attach(biases[side], "bias")
     return union_all(
         lookup.table.select(
             F.lit(side).alias("side"),

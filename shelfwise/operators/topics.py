@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.tfidf import unit_weights
-from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.lookup import Lookup, RepeatedJoin
 from shelfwise.plans.ordering import TIE, top_rows
 from shelfwise.plans.workspace import materialize, materialize_counted, materialize_measured, stage
 
@@ -31,6 +31,12 @@ def cluster_documents(weights: DataFrame, k: int = 20, tolerance: float = 0.04)
     # Fingerprints are hashes, so the lowest ones are a random choice of distinct vectors.
     seeds = top_rows(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), ["fingerprint"], k)
     members = seeds.select("doc_id", (F.col("pos") - 1).alias("cluster"))
+    with RepeatedJoin(postings) as held:
+        return _settle(held, fingerprints, members, k, tolerance)
+
+
+def _settle(postings: RepeatedJoin, fingerprints: DataFrame, members: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """Move documents to their nearest centres, and refill the clusters that fall empty, until few move."""
     while True:
         centres = _Centres(postings, members, k)
         placed, n_moving = _place(centres.distances())
@@ -52,12 +58,12 @@ class _Centres:
     Dividing only at the very end lets every pass run the same compiled code.
     """
 
-    def __init__(self, postings: DataFrame, members: DataFrame, k: int):
+    def __init__(self, postings: RepeatedJoin, members: DataFrame, k: int):
         self._columns = {f"sum{cluster}": f"cluster = {cluster}" for cluster in range(k)}
         counts = {name: F.expr(f"count_if({is_member})") for name, is_member in self._columns.items()}
         membership = Lookup(members, "doc_id", measures=counts)
         self.sizes = [membership.measures[name] for name in self._columns]
-        self._postings = membership.join(postings, "cluster", how="left")
+        self._postings = postings.attach(membership, "cluster", how="left")
 
         pivoted = [F.expr(f"sum(if({is_member}, total, 0D)) AS {name}") for name, is_member in self._columns.items()]
         sums = (

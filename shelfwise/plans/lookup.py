@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
-from shelfwise.plans.skew import hot_limit, salted_join
+from shelfwise.plans.parallel import shuffle_partitions
+from shelfwise.plans.skew import SALT, KeyCensus, hot_limit, salted_join
 from shelfwise.plans.workspace import materialize_measured, measure
 
 SLOT_BYTES = 8
@@ -134,6 +135,42 @@ class Lookup:
         return self.table.where(earns_its_place | (load > hot_limit(spark, self.total_load)))
 
 
+class RepeatedJoin:
+    """Rows that a loop joins to a new ``Lookup`` on the same key in every pass. Use it in a ``with`` block.
+
+    If the lookups are too large to broadcast, the rows are salted, partitioned and cached once, so
+    that each pass shuffles only the lookup.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._census = None
+        self._cached = None
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def attach(self, lookup: Lookup, *columns: str, how: str = "inner") -> DataFrame:
+        """The rows with these columns of the lookup."""
+        if lookup.fits_broadcast:
+            return lookup.join(self._rows, *columns, how=how)
+        if self._cached is None:
+            self._census = KeyCensus.take(self._rows, lookup.on)
+            self._cached = self._partition(self._census.salt(self._rows)).persist()
+            # The planner learns how a cache is partitioned only once it has been filled.
+            self._cached.count()
+        table = self._partition(self._census.replicate(lookup.table.select(*lookup.on, *columns)))
+        return self._cached.join(table, self._census.salted_keys, how).drop(SALT)
+
+    def _partition(self, rows: DataFrame) -> DataFrame:
+        keys = self._census.salted_keys
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+
+
 def key_sizes(rows: DataFrame, on: str | Sequence[str], name: str = "_size") -> Lookup:
     """The number of rows of each key, ready to be joined back to them."""
     return Lookup(rows.groupBy(on).agg(F.count("*").alias(name)), on, load=name)

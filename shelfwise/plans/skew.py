@@ -16,6 +16,7 @@ HOT_KEY_SETTING = "spark.shelfwise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 HOT_KEYS_PER_PARTITION = 4
 SAMPLED_ROWS_PER_HOT_KEY = 200
+SALT = "_salt"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -34,16 +35,6 @@ def hot_limit(spark: SparkSession, n_rows: int, row_cost: int = 1) -> float:
     return max(1, harmless_rows(spark) / row_cost, n_rows / (HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)))
 
 
-def salt(rows: DataFrame, pieces: Column) -> Column:
-    """A piece number below ``pieces`` that a retried task draws again for the same row.
-
-    The input partition takes part so that identical rows spread too. Floating-point columns stay
-    out, as a recomputed sum can differ in its last bit.
-    """
-    stable = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, IntegralType))]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *stable), pieces)
-
-
 @dataclass(frozen=True)
 class KeyCensus:
     """How a table's rows spread over non-null keys.
@@ -93,21 +84,32 @@ class KeyCensus:
             hot(rows.join(hot_keys, self.keys, "left_semi"))
         )
 
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which to join the results of ``salt`` and ``replicate``."""
+        return self.keys if self.hot is None else [*self.keys, SALT]
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into pieces.
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of each hot key to its pieces, the same way again if a task is retried.
 
-    Only the ``table`` rows of those keys are repeated, once per piece.
-    """
-    on = list(on)
-    hot = KeyCensus.take(rows, on).hot
-    if hot is None:
-        return rows.join(table, on, how)
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(frame: DataFrame, value: Column) -> DataFrame:
-        return frame.join(F.broadcast(hot), on, "left").withColumn("_salt", value).drop("_pieces")
-
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    joined = salted(rows, salt(rows, pieces)).join(salted(table, every_piece), [*on, "_salt"], how)
-    return joined.drop("_salt")
+        The input partition takes part so that identical rows spread too. Floating-point columns stay
+        out, as a recomputed sum can differ in its last bit.
+        """
+        stable = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
+        return self._with_salt(rows, lambda pieces: F.pmod(F.xxhash64(F.spark_partition_id(), *stable), pieces))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key once for each of its pieces."""
+        return self._with_salt(table, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def _with_salt(self, rows: DataFrame, from_pieces: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return rows
+        salt = from_pieces(F.coalesce("_pieces", F.lit(1)))
+        return rows.join(F.broadcast(self.hot), self.keys, "left").withColumn(SALT, salt).drop("_pieces")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that cuts each hot key of ``rows`` into pieces."""
+    census = KeyCensus.take(rows, on)
+    return census.salt(rows).join(census.replicate(table), census.salted_keys, how).drop(SALT)

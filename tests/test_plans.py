@@ -13,7 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfwise.plans import workspace
-from shelfwise.plans.lookup import Lookup, broadcast_budget, key_sizes, row_bytes
+from shelfwise.plans.lookup import Lookup, RepeatedJoin, broadcast_budget, key_sizes, row_bytes
 from shelfwise.plans.ordering import number_rows, number_sorted, top_per_group
 from shelfwise.plans.skew import KeyCensus, salted_join
 from tests.support import assert_rows, frame, plan_of, rows_of, settings
@@ -115,6 +115,18 @@ def test_joins_spread_a_third_of_identical_rows(spark, skewed, cramped):
         assert largest_task_share(sizes.join(skewed, "_size")) < 1 / 4
 
 
+@pytest.mark.parametrize("condition", ["true", "key != 'hot'"])
+def test_a_repeated_join_shuffles_only_the_lookup(skewed, cramped, condition):
+    rows = skewed.where(condition)
+    sizes = key_sizes(rows, "key")
+    with RepeatedJoin(rows) as held:
+        joined = held.attach(sizes, "_size")
+        above_cache, cache, _ = plan_of(joined).partition("InMemoryTableScan")
+        assert cache and "Exchange" not in above_cache
+        assert largest_task_share(joined) < 1 / 3
+        assert_rows(joined, rows_of(rows.join(sizes.table, "key")))
+
+
 def test_numbering_spreads_a_third_of_identical_rows(spark, skewed, cramped):
     with settings(spark, UNCOALESCED):
         assert largest_task_share(number_rows(skewed, ["key"], ["value"])) < 1 / 5
