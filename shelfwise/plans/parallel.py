@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,7 +39,7 @@ def side_by_side(spark: SparkSession, run: Callable[[T], R], inputs: Iterable[T]
     """``run`` for each input, with the Spark jobs of up to ``width`` of them active at once."""
     shared_folder(spark)
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), value) for value in inputs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), value) for value in inputs]
         return [future.result() for future in futures]
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import queue
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,16 +16,26 @@ from pyspark.sql import functions as F
 from shelfwise.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ONE_MACHINE = re.compile(r"local(\[.*\])?")
 OBSERVATION_WAIT_SECONDS = 30
 
 Store = Callable[[DataFrame], DataFrame]
 
+_local_default: str | None = None
+_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+def set_local_default(path: str | None) -> None:
+    """Name the folder for sessions on one machine that have no ``spark.checkpoint.dir``."""
+    global _local_default
+    _local_default = path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one, since
-    its executors cannot see each other's disks.
+    A cluster must name one, since its executors cannot see each other's disks. A session on one
+    machine may leave it to ``set_local_default``, or else to its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -33,9 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current and _is_inside(spark, current, configured)):
             context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        if not ONE_MACHINE.fullmatch(context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        context.setCheckpointDir(_local_default or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+        # Spark has just made a folder of this application's own in there.
+        Folder(spark, context.getCheckpointDir()).remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -49,14 +62,68 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """A ``with`` block that removes what ``materialize`` and ``stage`` have stored inside it.
+
+    A stream wraps each batch in one and a loop calls ``sweep`` after each pass, so that neither
+    piles up data. Tables that are needed after the block must go through ``keep``.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[Folder] = []
+        self._kept: set[str] = set()
+
+    def __enter__(self) -> Scratch:
+        self._outer = _scratch.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _scratch.reset(self._outer)
+        self.sweep()
+        for folder in self._made:
+            _track(folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Hand all that ``rows`` are computed from to the enclosing block, or to the application."""
+        self._kept |= _folders_read(rows)
+        return rows
+
+    def sweep(self, *needed: DataFrame) -> None:
+        """Remove what has been stored so far, except what these tables are computed from."""
+        spared = self._kept.union(*map(_folders_read, needed))
+        for folder in [folder for folder in self._made if folder.name not in spared]:
+            folder.remove()
+            self._made.remove(folder)
+
+
+def _track(folder: Folder) -> None:
+    if scratch := _scratch.get():
+        scratch._made.append(folder)
+
+
+def _folders_read(rows: DataFrame) -> set[str]:
+    """The names of the Parquet folders and checkpoints at the leaves of a plan."""
+    names = {file.split("/")[-2] for file in rows.inputFiles()}
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD" and (file := leaf.rdd().getCheckpointFile()).isDefined():
+            names.add(file.get().rpartition("/")[2])
+    return names
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    home = shared_folder(spark)
+    stored = rows.checkpoint()
+    if _scratch.get():
+        for name in _folders_read(stored):
+            _track(Folder(spark, f"{home}/{name}"))
+    return stored
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like ``materialize`` but as Parquet, in a new folder that is removed when the application ends.
+    """Like ``materialize`` but as Parquet, in a new folder that lasts no longer than the application.
 
     Use it for large tables that are later read by column, and once in each pass of a loop that
     joins a table to itself: a checkpoint inherits Spark's size estimate, whose digits would
@@ -65,7 +132,9 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     spark = reader or rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
+    folder = Folder(spark, path)
+    folder.remove_at_exit()
+    _track(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ class Folder:
         self.spark = spark
         self._path = context._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self.name: str = self._path.getName()
 
     def __str__(self) -> str:
         return self._files.makeQualified(self._path).toString()
@@ -32,6 +33,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.plans.workspace import Scratch
 from shelfwise.sources.versioned import KeyedTable
 
 
@@ -54,13 +55,17 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '1 minute', or without one until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_and_tidy)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the input that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
+    def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with Scratch():
+            self.apply(batch, number)
+
 
 class AggregateJob(StreamJob):
     """A streaming aggregation in Spark's state store whose changed rows are upserted into ``table``."""
