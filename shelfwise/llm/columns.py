@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Java counts as white space.
+WORD = r"\S+"
 
 
 def text_or_empty() -> Column:

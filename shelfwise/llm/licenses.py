@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import constant, let, matches_of, text_or_empty, with_once
 from shelfwise.plans.frames import small_table
 
-# A word is a run of ASCII digits, small ASCII letters and characters beyond ASCII, once A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of characters beyond ASCII. Java looks listed characters
+# up in a table, which is much faster than testing ranges.
+WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # A line break ends a block after the end of a sentence or before a blank line, so wrapped notices stay whole.
@@ -104,7 +104,7 @@ def scan(
     labelled = blocks.select("row", "score", F.explode(F.filter("matches", is_most_specific)["label"]).alias("label"))
     found = labelled.groupBy("row").agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
 
-    n_words = F.regexp_count("text", F.lit(WORD_IN_ANY_CASE)).cast("bigint")
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("bigint")
     named = texts.select(row_key.alias("row"), n_words.alias("n_words"), _mentions(F.col("text"), phrases).alias("base"))
     base_labels = F.col("base.labels")
     return named.join(found, "row", "left").select(

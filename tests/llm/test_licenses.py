@@ -26,7 +26,7 @@ NOTICES = {
 
 
 def base_of(text):
-    words = re.findall(licenses.WORD, ascii_lower(text))
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
     places = [
         (start, label)
         for phrase, label in licenses.PHRASES.items()

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import WORD
 from shelfwise.llm.tables import TABLES
 from tests.support import frame
 
@@ -39,7 +38,7 @@ def prose(n_words: int, seed: int, lang: str = "en") -> str:
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(WORD, text or "")
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
 def ascii_lower(text: str | None) -> str:
