@@ -12,7 +12,7 @@ from shelfwise.operators.dictionaries import KINDS
 from shelfwise.operators.ratings import ACTIVE_FROM, PAIR, has_both_ids
 from shelfwise.plans.frames import union_all
 from shelfwise.plans.lookup import Lookup, key_set
-from shelfwise.plans.workspace import materialize, materialize_counted, stage
+from shelfwise.plans.workspace import Scratch, materialize, materialize_counted, stage
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +34,16 @@ def dense_core(ratings: DataFrame, min_items: int = ACTIVE_FROM, min_users: int
     def sparse(links: DataFrame, kind: str) -> Lookup:
         return Lookup(_slack(links, kind, needed).where("slack < 0").drop("slack"), f"{kind}_id")
 
-    links = _links(ratings)
-    for n_passes in itertools.count(1):
-        links = materialize(sparse(links, "user").drop(links))
-        items = sparse(links, "item")
-        log.info("dense core: pass %d finds %d sparse items", n_passes, items.n_rows)
-        if not items.n_rows:
-            return links.select(*PAIR, "n_rows")
-        links = items.drop(links if n_passes % PASSES_PER_SHORTCUT else _without_chains(links, needed))
+    with Scratch() as scratch:
+        links = _links(ratings)
+        for n_passes in itertools.count(1):
+            links = materialize(sparse(links, "user").drop(links))
+            scratch.sweep(links)
+            items = sparse(links, "item")
+            log.info("dense core: pass %d finds %d sparse items", n_passes, items.n_rows)
+            if not items.n_rows:
+                return scratch.keep(links).select(*PAIR, "n_rows")
+            links = items.drop(links if n_passes % PASSES_PER_SHORTCUT else _without_chains(links, needed))
 
 
 def _slack(links: DataFrame, kind: str, needed: dict[str, int]) -> DataFrame:
@@ -86,7 +88,8 @@ def components(ratings: DataFrame) -> DataFrame:
     members = items.table.select(F.lit("item").alias("kind"), F.col("item_id").alias("external_id"), "node").union(
         users.table.select(F.lit("user"), "user_id", "anchor")
     )
-    members = materialize(_relabel(members, _roots(edges)))
+    with Scratch() as scratch:
+        members = scratch.keep(materialize(_relabel(members, _roots(edges, scratch))))
     is_item = F.col("kind") == "item"
     islands = members.groupBy("node").agg(
         F.min(F.when(is_item, F.col("external_id"))).alias("component"),
@@ -97,7 +100,7 @@ def components(ratings: DataFrame) -> DataFrame:
     return Lookup(islands, "node", load="n").join(members, "component", "n_users", "n_items").drop("node")
 
 
-def _roots(edges: DataFrame) -> Lookup | None:
+def _roots(edges: DataFrame, scratch: Scratch) -> Lookup | None:
     """A common ``label`` for all connected nodes of ``node, other`` edges, by repeated contraction.
 
     Every node takes the name of the first in its neighbourhood under a fresh random order. That
@@ -115,6 +118,7 @@ def _roots(edges: DataFrame) -> Lookup | None:
         contractions.append(labels)
         renamed = labels.join(labels.join(edges, "label"), F.col("label").alias("other_label"), by="other")
         edges, n_edges = _simplify(renamed.select("label", "other_label").toDF("node", "other"))
+        scratch.sweep(edges, *(labels.table for labels in contractions))
 
     roots = None
     for labels in reversed(contractions):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.tfidf import unit_weights
 from shelfwise.plans.lookup import Lookup, RepeatedJoin
 from shelfwise.plans.ordering import TIE, top_rows
-from shelfwise.plans.workspace import materialize, materialize_counted, materialize_measured, stage
+from shelfwise.plans.workspace import Scratch, materialize, materialize_counted, materialize_measured, stage
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +31,18 @@ def cluster_documents(weights: DataFrame, k: int = 20, tolerance: float = 0.04)
     # Fingerprints are hashes, so the lowest ones are a random choice of distinct vectors.
     seeds = top_rows(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), ["fingerprint"], k)
     members = seeds.select("doc_id", (F.col("pos") - 1).alias("cluster"))
-    with RepeatedJoin(postings) as held:
-        return _settle(held, fingerprints, members, k, tolerance)
+    with Scratch() as scratch, RepeatedJoin(postings) as held:
+        return scratch.keep(_settle(held, fingerprints, members, k, tolerance, scratch))
 
 
-def _settle(postings: RepeatedJoin, fingerprints: DataFrame, members: DataFrame, k: int, tolerance: float) -> DataFrame:
+def _settle(
+    postings: RepeatedJoin, fingerprints: DataFrame, members: DataFrame, k: int, tolerance: float, scratch: Scratch
+) -> DataFrame:
     """Move documents to their nearest centres, and refill the clusters that fall empty, until few move."""
     while True:
         centres = _Centres(postings, members, k)
         placed, n_moving = _place(centres.distances())
+        scratch.sweep(placed, postings.rows)
         log.info("topics: %d documents have a nearer centre", n_moving)
         members = placed.select("doc_id", F.col("nearest").alias("cluster"))
 

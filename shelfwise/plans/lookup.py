@@ -154,6 +154,11 @@ class RepeatedJoin:
         if self._cached is not None:
             self._cached.unpersist()
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as every further pass will read them."""
+        return self._rows if self._cached is None else self._cached
+
     def attach(self, lookup: Lookup, *columns: str, how: str = "inner") -> DataFrame:
         """The rows with these columns of the lookup."""
         if lookup.fits_broadcast:

@@ -35,6 +35,13 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     return max(1, math.ceil(work / per_task), min(spark.sparkContext.defaultParallelism, worthwhile))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from, which Spark knows without reading them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    files = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(leaf.relation().sizeInBytes() for leaf in files if "HadoopFs" in leaf.relation().getClass().getName())
+
+
 def side_by_side(spark: SparkSession, run: Callable[[T], R], inputs: Iterable[T], width: int = 4) -> list[R]:
     """``run`` for each input, with the Spark jobs of up to ``width`` of them active at once."""
     shared_folder(spark)

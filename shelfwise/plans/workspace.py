@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import queue
 import re
 import threading
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from shelfwise.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 ONE_MACHINE = re.compile(r"local(\[.*\])?")
 OBSERVATION_WAIT_SECONDS = 30
 
 Store = Callable[[DataFrame], DataFrame]
 
 _local_default: str | None = None
+_planning = threading.Lock()
 _scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
@@ -96,6 +99,12 @@ class Scratch:
             self._made.remove(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now, rather than at some later garbage collection."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _track(folder: Folder) -> None:
     if scratch := _scratch.get():
         scratch._made.append(folder)
@@ -122,6 +131,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """Fix the plan of ``rows`` now, without adaptive execution; the session's setting is put back at once.
+
+    For a long chain of shuffles whose partitioning is given, where planning again after each would
+    change nothing and cost more than a small stage.
+    """
+    conf = rows.sparkSession.conf
+    rows._jdf.queryExecution().sparkPlan()
+    with _planning:
+        before = conf.get(ADAPTIVE_SETTING)
+        conf.set(ADAPTIVE_SETTING, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            conf.set(ADAPTIVE_SETTING, before)
+    return rows
+
+
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize`` but as Parquet, in a new folder that lasts no longer than the application.
 

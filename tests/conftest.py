@@ -11,12 +11,13 @@ from tests.support import CRAMPED, dataset, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "shelfwise-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs gain nothing from the optimising compiler.

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.plans.frames import small_table
 from shelfwise.plans.skew import HOT_KEY_SETTING
+from shelfwise.plans.workspace import shared_folder
 from shelfwise.sources.filesystem import Folder
 from shelfwise.sources.schemas import TABLES
 
@@ -89,6 +90,10 @@ def stopping_at(table: str, version: int) -> Iterator[None]:
         yield
 
 
+def scratch_folders(spark: SparkSession) -> set[str]:
+    return set(Folder(spark, shared_folder(spark)).names())
+
+
 def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> None:
     fields = StructType.fromDDL(schema)
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from shelfwise.plans import workspace
 from shelfwise.plans.lookup import Lookup, RepeatedJoin, broadcast_budget, key_sizes, row_bytes
 from shelfwise.plans.ordering import number_rows, number_sorted, top_per_group
+from shelfwise.plans.parallel import side_by_side
 from shelfwise.plans.skew import KeyCensus, salted_join
-from tests.support import assert_rows, frame, plan_of, rows_of, settings
+from tests.support import assert_rows, frame, plan_of, rows_of, scratch_folders, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -47,11 +48,30 @@ def test_intermediates_go_to_the_configured_folder(spark, tmp_path):
     assert list(tmp_path.glob("*/rdd-*/part-*")) and list(tmp_path.glob("*/stage-*/part-*"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("store", [workspace.materialize, workspace.stage])
+def test_a_loop_holds_few_folders_and_removes_only_its_own(spark, store):
+    earlier = store(spark.range(3))
+    before = scratch_folders(spark)
+    with workspace.Scratch():
+        with workspace.Scratch() as scratch:
+            rows = earlier
+            for _ in range(12):
+                [rows] = side_by_side(spark, store, [rows.selectExpr("id + 1 AS id")])
+                scratch.sweep(rows)
+                assert len(scratch_folders(spark) - before) == 1
+            scratch.keep(rows)
+            store(rows)
+        assert_rows(rows, [(12,), (13,), (14,)])
+        assert len(scratch_folders(spark) - before) == 1
+    assert scratch_folders(spark) <= before and earlier.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = mock.Mock()
     session.conf.get.return_value = None
     session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
 
