@@ -18,6 +18,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCRATCH_CELLS = 1 << 20
 ITEMS_PER_SLAB = 2048
 
+# Ratings are divided by this power of two, which loses no digit, so that no product of them overflows.
+RATING_SCALE = 2.0**512
+LARGEST_COMPONENT = 1e38
+
+# Beyond this ratio of a problem's scale to its penalty, the normal equations lose too many digits.
+STEEPEST = 1e10
+ROUNDING = 1e-14
+
+# Angles are taken from cosines, which near 0 tell them no more exactly than this.
+ANGLE_MARGIN = 1e-6
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
@@ -40,36 +51,42 @@ class Ridge:
 
     With ``confidence`` the ratings are implicit feedback: every pair has the target 0, summed up
     in ``background``, except that rated ones have the target 1 and more weight.
+
+    Any finite ratings give finite vectors. One that single precision cannot hold is shortened until it can.
     """
 
     def __init__(self, penalty: float, confidence: float | None = None, background: np.ndarray | float = 0.0):
         self.penalty = penalty
         self.confidence = confidence
         self.background = background
+        self.scale = RATING_SCALE if confidence is None else 1.0
 
     def solve_block(self, rows: pa.Table, partners: pa.Table) -> pa.Table:
         """``features`` for the rows that hold a whole id, and ``sums`` for those that hold a piece."""
         fixed = to_matrix(partners["features"])
         rank = fixed.shape[1]
         slots = pc.index_in(pc.list_flatten(rows["partners"]), partners["id"].combine_chunks()).to_numpy()
-        ratings = pc.list_flatten(rows["ratings"]).to_numpy()
+        ratings = pc.list_flatten(rows["ratings"]).to_numpy() / self.scale
         copies = pc.list_flatten(rows["copies"]).to_numpy()
         sizes = pc.list_value_length(rows["ratings"]).to_numpy()
         starts = np.cumsum(sizes) - sizes
         is_whole = rows["is_whole"].to_numpy()
         shrinkage = self._shrinkage(rows["n_ratings"])
+        traces = np.add.reduceat((fixed * fixed).sum(axis=1)[slots] * copies, starts)
+        is_steep = (traces > STEEPEST * shrinkage.ravel()) & (self.confidence is None)
 
         def problems(members: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             entries = starts[members, None] + np.arange(size)
             return fixed[slots[entries]], ratings[entries, None], copies[entries, None]
 
         # Ids with equally many partners are stacked and solved in one call.
-        solved = np.zeros((len(sizes), rank), dtype=np.float32)
-        for size in np.unique(sizes[is_whole]).tolist():
-            alike = np.flatnonzero(is_whole & (sizes == size))
-            step = max(1, SCRATCH_CELLS // (rank * max(rank, size)))
-            for members in np.split(alike, range(step, len(alike), step)):
-                solved[members] = self._solve(*problems(members, size), shrinkage[members])
+        solved = np.zeros((len(sizes), rank))
+        for solve, chosen in ((self._solve, is_whole & ~is_steep), (self._solve_steep, is_whole & is_steep)):
+            for size in np.unique(sizes[chosen]).tolist():
+                alike = np.flatnonzero(chosen & (sizes == size))
+                step = max(1, SCRATCH_CELLS // (rank * max(rank, size)))
+                for members in np.split(alike, range(step, len(alike), step)):
+                    solved[members] = solve(*problems(members, size), shrinkage[members])
 
         sums = [None] * len(sizes)
         for row in np.flatnonzero(~is_whole):
@@ -79,7 +96,7 @@ class Ridge:
                 "id": rows["id"],
                 "n_ratings": rows["n_ratings"],
                 "feeds": rows["feeds"].cast(pa.list_(pa.int32())),
-                "features": to_lists(solved),
+                "features": self._features(solved),
                 "sums": pa.array(sums, pa.list_(pa.float64())),
             }
         )
@@ -89,7 +106,44 @@ class Ridge:
         cells = to_matrix(sums)
         rank = math.isqrt(cells.shape[1])
         solved = self._solve_equations(cells.reshape(-1, rank, rank + 1), self._shrinkage(n_ratings))
-        return to_lists(solved.astype(np.float32))
+        return self._features(solved)
+
+    def explain_block(self, rows: pa.Table, partners: pa.Table, n_reasons: int) -> pa.Table:
+        """For each row and each of its ``targets``, the partners whose ratings add most to the target's score.
+
+        An id's vector is linear in its ratings, so each partner's share of it is solved for on its own.
+        A piece brings the added-up ``sums`` of its whole id.
+        """
+        fixed, ids = to_matrix(partners["features"]), partners["id"].combine_chunks()
+        rank = fixed.shape[1]
+
+        def slots_of(name: str) -> list[np.ndarray]:
+            ends = np.cumsum(pc.list_value_length(rows[name]).to_numpy())
+            return np.split(pc.index_in(pc.list_flatten(rows[name]), ids).to_numpy(), ends[:-1])
+
+        found = []
+        columns = (rows[name].to_numpy() for name in ("ratings", "copies", "sums"))
+        problems = zip(slots_of("partners"), slots_of("targets"), self._shrinkage(rows["n_ratings"]).ravel(), *columns)
+        for row, (rated, targets, shrinkage, ratings, copies, sums) in enumerate(problems):
+            if sums is None:
+                left, values, right = np.linalg.svd(fixed[rated] * np.sqrt(copies)[:, None], full_matrices=False)
+                shares = (right.T * (values / (values**2 + shrinkage))) @ left.T * np.sqrt(copies)
+            else:
+                gram = sums.reshape(rank, rank + 1)[:, :-1]
+                steadied = gram + max(shrinkage, ROUNDING * np.trace(gram)) * np.eye(rank)
+                shares = np.linalg.solve(steadied, fixed[rated].T * copies)
+            contributions = np.nan_to_num(fixed[targets] @ shares * ratings)
+            best = np.argsort(-contributions, axis=1)[:, :n_reasons]
+            greatest = np.take_along_axis(contributions, best, axis=1).ravel()
+            found.append((np.full(best.size, row), np.repeat(targets, best.shape[1]), rated[best].ravel(), greatest))
+        owners, targets, reasons, values = map(np.concatenate, zip(*found))
+        return pa.table(
+            {"id": rows["id"].take(owners), "target": ids.take(targets), "partner": ids.take(reasons), "share": values}
+        )
+
+    def _features(self, solved: np.ndarray) -> pa.Array:
+        excess = np.abs(solved).max(axis=1, keepdims=True) / LARGEST_COMPONENT
+        return to_lists((solved / np.maximum(excess, 1 / self.scale)).astype(np.float32))
 
     def _shrinkage(self, n_ratings: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return self.penalty * n_ratings.to_numpy()[:, None, None]
@@ -102,21 +156,93 @@ class Ridge:
         dual = x @ x.mT + shrinkage / copies * np.eye(size)
         return (x.mT @ np.linalg.solve(dual, y))[..., 0]
 
+    def _solve_steep(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
+        """The same by singular values, which stay exact beside a partner with a huge vector."""
+        left, values, right = np.linalg.svd(x * np.sqrt(copies), full_matrices=False)
+        values = np.where(values > ROUNDING * values[:, :1], values, 0)[..., None]
+        return (right.mT @ (values / (values**2 + shrinkage) * (left.mT @ (y * np.sqrt(copies)))))[..., 0]
+
     def _normal_equations(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """The matrix of each problem with its right-hand side as a last column."""
         weight, target = (1, y) if self.confidence is None else (self.confidence * y, 1 + self.confidence * y)
         return x.mT @ np.concatenate([x * (copies * weight), copies * target], axis=2)
 
     def _solve_equations(self, equations: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
-        matrix = equations[..., :-1] + self.background + shrinkage * np.eye(equations.shape[1])
-        return np.linalg.solve(matrix, equations[..., -1:])[..., 0]
-
+        gram = equations[..., :-1] + self.background
+        # A penalty that vanishes in the rounding of the matrix would leave it singular.
+        shrinkage = np.maximum(shrinkage, ROUNDING * np.linalg.trace(gram)[:, None, None])
+        return np.linalg.solve(gram + shrinkage * np.eye(gram.shape[1]), equations[..., -1:])[..., 0]
+
+
+def _directions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows scaled to length 1, unless they are zero, and their lengths."""
+    lengths = np.linalg.norm(matrix, axis=1)
+    return matrix / np.where(lengths > 0, lengths, 1)[:, None], lengths
+
+
+def cone_of_block(block: pa.Table) -> pa.Table:
+    """The ``axis`` and ``angle`` of a cone around a block's vectors, and their least and greatest length."""
+    directions, lengths = _directions(to_matrix(block["features"]))
+    axis, _ = _directions(directions.sum(axis=0, keepdims=True))
+    angle = np.arccos(np.clip((directions[lengths > 0] @ axis.T).min(initial=1), -1, 1))
+    bounds = {"angle": [angle], "shortest": [lengths.min()], "longest": [lengths.max()]}
+    return pa.table({"block": block["block"][:1], "axis": to_lists(axis), **bounds})
+
+
+def promising_blocks(queries: pa.Table, cones: pa.Table, places: range) -> pa.Table:
+    """Rank the cones by the most that each query could score in them; keep those at ``places`` above its ``floor``."""
+    cones = cones.sort_by("block")
+    axes = to_matrix(cones["axis"])
+    angles, shortest, longest = (cones[name].to_numpy() for name in ("angle", "shortest", "longest"))
+    found = [(np.zeros(0, np.int64),) * 3]
+    step = max(1, SCRATCH_CELLS // len(axes))
+    for start in range(0, queries.num_rows, step):
+        part = queries[start : start + step]
+        directions, lengths = _directions(to_matrix(part["features"]))
+        gaps = np.arccos(np.clip(directions @ axes.T, -1, 1)) - angles - ANGLE_MARGIN
+        cosines = np.cos(np.maximum(gaps, 0))
+        bounds = lengths[:, None] * cosines * np.where(cosines > 0, longest, shortest)
+        chosen = np.lexsort((gaps, -bounds))[:, places.start : places.stop]
+        rows, columns = np.nonzero(np.take_along_axis(bounds, chosen, axis=1) > part["floor"].to_numpy()[:, None])
+        found.append((start + rows, chosen[rows, columns], places.start + columns))
+    rows, slots, taken = map(np.concatenate, zip(*found))
+    return pa.table({"id": queries["id"].take(rows), "block": cones["block"].take(slots), "place": taken})
+
+
+def strongest_in_tile(requests: pa.Table, offers: pa.Table, k: int, slack: float) -> pa.Table:
+    """For each request's ``mask``, the offers ``b`` with the most shared bits over the root of their ``n_users``.
+
+    These are the ``k`` strongest and all within ``slack`` of them, but of equally strong ones only the first ``k``.
+    """
 
-def top_in_tile(requests: pa.Table, offers: pa.Table) -> pa.Table:
-    """For each request, its ``depth`` offers with the greatest dot product that are not in its ``skip`` list."""
+    def bits(masks: pa.ChunkedArray) -> np.ndarray:
+        words = pc.list_flatten(masks).to_numpy().reshape(len(masks), -1)
+        return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32)
+
+    offers = offers.sort_by("b")
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    step = max(1, SCRATCH_CELLS // max(1, offers.num_rows))
+    offered = bits(offers["mask"]) if offers.num_rows else None
+    for start in range(0, requests.num_rows if offers.num_rows else 0, step):
+        shared = (bits(requests["mask"][start : start + step]) @ offered.T).astype(np.float64)
+        # Equal fractions give equal quotients, which the roots of their parts would not.
+        strengths = np.sqrt(shared**2 / offers["n_users"].to_numpy())
+        last = min(k, offers.num_rows)
+        rows, slots = np.nonzero((strengths >= np.partition(strengths, -last, axis=1)[:, [-last]] - slack) & (shared > 0))
+        order = np.lexsort((strengths[rows, slots], rows))
+        rows, slots = rows[order], slots[order]
+        values, is_surplus = strengths[rows, slots], np.zeros(len(rows), bool)
+        is_surplus[k:] = (rows[k:] == rows[:-k]) & (values[k:] == values[:-k])
+        found.append((start + rows[~is_surplus], slots[~is_surplus], values[~is_surplus]))
+    rows, slots, values = map(np.concatenate, zip(*found))
+    return pa.table({"mask": requests["mask"].take(rows), "b": offers["b"].take(slots), "strength": values})
+
+
+def top_in_tile(requests: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    """For each request, the ``k`` offers with the greatest dot product that are not in its ``skip`` list."""
     if not requests.num_rows or not offers.num_rows:
         return _matches(requests[:0], offers, np.zeros((0, 1), dtype=np.int64), np.zeros((0, 1)))
-    k = min(pc.max(requests["depth"]).as_py(), offers.num_rows)
+    k = min(k, offers.num_rows)
     # Rows arrive in any order; sorting them makes a retried task break ties the same way.
     offers = offers.sort_by("id")
     queries, items = to_matrix(requests["features"]), to_matrix(offers["features"])
@@ -161,14 +287,12 @@ def _scan(
 
 
 def _matches(requests: pa.Table, offers: pa.Table, slots: np.ndarray, scores: np.ndarray) -> pa.Table:
-    depths = requests["depth"].to_numpy()
-    rows, places = np.nonzero((scores > -np.inf) & (np.arange(scores.shape[1]) < depths[:, None]))
+    rows, places = np.nonzero(scores > -np.inf)
     return pa.table(
         {
             "id": requests["id"].take(rows),
             "pos": (places + 1).astype(np.int32),
             "match_id": offers["id"].take(slots[rows, places]),
             "score": scores[rows, places],
-            "depth": depths[rows],
         }
     )

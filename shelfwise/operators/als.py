@@ -3,29 +3,17 @@
 from __future__ import annotations
 
 import dataclasses
-from functools import cached_property
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.records import is_finite
-from shelfwise.operators.dictionaries import MAX_CODE, per_kind
-from shelfwise.operators.factor_model import VECTOR_COLUMNS, AlsParams, FactorModel
+from shelfwise.operators.factor_model import AlsParams, FactorModel
 from shelfwise.operators.least_squares import Side, merge_repeats
 from shelfwise.operators.ratings import PAIR
-from shelfwise.plans.lookup import Lookup
-from shelfwise.plans.parallel import side_by_side, task_count
-from shelfwise.plans.skew import harmless_rows
-from shelfwise.plans.workspace import materialize, materialize_counted
-
-# MLlib sends a message between every two blocks and holds each block in one task's memory.
-MLLIB_RATINGS_PER_BLOCK = 2_000_000
-MLLIB_MAX_BLOCKS = 1000
-
-# MLlib starts up faster, which outweighs the wait for an id of a few times the harmless size.
-MLLIB_SKEW_ALLOWANCE = 5
+from shelfwise.plans.parallel import side_by_side
+from shelfwise.plans.workspace import Scratch, materialize, planned_once
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -34,107 +22,59 @@ CHOICE_PARAMS = AlsParams(rank=10, iterations=10, penalty=0.3, confidence=4.0)
 
 
 class Trainer:
-    """The finite ratings of a table, prepared once for any number of models.
+    """The finite ratings of a table, laid out once for any number of models.
 
-    Ids may be of any type. Models are fitted by MLlib, unless one id or the whole table is too large
-    for its blocks; then the solver of :mod:`shelfwise.operators.least_squares` minimises the same cost.
+    Ids may be of any type. Equal ratings and parameters give the same model, up to rounding, however
+    the work is divided, and its vectors are finite however large a rating is.
     """
 
     def __init__(self, ratings: DataFrame):
         self._spark = ratings.sparkSession
-        usable = ratings.where(is_finite("rating")).select(*PAIR, "rating").dropna()
-        self._ratings, self.n_ratings = materialize_counted(usable)
-        self._n_blocks = task_count(self._spark, self.n_ratings, MLLIB_RATINGS_PER_BLOCK)
-        self._ids = per_kind(self._spark, self._number_ids)
-
-    @property
-    def ratings(self) -> DataFrame:
-        """The training ratings, spread evenly for scoring."""
-        return self._ratings.repartition(self._n_blocks)
-
-    @property
-    def suits_mllib(self) -> bool:
-        fair_share = self.n_ratings / max(self._n_blocks, MLLIB_SKEW_ALLOWANCE)
-        bearable = max(MLLIB_SKEW_ALLOWANCE * harmless_rows(self._spark), fair_share)
-        return 0 < self.n_ratings <= MLLIB_MAX_BLOCKS * MLLIB_RATINGS_PER_BLOCK and all(
-            ids.top_load <= bearable and ids.measures["parts"] * ids.measures["slots"] <= MAX_CODE
-            for ids in self._ids.values()
-        )
+        pairs = merge_repeats(ratings.where(is_finite("rating")).select(*PAIR, "rating").dropna())
+        self._users, self._items = side_by_side(self._spark, lambda columns: Side(pairs, *columns), [PAIR, PAIR[::-1]])
+        both_ways = [(self._users, self._items), (self._items, self._users)]
+        side_by_side(self._spark, lambda sides: Side.feed(*sides), both_ways)
 
     def fit(self, params: AlsParams) -> FactorModel:
-        if self.suits_mllib:
-            return self._fit_with_mllib(params)
-        return self.resume(self.untrained(params), params.iterations)
+        return self._iterate(*self._random_vectors(params), params, params.iterations)
 
     def fit_all(self, grid: list[AlsParams]) -> list[FactorModel]:
-        """One model per parameter set. After the first has prepared the data, the others overlap."""
-        return [self.fit(grid[0]), *side_by_side(self._spark, self.fit, grid[1:])]
+        """One model per parameter set, several at a time."""
+        return side_by_side(self._spark, self.fit, grid, width=5)
 
     def untrained(self, params: AlsParams) -> FactorModel:
         """Random vectors for all users and items."""
-        features = vectors.random_vector("id", params.rank, params.seed)
-        users, items = (ids.table.withColumn("features", features) for ids in self._ids.values())
-        return FactorModel.of(users, items, dataclasses.replace(params, iterations=0))
+        return FactorModel.of(*self._random_vectors(params), dataclasses.replace(params, iterations=0))
 
     def resume(self, model: FactorModel, iterations: int) -> FactorModel:
         """The model after further iterations on the ratings that it was made from."""
         params = dataclasses.replace(model.params, iterations=model.params.iterations + iterations)
-        user_side, item_side = self._sides
-        users, items = item_side.address(model.users.table), model.items.table
-        for iteration in range(1, iterations + 1):
-            items = item_side.solve(users, params.penalty, params.confidence)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                items = materialize(items)
-            users = user_side.solve(items, params.penalty, params.confidence)
-        return FactorModel.of(users, items, params)
-
-    @cached_property
-    def _sides(self) -> tuple[Side, Side]:
-        pairs = merge_repeats(self._ratings)
-        users, items = side_by_side(self._spark, lambda columns: Side(pairs, *columns), [PAIR, PAIR[::-1]])
-        side_by_side(self._spark, lambda sides: Side.feed(*sides), [(users, items), (items, users)])
-        return users, items
-
-    def _number_ids(self, kind: str) -> Lookup:
-        """Each id's rating count and its place in the stored table, from which ``_code`` follows."""
-        ids = (
-            self._ratings.groupBy(F.col(f"{kind}_id").alias("id"))
-            .agg(F.count("*").alias("n_ratings"))
-            .sortWithinPartitions("id")
-            .withColumns({"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id() % 2**33})
-        )
-        return Lookup(ids, "id", load="n_ratings", measures={"parts": F.max("part") + 1, "slots": F.max("slot") + 1})
-
-    def _code(self, kind: str) -> Column:
-        """A unique 32-bit stand-in for the id, as MLlib requires; it costs no shuffle."""
-        return (F.col("slot") * self._ids[kind].measures["parts"] + F.col("part")).cast("int").alias(kind)
-
-    def _fit_with_mllib(self, params: AlsParams) -> FactorModel:
-        encoded = self._ratings
-        for kind, ids in self._ids.items():
-            encoded = ids.join(encoded, self._code(kind), by=f"{kind}_id")
-        fitted = ALS(
-            rank=params.rank,
-            maxIter=params.iterations,
-            regParam=params.penalty,
-            implicitPrefs=params.confidence is not None,
-            alpha=params.confidence or 0.0,
-            seed=params.seed,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-        ).fit(encoded)
-        factors = {"user": fitted.userFactors, "item": fitted.itemFactors}
-
-        def decoded(kind: str) -> Lookup:
-            codes = self._ids[kind].table.select("id", "n_ratings", self._code(kind))
-            return Lookup(factors[kind].toDF(kind, "features").join(codes, kind).select(*VECTOR_COLUMNS), "id")
-
-        return FactorModel(*per_kind(self._spark, decoded).values(), params)
+        return self._iterate(model.users.table, model.items.table, params, iterations)
+
+    def _random_vectors(self, params: AlsParams) -> list[DataFrame]:
+        features = vectors.random_vector("id", params.rank, params.seed)
+        return [side.ids.withColumn("features", features) for side in (self._users, self._items)]
+
+    def _iterate(self, users: DataFrame, items: DataFrame, params: AlsParams, iterations: int) -> FactorModel:
+        with Scratch() as scratch:
+            users = materialize(self._items.address(users))
+            for iteration in range(1, iterations + 1):
+                items = self._items.solve(users, params.penalty, params.confidence)
+                if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                    items = materialize(planned_once(items))
+                    scratch.sweep(items)
+                users = self._users.solve(items, params.penalty, params.confidence)
+            model = FactorModel.of(users, items, params)
+            scratch.keep(model.vectors())
+        return model
 
 
 def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
     """A model of the finite ratings in ``user_id, item_id, rating``."""
-    return Trainer(ratings).fit(params)
+    with Scratch() as scratch:
+        model = Trainer(ratings).fit(params)
+        scratch.keep(model.vectors())
+    return model
 
 
 def train_on_choices(ratings: DataFrame, params: AlsParams = CHOICE_PARAMS, popularity: float = 1.0) -> FactorModel:

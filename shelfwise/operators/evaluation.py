@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.records import is_finite
-from shelfwise.operators.lists import distinct_users, first_unseen, rated_flags
+from shelfwise.operators.lists import distinct_users, first_unseen, rated_flags, shown_items
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.workspace import materialize
@@ -38,22 +38,23 @@ def prediction_error(predictions: DataFrame) -> DataFrame:
 
 def first_hits(recs: DataFrame, train: DataFrame, test: DataFrame, max_k: int) -> DataFrame:
     """For each test user, the first position that holds one of their test items, or null."""
-    hits = first_unseen(rated_flags(recs, train, test), max_k).where("is_hit")
+    hits = shown_items(recs, train, test, max_k).where("is_hit")
     return distinct_users(test).join(hits.groupBy("user_id").agg(F.min("pos").alias("first_hit")), "user_id", "left")
 
 
-def conversion_from_tally(tally: DataFrame, max_k: int, *by: str) -> DataFrame:
-    """``k, n_hits, n_users, rate`` from the number of users (``count``) at each ``first_hit``."""
+def _users(condition: Column) -> Column:
+    """The aggregate that adds up the ``count`` of a tally's rows where the condition holds."""
+    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    def users(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
+def conversion_from_tally(tally: DataFrame, max_k: int, *by: str) -> DataFrame:
+    """``k, n_hits, n_users, rate`` from the number of users (``count``) at each ``first_hit``."""
     steps = [
-        F.struct(F.lit(k).alias("k"), users(F.col("first_hit") <= k).alias("n_hits")) for k in range(1, max_k + 1)
+        F.struct(F.lit(k).alias("k"), _users(F.col("first_hit") <= k).alias("n_hits")) for k in range(1, max_k + 1)
     ]
     return (
         tally.groupBy(*by)
-        .agg(F.array(*steps).alias("steps"), users(F.lit(True)).alias("n_users"))
+        .agg(F.array(*steps).alias("steps"), _users(F.lit(True)).alias("n_users"))
         .select(*by, F.inline("steps"), "n_users")
         .withColumn("rate", F.try_divide("n_hits", "n_users"))
     )
@@ -71,10 +72,30 @@ def conversion_by_activity(recs: DataFrame, train: DataFrame, test: DataFrame, m
     return conversion_from_tally(users.fillna({"band": 0}).groupBy("band", "first_hit").count(), max_k, "band")
 
 
+def compare_lists(saved: DataFrame, new: DataFrame, test: DataFrame, max_k: int) -> DataFrame:
+    """Two results of ``first_unseen``, user by user: ``k, n_users, n_saved_hits, n_new_hits, n_gained, n_lost, z``.
+
+    ``z`` is McNemar's statistic: how far the users gained outweigh those lost, in standard deviations.
+    """
+    users = distinct_users(test)
+    for name, shown in (("saved", saved), ("new", new)):
+        users = users.join(shown.where("is_hit").groupBy("user_id").agg(F.min("pos").alias(name)), "user_id", "left")
+    tally = users.fillna(max_k + 1, ["saved", "new"]).groupBy("saved", "new").count()
+
+    def step(k: int) -> Column:
+        before, after = F.col("saved") <= k, F.col("new") <= k
+        cases = {"n_saved_hits": before, "n_new_hits": after, "n_gained": after & ~before, "n_lost": before & ~after}
+        counts = (_users(case).alias(name) for name, case in {"n_users": F.lit(True), **cases}.items())
+        return F.struct(F.lit(k).alias("k"), *counts)
+
+    steps = tally.agg(F.array(*map(step, range(1, max_k + 1))).alias("steps")).select(F.inline("steps"))
+    return steps.withColumn("z", F.expr("coalesce(try_divide(n_gained - n_lost, sqrt(n_gained + n_lost)), 0D)"))
+
+
 def ranking_metrics(recs: DataFrame, train: DataFrame, test: DataFrame, max_k: int) -> DataFrame:
     """Precision, recall, reciprocal rank and normalised discounted gain for k up to ``max_k``."""
     relevant = test.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_relevant"))
-    hit_rows = first_unseen(rated_flags(recs, train, test), max_k).where("is_hit")
+    hit_rows = shown_items(recs, train, test, max_k).where("is_hit")
     positions = hit_rows.groupBy("user_id").agg(F.collect_list("pos").alias("positions"))
 
     k, hits = F.col("k"), F.col("hits")

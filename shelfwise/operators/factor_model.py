@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.records import is_finite
-from shelfwise.operators.least_squares import fit_vectors
+from shelfwise.operators.least_squares import Side, fit_vectors, merge_repeats
 from shelfwise.operators.matching import approximate_matches, best_matches
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.frames import small_table
@@ -81,17 +81,18 @@ class FactorModel:
         skip = None if seen is None else seen.select(*PAIR)
         return best_matches(queries, self.items.table, k, skip).toDF(*LIST_COLUMNS)
 
-    def candidates(self, k: int, users: DataFrame, seen: DataFrame, n_unseen: int) -> DataFrame:
-        """The lists of ``recommend(k, users)``, as far as they can hold a user's first ``n_unseen`` new items.
+    def explain(self, lists: DataFrame, ratings: DataFrame, n_reasons: int) -> DataFrame:
+        """Each entry of ``recommend``'s lists with its ``reason_no, rated_item_id, contribution``.
 
-        Seen items stay in. Leaving out the tail, which nobody would reach, saves shuffling it.
+        The reasons are the items among the user's training ``ratings`` that add most to the entry's score.
         """
-        depths = users.select("user_id", F.lit(True).alias("wanted")).union(seen.select("user_id", F.lit(False)))
-        depths = depths.groupBy(F.col("user_id").alias("id")).agg(
-            F.bool_or("wanted").alias("wanted"), (F.count_if(~F.col("wanted")) + n_unseen).alias("depth")
-        )
-        queries = materialize(self.users.table.join(depths.where("wanted"), "id"))
-        return best_matches(queries, self.items.table, k).toDF(*LIST_COLUMNS)
+        if self.params.confidence is not None:
+            raise ValueError("only models of explicit ratings can be explained")
+        lists = materialize(lists)
+        users = Side(merge_repeats(ratings.where(is_finite("rating")).dropna(subset=PAIR)), *PAIR)
+        reasons = users.explain(self.items.table, lists.select(*PAIR).toDF("id", "target"), self.params.penalty, n_reasons)
+        explained = lists.join(reasons.toDF(*PAIR, "rated_item_id", "contribution", "reason_no"), PAIR)
+        return explained.select(*LIST_COLUMNS, "reason_no", "rated_item_id", "contribution")
 
     def recommend_approximately(self, k: int) -> DataFrame:
         """Nearly the lists of ``recommend``, scoring only a shortlist of items for each user."""

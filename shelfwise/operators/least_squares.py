@@ -1,7 +1,7 @@
 """One half of an ALS iteration: the best vectors of one side, given those of the other.
 
-MLlib trains only from scratch and keeps all ratings of an id in one task. This step covers what
-that leaves open: folding in new ids, resuming from saved vectors, and ids of any size.
+Training, resuming and folding in new ids all consist of this step. Unlike MLlib's, it takes ids with
+any number of ratings and ratings of any size.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import kernels
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.ordering import top_per_group
 from shelfwise.plans.parallel import pair_blocks, task_count
 from shelfwise.plans.skew import harmless_rows
 from shelfwise.plans.workspace import materialize
@@ -25,7 +26,9 @@ PAIRS_PER_BLOCK = 250_000
 
 def merge_repeats(ratings: DataFrame) -> DataFrame:
     """Each pair once, with its mean ``rating`` and its number of ``copies``; the best vectors stay the same."""
-    return materialize(ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating"), F.count("*").alias("copies")))
+    # Scaling by a power of two is exact, and keeps the sum of huge ratings finite.
+    mean = F.avg(F.col("rating") / 2.0**64) * 2.0**64
+    return materialize(ratings.groupBy(*PAIR).agg(mean.alias("rating"), F.count("*").alias("copies")))
 
 
 class Side:
@@ -40,9 +43,11 @@ class Side:
         pairs = pairs.withColumnsRenamed({own: "id", partner: "partner"})
         counts = pairs.groupBy("id").agg(F.count("*").alias("n_pairs"), F.sum("copies").alias("n_ratings"))
         sizes = Lookup(counts, "id", load="n_pairs")
-        self._n_blocks = task_count(spark, sizes.total_load, PAIRS_PER_BLOCK)
-
+        self.ids = sizes.table.select("id", "n_ratings")
         piece_size = harmless_rows(spark)
+        # Every step starts a task for each block, which is not worth it for much less than a piece.
+        worthwhile = math.ceil(2 * sizes.total_load / min(piece_size, PAIRS_PER_BLOCK))
+        self._n_blocks = min(task_count(spark, sizes.total_load, PAIRS_PER_BLOCK), max(1, worthwhile))
         self._pieces = materialize(
             sizes.join(pairs, "n_pairs", "n_ratings")
             .withColumn("piece", F.pmod(F.xxhash64("partner"), F.ceil(F.col("n_pairs") / piece_size)))
@@ -85,12 +90,7 @@ class Side:
             background = _gram(partners)
         ridge = kernels.Ridge(penalty, confidence, background)
 
-        id_type = self._pieces.schema["id"].dataType.simpleString()
-        delivered = partners.selectExpr("explode(feeds) AS block", "id", "features")
-        solved = pair_blocks(self._pieces, delivered, "block", self._n_blocks).applyInArrow(
-            lambda rows, vectors: ridge.solve_block(rows, vectors),
-            f"id {id_type}, n_ratings bigint, feeds array<int>, features array<float>, sums array<double>",
-        )
+        solved = self._solve_pieces(partners, ridge)
         if self._cut_ids is None:
             return solved.drop("sums")
 
@@ -103,6 +103,34 @@ class Side:
         rejoined = rejoined.withColumn("features", from_sums("sums", "n_ratings"))
         return solved.where("sums IS NULL").unionByName(rejoined).drop("sums")
 
+    def explain(self, partners: DataFrame, targets: DataFrame, penalty: float, n_reasons: int) -> DataFrame:
+        """``id, target, partner, share, pos``: whose ratings add most to the score of each ``id, target`` pair.
+
+        A partner's share is the score that the id's best vector would give the target if all its other
+        ratings were 0, so the shares of all its partners add up to the score. An id has few targets.
+        """
+        ridge = kernels.Ridge(penalty)
+        pieces = self._pieces.join(targets.groupBy("id").agg(F.collect_list("target").alias("targets")), "id")
+        if self._cut_ids is None:
+            pieces = materialize(pieces.withColumn("sums", F.lit(None).cast("array<double>")))
+        else:
+            pieces = materialize(pieces.join(_add_up(self._solve_pieces(self.address(partners), ridge), "id"), "id", "left"))
+        needs = pieces.select("block", F.explode(F.concat("partners", "targets")).alias("id")).distinct()
+        id_type, partner_type = (rows.schema["id"].dataType.simpleString() for rows in (pieces, partners))
+        shares = pair_blocks(pieces, needs.join(partners, "id"), "block", self._n_blocks).applyInArrow(
+            lambda rows, vectors: ridge.explain_block(rows, vectors, n_reasons),
+            f"id {id_type}, target {partner_type}, partner {partner_type}, share double",
+        )
+        return top_per_group(shares, ["id", "target"], [F.desc("share"), "partner"], n_reasons)
+
+    def _solve_pieces(self, partners: DataFrame, ridge: kernels.Ridge) -> DataFrame:
+        id_type = self._pieces.schema["id"].dataType.simpleString()
+        delivered = partners.selectExpr("explode(feeds) AS block", "id", "features")
+        return pair_blocks(self._pieces, delivered, "block", self._n_blocks).applyInArrow(
+            lambda rows, vectors: ridge.solve_block(rows, vectors),
+            f"id {id_type}, n_ratings bigint, feeds array<int>, features array<float>, sums array<double>",
+        )
+
 
 def fit_vectors(ratings: DataFrame, own: str, partner: str, partner_vectors: DataFrame, penalty: float) -> DataFrame:
     """``id, n_ratings, features`` for each id in the column ``own``. Every partner must have a vector."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ratings import PAIR
+from shelfwise.plans.lookup import key_set
 from shelfwise.plans.ordering import top_per_group
 
 
@@ -66,4 +67,5 @@ def first_unseen(flags: DataFrame, k: int) -> DataFrame:
 
 def shown_items(recs: DataFrame, train: DataFrame, test: DataFrame, k: int) -> DataFrame:
     """``first_unseen`` for the test users alone: what they would have been shown."""
-    return first_unseen(rated_flags(recs, train, test), k).join(distinct_users(test), "user_id", "left_semi")
+    users = key_set(test, "user_id")
+    return first_unseen(rated_flags(users.keep(recs), users.keep(train), test), k)

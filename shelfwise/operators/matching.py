@@ -1,4 +1,4 @@
-"""The best dot products between two tables of ``id, features`` vectors, without a cross join.
+"""The best dot products between two tables of ``id, features`` vectors.
 
 Results are ``id, pos, match_id, score``. Vectors meet in *tiles* of bounded size, where a task
 multiplies two matrices and passes on only the best of each row.
@@ -6,27 +6,30 @@ multiplies two matrices and passes on only the best of each row.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import kernels, vectors
-from shelfwise.plans.lookup import Lookup, key_sizes
-from shelfwise.plans.ordering import number_sorted, sample_rows, top_per_group
+from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.ordering import number_rows, number_sorted, sample_rows, top_per_group
 from shelfwise.plans.parallel import pair_blocks, task_count
-from shelfwise.plans.workspace import materialize, materialize_counted, measure
+from shelfwise.plans.workspace import Scratch, materialize, materialize_counted, measure, stage
+
+log = logging.getLogger(__name__)
 
 ITEMS_PER_BLOCK = 32_768
 REQUESTS_PER_TILE = 32_768
 MATCHES_PER_TILE = 2_000_000
 
-# Each wave of the exact search reaches this many times as far into the catalogue.
-WAVE_GROWTH = 4
+# More cells than blocks, so that few cells straddle two clusters of directions.
+CELLS_PER_BLOCK = 4
 
-# A prime, so that the shards of one large cell are dealt to different tasks.
-MAX_CELLS = 16_381
-MAX_SHORTLIST = 4096
+# Each wave of the exact search, and each try at a shortlist, reaches this many times as far as the last.
+GROWTH = 4
+FIRST_SHORTLIST = 256
 AUDITED_QUERIES = 2000
 
 
@@ -35,124 +38,144 @@ def best_matches(
 ) -> DataFrame:
     """Exactly the ``k`` best items for each query, leaving out the (query id, item id) pairs of ``skip``.
 
-    Items are cut into blocks, longest vectors first, and visited in waves. A dot product cannot
-    exceed the product of the lengths, so a query stops once its last score beats all that the
-    remaining blocks could offer. A ``depth`` column in ``queries`` asks for fewer than ``k`` items.
-    Both inputs are read several times and should be stored.
+    Items are cut into blocks of like direction and length, so that a cone and two lengths bound what a
+    block can score. Each query visits the blocks in waves, in the order of its own bounds, and skips
+    those that cannot beat its last score. Both inputs are read several times and should be stored.
     """
-    queries, items = _with_depth(queries, k), items.select("id", "features")
-    n_blocks = math.ceil(items.count() / block_size)
-    if n_blocks <= 1:
-        blocks = items.withColumn("block", F.lit(0))
-        return _visit_blocks(queries, queries.count(), blocks, range(1), _skip_lists(skip, blocks), k).drop("depth")
-
-    ranked = number_sorted(items.withColumn("length", vectors.length("features")), [], [F.desc("length"), "id"])
-    blocks = materialize(ranked.select("id", "features", "length", F.expr(f"(pos - 1) div {block_size} AS block")))
-    skip_lists = _skip_lists(skip, blocks)
-    wave, n_open, best = range(1), queries.count(), None
-    while wave and (n_open or best is None):
-        found = _visit_blocks(queries, n_open, blocks, wave, skip_lists, k)
-        if best is not None:
-            merged = top_per_group(best.union(found).drop("pos"), ["id"], [F.desc("score"), "match_id"], k)
-            found = merged.where("pos <= depth").select(*found.columns)
-        best = materialize(found)
-        wave = range(wave.stop, min(n_blocks, wave.stop * WAVE_GROWTH))
-        if wave:
-            ceiling = measure(blocks.where(F.col("block") == wave.start), length=F.max("length"))["length"]
-            queries, n_open = materialize_counted(_still_open(queries, best, ceiling))
-    return best.drop("depth")
+    queries, items = queries.select("id", "features"), items.select("id", "features")
+    n_items = items.count()
+    if n_items <= block_size:
+        if skip is not None:
+            lists = _skip_lists(skip, items.withColumn("block", F.lit(0)))
+            return _meet_all(queries.join(lists, "id", "left"), queries.count(), items, k)
+        return _meet_all(queries, queries.count(), items, k)
+
+    with Scratch() as scratch:
+        blocks = stage(_blocks_by_direction(items, n_items, block_size))
+        cones = stage(_cones(blocks))
+        fixed = [blocks, cones, *([] if skip is None else [stage(_skip_lists(skip, blocks))])]
+        asking, n_asking = queries.withColumn("floor", F.lit(-math.inf)), queries.count()
+        best, wave = None, range(1)
+        while best is None or n_asking:
+            visits = stage(_plan_visits(asking, n_asking, cones, wave))
+            requests = visits.join(queries, "id")
+            if skip is not None:
+                requests = requests.join(fixed[-1], ["id", "block"], "left")
+            found = _visit_blocks(visits, requests, blocks, k)
+            best = stage(found if best is None else _merge(best.union(found), k))
+
+            # Bounds only fall, so a query that skipped the last block of the wave is done.
+            floors = best.where(F.col("pos") == k).select("id", F.col("score").alias("floor"))
+            going_on = queries.join(visits.where(F.col("place") == wave[-1]), "id", "left_semi")
+            asking, n_asking = materialize_counted(going_on.join(floors, "id", "left").fillna({"floor": -math.inf}), stage)
+            scratch.sweep(*fixed, best, asking)
+            wave = range(wave.stop, wave.stop * GROWTH)
+        return scratch.keep(best)
 
 
 def approximate_matches(queries: DataFrame, items: DataFrame, k: int, rank: int, recall: float = 0.95) -> DataFrame:
     """Nearly the ``k`` best items for each query, with true scores, from shortlists.
 
     Queries that point the same way form a cell and are scored only against the best items of its
-    centre. The shortlists are made as long as a sample of exactly answered queries needs for
-    ``recall``; if no length will do, the search is exact.
+    centre. The shortlists grow until a sample of exactly answered queries finds ``recall`` in them.
     """
     queries, items = queries.select("id", "features"), items.select("id", "features")
     n_queries = queries.count()
-    n_cells = min(MAX_CELLS, math.isqrt(n_queries) + 1)
-    homes, centres = _cells(queries, sample_rows(queries, "id", n_cells, n_queries), rank)
-    shortlists = best_matches(centres, items, max(k, MAX_SHORTLIST))
-    shortlists = materialize(shortlists.select(F.col("id").alias("cell"), "pos", "match_id"))
+    homes = materialize(_cells(queries, n_queries, math.isqrt(n_queries) + 1))
+    members = homes.join(vectors.with_unit_length(queries), "id").groupBy("cell")
+    centres = materialize(members.agg(vectors.mean_vector("features", rank)).toDF("id", "features"))
 
     audited = materialize(sample_rows(queries, "id", AUDITED_QUERIES, n_queries, seed=1))
-    wanted = best_matches(audited, items, k).select("id", "match_id").join(homes, "id")
+    wanted = materialize(best_matches(audited, items, k).select("id", "match_id").join(homes, "id"))
     place = F.coalesce(F.col("pos").cast("double"), F.lit(math.inf))
-    needed = measure(wanted.join(shortlists, ["cell", "match_id"], "left"), length=F.percentile_approx(place, recall))
-    if needed["length"] in (None, math.inf):
-        return best_matches(queries, items, k)
-
-    sizes = key_sizes(homes, "cell", "n")
-    shards = F.ceil(F.col("n") / _requests_per_tile(k))
-    requests = sizes.join(homes.join(_with_depth(queries, k), "id"), "n")
-    requests = requests.withColumn("shard", F.pmod(F.xxhash64("id"), shards))
-    offers = (
-        sizes.join(shortlists.where(F.col("pos") <= max(k, needed["length"])), "n")
-        .join(items.toDF("match_id", "features"), "match_id")
-        .select("cell", F.col("match_id").alias("id"), "features", _each_of(shards).alias("shard"))
+    tried, needed = max(k, FIRST_SHORTLIST), math.inf
+    while needed == math.inf:
+        shortlists = materialize(best_matches(centres, items, tried).select(F.col("id").alias("cell"), "pos", "match_id"))
+        places = wanted.join(shortlists, ["cell", "match_id"], "left")
+        needed = max(k, measure(places, length=F.percentile_approx(place, recall))["length"] or 0)
+        tried *= GROWTH
+    log.info("approximate matches: shortlists of %d items", math.ceil(needed))
+
+    n_parts = math.ceil(needed / ITEMS_PER_BLOCK)
+    visits = homes.withColumn("part", _each_of(F.lit(n_parts))).selectExpr("id", f"cell * {n_parts}L + part AS block")
+    offers = shortlists.where(F.col("pos") <= math.ceil(needed))
+    offers = offers.selectExpr(f"cell * {n_parts}L + pos % {n_parts} AS block", "match_id AS id").join(items, "id")
+    found = _visit_blocks(visits, visits.join(queries, "id"), offers, k)
+    return found if n_parts == 1 else _merge(found, k)
+
+
+def _cells(rows: DataFrame, n_rows: int, n_cells: int) -> DataFrame:
+    """``id, cell``: of some sampled rows, the number of the one that is nearest in direction."""
+    pivots = sample_rows(rows, "id", n_cells, n_rows).withColumn("id", F.col("pos") - 1)
+    nearest = best_matches(rows, materialize(vectors.with_unit_length(pivots)), 1)
+    return nearest.select("id", F.col("match_id").alias("cell"))
+
+
+def _blocks_by_direction(items: DataFrame, n_items: int, block_size: int) -> DataFrame:
+    """``id, features, block``. A cell that outgrows a block is cut by length."""
+    n_cells = CELLS_PER_BLOCK * math.ceil(n_items / block_size)
+    placed = stage(_cells(items, n_items, n_cells).join(items, "id").withColumn("length", vectors.length("features")))
+    ranked = number_rows(placed, ["cell"], [F.desc("length"), "id"])
+    return ranked.selectExpr("id", "features", f"(pos - 1) div {block_size} * {n_cells} + cell AS block")
+
+
+def _cones(blocks: DataFrame) -> DataFrame:
+    schema = "block bigint, axis array<double>, angle double, shortest double, longest double"
+    return blocks.groupBy("block").applyInArrow(lambda block: kernels.cone_of_block(block), schema)
+
+
+def _plan_visits(asking: DataFrame, n_asking: int, cones: DataFrame, wave: range) -> DataFrame:
+    """``id, block, place``: the blocks that take these places by a query's bounds and could beat its ``floor``."""
+    id_type = asking.schema["id"].dataType.simpleString()
+    tiles = _deal(asking, n_asking, cones, len(wave))
+    return pair_blocks(*tiles).applyInArrow(
+        lambda queries, blocks: kernels.promising_blocks(queries, blocks, wave), f"id {id_type}, block bigint, place bigint"
     )
-    return _score_tiles(requests, offers, F.col("shard") * MAX_CELLS + F.col("cell"), n_cells).drop("depth")
-
 
-def _with_depth(queries: DataFrame, k: int) -> DataFrame:
-    depth = F.least("depth", F.lit(k)) if "depth" in queries.columns else F.lit(k)
-    return queries.select("id", "features", depth.cast("int").alias("depth"))
 
-
-def _still_open(queries: DataFrame, best: DataFrame, ceiling: float) -> DataFrame:
-    """The queries whose list is not full, or could be improved by an item of length ``ceiling``."""
-    weakest = best.where("pos = depth").select("id", "score")
-    can_improve = F.col("score").isNull() | (F.col("score") < vectors.length("features") * ceiling)
-    return queries.join(weakest, "id", "left").where(can_improve).drop("score")
+def _skip_lists(skip: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The items to skip per query and block, so that no list is longer than a block."""
+    located = Lookup(blocks.select("id", "block"), "id").join(skip.toDF("id", "match_id"), "block", by="match_id")
+    return located.groupBy("id", "block").agg(F.collect_set("match_id").alias("skip"))
 
 
-def _cells(queries: DataFrame, pivots: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
-    """Each query's ``cell``, which is that of the pivot nearest in direction, and each cell's mean direction."""
-    pivots = materialize(vectors.with_unit_length(pivots.withColumn("id", F.col("pos") - 1)))
-    nearest = best_matches(queries, pivots, 1)
-    homes = materialize(nearest.select("id", F.col("match_id").alias("cell")))
-    members = homes.join(vectors.with_unit_length(queries), "id").groupBy("cell")
-    return homes, materialize(members.agg(vectors.mean_vector("features", rank)).toDF("id", "features"))
+def _deal(requests: DataFrame, n_requests: int, offers: DataFrame, k: int) -> tuple[DataFrame, DataFrame, str, int]:
+    """Spread the requests over tiles, and give each tile all of a bounded set of offers."""
+    n_tiles = task_count(requests.sparkSession, n_requests, _requests_per_tile(k))
+    requests = requests.withColumn("tile", F.pmod(F.xxhash64("id"), n_tiles).cast("int"))
+    return requests, offers.withColumn("tile", _each_of(F.lit(n_tiles))), "tile", n_tiles
 
 
-def _skip_lists(skip: DataFrame | None, blocks: DataFrame) -> DataFrame | None:
-    """The items to skip per query and block, so that no list is longer than a block."""
-    if skip is None:
-        return None
-    located = Lookup(blocks.select("id", "block"), "id").join(skip.toDF("id", "match_id"), "block", by="match_id")
-    return located.groupBy("id", "block").agg(F.collect_set("match_id").alias("skip"))
+def _meet_all(requests: DataFrame, n_requests: int, offers: DataFrame, k: int) -> DataFrame:
+    return _score_tiles(*_deal(requests, n_requests, offers, k), k)
 
 
-def _visit_blocks(
-    queries: DataFrame, n_queries: int, blocks: DataFrame, wave: range, skip_lists: DataFrame | None, k: int
-) -> DataFrame:
-    """Each query's best items within each block of the wave."""
-    shards = task_count(queries.sparkSession, n_queries, _requests_per_tile(k))
-    first, last = wave[0], wave[-1]
-    requests = queries.select(
-        "*",
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("block"),
-        F.pmod(F.xxhash64("id"), shards).alias("shard"),
-    )
-    if skip_lists is not None:
-        requests = requests.join(skip_lists, ["id", "block"], "left")
-    offers = blocks.where(F.col("block").between(first, last)).withColumn("shard", _each_of(F.lit(shards)))
-    return _score_tiles(requests, offers, (F.col("block") - first) * shards + F.col("shard"), len(wave) * shards)
+def _visit_blocks(visits: DataFrame, requests: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """Each request's best offers in its ``block``. A block gets as many tiles as its ``visits`` fill."""
+    demand = visits.groupBy("block").agg(F.ceil(F.count("*") / _requests_per_tile(k)).alias("n_tiles"))
+    ends = number_sorted(demand, [], ["block"], "end", weight="n_tiles").select("block", "n_tiles", "end")
+    tiles = Lookup(ends, "block", measures={"n": F.max("end")})
+    requests = tiles.join(requests, "n_tiles", "end").withColumn("share", F.pmod(F.xxhash64("id"), F.col("n_tiles")))
+    offers = tiles.join(offers, "n_tiles", "end").withColumn("share", _each_of(F.col("n_tiles")))
+    requests, offers = (rows.withColumn("tile", F.expr("int(end - share - 1)")) for rows in (requests, offers))
+    return _score_tiles(requests, offers, "tile", tiles.measures["n"] or 1, k)
 
 
-def _score_tiles(requests: DataFrame, offers: DataFrame, tile: Column, n_tiles: int) -> DataFrame:
+def _score_tiles(requests: DataFrame, offers: DataFrame, tile: str, n_tiles: int, k: int) -> DataFrame:
     id_type, match_type = (frame.schema["id"].dataType.simpleString() for frame in (requests, offers))
     if "skip" not in requests.columns:
         requests = requests.withColumn("skip", F.lit(None).cast(f"array<{match_type}>"))
-    tile = tile.cast("int").alias("tile")
-    requests, offers = requests.select(tile, "id", "features", "depth", "skip"), offers.select(tile, "id", "features")
-    return pair_blocks(requests, offers, "tile", n_tiles).applyInArrow(
-        kernels.top_in_tile, f"id {id_type}, pos int, match_id {match_type}, score double, depth int"
+    requests, offers = requests.select(tile, "id", "features", "skip"), offers.select(tile, "id", "features")
+    return pair_blocks(requests, offers, tile, n_tiles).applyInArrow(
+        lambda asked, offered: kernels.top_in_tile(asked, offered, k),
+        f"id {id_type}, pos int, match_id {match_type}, score double",
     )
 
 
+def _merge(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found.drop("pos"), ["id"], [F.desc("score"), "match_id"], k).select(*found.columns)
+
+
 def _requests_per_tile(k: int) -> int:
     return max(1, min(REQUESTS_PER_TILE, MATCHES_PER_TILE // k))
 

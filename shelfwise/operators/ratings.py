@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.records import csv_fields, is_id, is_rating, is_time
-from shelfwise.plans.lookup import Lookup
+from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.ordering import number_rows
 from shelfwise.sources import schemas
 
@@ -118,12 +118,12 @@ def pair_sides(train: DataFrame, test: DataFrame) -> DataFrame:
 def item_sets(train: DataFrame, test: DataFrame) -> DataFrame:
     """Each test user's sorted ``train_items`` and ``test_items``.
 
-    Repeats are removed across tasks first, so a set is never longer than the catalogue.
+    Other users' rows and repeats are removed across tasks first, so a set is never longer than the catalogue.
     """
 
     def items(side: str) -> Column:
         members = F.when(F.col(f"n_{side}") > 0, F.col("item_id"))
         return F.sort_array(F.collect_list(members)).alias(f"{side}_items")
 
-    sets = pair_sides(train, test).groupBy("user_id").agg(items("train"), items("test"))
-    return sets.where(F.size("test_items") > 0)
+    pairs = pair_sides(key_set(test, "user_id").keep(train), test)
+    return pairs.groupBy("user_id").agg(items("train"), items("test"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import evaluation, lists, popularity
+from shelfwise.plans.lookup import key_set
 from shelfwise.plans.workspace import new_folder
 from shelfwise.queries import inputs
 from shelfwise.sources.readers import read_table
@@ -41,7 +42,7 @@ SEMI JOIN ratings_test USING (user_id) GROUP BY user_id
 def saved_recs_pack(spark: SparkSession, data_dir: str, output_path: str = "") -> DataFrame:
     """Each test user's saved items and scores, after a trip through nested lists on storage."""
     recs, test = (read_table(spark, data_dir, name) for name in ("saved_recs", "ratings_test"))
-    nested = lists.nest(lists.first_entries(recs)).join(lists.distinct_users(test), "user_id", "left_semi")
+    nested = lists.nest(lists.first_entries(key_set(test, "user_id").keep(recs)))
     return write_table(nested, output_path or new_folder(spark, "recommendation-lists")).select(
         "user_id", F.col("recommendations.item_id").alias("item_ids"), F.col("recommendations.score").alias("scores")
     )

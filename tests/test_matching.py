@@ -7,7 +7,7 @@ import pytest
 
 from shelfwise.operators import matching
 from tests.linear_algebra import assert_best_lists
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def table(spark, vectors):
@@ -41,27 +41,39 @@ def test_many_queries_in_one_tile_keep_their_own_skip_lists(spark):
     assert_best_lists(rows_of(found), queries, items, 2, skip)
 
 
-@pytest.mark.parametrize("block_size", [1000, 4])
-def test_each_query_can_ask_for_fewer_items(spark, block_size):
-    queries, items = table(spark, random_vectors(10, seed=7)), table(spark, random_vectors(30, seed=8))
-    whole = rows_of(matching.best_matches(queries, items, 5))
-    cut = matching.best_matches(queries.withColumn("depth", queries.id + 1), items, 5, block_size=block_size)
-    assert_rows(cut, [row for row in whole if row[1] <= row[0] + 1])
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """The numbers of query and item pairs that met in each wave."""
+    counts, visit = [], matching._visit_blocks
 
+    def count_and_visit(visits, requests, offers, k):
+        counts.append(visits.select("block").join(offers.select("block"), "block").count())
+        return visit(visits, requests, offers, k)
 
-def test_short_items_are_never_visited(spark, monkeypatch):
-    waves = []
-    visit = matching._visit_blocks
-    monkeypatch.setattr(matching, "_visit_blocks", lambda *args: waves.append(args[3]) or visit(*args))
+    monkeypatch.setattr(matching, "_visit_blocks", count_and_visit)
+    return counts
+
+
+def test_short_items_are_never_visited(spark, scored_pairs):
     items = {n: np.full(4, 0.5**n) for n in range(40)}
     found = matching.best_matches(table(spark, {0: np.ones(4)}), table(spark, items), 2, block_size=4)
     assert [row[2] for row in sorted(rows_of(found))] == [0, 1]
-    assert waves == [range(1)]
+    assert sum(scored_pairs) == 4
+
+
+def test_unit_vectors_skip_the_blocks_of_other_directions(spark, scored_pairs):
+    dice = np.random.default_rng(9)
+    points = np.repeat(dice.normal(size=(20, 50)), 30, axis=0) + 0.1 * dice.normal(size=(600, 50))
+    units = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
+    found = matching.best_matches(table(spark, units), table(spark, units), 10, block_size=20)
+    assert_best_lists(rows_of(found), units, units, 10)
+    assert sum(scored_pairs) < 0.15 * len(units) ** 2
 
 
-@pytest.mark.parametrize("max_shortlist", [matching.MAX_SHORTLIST, 10])
-def test_approximate_matches_reach_their_recall(spark, monkeypatch, max_shortlist):
-    monkeypatch.setattr(matching, "MAX_SHORTLIST", max_shortlist)
+@pytest.mark.parametrize(("first_shortlist", "block_size"), [(matching.FIRST_SHORTLIST, 1000), (10, 7)])
+def test_approximate_matches_reach_their_recall(spark, monkeypatch, scored_pairs, first_shortlist, block_size):
+    monkeypatch.setattr(matching, "FIRST_SHORTLIST", first_shortlist)
+    monkeypatch.setattr(matching, "ITEMS_PER_BLOCK", block_size)
     monkeypatch.setattr(matching, "AUDITED_QUERIES", 300)
     queries, items = random_vectors(900, seed=5), random_vectors(400, seed=6)
     found = rows_of(matching.approximate_matches(table(spark, queries), table(spark, items), 10, rank=4))
@@ -72,3 +84,4 @@ def test_approximate_matches_reach_their_recall(spark, monkeypatch, max_shortlis
     assert np.allclose([score for *_, score in found], [scores[key, item] for key, _, item, _ in found])
     tenth = np.sort(scores, axis=1)[:, -10]
     assert np.mean([score >= tenth[key] - 1e-9 for key, _, _, score in found]) >= 0.9
+    assert sum(scored_pairs) < 0.2 * scores.size

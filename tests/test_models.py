@@ -68,17 +68,49 @@ def test_user_vectors_minimise_the_cost(model, users, items):
 def test_a_bulk_account_is_solved_from_pieces(spark, rank):
     with settings(spark, {HOT_KEY_SETTING: "50"}):
         trainer = als.Trainer(frame(spark, WITH_BULK_ACCOUNT, "ratings_train"))
-        assert not trainer.suits_mllib
         fitted = trainer.fit(dataclasses.replace(PARAMS, rank=rank, iterations=2))
     expected = best_vectors(finite(WITH_BULK_ACCOUNT), vectors_of(fitted.items.table), PARAMS.penalty)
     assert_same_vectors(vectors_of(fitted.users.table), expected)
 
 
-def test_both_solvers_minimise_the_same_implicit_cost(spark, either_plan):
+def test_the_model_does_not_depend_on_the_plan(train, users, items, cramped):
+    fitted = als.train(train.repartition(3), PARAMS)
+    assert_same_vectors(vectors_of(fitted.users.table), users)
+    assert_same_vectors(vectors_of(fitted.items.table), items)
+
+
+@pytest.mark.parametrize("outlier", [999_999_999.0, 1e39])
+def test_an_outlier_gives_finite_results_at_every_penalty(spark, held_out, outlier):
+    ratings = frame(spark, [*TRAIN, (0, 3, outlier), (5, 555, outlier)], "ratings_train")
+    for fitted in als.Trainer(ratings).fit_all(tuning.parameter_grid([25], tuning.PENALTIES, iterations=3)):
+        sides = [vectors_of(side.table) for side in (fitted.users, fitted.items)]
+        assert all(np.isfinite(list(side.values())).all() for side in sides)
+        assert sides[0][5] @ sides[1][555] == pytest.approx(outlier, rel=1e-3)
+    assert np.isfinite(rows_of(tuning.model_errors(fitted, ratings, held_out))).all()
+
+
+def test_the_largest_ratings_leave_vectors_finite(spark, either_plan):
+    ratings = frame(spark, [*TRAIN[:60], *[(0, 3, 1.7e308)] * 3, (0, 4, -1.7e308)], "ratings_train")
+    fitted = als.train(ratings, AlsParams(rank=4, iterations=2, penalty=0.0001))
+    assert np.isfinite([features for *_, features in rows_of(fitted.vectors())]).all()
+
+
+def test_reasons_are_the_greatest_contributions(model, train, users, items, either_plan):
+    lists = model.recommend(2, seen=train)
+    expected = []
+    for user, pos, item, score in rows_of(lists):
+        own = [row for row in finite(TRAIN) if row[0] == user]
+        alone = [(reason, rated, rating * (rated == reason)) for reason in {row[1] for row in own} for _, rated, rating in own]
+        shares = sorted(((float(vector @ items[item]), key) for key, vector in best_vectors(alone, items, PARAMS.penalty).items()))
+        assert sum(share for share, _ in shares) == pytest.approx(score, abs=1e-4)
+        expected += [(user, pos, item, score, n, key, share) for n, (share, key) in enumerate(shares[:-4:-1], 1)]
+    assert_rows(model.explain(lists, train, 3), expected, 1e-6)
+
+
+def test_user_vectors_minimise_the_implicit_cost(spark, either_plan):
     picks = sorted({(user, item, 1.0) for user, item, _ in TRAIN[:60]} | {(7, item, 0.5) for item in range(60)})
     params = AlsParams(rank=3, iterations=2, penalty=0.1, confidence=5.0)
     trainer = als.Trainer(frame(spark, picks, "ratings_train"))
-    assert trainer.suits_mllib == (either_plan == "roomy")
     fitted = trainer.fit(params)
 
     partners = vectors_of(fitted.items.table)

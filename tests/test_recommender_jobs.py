@@ -5,10 +5,14 @@ from __future__ import annotations
 import pytest
 
 from shelfwise.jobs import recommender as jobs
+from shelfwise.operators import evaluation
 from shelfwise.operators.factor_model import AlsParams
+from shelfwise.queries.evaluation import saved_recs_pack
+from shelfwise.queries.preparation import user_item_sets
 from shelfwise.sources import writers
+from shelfwise.sources.versioned import Versions
 from tests.linear_algebra import finite, planted_ratings
-from tests.support import assert_rows, frame, rows_of, stopping_at, write_lines
+from tests.support import assert_rows, frame, plan_of, rows_of, settings, stopping_at, write_lines
 
 TRAIN, TEST = planted_ratings()
 PARAMS = AlsParams(rank=3, iterations=3, penalty=0.05)
@@ -61,12 +65,41 @@ def test_sweep_reports_every_combination(spark, files):
     assert train_mse[3, 0.05] < train_mse[1, 0.05] < train_mse[1, 1.0]
 
 
-def test_end_to_end(spark, tmp_path):
+def test_only_a_significantly_better_recommender_is_released(spark, tmp_path):
+    """Everyone has one item left to see, so the new lists always hit. User 99 has only a saved list."""
+    train = split_file(tmp_path / "train.csv", [(u, i, 3.0) for u in range(8) for i in range(4) if i != u % 4])
+    test = split_file(tmp_path / "test.csv", [*((u, u % 4, 1.0) for u in range(8)), (99, 3, 1.0)])
+    published = Versions(spark, str(tmp_path / "out" / "lists"))
+
+    def release(name, users):
+        writers.write_table(frame(spark, [(u, 1, u % 4, 0.0) for u in users], "saved_recs"), str(tmp_path / name))
+        return jobs.release_recommender(spark, train, test, str(tmp_path / name), str(tmp_path / "out"), PARAMS, max_k=2)
+
+    assert_rows(release("poor", [99]), [(k, 9, 1, 8, 8, 1, 7 / 3, True) for k in (1, 2)])
+    with stopping_at("lists", 1):
+        release("stopped", [0])
+    assert_rows(published.read(), [(u, 1, u % 4, True) for u in range(8)])
+    assert_rows(release("good", range(7)), [(k, 9, 7, 8, 1, 0, 1.0, False) for k in (1, 2)])
+    assert_rows(published.read(), [(u, 1, u % 4, False) for u in range(7)])
+
+
+def test_other_users_are_dropped_before_anything_is_gathered(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("shelfwise.queries.evaluation.write_table", lambda rows, path: rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for query in (user_item_sets, saved_recs_pack):
+            above, _, below = plan_of(query(spark, odd_dir)).rpartition("collect_list")
+            assert "LeftSemi" in below and "LeftSemi" not in above
+
+
+def test_end_to_end(spark, tmp_path, monkeypatch):
     """Everyone rates all twelve items, so whatever a user has not seen in training is a hit."""
     lines = [f"u{user},p{item},{(user + item) % 5 + 1}.0,{item}" for user in range(50) for item in range(12)]
     export = write_lines(tmp_path / "export.csv", [*lines, "rare,p1,5.0,1", "u1,p1,five,1"])
+    judged, measure = [], evaluation.conversion_rates
+    monkeypatch.setattr(evaluation, "conversion_rates", lambda recs, *rest: judged.append(recs) or measure(recs, *rest))
     report = sorted(rows_of(jobs.run_end_to_end(spark, export, str(tmp_path / "invalid"), PARAMS)))
     _, _, n_test, n_users, _, _ = report[0]
+    assert judged[0].count() == 12 * n_users
     assert abs(n_test - 60) <= 2 * 600**0.5
     assert report == [(k, 600, n_test, n_users, n_users, 1.0) for k in range(1, 6)]
     assert spark.read.parquet(str(tmp_path / "invalid")).count() == 1
