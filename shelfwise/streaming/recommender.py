@@ -12,14 +12,13 @@ from shelfwise.operators.factor_model import LIST_COLUMNS, AlsParams, FactorMode
 from shelfwise.operators.least_squares import fit_vectors
 from shelfwise.operators.matching import best_matches
 from shelfwise.operators.ratings import PAIR, parse_rating_lines
-from shelfwise.plans.lookup import Lookup, key_set
+from shelfwise.plans.lookup import key_set
 from shelfwise.plans.workspace import materialize, measure, stage
 from shelfwise.sources.versioned import KeyedTable, Versions
 from shelfwise.streaming.base import StreamJob
 from shelfwise.streaming.tally import UserTally
 
 REFRESH_PARAMS = AlsParams(rank=10, iterations=10, penalty=0.1)
-NEGLIGIBLE_SHARE = 0.05
 
 
 class ConversionTracker(StreamJob):
@@ -79,22 +78,18 @@ class RecommenderRefresh(StreamJob):
     """Keep a model's vectors and each user's ``k`` best unseen items current from arriving CSV lines.
 
     ``initialize`` trains once and stores version 0. Each batch then merges its ratings, solves the
-    users and items that they touch against all their ratings, and renews those users' lists. What a
-    batch barely moves waits for the full pass every ``renew_all_every`` batches: the vectors of
-    items with a great many ratings, and the lists of the other users.
+    users and items that they touch against all their ratings, and renews every list that this can
+    change. So after each batch, all lists are the best unseen items under the stored vectors.
     """
 
     source = "rating_csv_lines"
 
-    def __init__(
-        self, spark: SparkSession, path: str, params: AlsParams = REFRESH_PARAMS, k: int = 10, renew_all_every: int = 24
-    ):
+    def __init__(self, spark: SparkSession, path: str, params: AlsParams = REFRESH_PARAMS, k: int = 10):
         if params.confidence is not None:
             raise ValueError("only models of explicit ratings can be refreshed")
         super().__init__(spark, path)
         self._params = params
         self._k = k
-        self._renew_all_every = renew_all_every
         self.ratings = CurrentRatings(spark, f"{path}/ratings")
         self.users, self.items = (
             KeyedTable(spark, f"{path}/{name}", "id string, n_ratings bigint, features array<float>", ["id"])
@@ -128,22 +123,19 @@ class RecommenderRefresh(StreamJob):
         version = number + 1
         changes = materialize(self.ratings.newer(batch, number))
         self.ratings.table.upsert(version, changes)
-        is_full_pass = version % self._renew_all_every == 0
 
         of_users = materialize(self.ratings.table.read(version, only=key_set(changes, "user_id").keep))
         known_items = materialize(self._vectors(self.items, number, of_users, "item_id"))
         items = self._with_newcomers(known_items, changes)
         self.users.upsert(version, fit_vectors(of_users, "user_id", "item_id", items, self._params.penalty))
 
-        due = None if is_full_pass else self._moved_items(known_items, changes).keep
-        of_items = materialize(self.ratings.table.read(version, only=due))
+        of_items = materialize(self.ratings.table.read(version, only=key_set(changes, "item_id").keep))
         users = self._vectors(self.users, version, of_items, "user_id")
         self.items.upsert(version, fit_vectors(of_items, "item_id", "user_id", users, self._params.penalty))
 
-        if is_full_pass:
-            self._renew_lists(version, materialize(users), of_items)
-        else:
-            self._renew_lists(version, self.users.changes.read(version), of_users)
+        outdated = key_set(self._outdated_lists(version, of_items), "user_id")
+        owners = materialize(self._vectors(self.users, version, outdated.table, "user_id"))
+        self._renew_lists(version, owners, self.ratings.table.read(version, only=outdated.keep))
 
     def read(self) -> DataFrame:
         return lists.unnest(self.lists.read(), "pos")
@@ -152,12 +144,16 @@ class RecommenderRefresh(StreamJob):
     def _vectors(table: KeyedTable, version: int, ratings: DataFrame, column: str) -> DataFrame:
         return table.read(version, only=key_set(ratings.select(F.col(column).alias("id")), "id").keep)
 
-    @staticmethod
-    def _moved_items(known: DataFrame, changes: DataFrame) -> Lookup:
-        """The items for which the batch is not negligible, so that its work stays in proportion to its size."""
-        sizes = known.select(F.col("id").alias("item_id"), "n_ratings")
-        touched = changes.groupBy("item_id").count().join(sizes, "item_id", "left").fillna({"n_ratings": 0})
-        return key_set(touched.where(F.col("count") > NEGLIGIBLE_SHARE * F.col("n_ratings")), "item_id")
+    def _outdated_lists(self, version: int, of_items: DataFrame) -> DataFrame:
+        """The users who have moved, whose list holds an item that has, or whose list such an item can enter."""
+        moved = self.items.changes.read(version)
+        current = materialize(self.lists.read(version - 1))
+        holding = key_set(moved.select(F.col("id").alias("item_id")), "item_id").keep(lists.unnest(current))
+        challengers = best_matches(materialize(self.users.read(version)), moved, 1, of_items.select(*PAIR))
+        last_score = F.get("recommendations", self._k - 1)["score"]
+        beaten = challengers.toDF(*LIST_COLUMNS).join(current.select("user_id", last_score.alias("last")), "user_id")
+        beaten = beaten.where("last IS NULL OR score > last")
+        return holding.select("user_id").union(beaten.select("user_id")).union(self.users.changes.read(version).select("id"))
 
     def _with_newcomers(self, known: DataFrame, changes: DataFrame) -> DataFrame:
         """New items start as the average known one, or at random where none is known."""

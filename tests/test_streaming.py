@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from shelfwise.operators import tfidf
+from shelfwise.operators import lists, tfidf
 from shelfwise.operators.factor_model import AlsParams, FactorModel
 from shelfwise.operators.search import SavedSearches
 from shelfwise.operators.terms import TermSet
+from shelfwise.plans.workspace import materialize, stage
 from shelfwise.sources.readers import stream_table
 from shelfwise.sources.schemas import TABLES
 from shelfwise.streaming import ratings, recommender, text
+from shelfwise.streaming.base import StreamJob
 from tests.linear_algebra import assert_best_lists, assert_same_vectors, best_vectors, vectors_of
-from tests.support import assert_rows, frame, rows_of, stopping_at, write_parquet
+from tests.support import assert_rows, frame, rows_of, scratch_folders, stopping_at, write_parquet
 
 WEEK = ratings.WEEK_SECONDS
 LOADED = datetime(1970, 1, 15, 0, 0, 0, 999_999)
@@ -45,7 +48,9 @@ def run(spark, tmp_path):
         with stopping_at(table, version):
             job.catch_up(stream)
         restarted = make_job(spark, str(tmp_path / "job"))
+        before = scratch_folders(spark)
         restarted.catch_up(stream)
+        assert scratch_folders(spark) <= before
         return restarted
 
     return run_with_a_stop
@@ -174,29 +179,56 @@ def test_predictions_mark_cold_pairs(spark, run):
     assert_rows(run(lambda *place: recommender.RatingPredictions(*place, model), batches).read(), expected)
 
 
-def test_the_refreshed_recommender_follows_new_users_and_items(spark, tmp_path, run):
+def test_the_refreshed_recommender_is_current_after_every_batch(spark, tmp_path, run):
     params = AlsParams(rank=2, iterations=3, penalty=0.1)
-    history = [(f"u{u}", f"p{i}", float((u * i) % 5 + 1), 1) for u in range(6) for i in range(6) if (u + i) % 2]
+    history = [(f"u{u}", f"p{i}", float((u * i) % 5 + 1), 1) for u in range(60) for i in range(12) if (u + i) % 3 == 1]
+    history += [(f"u{u}", "popular", 4.0, 1) for u in range(10, 60)]
 
     def make_job(*place):
-        job = recommender.RecommenderRefresh(*place, params, k=2, renew_all_every=2)
+        job = recommender.RecommenderRefresh(*place, params, k=2)
         job.initialize(frame(spark, history, "user_id string, item_id string, rating double, ts bigint"))
         return job
 
     with stopping_at("items/changes", 0):
         make_job(spark, str(tmp_path / "job"))
-    batches = [
-        received(10, "u0,p0,5,2", "new,fresh,4,2", "bad"),
-        received(20, "u0,p1,5,2", "u1,fresh,2,2", "u2,p1,1,0"),
-        received(30, "bad"),
+    changes = [
+        {("u0", "p0"): 5.0, ("new", "fresh"): 9.0},
+        {("u0", "p1"): 5.0, ("u1", "fresh"): 2.0, ("u2", "popular"): 1.0},
+        {("u3", "dull"): 0.1},
+        {},
     ]
-    job = run(make_job, batches, "items/changes", version=2)
+    stale_and_bad = ["u2,p2,1,0", "bad"]
+    lines = [[f"{user},{item},{rating},2" for (user, item), rating in batch.items()] for batch in changes]
+    job = run(make_job, [received(10 * n, *some, *stale_and_bad) for n, some in enumerate(lines)], "items/changes", 2)
 
     current = {row[:2]: row[2] for row in history}
-    current |= {("u0", "p0"): 5.0, ("new", "fresh"): 4.0, ("u0", "p1"): 5.0, ("u1", "fresh"): 2.0}
-    users, items = vectors_of(job.users.read()), vectors_of(job.items.read())
-    by_item = [(item, user, rating) for (user, item), rating in current.items()]
-    assert_same_vectors(items, best_vectors(by_item, users, params.penalty))
-    assert vectors_of(job.items.changes.read(1)).keys() == {"p0", "fresh"}
-    assert {user for user, _ in rows_of(job.lists.changes.read(1))} == {"u0", "new"}
-    assert_best_lists(rows_of(job.read()), users, items, 2, set(current))
+    for version, batch in enumerate(changes, 1):
+        current |= batch
+        users, items = (vectors_of(side.read(version)) for side in (job.users, job.items))
+        for end, side in enumerate((job.users, job.items)):
+            assert_rows(side.read(version).drop("features"), Counter(pair[end] for pair in current).items())
+        touched = [(item, user, rating) for (user, item), rating in current.items() if item in dict(batch.keys()).values()]
+        assert_same_vectors(vectors_of(job.items.changes.read(version)), best_vectors(touched, users, params.penalty))
+        assert_best_lists(rows_of(lists.unnest(job.lists.read(version))), users, items, 2, set(current))
+    assert job.lists.changes.read(3).count() < len(users) / 2
+
+
+def test_a_long_stream_leaves_no_scratch_data(spark, tmp_path):
+    class Copies(StreamJob):
+        source, held = "stopword_lines", []
+
+        def prepare(self, stream):
+            return stream
+
+        def apply(self, batch, number):
+            materialize(stage(batch, reader=spark))
+            self.held.append(len(scratch_folders(spark) - before))
+
+        def read(self):
+            raise NotImplementedError
+
+    for number in range(20):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", [("line",)], TABLES[Copies.source])
+    before = scratch_folders(spark)
+    Copies(spark, str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path / "inbox"), Copies.source, 1))
+    assert len(Copies.held) == 20 and max(Copies.held) == 2 and scratch_folders(spark) <= before
