@@ -6,7 +6,8 @@ rated a large part of the catalogue never have their items paired up:
 * Ordinary users' items are counted against each other in tiles of bounded size.
 * Each *bulk* account is one bit in a mask on its items, so what such accounts add to a pair is the
   number of shared bits. Items with the same mask are interchangeable except for their number of
-  users, so only the few least rated of them can be a neighbour through bulk accounts alone.
+  users, so only the few least rated of them can be a neighbour through bulk accounts alone. Those
+  meet the distinct masks as matrices, and only each mask's best leave the task.
 """
 
 from __future__ import annotations
@@ -16,18 +17,22 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import kernels
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup, key_set
 from shelfwise.plans.ordering import TIE, best_first, top_per_group, top_rows
-from shelfwise.plans.parallel import task_count
+from shelfwise.plans.parallel import pair_blocks, task_count
 from shelfwise.plans.workspace import materialize, materialize_counted, materialize_measured, stage
 
 BULK_FROM_ITEMS = 1000
-MASK_BITS = 62
-MAX_DISTINCT_MASKS = 4096
+MAX_BULK_ACCOUNTS = 4096
+MASK_TILE_EDGE = 4096
 TILE_EDGE = 256
 PAIRS_PER_TASK = 50_000_000
 
+# Comparing two masks inside a task costs about this share of shuffling a pair of items.
+MASK_PAIR_COST = 0.05
+
 
 def item_neighbours(
     ratings: DataFrame, k: int = 10, bulk_from: int = BULK_FROM_ITEMS, tile_edge: int = TILE_EDGE
@@ -37,8 +42,9 @@ def item_neighbours(
     users = Lookup(
         links.groupBy("user_id").agg(F.count("*").alias("n_items")), "user_id", "n_items", measures={"work": _work()}
     )
-    bulk, spared = materialize_measured(_bulk_accounts(links, users.table, bulk_from), work=_work())
-    items = Lookup(_mask_items(links, bulk), "item_id", measures={"most_users": F.max("n_users")})
+    bulk, spared = materialize_measured(_bulk_accounts(links, users.table, bulk_from), work=_work(), n=F.count("*"))
+    n_words = math.ceil(spared["n"] / 64)
+    items = Lookup(_mask_items(links, bulk, n_words), "item_id", measures={"most_users": F.max("n_users")})
 
     ordinary = users.join(links.join(F.broadcast(bulk), "user_id", "left_anti"), "n_items")
     tasks = task_count(ratings.sparkSession, (users.measures["work"] or 0) - (spared["work"] or 0), PAIRS_PER_TASK)
@@ -46,7 +52,7 @@ def item_neighbours(
     if spared["work"]:
         meetings = meetings.unionByName(_bulk_candidates(items, k).withColumn("n", F.lit(0)))
     pairs = meetings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("n").alias("n"))
-    return _nearest(pairs if items.fits_broadcast else stage(pairs), items, k)
+    return _nearest(pairs if items.fits_broadcast else stage(pairs), items, k, n_words)
 
 
 def _work() -> Column:
@@ -54,26 +60,27 @@ def _work() -> Column:
 
 
 def _bulk_accounts(links: DataFrame, users: DataFrame, bulk_from: int) -> DataFrame:
-    """The largest accounts, each with its ``bit``: as many as keep the distinct masks few."""
-    largest = top_rows(users.where(F.col("n_items") >= bulk_from), [F.desc("n_items"), "user_id"], MASK_BITS)
-    accounts, n_accounts = materialize_counted(largest.withColumn("bit", F.expr("shiftleft(1L, pos - 1)")))
-    if 2**n_accounts <= MAX_DISTINCT_MASKS:
+    """The largest accounts, each with its ``pos``: as many as save more in pairs than they cost in distinct masks."""
+    largest = top_rows(users.where(F.col("n_items") >= bulk_from), [F.desc("n_items"), "user_id"], MAX_BULK_ACCOUNTS)
+    accounts, n_accounts = materialize_counted(largest)
+    if not n_accounts:
         return accounts
-    masks_by_width = (
-        _mask_items(links, accounts)
-        .select("mask", F.explode(F.sequence(F.lit(1), F.lit(n_accounts))).alias("pos"))
-        .groupBy("pos")
-        .agg(F.expr("count(DISTINCT mask & (shiftleft(1L, pos) - 1)) AS n_masks"))
-    )
-    return accounts.join(masks_by_width.where(F.col("n_masks") <= MAX_DISTINCT_MASKS), "pos", "left_semi")
-
-
-def _mask_items(links: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Each item's ``n_users`` and the ``mask`` of the bulk accounts among them."""
+    widths = [2**power for power in range((n_accounts - 1).bit_length() + 1)]
+    masks = links.join(F.broadcast(accounts), "user_id").groupBy("item_id")
+    masks = masks.agg(*(F.expr(f"bit_xor(if(pos <= {width}, xxhash64(pos), NULL)) AS m{width}") for width in widths))
+    n_masks = masks.agg(*(F.approx_count_distinct(f"m{width}") for width in widths)).first()
+    pairs = accounts.agg(*(F.expr(f"sum(if(pos <= {width}, pow(n_items, 2) / 2, 0))") for width in widths)).first()
+    _, width = max((saved - MASK_PAIR_COST * n**2, width) for saved, n, width in zip(pairs, n_masks, widths))
+    return accounts.where(F.col("pos") <= width)
+
+
+def _mask_items(links: DataFrame, bulk: DataFrame, n_words: int) -> DataFrame:
+    """Each item's ``n_users`` and the ``mask`` of the bulk accounts among them, in 64-bit words."""
+    words = ", ".join(f"bit_or(if((pos - 1) div 64 = {i}, shiftleft(1L, (pos - 1) % 64), 0L))" for i in range(n_words))
     return (
         links.join(F.broadcast(bulk), "user_id", "left")
         .groupBy("item_id")
-        .agg(F.count("*").alias("n_users"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+        .agg(F.count("*").alias("n_users"), F.expr(f"cast(array({words}) AS array<bigint>) AS mask"))
     )
 
 
@@ -108,30 +115,25 @@ def _bulk_candidates(items: Lookup, k: int) -> DataFrame:
     """``a, b``: every item b that can be among a's nearest with no ordinary user in common."""
     # Similarities that nearly agree count as tied, so near misses stay in the running.
     slack = 2 * TIE * math.sqrt(items.measures["most_users"])
-    marked = items.table.where(F.col("mask") != 0)
-    by_mask = marked.select(
-        F.col("mask").alias("b_mask"), F.col("item_id").alias("b"), (1 / F.sqrt("n_users")).alias("strength")
-    )
+    marked = items.table.where(F.exists("mask", lambda word: word != 0))
+    by_mask = marked.select("mask", F.col("item_id").alias("b"), "n_users", (1 / F.sqrt("n_users")).alias("strength"))
     # One more than k, as an item may find itself.
-    delegates = _strongest(by_mask, "b_mask", k + 1, slack).withColumn("bit", _each_bit("b_mask"))
-
-    # There are at most MAX_DISTINCT_MASKS masks. Two of them meet at their lowest shared bit only.
-    masks = F.broadcast(marked.select("mask").distinct().withColumn("bit", _each_bit("mask")))
-    shared = F.col("mask").bitwiseAND(F.col("b_mask"))
-    offers = (
-        delegates.join(masks, "bit")
-        .where(shared.bitwiseAND(F.col("bit") - 1) == 0)
-        .select("mask", "b", (F.bit_count(shared) * F.col("strength")).alias("strength"))
+    delegates, n_delegates = materialize_counted(_strongest(by_mask, "mask", k + 1, slack))
+
+    edge = math.ceil(n_delegates / MASK_TILE_EDGE)
+    across = F.explode(F.sequence(F.lit(0), F.lit(edge - 1)))
+    masks = delegates.select("mask").distinct().withColumn("across", across)
+    masks = masks.withColumn("tile", F.expr(f"int(pmod(xxhash64(mask), {edge}) * {edge} + across)"))
+    delegates = delegates.withColumn("across", across)
+    delegates = delegates.withColumn("tile", F.expr(f"int(across * {edge} + pmod(xxhash64(b), {edge}))"))
+    offers = pair_blocks(masks, delegates, "tile", edge * edge).applyInArrow(
+        lambda asked, offered: kernels.strongest_in_tile(asked, offered, k + 1, slack),
+        f"mask array<bigint>, b {delegates.schema['b'].dataType.simpleString()}, strength double",
     )
     best = Lookup(_strongest(offers, "mask", k + 1, slack), "mask")
     return best.join(marked, "b").select(F.col("item_id").alias("a"), "b").where("a != b")
 
 
-def _each_bit(mask: str) -> Column:
-    bits = F.lit([1 << index for index in range(MASK_BITS)])
-    return F.explode(F.filter(bits, lambda bit: F.col(mask).bitwiseAND(bit) != 0))
-
-
 def _strongest(rows: DataFrame, group: str, k: int, slack: float) -> DataFrame:
     """Each group's ``k`` strongest rows, and those within ``slack`` of them.
 
@@ -144,12 +146,13 @@ def _strongest(rows: DataFrame, group: str, k: int, slack: float) -> DataFrame:
     return levels.withColumn("cutoff", cutoff).where("strength >= cutoff").select(*rows.columns)
 
 
-def _nearest(pairs: DataFrame, items: Lookup, k: int) -> DataFrame:
+def _nearest(pairs: DataFrame, items: Lookup, k: int, n_words: int) -> DataFrame:
     for end in ("a", "b"):
         pairs = items.join(pairs, F.col("n_users").alias(f"{end}_users"), F.col("mask").alias(f"{end}_mask"), by=end)
+    shared_bits = "".join(f" + bit_count(a_mask[{i}] & b_mask[{i}])" for i in range(n_words))
     scored = pairs.selectExpr(
         "inline(array(struct(a AS item_id, b AS neighbour_id), struct(b AS item_id, a AS neighbour_id)))",
-        "n + bit_count(a_mask & b_mask) AS n_common",
+        f"n{shared_bits} AS n_common",
         "sqrt(double(a_users) * b_users) AS scale",
     ).withColumn("similarity", F.col("n_common") / F.col("scale"))
     nearest = top_per_group(scored, ["item_id"], best_first("similarity", "neighbour_id"), k)

@@ -80,15 +80,19 @@ def test_a_long_chain_is_one_component(spark):
 
 
 @pytest.mark.parametrize(
-    ("n_bulk", "bulk_from", "max_masks"), [(1, 30, 4096), (4, 30, 4096), (16, 30, 20), (70, 30, 4096), (4, 1000, 4096)]
+    ("n_bulk", "bulk_from", "most_bulk"), [(1, 30, 4096), (4, 30, 4096), (16, 30, 5), (200, 30, 4096), (4, 1000, 4096)]
 )
-def test_neighbours_are_exact_with_bulk_accounts(spark, monkeypatch, n_bulk, bulk_from, max_masks):
-    monkeypatch.setattr(neighbours, "MAX_DISTINCT_MASKS", max_masks)
+def test_neighbours_are_exact_with_bulk_accounts(spark, monkeypatch, n_bulk, bulk_from, most_bulk):
+    monkeypatch.setattr(neighbours, "MAX_BULK_ACCOUNTS", most_bulk)
+    monkeypatch.setattr(neighbours, "MASK_TILE_EDGE", 50)
+    paired, pair_up = [], neighbours._meetings
+    monkeypatch.setattr(neighbours, "_meetings", lambda links, *rest: paired.append(links) or pair_up(links, *rest))
     dice = random.Random(n_bulk)
     rows = [(user, dice.randrange(90)) for user in range(60) for _ in range(dice.randint(1, 4))]
     rows += [(-1 - user, item) for user in range(n_bulk) for item in dice.sample(range(120), dice.randint(30, 110))]
     found = neighbours.item_neighbours(frame(spark, rows, "user_id bigint, item_id bigint"), 3, bulk_from, tile_edge=8)
     assert_rows(found, brute_neighbours(rows, 3))
+    assert paired[0].where("user_id < 0").isEmpty() == (bulk_from == 30 and n_bulk <= most_bulk)
 
 
 @pytest.mark.parametrize("n", [1, 20])
