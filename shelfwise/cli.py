@@ -32,6 +32,7 @@ JOBS = {
     "search-index": search.search_index,
     "update-index": search.update_index,
     "export-postings": search.export_postings,
+    "search-phrases": search.search_phrases,
     "ingest-reviews": ingest.ingest_reviews,
     "ingest-ratings": ingest.ingest_ratings,
     "merge-ratings": ratings.merge_ratings,
@@ -41,6 +42,7 @@ JOBS = {
     "measure-conversion": recommender.measure_conversion,
     "save-recommendations": recommender.save_recommendations,
     "evaluate-recommendations": recommender.evaluate_recommendations,
+    "release-recommender": recommender.release_recommender,
     "sweep-parameters": recommender.sweep_parameters,
     "run-end-to-end": recommender.run_end_to_end,
 }

@@ -37,6 +37,24 @@ def term_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM_RUN), 0)
 
 
+def term_tallies(text: Column) -> Column:
+    """The lowercased ``term_runs``, each once as a ``term`` with its count ``tf``. Sorting groups the repeats."""
+
+    def tallies(terms: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            def tally(end: Column, i: Column) -> Column:
+                tf = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+                return F.struct(terms[end].alias("term"), tf.cast("bigint").alias("tf"))
+
+            return F.transform(ends, tally)
+
+        last_places = F.transform(terms, lambda term, i: F.when(~term.eqNullSafe(F.get(terms, i + 1)), i))
+        return F.transform(F.array(F.array_compact(last_places)), counted)[0]
+
+    # A one-element array binds a value to a name, so that it is computed once.
+    return F.transform(F.array(F.sort_array(F.transform(term_runs(text), F.lower))), tallies)[0]
+
+
 def distinct_terms(text: Column) -> Column:
     """The lowercased ``term_runs``, each once."""
     return F.array_distinct(F.transform(term_runs(text), F.lower))

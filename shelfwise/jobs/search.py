@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import search, tfidf
+from shelfwise.operators import phrases, search, tfidf
 from shelfwise.operators.postings import posting_blocks
-from shelfwise.operators.reviews import parse_review_lines, review_documents
+from shelfwise.operators.reviews import document_id, parse_review_lines, review_documents
 from shelfwise.operators.saved_index import SavedIndex
 from shelfwise.operators.terms import TermSet
-from shelfwise.plans.workspace import materialize
-from shelfwise.sources import readers, writers
+from shelfwise.plans.workspace import materialize, materialize_measured, stage
+from shelfwise.sources import readers, schemas, writers
+from shelfwise.sources.versioned import Versions
+
+log = logging.getLogger(__name__)
+
+
+def load_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The ids and texts of the reviews in JSON lines, parsed once by the rules of ingestion.
+
+    Lines that are malformed or lack an id are left out, and reported with their number and an example.
+    """
+    parsed = parse_review_lines(readers.read_lines(spark, path))
+    is_bad = F.col("status").isin("malformed", "missing_id")
+    columns = ["reviewer_id", "asin", "review_text", "summary"]
+    reviews, bad = materialize_measured(
+        parsed.select(*columns, "status", F.when(is_bad, F.left("line", F.lit(200))).alias("line")),
+        store=lambda rows: stage(rows.select(*columns)),
+        keep=F.col("status") == "ok",
+        malformed=F.count_if(F.col("status") == "malformed"),
+        missing_id=F.count_if(F.col("status") == "missing_id"),
+        example=F.min("line"),
+    )
+    if bad["example"] is not None:
+        log.warning("left out %(malformed)d malformed lines and %(missing_id)d without ids, such as %(example)r", bad)
+    return reviews
 
 
 def read_terms(spark: SparkSession, path: str) -> TermSet:
@@ -29,7 +55,7 @@ def search_reviews(
 ) -> DataFrame:
     """Find the reviews most relevant to a query and write ``doc_id,score`` lines, best first."""
     writers.require_unused(spark, output_path)
-    documents = review_documents(readers.read_reviews(spark, reviews_path))
+    documents = review_documents(load_reviews(spark, reviews_path))
     weights = tfidf.weigh_documents(documents, read_terms(spark, stopwords_path))
     best = materialize(search.best_documents(search.cosine_scores(weights, read_terms(spark, query_path)), k))
     writers.write_csv(best.select("doc_id", "score"), output_path)
@@ -40,7 +66,7 @@ def build_index(spark: SparkSession, reviews_path: str, stopwords_path: str, ind
     """Build the review index, or carry on with a build that was stopped; returns the saved rows."""
     index = SavedIndex(spark, index_path)
     if not index.exists():
-        index.build(review_documents(readers.read_reviews(spark, reviews_path)), read_terms(spark, stopwords_path))
+        index.build(review_documents(load_reviews(spark, reviews_path)), read_terms(spark, stopwords_path))
     return index.read().drop("df")
 
 
@@ -64,3 +90,16 @@ def update_index(spark: SparkSession, lines_path: str, index_path: str) -> DataF
 def export_postings(spark: SparkSession, index_path: str, output_path: str) -> DataFrame:
     """Write the index as sorted posting blocks for a search service."""
     return writers.write_table(posting_blocks(SavedIndex(spark, index_path).read()), output_path)
+
+
+def search_phrases(
+    spark: SparkSession, reviews_path: str, searches_path: str, index_path: str, output_path: str
+) -> DataFrame:
+    """Answer a table of saved searches as exact phrases, from an index of word places that is built if missing."""
+    writers.require_unused(spark, output_path)
+    index = Versions(spark, index_path, phrases.POSITIONS)
+    if not index.has(0):
+        fields = F.explode(F.array("review_text", "summary")).alias("text")
+        index.write(0, phrases.word_positions(load_reviews(spark, reviews_path).select(document_id(), fields)))
+    searches = spark.read.schema(schemas.TABLES["saved_searches"]).parquet(searches_path)
+    return writers.write_table(phrases.phrase_matches(index.read(0), searches), output_path)

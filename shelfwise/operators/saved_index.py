@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators import tfidf
 from shelfwise.operators.search import query_length
 from shelfwise.operators.terms import TermSet
-from shelfwise.plans.lookup import key_set
-from shelfwise.plans.workspace import materialize_counted
+from shelfwise.plans.lookup import Lookup, key_set
+from shelfwise.plans.workspace import Scratch, materialize_counted, measure
 from shelfwise.sources.versioned import Versions
 
 REVISION = "struct<received_at: timestamp_ntz, line_id: bigint>"
@@ -20,8 +20,10 @@ WEIGHTS = f"{COUNTS}, df bigint, weight double"
 class SavedIndex:
     """One folder per stage under ``path``, for documents with string ids.
 
-    All stages of one state of the index share a version number. ``unit_weights`` is written last,
-    so its newest version is the state that readers see, whatever a stopped job left elsewhere.
+    The build is version 0 of every stage, with ``unit_weights`` last. A merge adds a version of
+    ``documents`` and ``counts`` that holds only the edited documents, and then of the term
+    ``frequencies`` and document ``lengths``, from which weights are derived on reading. Readers see
+    the versions whose last stage exists, whatever a stopped job left elsewhere.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,16 +33,21 @@ class SavedIndex:
         self.stopwords = folder("stopwords", "term string")
         self.documents = folder("documents", f"doc_id string, n_rows bigint, revision {REVISION}")
         self.counts = folder("counts", COUNTS)
+        self.frequencies = folder("frequencies", "term string, df bigint")
         self.weights = folder("weights", WEIGHTS)
         self.lengths = folder("lengths", "doc_id string, length double, n_terms bigint")
         self.unit_weights = folder("unit_weights", f"{WEIGHTS}, unit_weight double")
 
     def exists(self) -> bool:
-        return self.unit_weights.latest() is not None
+        return self.unit_weights.has(0)
 
-    def read(self) -> DataFrame:
-        """``doc_id, term, tf, df, weight, unit_weight`` of the current state."""
-        return self.unit_weights.read()
+    def read(self, terms: TermSet | None = None) -> DataFrame:
+        """``doc_id, term, tf, df, weight, unit_weight`` of the current state, or only of some terms."""
+        versions, keep = self._versions(), terms.keep if terms else lambda rows: rows
+        if versions == [0]:
+            return keep(self.unit_weights.read(0))
+        weights = self._weighting(versions).apply(keep(self._newest(self.counts, versions)))
+        return tfidf.unit_weights(weights, self.lengths.read(versions[-1]))
 
     def build(self, documents: DataFrame, stopwords: TermSet) -> None:
         """Write the stages of the first version that are not finished yet.
@@ -53,58 +60,68 @@ class SavedIndex:
             self.documents.write(0, sizes.withColumn("revision", F.lit(None).cast(REVISION)))
         if not self.counts.has(0):
             self.counts.write(0, tfidf.count_terms(documents, stopwords).table)
-        self._derive_weights(0)
+        counts = self.counts.read(0)
+        self.frequencies.write(0, counts.groupBy("term").agg(F.count("*").alias("df")))
+        if not self.weights.has(0):
+            self.weights.write(0, self._weighting([0]).apply(counts))
+        self.lengths.write(0, tfidf.document_lengths(self.weights.read(0)))
+        if not self.exists():
+            # Sorted files let a search skip the pages that hold none of its terms.
+            units = tfidf.unit_weights(self.weights.read(0), self.lengths.read(0))
+            self.unit_weights.write(0, units.sortWithinPartitions("term"))
 
     def merge(self, edits: DataFrame) -> None:
         """Add or replace documents, given as ``doc_id, text, received_at, line_id``.
 
         The latest edit of a document wins, also against those merged earlier, so merging the same
-        edits again changes nothing. Only the edits' texts are read: other documents keep their
-        saved counts and are weighed anew.
+        edits again changes nothing. Only the edits' texts are read and only their counts are written.
         """
-        current = self._current_version()
-        documents = self.documents.read(current)
+        versions = self._versions()
         revision = F.struct("received_at", "line_id").cast(REVISION).alias("revision")
         latest = edits.groupBy("doc_id").agg(F.max(F.struct(revision, "text")).alias("edit"))
-        fresh, n_fresh = materialize_counted(
-            latest.join(documents.where(F.col("revision").isNotNull()), "doc_id", "left")
-            .where(F.col("revision").isNull() | (F.col("edit.revision") > F.col("revision")))
-            .select("doc_id", "edit.text", "edit.revision")
-        )
-        if not n_fresh:
-            return
-
-        # A stopped merge may have had other edits, so its number is passed over.
-        version = self.documents.next_number()
-        replaced = key_set(fresh, "doc_id")
-        added = fresh.select("doc_id", F.lit(1).cast("bigint").alias("n_rows"), "revision")
-        self.documents.write(version, replaced.drop(documents).unionByName(added))
-        new_counts = tfidf.count_terms(fresh, TermSet.from_table(self.stopwords.read())).table
-        self.counts.write(version, replaced.drop(self.counts.read(current)).unionByName(new_counts))
-        self._derive_weights(version)
+        merged = self.documents.read_many(versions[1:]).groupBy("doc_id").agg(F.max("revision").alias("revision"))
+        with Scratch():
+            fresh, n_fresh = materialize_counted(
+                latest.join(merged, "doc_id", "left")
+                .where(F.col("revision").isNull() | (F.col("edit.revision") > F.col("revision")))
+                .select("doc_id", "edit.text", "edit.revision")
+            )
+            if not n_fresh:
+                return
+
+            # A stopped merge may have had other edits, so its number is passed over.
+            version = self.documents.next_number()
+            self.documents.write(version, fresh.select("doc_id", F.lit(1).cast("bigint").alias("n_rows"), "revision"))
+            stopwords = TermSet.from_table(self.stopwords.read())
+            self.counts.write(version, tfidf.count_terms(fresh, stopwords, unique_ids=True).table)
+
+            gone = key_set(fresh, "doc_id").keep(self._newest(self.counts, versions)).selectExpr("term", "-1L")
+            steps = self.frequencies.read(versions[-1]).union(gone).union(self.counts.read(version).selectExpr("term", "1L"))
+            self.frequencies.write(version, steps.groupBy("term").agg(F.sum("df").alias("df")).where("df > 0"))
+            versions.append(version)
+            weights = self._weighting(versions).apply(self._newest(self.counts, versions))
+            self.lengths.write(version, tfidf.document_lengths(weights))
 
     def scores(self, query: TermSet) -> DataFrame:
         """``doc_id, score`` for every document with a term, from the query terms' postings alone."""
-        version = self._current_version()
-        matches = query.keep(self.unit_weights.read(version)).select("doc_id", "unit_weight")
-        everyone = self.lengths.read(version).select("doc_id", F.lit(0.0).alias("unit_weight"))
+        matches = self.read(query).select("doc_id", "unit_weight")
+        everyone = self.lengths.read().select("doc_id", F.lit(0.0).alias("unit_weight"))
         score = F.sum("unit_weight") / query_length(query)
         return everyone.unionByName(matches).groupBy("doc_id").agg(score.alias("score"))
 
-    def _current_version(self) -> int:
-        version = self.unit_weights.latest()
-        if version is None:
+    def _versions(self) -> list[int]:
+        if not self.exists():
             raise FileNotFoundError(f"no finished index at {self.unit_weights.path}")
-        return version
-
-    def _derive_weights(self, version: int) -> None:
-        if not self.weights.has(version):
-            counts = self.counts.read(version)
-            n = self.documents.read(version).agg(F.sum("n_rows")).first()[0] or 0
-            self.weights.write(version, tfidf.Weighting.fit(counts, n).apply(counts))
-        weights = self.weights.read(version)
-        self.lengths.write(version, tfidf.document_lengths(weights))
-        if not self.unit_weights.has(version):
-            # Sorted files let a search skip the pages that hold none of its terms.
-            units = tfidf.unit_weights(weights, self.lengths.read(version))
-            self.unit_weights.write(version, units.sortWithinPartitions("term"))
+        return self.lengths.numbers()
+
+    def _newest(self, stage: Versions, versions: list[int]) -> DataFrame:
+        """Each document's rows from the last of these versions that has the document."""
+        rows = stage.read_many(versions)
+        if len(versions) > 1:
+            edits = self.documents.read_many(versions[1:]).groupBy("doc_id").agg(F.max("version").alias("newest"))
+            rows = Lookup(edits, "doc_id").join(rows, "newest", how="left").where("version = coalesce(newest, 0)")
+        return rows.drop("version", "newest")
+
+    def _weighting(self, versions: list[int]) -> tfidf.Weighting:
+        n = measure(self._newest(self.documents, versions), n=F.sum("n_rows"))["n"] or 0
+        return tfidf.Weighting(Lookup(self.frequencies.read(versions[-1]), "term", load="df", is_stored=True), n)

@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import term_tallies
 from shelfwise.operators.terms import TermSet, term_occurrences
 from shelfwise.plans.lookup import Lookup
-from shelfwise.plans.parallel import task_count
+from shelfwise.plans.parallel import file_bytes, task_count
 from shelfwise.plans.skew import KeyCensus
 from shelfwise.plans.workspace import stage
 
 TEXTS_PER_TASK = 250_000
+FILE_BYTES_PER_TASK = 64 << 20
 TYPICAL_TERMS_PER_TEXT = 20
 
 
@@ -30,16 +32,26 @@ class TermCounts:
     n_documents: int
 
 
-def count_terms(documents: DataFrame, stopwords: TermSet) -> TermCounts:
+def count_terms(documents: DataFrame, stopwords: TermSet, unique_ids: bool = False) -> TermCounts:
     """Count every term of every document.
 
     Texts are shuffled by document before they are split. That moves far fewer bytes than shuffling
     their terms, and leaves each document's rows side by side for the steps that follow. A document
     made of very many rows is instead counted where its rows lie, and merged term by term.
+
+    With ``unique_ids``, each row is a whole document and is counted by itself. Texts then move only
+    if their files are too small to occupy all cores.
     """
     documents = documents.select("doc_id", "text")
+    spark = documents.sparkSession
+    tasks = task_count(spark, file_bytes(documents), FILE_BYTES_PER_TASK)
+    if unique_ids:
+        n_rows = documents.count()
+        rows = documents.repartition(tasks, "doc_id") if 1 < tasks <= spark.sparkContext.defaultParallelism else documents
+        return TermCounts(stopwords.drop(rows.select("doc_id", F.inline(term_tallies(F.col("text"))))), n_rows, n_rows)
+
     census = KeyCensus.take(documents, ["doc_id"], row_cost=TYPICAL_TERMS_PER_TEXT, exact=True)
-    tasks = task_count(documents.sparkSession, census.n_rows, TEXTS_PER_TASK)
+    tasks = max(tasks, task_count(spark, census.n_rows, TEXTS_PER_TASK))
 
     def count(rows: DataFrame) -> DataFrame:
         return term_occurrences(rows, stopwords).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
@@ -81,12 +93,14 @@ def corpus_weighting(documents: DataFrame, stopwords: TermSet) -> Weighting:
     return Weighting.fit(counted.table, counted.n_rows)
 
 
-def weigh_documents(documents: DataFrame, stopwords: TermSet, count_rows: bool = True) -> DataFrame:
+def weigh_documents(
+    documents: DataFrame, stopwords: TermSet, count_rows: bool = True, unique_ids: bool = False
+) -> DataFrame:
     """``doc_id, term, tf, df, weight`` for a corpus.
 
     The corpus size in the weights is its number of rows, or of distinct ids without ``count_rows``.
     """
-    counted = count_terms(documents, stopwords)
+    counted = count_terms(documents, stopwords, unique_ids)
     counts = stage(counted.table)
     return Weighting.fit(counts, counted.n_rows if count_rows else counted.n_documents).apply(counts)
 

@@ -116,7 +116,8 @@ SELECT * FROM best
 
 def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same search over a general corpus of long documents."""
-    weights = tfidf.weigh_documents(read_table(spark, data_dir, "documents"), TermSet.of(CORPUS_STOPWORDS))
+    documents = read_table(spark, data_dir, "documents")
+    weights = tfidf.weigh_documents(documents, TermSet.of(CORPUS_STOPWORDS), unique_ids=True)
     return search.best_documents(search.cosine_scores(weights, TermSet.of(CORPUS_QUERY)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.sources import schemas
@@ -28,20 +29,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Reviews from JSON lines. A line that cannot be parsed gives a row of nulls."""
-    return spark.read.schema(schemas.REVIEW_JSON).json(path).withColumnsRenamed(schemas.REVIEW_COLUMNS)
-
-
 def read_raw_ratings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Headerless rating exports, as text.
 
     ``broken_line`` holds the line where it has not exactly four fields. ``multiline`` allows line
-    breaks inside quoted fields; records must then end in a bare line feed, and each file takes one task.
+    breaks inside quoted fields; records must then end in a bare line feed. A quick scan finds the files
+    in which a line does end inside quotes. Only those take one task each, and all others are split.
     """
     schema = StructType([*schemas.RAW_RATING_CSV, StructField("broken_line", StringType())])
-    reader = spark.read.options(multiLine=True, lineSep="\n") if multiline else spark.read
-    return reader.csv(path, schema, columnNameOfCorruptRecord="broken_line", **DOUBLED_QUOTES)
+
+    def parse(**options: object) -> DataFrame:
+        return spark.read.csv(path, schema, columnNameOfCorruptRecord="broken_line", **DOUBLED_QUOTES, **options)
+
+    if not multiline:
+        return parse()
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    open_lines = spark.read.text(path, lineSep="\n").where(n_quotes % 2 == 1)
+    file = F.col("_metadata.file_path")
+    unsplittable = [name for (name,) in open_lines.select(file).distinct().collect()]
+    ordinary = parse(lineSep="\n")
+    if not unsplittable:
+        return ordinary
+    whole = parse(lineSep="\n", multiLine=True).where(file.isin(unsplittable))
+    return ordinary.where(~file.isin(unsplittable)).union(whole)
 
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:

@@ -49,7 +49,8 @@ def rebuilt(spark, rows):
 @pytest.fixture
 def files(tmp_path):
     reviews = [json.dumps({"reviewerID": "d", "asin": doc_id[-1], "reviewText": text}) for doc_id, text in DOCUMENTS]
-    # Made-up lines that must not count: one without a product and one that is cut off.
+    # Made-up lines that must not count: one with a number for an id, one without a product, one cut off.
+    reviews += ['{"reviewerID": 7, "asin": "8", "summary": "red"}']
     reviews += ['{"reviewerID": "d", "summary": "red"}', '{"reviewerID": "d", "asin": "9", "summary": "re']
     return (
         write_lines(tmp_path / "reviews.json", reviews),
@@ -93,6 +94,13 @@ def test_texts_are_split_once_and_their_terms_never_shuffled(spark):
     assert "Exchange" not in plan.partition("Generate")[0]
 
 
+def test_documents_with_unique_ids_are_counted_without_a_shuffle(spark):
+    rows = documents(spark, [*DOCUMENTS, ("null", None), ("empty", "")])
+    counted = tfidf.count_terms(rows, STOPWORDS, unique_ids=True)
+    assert "Exchange" not in plan_of(counted.table) and counted.n_rows == 6
+    assert_rows(counted.table, rows_of(tfidf.count_terms(rows, STOPWORDS).table))
+
+
 def test_feedback_ends_when_no_new_term_is_left(spark):
     added = search.expand_query(tfidf.weigh_documents(documents(spark), STOPWORDS), TermSet.of(["red"]))
     assert_rows(added, [(1, "fox", 0.358731), (2, "hunt", 0.894427)], 1e-6)
@@ -106,8 +114,9 @@ def test_posting_blocks_are_consecutive(spark, either_plan):
     assert_rows(blocks, [*expected, ("rare", 0, ["d07"], [1])])
 
 
-def test_search_job_writes_the_best_first(spark, tmp_path, files):
+def test_search_job_writes_the_best_first_and_reports_bad_lines(spark, tmp_path, files, caplog):
     best = jobs.search_reviews(spark, *files, str(tmp_path / "out"))
+    assert "1 malformed lines and 2 without ids" in caplog.text
     assert_rows(best, [(pos, *row) for pos, row in enumerate(SCORES, 1)], 1e-6)
     assert written_lines(tmp_path / "out") == [f"{doc_id},{score}" for _, doc_id, score in sorted(rows_of(best))]
 
@@ -132,18 +141,23 @@ def test_merges_equal_a_rebuild_across_stops_and_reruns(spark, tmp_path):
     index = SavedIndex(spark, str(tmp_path))
     index.build(documents(spark, [*DOCUMENTS, ("d-1", "again")]), STOPWORDS)
     before = rows_of(index.read())
-    with stopping_at("unit_weights", 1):
+    with stopping_at("lengths", 1):
         index.merge(edits(spark, ("d-3", "abandoned edit", 9)))
     assert_rows(index.read(), before)
 
     arrived = edits(spark, ("d-1", "old news", 2), ("d-1", "blue hunt", 3), ("d-2", "the", 2), ("d-5", "red sky", 2))
     index.merge(arrived)
-    version = index.unit_weights.latest()
+    version = index.lengths.latest()
     index.merge(arrived.union(edits(spark, ("d-1", "stale", 1))))
-    assert index.unit_weights.latest() == version
+    assert index.lengths.latest() == version
+    assert index.counts.read(version).count() == 4 and index.weights.numbers() == index.unit_weights.numbers() == [0]
     merged = [("d-1", "blue hunt"), ("d-2", "the"), *DOCUMENTS[2:], ("d-5", "red sky")]
     assert_rows(index.read(), rebuilt(spark, merged))
 
+    index.merge(edits(spark, ("d-5", "fox", 4)))
+    weights = tfidf.weigh_documents(documents(spark, [*merged[:-1], ("d-5", "fox")]), STOPWORDS)
+    assert_rows(index.scores(QUERY), rows_of(search.cosine_scores(weights, QUERY)))
+
 
 def test_update_job_applies_the_stop_words_of_the_build(spark, tmp_path, files):
     reviews, _, stopwords = files
@@ -152,3 +166,14 @@ def test_update_job_applies_the_stop_words_of_the_build(spark, tmp_path, files):
     write_parquet(tmp_path / "lines.parquet", [(1, datetime(2024, 1, 1), line)], TABLES["review_json_lines"])
     updated = jobs.update_index(spark, str(tmp_path / "lines.parquet"), str(tmp_path / "index"))
     assert_rows(updated.where("doc_id = 'd-3'").select("term", "unit_weight"), [("end", 1.0)])
+
+
+def test_phrases_match_within_one_field_and_need_no_reviews_again(spark, tmp_path, either_plan):
+    texts = [("1", "La la, LA! the end", "of it"), ("1", "la_la", "la_la"), ("1", "la_la", None), ("2", "end the", "")]
+    lines = [json.dumps({"reviewerID": "d", "asin": asin, "reviewText": body, "summary": head}) for asin, body, head in texts]
+    reviews, searches = write_lines(tmp_path / "reviews.json", lines), tmp_path / "searches.parquet"
+    asked = ["la la", "The end.", "end of", "the", "la unknown", "...", None]
+    write_parquet(searches, enumerate(asked), TABLES["saved_searches"])
+    for path, output in ((reviews, "first"), ("gone", "second")):
+        found = jobs.search_phrases(spark, path, str(searches), str(tmp_path / "index"), str(tmp_path / output))
+        assert_rows(found, [(0, "d-1", 5), (1, "d-1", 1), (3, "d-1", 1), (3, "d-2", 1)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.sources import readers, writers
 from shelfwise.sources.versioned import KeyedTable, Versions
 from tests.odd_rows import ODD_IDS, WIDE_ID
-from tests.support import assert_rows, frame, stopping_at, write_lines
+from tests.support import assert_rows, frame, rows_of, settings, stopping_at, write_lines
 
 
 def test_an_output_folder_with_files_is_left_alone(spark, tmp_path):
@@ -69,3 +69,14 @@ def test_the_newest_row_of_a_key_wins_even_if_it_is_null(spark, tmp_path):
         table.upsert(number, frame(spark, change.items(), "key string, value int"))
         expected |= change
         assert_rows(table.read(), [(value, key) for key, value in expected.items()])
+
+
+def test_only_files_with_quoted_line_breaks_take_one_task(spark, tmp_path):
+    ordinary = [(f"u{n}", 'say "a,\rb"', "5", "1") for n in range(5000)]
+    (tmp_path / "large.csv").write_text("".join(f'{user},"say ""a,\rb""",5,1\n' for user, *_ in ordinary), newline="")
+    (tmp_path / "odd [1] 100%.csv").write_text('"two\nlines",i,4,2\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        found = readers.read_raw_ratings(spark, str(tmp_path), multiline=True)
+        rows = rows_of(found.selectExpr("*", "spark_partition_id()"))
+    assert_rows([row[:4] for row in rows], [*ordinary, ("two\nlines", "i", "4", "2")])
+    assert len({row[-1] for row in rows}) > 5
