@@ -9,7 +9,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from shelfwise.operators import evaluation, hybrid, popularity, splits, tfidf
+from shelfwise.operators import evaluation, hybrid, popularity, similar_texts, splits, tfidf
 from shelfwise.operators.factor_model import AlsParams
 from shelfwise.operators.similar_texts import similar_documents
 from shelfwise.operators.stars import StarsModel
@@ -18,6 +18,7 @@ from shelfwise.operators.topics import cluster_documents
 from shelfwise.queries import inputs
 from shelfwise.queries import reviews as queries
 from shelfwise.sources.readers import read_table
+from tests.linear_algebra import assert_best_lists
 from tests.support import dataset, frame, rows_of, sql_rows
 
 NO_STOPWORDS = TermSet.of([])
@@ -79,6 +80,27 @@ def test_similar_products_of_the_sample(spark):
     assert_good_partners(found, sql_rows(dataset("sf0.01"), UNIT_WEIGHTS.format(inputs.PRODUCT_WEIGHTS)), 0.9)
 
 
+def test_the_audit_finds_partners_that_are_rare(spark, monkeypatch):
+    """With one champion per term, the first round misses most pairs among the few texts that are alike."""
+    monkeypatch.setattr(similar_texts, "AUDITED_DOCUMENTS", 2)
+    weights, entries = weigh(spark, [f"only{n}" for n in range(200)] + [f"alike also too{n}" for n in range(4)])
+    assert_good_partners(rows_of(similar_documents(weights, width=1)), entries, 0.9)
+
+
+def test_related_terms_occur_together(spark, tmp_path):
+    found = rows_of(queries.related_terms(spark, dataset("sf0.01"), str(tmp_path)))
+    uses = f"""WITH {inputs.STOPWORDS}, texts AS (SELECT row_number() OVER () AS n, {inputs.REVIEW_TEXT} AS text FROM reviews)
+        SELECT term, n, 1 FROM (SELECT n, unnest(list_distinct({inputs.TEXT_TERMS.format("text")})) AS term FROM texts)
+        ANTI JOIN stopwords USING (term) QUALIFY count(*) OVER (PARTITION BY term) >= 5"""
+    index, presence = dense(sql_rows(dataset("sf0.01"), uses))
+    saved = {term: vector / np.linalg.norm(vector) for term, _, vector in rows_of(spark.read.parquet(str(tmp_path)))}
+    assert saved.keys() == index.keys()
+    assert_best_lists(found, saved, saved, 10, set(zip(saved, saved)))
+    correlations = np.corrcoef(presence)
+    listed = np.mean([correlations[index[term], index[other]] for term, _, other, _ in found])
+    assert listed >= 3 * correlations[np.triu_indices(len(index), 1)].mean()
+
+
 def test_champion_lists_widen_until_the_audit_is_met(spark, cramped):
     weights, entries = weigh(spark, themed_texts(100))
     assert_good_partners(rows_of(similar_documents(weights, recall=1.0, width=6)), entries, 1.0)
