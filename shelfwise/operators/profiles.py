@@ -20,6 +20,9 @@ from shelfwise.plans.workspace import materialize
 
 HISTOGRAM_BINS = 100
 
+# The end of the year 9999, in epoch seconds.
+LAST_SECOND = 253_402_300_799
+
 # The least and the greatest activity of the users in each histogram.
 COHORTS = {"all": (1, 199), "repeat": (2, 199)}
 
@@ -162,3 +165,22 @@ def activity_histograms(
         n_users.alias("n_users"),
         (n_users * bins / (F.col("total") * span)).alias("density"),
     )
+
+
+def retention(ratings: DataFrame) -> DataFrame:
+    """``cohort, months_later, n_users, cohort_size, share``: who rates again so many months after their first month.
+
+    Months are those of UTC, and typed ratings from 1970 to 9999 count. That bounds the rows of a user, and of a cohort.
+    """
+    month = F.trunc(F.date_from_unix_date(F.expr("int(ts div 86400)")), "month").alias("month")
+    presences = ratings.where(F.col("ts").between(0, LAST_SECOND)).select("user_id", month)
+    users = presences.groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    counts = users.select(F.array_min("months").alias("first"), F.explode("months").alias("month")).groupBy("first", "month")
+    cohort_size = F.max("n_users").over(Window.partitionBy("first"))
+    return counts.agg(F.count("*").alias("n_users")).select(
+        F.left(F.col("first").cast("string"), F.lit(7)).alias("cohort"),
+        F.expr("12 * (year(month) - year(first)) + month(month) - month(first) AS months_later"),
+        "n_users",
+        cohort_size.alias("cohort_size"),
+        (F.col("n_users") / cohort_size).alias("share"),
+    )

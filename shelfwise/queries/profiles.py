@@ -124,3 +124,21 @@ def approx_ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the ratings per user and per item."""
     return estimates.activity_quantiles(read_table(spark, data_dir, "ratings_raw"))
+
+
+RATER_RETENTION_SQL = f"""
+WITH {VALID},
+presences AS (
+    SELECT DISTINCT user_id, date_trunc('month', DATE '1970-01-01' + (ts // 86400)::INT) AS month
+    FROM valid WHERE ts BETWEEN 0 AND {profiles.LAST_SECOND}),
+counts AS (
+    SELECT strftime(first, '%Y-%m') AS cohort, date_diff('month', first, month)::INT AS months_later, count(*) AS n_users
+    FROM (SELECT month, min(month) OVER (PARTITION BY user_id) AS first FROM presences) GROUP BY ALL)
+SELECT *, arg_min(n_users, months_later) OVER (PARTITION BY cohort) AS cohort_size, n_users / cohort_size AS share
+FROM counts
+"""
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the month of their first rating, and how many of them rate in each later month."""
+    return profiles.retention(inputs.valid_ratings(spark, data_dir))
