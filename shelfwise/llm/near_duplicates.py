@@ -29,7 +29,7 @@ from shelfwise.llm.columns import free_name
 from shelfwise.llm.components import least_reachable
 from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.parallel import shuffle_partitions, task_count
-from shelfwise.plans.workspace import Scratch, materialize_counted, stage
+from shelfwise.plans.workspace import Scratch, materialize_counted, release_shuffles, stage
 
 # A room holds about this many shingles, and each document counts for some more than it has.
 ROOM_SHINGLES = 500_000
@@ -76,6 +76,7 @@ def without_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -
     """The row that ``duplicate_groups`` keeps of each group, once and with all its columns."""
     version = free_name(docs, "version")
     kept = _groups(docs, similarity).where("kept").select("doc_id", F.col("version").alias(version))
+    release_shuffles(docs.sparkSession)
     rows = docs.withColumn(version, F.xxhash64("text")).join(kept, kept.columns, "left_semi")
     return rows.dropDuplicates(kept.columns).select(*(f"`{name}`" for name in docs.columns))
 
