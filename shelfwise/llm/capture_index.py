@@ -27,7 +27,9 @@ CAPTURES_PER_RANGE = 200_000
 CAPTURES_PER_RUN = 200_000
 SAMPLES_PER_RANGE = 30
 
-URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)\b|(:\d+))?)?([^?#]*)\??([^#]*)"
+# The groups are the host, a port other than the default ones, the path and the query.
+SITE = r"[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)\b|(:\d+))?"
+URL_PARTS = rf"^(?:{SITE})?([^?#]*)\??([^#]*)"
 
 
 def url_key(url: Column) -> Column:
@@ -35,7 +37,8 @@ def url_key(url: Column) -> Column:
 
     Case, scheme, user, ``www``, default ports, fragment and the order of parameters make no difference.
     """
-    host, port, path, query = (F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), URL_PARTS, i) for i in (1, 2, 3, 4))
+    lowered = F.lower(F.coalesce(url, F.lit("")))
+    host, port, path, query = (F.regexp_extract(lowered, URL_PARTS, group) for group in (1, 2, 3, 4))
     parameters = F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(F.nullif(query, F.lit("")), "&")), "&"))
     site = F.array_join(F.reverse(F.split(host, r"\.")), ",")
     return F.concat_ws("", site, port, F.lit(")"), F.coalesce(F.nullif(path, F.lit("")), F.lit("/")), parameters)
@@ -82,9 +85,9 @@ def capture_histories(records: DataFrame) -> DataFrame:
     """
     spark = records.sparkSession
     records = records.drop("url_key", "position", "capture_no")
-    fields = (url_key(F.col("url")), *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("date", "record_id")))
+    date, record_id = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("date", "record_id"))
     # The row number makes keys unique. Being stored before it is used, it is the same for a retried task.
-    key = F.concat_ws("\0", *fields, F.monotonically_increasing_id()).cast("binary")
+    key = F.concat_ws("\0", url_key(F.col("url")), date, record_id, F.monotonically_increasing_id()).cast("binary")
     with Scratch() as scratch:
         captures, n_captures = materialize_counted(records.select(key.alias("key"), F.struct("*").alias("row")), stage)
         n_ranges = task_count(spark, n_captures, CAPTURES_PER_RANGE)
@@ -92,7 +95,8 @@ def capture_histories(records: DataFrame) -> DataFrame:
 
         row_type = captures.schema["row"].dataType.simpleString()
         pieces = captures.mapInArrow(
-            lambda batches: _sorted_pieces(batches, cuts.value), f"range int, keys array<binary>, rows array<{row_type}>"
+            lambda batches: _sorted_pieces(batches, cuts.value),
+            f"range int, keys array<binary>, rows array<{row_type}>",
         )
         merged = stage(
             pieces.repartitionById(n_ranges, "range")

@@ -148,7 +148,8 @@ def forward_backward(
     backward = forward.copy()
 
     ones = np.ones((len(moves), len(moves)), forward.dtype)
-    slices = [(slice(at, at + n), slice(to, to + n)) for at, to, n in zip(*(x.tolist() for x in (steps, steps[1:], widths[1:])))]
+    neighbours = zip(steps.tolist(), steps[1:].tolist(), widths[1:].tolist())
+    slices = [(slice(before, before + n), slice(here, here + n)) for before, here, n in neighbours]
     for before, here in slices:
         weights = (forward[before] @ moves) * forward[here]
         np.divide(weights, weights @ ones, out=forward[here])

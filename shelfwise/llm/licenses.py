@@ -105,7 +105,8 @@ def scan(
     found = labelled.groupBy("row").agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
 
     n_words = F.regexp_count("text", F.lit(WORD)).cast("bigint")
-    named = texts.select(row_key.alias("row"), n_words.alias("n_words"), _mentions(F.col("text"), phrases).alias("base"))
+    mentions = _mentions(F.col("text"), phrases)
+    named = texts.select(row_key.alias("row"), n_words.alias("n_words"), mentions.alias("base"))
     base_labels = F.col("base.labels")
     return named.join(found, "row", "left").select(
         "row.doc_id",
@@ -148,7 +149,8 @@ def matching_blocks(docs: DataFrame, templates: Templates = TEMPLATES, percent:
     blocks = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), BLOCK_END)).alias("block", "text"))
     blocks = with_once(blocks, "words", let(matches_of(F.col("text"), WORD), in_global_order)).drop("text")
     blocks = blocks.where(F.size("words") >= least_needed)
-    probes = blocks.select("*", F.posexplode(F.slice("words", 1, F.size("words") - least_needed + 1)).alias("place", "word"))
+    block_prefix = F.slice("words", 1, F.size("words") - least_needed + 1)
+    probes = blocks.select("*", F.posexplode(block_prefix).alias("place", "word"))
 
     is_long_enough = F.size("words") >= F.col("needed")
     still_possible = F.least(F.size("words") - F.col("place"), F.size("template_words") - F.col("template_place"))

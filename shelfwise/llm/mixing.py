@@ -38,7 +38,8 @@ class Recipe:
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
-        if not weights or min(*weights, self.volume) < 0 or min(self.max_epochs, self.block_words, self.shard_blocks) < 1:
+        sizes = self.max_epochs, self.block_words, self.shard_blocks
+        if not weights or min(*weights, self.volume) < 0 or min(sizes) < 1:
             raise ValueError(f"weights and volume must not be negative, and the sizes must be positive: {self}")
 
 
@@ -149,7 +150,8 @@ def apportion(parties: DataFrame, key: str, votes: str, votes_per_seat: float) -
     share, margin = F.col(votes) / totals["votes"], totals["n"] / 2 + 1
     certain, possible = (F.floor(share * max(0, n_seats + side * margin) + 0.5) for side in (-1, 1))
     n_open = n_seats - measure(parties, n=F.sum(certain))["n"]
-    claims = parties.where(possible > certain).select(key, votes, F.explode(F.sequence(certain + 1, possible)).alias("k"))
+    contested = F.explode(F.sequence(certain + 1, possible)).alias("k")
+    claims = parties.where(possible > certain).select(key, votes, contested)
     ranked = number_sorted(claims, [], [(F.col(votes) / (2 * F.col("k") - 1)).desc(), key])
     won = ranked.where(F.col("pos") <= n_open).groupBy(key).agg(F.max("k").alias("n_blocks"))
     seats = {"n_blocks": F.coalesce("n_blocks", certain), "unit": F.lit(totals["votes"] / n_seats)}

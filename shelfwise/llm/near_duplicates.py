@@ -163,7 +163,8 @@ def _around_pivots(candidates: DataFrame) -> DataFrame:
     chosen = chosen.agg(F.explode(F.array_distinct(F.array(F.max("pivot"), F.min("pivot")))).alias("pivot"))
     seats = chosen.selectExpr(
         "pivot.component AS circle",
-        "stack(2, doc_id, n_shingles, false, pivot.component, pivot.n_shingles, true) AS (doc_id, n_shingles, is_guest)",
+        "stack(2, doc_id, n_shingles, false, pivot.component, pivot.n_shingles, true)"
+        " AS (doc_id, n_shingles, is_guest)",
     )
     return seats.distinct().withColumn("component", F.col("doc_id"))
 
@@ -174,22 +175,22 @@ def _for_open_pairs(candidates: DataFrame, texts: DataFrame, similarity: Similar
     The buckets whose pivots are in one group form a circle. Those outside that group are its guests.
     """
     entries = _entries(stage(candidates))
-    entries = stage(_mixed_buckets(entries).keep(entries))
+    entries = stage(_mixed(entries, "bucket").keep(entries))
     suspects = entries.select("doc_id", "component", "n_shingles").distinct()
     reaches = _reaches(texts.join(suspects, "doc_id"), similarity)
     entries = stage(entries.join(reaches, "doc_id"))
-    buckets = _mixed_buckets(entries, F.min("n_shingles").alias("smallest"))
+    buckets = _mixed(entries, "bucket", F.min("n_shingles").alias("smallest"))
     entries = stage(buckets.join(entries, "smallest").where("reach >= smallest"))
-    buckets = _mixed_buckets(entries, F.max("standing")["component"].alias("circle"))
+    buckets = _mixed(entries, "bucket", F.max("standing")["component"].alias("circle"))
     seats = buckets.join(entries, "circle").select("circle", "doc_id", "n_shingles", "component").distinct()
     return seats.withColumn("is_guest", F.col("component") != F.col("circle"))
 
 
-def _mixed_buckets(entries: DataFrame, *aggregates: Column) -> Lookup:
-    """The buckets that hold more than one group."""
+def _mixed(entries: DataFrame, key: str, *aggregates: Column) -> Lookup:
+    """The buckets, or the shingles, that more than one group has."""
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    buckets = entries.groupBy("bucket").agg(is_mixed, F.count("*").alias("n"), *aggregates)
-    return Lookup(buckets.where("is_mixed").drop("is_mixed"), "bucket", load="n")
+    keys = entries.groupBy(key).agg(is_mixed, F.count("*").alias("n"), *aggregates)
+    return Lookup(keys.where("is_mixed").drop("is_mixed"), key, load="n")
 
 
 def _reaches(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,8 +208,8 @@ def _reaches(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "doc_id bigint, component bigint, n_shingles bigint, shingles array<bigint>"
     sets = stage(suspects.select("doc_id", "component", "n_shingles", "text").mapInArrow(shingles, schema))
-    held = sets.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("bucket"))
-    shared = _mixed_buckets(held).keep(held).groupBy("doc_id", "n_shingles").count()
+    held = sets.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = _mixed(held, "shingle").keep(held).groupBy("doc_id", "n_shingles").count()
     percent = similarity.percent
     return shared.where(f"100 * count >= {percent} * n_shingles").selectExpr(
         "doc_id", f"({100 + percent} * count) div {percent} - n_shingles AS reach"

@@ -83,8 +83,10 @@ def _permute_characters(text: Column, alphabets: Sequence[str], permute: Permute
         digits = permute(F.zip_with(homes, characters, lambda a, c: F.instr(a, c) - 1), F.transform(homes, F.length))
         return F.zip_with(homes, digits, lambda alphabet, digit: F.substr(alphabet, digit + 1, F.lit(1)))
 
-    fresh = let(matches_of(text, member), lambda it: let(F.transform(it, alphabet_of), lambda homes: replaced(it, homes)))
-    return _interleave(F.split(text, member), fresh)
+    def fresh(characters: Column) -> Column:
+        return let(F.transform(characters, alphabet_of), lambda homes: replaced(characters, homes))
+
+    return _interleave(F.split(text, member), let(matches_of(text, member), fresh))
 
 
 def _interleave(gaps: Column, values: Column) -> Column:
@@ -146,7 +148,8 @@ def _social_security_number(value: Column, permute: Permute) -> Column:
     area, group, serial = (F.split(value, "-")[i].cast("int") for i in range(3))
 
     def written(digits: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", digits[0] + 1 + (digits[0] >= 665).cast("int"), digits[1] + 1, digits[2] + 1)
+        new_area = digits[0] + 1 + (digits[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", new_area, digits[1] + 1, digits[2] + 1)
 
     digits = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
     is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -162,7 +165,8 @@ def _date(layout: str) -> Callable[[Column, Permute], Column]:
         year, month, day = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
 
         def written(digits: Column) -> Column:
-            return F.date_format(F.date_add(first_day, (digits[0] * low + digits[1]).cast("int")).cast("timestamp_ntz"), layout)
+            new_day = F.date_add(first_day, (digits[0] * low + digits[1]).cast("int"))
+            return F.date_format(new_day.cast("timestamp_ntz"), layout)
 
         def rewritten(n: Column) -> Column:
             digits = F.array(F.floor(n / low), n % low)
@@ -183,6 +187,7 @@ def _formats(day_first: bool) -> list[Format]:
     """Where several formats match at one place, the first wins."""
     slashed = "dd/MM/yyyy" if day_first else "MM/dd/yyyy"
     mailbox = rf"(?<![{LETTERS}._%+-])[0-9{LETTERS}._%+-]++"
+    labelled_secret = rf"{SECRET_LABEL}(?=[A-Za-z_/+-]*+[0-9])[0-9A-Za-z_/+-]{{8,}}+"
     north_american = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
     international = r"\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -](?:[0-9]{1,8}|\([0-9]{1,4}\))){1,5}"
     grouped_card = r"[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"
@@ -194,7 +199,7 @@ def _formats(day_first: bool) -> list[Format]:
         ),
         Format(
             "secret",
-            rf"A[KS]IA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|{SECRET_LABEL}(?=[A-Za-z_/+-]*+[0-9])[0-9A-Za-z_/+-]{{8,}}+",
+            rf"A[KS]IA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|{labelled_secret}",
             _between(f"A[KS]IA|gh[pousr]_|{SECRET_LABEL}", HEX_AWARE),
         ),
         Format("iban", r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: [0-9]{1,3})?)", _iban),
@@ -255,5 +260,6 @@ def _rewrite(docs: DataFrame, key: str, kinds: Collection[str] | None, day_first
 
     found = F.when(text.rlike(ANY_SIGN), matches_of(text, anywhere)).otherwise(F.array())
     name = free_name(docs, "outcome")
-    rows = with_once(docs, name, let(found, lambda values: let(F.transform(values, finding), lambda it: outcome(values, it))))
+    rewritten = let(found, lambda values: let(F.transform(values, finding), lambda findings: outcome(values, findings)))
+    rows = with_once(docs, name, rewritten)
     return rows.withColumns({"text": F.col(name)["text"], "findings": F.col(name)["findings"]}).drop(name)

@@ -73,7 +73,9 @@ class QualityModel:
         return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, cost: float = 1.0, seed: int = 0) -> QualityModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, cost: float = 1.0, seed: int = 0
+) -> QualityModel:
     """Learn from ``doc_id, text`` and ``doc_id, label``, where 1 marks good texts and 0 bad ones.
 
     At most ``max_examples`` labelled documents are used, drawn by a seeded hash; that bound lets their
@@ -89,7 +91,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, cost: fl
             yield rows.drop_columns("text").append_column("features", features_of(rows["text"]))
 
     examples = texts.select(F.xxhash64(F.lit(seed), "text").alias("lot"), "label", "text")
-    examples = examples.mapInArrow(featurize, "lot bigint, label int, features array<int>").dropDuplicates(["lot", "label"])
+    examples = examples.mapInArrow(featurize, "lot bigint, label int, features array<int>")
+    examples = examples.dropDuplicates(["lot", "label"])
     with Scratch():
         examples, measured = materialize_measured(examples, stage, n_entries=F.sum(F.size("features")))
         calibrates = F.pmod("lot", CALIBRATE_ONE_IN) == 0
@@ -107,7 +110,8 @@ def features_of(texts: pa.Array) -> pa.Array:
     for pattern, mark in SHAPE_MARKS:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, words.counts)
-    word_hashes, shape_hashes = hash_strings(pc.utf8_lower(words.distinct))[words.codes], hash_strings(shapes)[words.codes]
+    word_hashes = hash_strings(pc.utf8_lower(words.distinct))[words.codes]
+    shape_hashes = hash_strings(shapes)[words.codes]
     shape_hashes[1:][(words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])] = 0
 
     found = []
@@ -119,10 +123,13 @@ def features_of(texts: pa.Array) -> pa.Array:
             grams = scramble(grams[:-1] * GOLDEN + hashes[extra + 1 :])
     entries = np.sort(np.concatenate(found))
     entries = entries[np.diff(entries, prepend=~entries[:1]) != 0]
-    return as_lists((entries & (N_FEATURES - 1)).view(np.int32), np.bincount(entries >> FEATURE_BITS, minlength=len(texts)))
+    counts = np.bincount(entries >> FEATURE_BITS, minlength=len(texts))
+    return as_lists((entries & (N_FEATURES - 1)).view(np.int32), counts)
 
 
-def descend(vectors: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float, seed: int) -> np.ndarray:
+def descend(
+    vectors: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float, seed: int
+) -> np.ndarray:
     """The weights that minimise ``|w|^2 / 2 + cost * sum(hinge)`` over sparse ``(places, values)`` vectors.
 
     Each step solves exactly for one example's dual variable, which lies between 0 and ``cost``.
@@ -172,7 +179,8 @@ def _fit_shards(examples: DataFrame, ratios: np.ndarray, n_shards: int, cost: fl
         return pa.table({"feature": used, "weight": weights[used] / n_shards})
 
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("lot"), n_shards).cast("int"))
-    parts = sharded.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(fit_shard, "feature bigint, weight double")
+    shards = sharded.repartitionById(n_shards, "shard").groupBy("shard")
+    parts = shards.applyInArrow(fit_shard, "feature bigint, weight double")
     summed = parts.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow()
     weights = np.zeros(N_FEATURES + 1, np.float32)
     weights[summed["feature"].to_numpy()] = summed["weight"]
@@ -185,7 +193,8 @@ def _calibrate(examples: DataFrame, model: QualityModel) -> tuple[float, float]:
 
     def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield pa.record_batch({"label": rows["label"], "margin": QualityModel(**shared.value).margins(rows["features"])})
+            found = QualityModel(**shared.value).margins(rows["features"])
+            yield pa.record_batch({"label": rows["label"], "margin": found})
 
     unseen = examples.mapInArrow(margins, "label int, margin double").toArrow().sort_by("margin")
     inputs = np.column_stack([unseen["margin"].to_numpy(), np.ones(len(unseen))])

@@ -35,7 +35,12 @@ EXACT_IN_DOUBLES = 2.0**52
 
 
 def nearest(
-    queries: DataFrame, vectors: DataFrame, k: int, scale: float = 256, skip_own_id: bool = True, shard_size: int = SHARD_VECTORS
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    scale: float = 256,
+    skip_own_id: bool = True,
+    shard_size: int = SHARD_VECTORS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query, the ``k`` vectors with the highest inner product.
 
@@ -174,7 +179,8 @@ class Search:
         scores = np.hstack([self._scores[asking], scores[improves]])
         ids = np.hstack([self._ids[asking], np.broadcast_to(ids, (len(asking), len(ids)))])
         order = np.lexsort((ids, ~scores))[:, : self._scores.shape[1]]
-        self._scores[asking], self._ids[asking] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+        self._scores[asking] = np.take_along_axis(scores, order, axis=1)
+        self._ids[asking] = np.take_along_axis(ids, order, axis=1)
         self._floors[asking] = np.maximum(self._floors[asking], self._scores[asking, -1])
 
 

@@ -74,7 +74,8 @@ def test_the_likelihood_finds_the_similarity(common, only_a, only_b):
 def test_components_of_a_chain_a_hub_and_a_tangle(spark):
     dice = random.Random(1)
     chain = dice.sample(range(-20, 0), 20)
-    links = [*itertools.pairwise(chain), *((99, n) for n in range(40)), *(dice.sample(range(100, 160), 2) for _ in range(40))]
+    hub, tangle = [(99, n) for n in range(40)], [dice.sample(range(100, 160), 2) for _ in range(40)]
+    links = [*itertools.pairwise(chain), *hub, *tangle]
     least = components({node for link in links for node in link}, links)
     found = least_reachable(frame(spark, [sorted(link, reverse=True) for link in links * 2], "high bigint, low bigint"))
     assert_rows(found, [(node, root) for node, root in least.items() if node != root])

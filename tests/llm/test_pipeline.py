@@ -32,7 +32,8 @@ def sql_rows(statement):
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean = [(n, prose(150, n), "en", ("a", "b", None)[n % 3]) for n in range(40)]
     clean += [(40, f"{prose(150, 40)} {ADDRESS}", None, "a"), (41, prose(20_000, 41), "en", "a")]
-    copies = [clean[0], (50, clean[1][1], "en", "a"), (51, f"{clean[2][1]} more", "en", "b"), (None, prose(99, 52), "en", "b")]
+    copies = [clean[0], (50, clean[1][1], "en", "a"), (51, f"{clean[2][1]} more", "en", "b")]
+    copies += [(None, prose(99, 52), "en", "b")]
     junk = [(60 + n, text, "en", "a") for n, text in enumerate([*ODD_TEXTS, prose(150, 60).upper()])]
     docs, outputs = documents(spark, clean + copies + junk, "verdict", "findings", "lot", "ids"), {}
     for name, apply in corpus_pipeline.STAGES:

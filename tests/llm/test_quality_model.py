@@ -27,7 +27,8 @@ def example(n):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [*((n, example(n)[0]) for n in range(500)), (1, example(1)[0]), (-1, None), (None, "x")], "label")
+    rows = [*((n, example(n)[0]) for n in range(500)), (1, example(1)[0]), (-1, None), (None, "x")]
+    docs = documents(spark, rows, "label")
     labels = [*((n, example(n)[1]) for n in range(500)), (-1, 0), (None, 1), (2, None), (3, 7), (9999, 1)]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(quality_model, "ENTRIES_PER_SHARD", 50_000)

@@ -38,7 +38,8 @@ def test_results_are_exact(spark, monkeypatch, n, shard_size, k):
 def test_bounds_and_shared_floors_spare_most_pairs():
     dice = np.random.default_rng(1)
     centres = dice.normal(size=(16, 8))
-    points = np.repeat(1000 * centres / np.linalg.norm(centres, axis=1)[:, None], 512, axis=0) + dice.normal(size=(8192, 8))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = np.repeat(centres, 512, axis=0) + dice.normal(size=(8192, 8))
     offered = pa.table({"vec_id": np.arange(len(points)), "vector": list(points.astype(np.int64))})
 
     def n_scored(floor):

@@ -37,13 +37,15 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path, either_p
         payload = (html or "").encode()
         first = min(other for other, _, text in PAGES if (text or "") == (html or ""))
         stored = ("response", None, payload) if first == key else ("revisit", warc.RECORD_ID.format(first), None)
-        expected.append((warc.RECORD_ID.format(key), len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *stored))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((warc.RECORD_ID.format(key), len(payload), digest, *stored))
     columns = ["record_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     found = rows_of(records.select("archive", "offset", "length", *columns))
     assert_rows([row[3:] for row in found], expected)
 
     archives = {path.name: path.read_bytes() for path in (tmp_path / "warc").glob("part-*")}
-    assert len(archives) > 8 and all(gzip.decompress(content).endswith(b"\r\n\r\n") for content in archives.values() if content)
+    assert len(archives) > 8
+    assert all(gzip.decompress(content).endswith(b"\r\n\r\n") for content in archives.values() if content)
     for archive, offset, length, record_id, *_ in found:
         record = gzip.decompress(archives[archive.rpartition("/")[2]][offset : offset + length])
         assert record.startswith(b"WARC/1.1\r\n") and f"WARC-Record-ID: {record_id}\r\n".encode() in record
@@ -90,9 +92,11 @@ def test_url_keys(spark):
 def test_histories_are_ordered_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(capture_index, "CAPTURES_PER_RANGE", 40)
     dice = random.Random(1)
-    rows = [(f"http://s.org/{dice.choice([7, dice.randrange(99)])}", f"{dice.randrange(50):02}", f"r{n}") for n in range(500)]
+    urls = [f"http://s.org/{dice.choice([7, dice.randrange(99)])}" for _ in range(500)]
+    rows = [(url, f"{dice.randrange(50):02}", f"r{n}") for n, url in enumerate(urls)]
     rows += [rows[0]] * 150 + [(None, None, None)]
-    records = frame(spark, rows, "url string, date string, record_id string").withColumns({"position": F.lit(0), "key": F.lit(0)})
+    records = frame(spark, rows, "url string, date string, record_id string")
+    records = records.withColumns({"position": F.lit(0), "key": F.lit(0)})
     seen, expected = Counter(), []
     for position, row in enumerate(sorted(rows, key=lambda row: [value or "" for value in row]), 1):
         seen[row[0]] += 1
