@@ -228,7 +228,8 @@ def strongest_in_tile(requests: pa.Table, offers: pa.Table, k: int, slack: float
         # Equal fractions give equal quotients, which the roots of their parts would not.
         strengths = np.sqrt(shared**2 / offers["n_users"].to_numpy())
         last = min(k, offers.num_rows)
-        rows, slots = np.nonzero((strengths >= np.partition(strengths, -last, axis=1)[:, [-last]] - slack) & (shared > 0))
+        cutoffs = np.partition(strengths, -last, axis=1)[:, [-last]] - slack
+        rows, slots = np.nonzero((strengths >= cutoffs) & (shared > 0))
         order = np.lexsort((strengths[rows, slots], rows))
         rows, slots = rows[order], slots[order]
         values, is_surplus = strengths[rows, slots], np.zeros(len(rows), bool)

@@ -90,7 +90,8 @@ class FactorModel:
             raise ValueError("only models of explicit ratings can be explained")
         lists = materialize(lists)
         users = Side(merge_repeats(ratings.where(is_finite("rating")).dropna(subset=PAIR)), *PAIR)
-        reasons = users.explain(self.items.table, lists.select(*PAIR).toDF("id", "target"), self.params.penalty, n_reasons)
+        targets = lists.select(*PAIR).toDF("id", "target")
+        reasons = users.explain(self.items.table, targets, self.params.penalty, n_reasons)
         explained = lists.join(reasons.toDF(*PAIR, "rated_item_id", "contribution", "reason_no"), PAIR)
         return explained.select(*LIST_COLUMNS, "reason_no", "rated_item_id", "contribution")
 

@@ -114,7 +114,8 @@ class Side:
         if self._cut_ids is None:
             pieces = materialize(pieces.withColumn("sums", F.lit(None).cast("array<double>")))
         else:
-            pieces = materialize(pieces.join(_add_up(self._solve_pieces(self.address(partners), ridge), "id"), "id", "left"))
+            whole_sums = _add_up(self._solve_pieces(self.address(partners), ridge), "id")
+            pieces = materialize(pieces.join(whole_sums, "id", "left"))
         needs = pieces.select("block", F.explode(F.concat("partners", "targets")).alias("id")).distinct()
         id_type, partner_type = (rows.schema["id"].dataType.simpleString() for rows in (pieces, partners))
         shares = pair_blocks(pieces, needs.join(partners, "id"), "block", self._n_blocks).applyInArrow(

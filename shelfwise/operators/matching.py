@@ -67,7 +67,8 @@ def best_matches(
             # Bounds only fall, so a query that skipped the last block of the wave is done.
             floors = best.where(F.col("pos") == k).select("id", F.col("score").alias("floor"))
             going_on = queries.join(visits.where(F.col("place") == wave[-1]), "id", "left_semi")
-            asking, n_asking = materialize_counted(going_on.join(floors, "id", "left").fillna({"floor": -math.inf}), stage)
+            going_on = going_on.join(floors, "id", "left").fillna({"floor": -math.inf})
+            asking, n_asking = materialize_counted(going_on, stage)
             scratch.sweep(*fixed, best, asking)
             wave = range(wave.stop, wave.stop * GROWTH)
         return scratch.keep(best)
@@ -90,7 +91,7 @@ def approximate_matches(queries: DataFrame, items: DataFrame, k: int, rank: int,
     place = F.coalesce(F.col("pos").cast("double"), F.lit(math.inf))
     tried, needed = max(k, FIRST_SHORTLIST), math.inf
     while needed == math.inf:
-        shortlists = materialize(best_matches(centres, items, tried).select(F.col("id").alias("cell"), "pos", "match_id"))
+        shortlists = materialize(best_matches(centres, items, tried).selectExpr("id AS cell", "pos", "match_id"))
         places = wanted.join(shortlists, ["cell", "match_id"], "left")
         needed = max(k, measure(places, length=F.percentile_approx(place, recall))["length"] or 0)
         tried *= GROWTH
@@ -129,7 +130,8 @@ def _plan_visits(asking: DataFrame, n_asking: int, cones: DataFrame, wave: range
     id_type = asking.schema["id"].dataType.simpleString()
     tiles = _deal(asking, n_asking, cones, len(wave))
     return pair_blocks(*tiles).applyInArrow(
-        lambda queries, blocks: kernels.promising_blocks(queries, blocks, wave), f"id {id_type}, block bigint, place bigint"
+        lambda queries, blocks: kernels.promising_blocks(queries, blocks, wave),
+        f"id {id_type}, block bigint, place bigint",
     )
 
 

@@ -175,9 +175,10 @@ def retention(ratings: DataFrame) -> DataFrame:
     month = F.trunc(F.date_from_unix_date(F.expr("int(ts div 86400)")), "month").alias("month")
     presences = ratings.where(F.col("ts").between(0, LAST_SECOND)).select("user_id", month)
     users = presences.groupBy("user_id").agg(F.collect_set("month").alias("months"))
-    counts = users.select(F.array_min("months").alias("first"), F.explode("months").alias("month")).groupBy("first", "month")
+    visits = users.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = visits.groupBy("first", "month").agg(F.count("*").alias("n_users"))
     cohort_size = F.max("n_users").over(Window.partitionBy("first"))
-    return counts.agg(F.count("*").alias("n_users")).select(
+    return counts.select(
         F.left(F.col("first").cast("string"), F.lit(7)).alias("cohort"),
         F.expr("12 * (year(month) - year(first)) + month(month) - month(first) AS months_later"),
         "n_users",

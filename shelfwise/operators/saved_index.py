@@ -96,7 +96,8 @@ class SavedIndex:
             self.counts.write(version, tfidf.count_terms(fresh, stopwords, unique_ids=True).table)
 
             gone = key_set(fresh, "doc_id").keep(self._newest(self.counts, versions)).selectExpr("term", "-1L")
-            steps = self.frequencies.read(versions[-1]).union(gone).union(self.counts.read(version).selectExpr("term", "1L"))
+            come = self.counts.read(version).selectExpr("term", "1L")
+            steps = self.frequencies.read(versions[-1]).union(gone).union(come)
             self.frequencies.write(version, steps.groupBy("term").agg(F.sum("df").alias("df")).where("df > 0"))
             versions.append(version)
             weights = self._weighting(versions).apply(self._newest(self.counts, versions))

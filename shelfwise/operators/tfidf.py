@@ -47,7 +47,8 @@ def count_terms(documents: DataFrame, stopwords: TermSet, unique_ids: bool = Fal
     tasks = task_count(spark, file_bytes(documents), FILE_BYTES_PER_TASK)
     if unique_ids:
         n_rows = documents.count()
-        rows = documents.repartition(tasks, "doc_id") if 1 < tasks <= spark.sparkContext.defaultParallelism else documents
+        is_small = 1 < tasks <= spark.sparkContext.defaultParallelism
+        rows = documents.repartition(tasks, "doc_id") if is_small else documents
         return TermCounts(stopwords.drop(rows.select("doc_id", F.inline(term_tallies(F.col("text"))))), n_rows, n_rows)
 
     census = KeyCensus.take(documents, ["doc_id"], row_cost=TYPICAL_TERMS_PER_TEXT, exact=True)

@@ -132,7 +132,8 @@ presences AS (
     SELECT DISTINCT user_id, date_trunc('month', DATE '1970-01-01' + (ts // 86400)::INT) AS month
     FROM valid WHERE ts BETWEEN 0 AND {profiles.LAST_SECOND}),
 counts AS (
-    SELECT strftime(first, '%Y-%m') AS cohort, date_diff('month', first, month)::INT AS months_later, count(*) AS n_users
+    SELECT strftime(first, '%Y-%m') AS cohort, date_diff('month', first, month)::INT AS months_later,
+           count(*) AS n_users
     FROM (SELECT month, min(month) OVER (PARTITION BY user_id) AS first FROM presences) GROUP BY ALL)
 SELECT *, arg_min(n_users, months_later) OVER (PARTITION BY cohort) AS cohort_size, n_users / cohort_size AS share
 FROM counts

@@ -153,7 +153,8 @@ class RecommenderRefresh(StreamJob):
         last_score = F.get("recommendations", self._k - 1)["score"]
         beaten = challengers.toDF(*LIST_COLUMNS).join(current.select("user_id", last_score.alias("last")), "user_id")
         beaten = beaten.where("last IS NULL OR score > last")
-        return holding.select("user_id").union(beaten.select("user_id")).union(self.users.changes.read(version).select("id"))
+        moved_users = self.users.changes.read(version).select("id")
+        return holding.select("user_id").union(beaten.select("user_id")).union(moved_users)
 
     def _with_newcomers(self, known: DataFrame, changes: DataFrame) -> DataFrame:
         """New items start as the average known one, or at random where none is known."""

@@ -100,8 +100,10 @@ def test_reasons_are_the_greatest_contributions(model, train, users, items, eith
     expected = []
     for user, pos, item, score in rows_of(lists):
         own = [row for row in finite(TRAIN) if row[0] == user]
-        alone = [(reason, rated, rating * (rated == reason)) for reason in {row[1] for row in own} for _, rated, rating in own]
-        shares = sorted(((float(vector @ items[item]), key) for key, vector in best_vectors(alone, items, PARAMS.penalty).items()))
+        reasons = {rated for _, rated, _ in own}
+        alone = [(reason, rated, rating * (rated == reason)) for reason in reasons for _, rated, rating in own]
+        parts = best_vectors(alone, items, PARAMS.penalty)
+        shares = sorted((float(vector @ items[item]), reason) for reason, vector in parts.items())
         assert sum(share for share, _ in shares) == pytest.approx(score, abs=1e-4)
         expected += [(user, pos, item, score, n, key, share) for n, (share, key) in enumerate(shares[:-4:-1], 1)]
     assert_rows(model.explain(lists, train, 3), expected, 1e-6)

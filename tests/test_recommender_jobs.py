@@ -73,7 +73,8 @@ def test_only_a_significantly_better_recommender_is_released(spark, tmp_path):
 
     def release(name, users):
         writers.write_table(frame(spark, [(u, 1, u % 4, 0.0) for u in users], "saved_recs"), str(tmp_path / name))
-        return jobs.release_recommender(spark, train, test, str(tmp_path / name), str(tmp_path / "out"), PARAMS, max_k=2)
+        paths = train, test, str(tmp_path / name), str(tmp_path / "out")
+        return jobs.release_recommender(spark, *paths, PARAMS, max_k=2)
 
     assert_rows(release("poor", [99]), [(k, 9, 1, 8, 8, 1, 7 / 3, True) for k in (1, 2)])
     with stopping_at("lists", 1):

@@ -170,7 +170,7 @@ def test_update_job_applies_the_stop_words_of_the_build(spark, tmp_path, files):
 
 def test_phrases_match_within_one_field_and_need_no_reviews_again(spark, tmp_path, either_plan):
     texts = [("1", "La la, LA! the end", "of it"), ("1", "la_la", "la_la"), ("1", "la_la", None), ("2", "end the", "")]
-    lines = [json.dumps({"reviewerID": "d", "asin": asin, "reviewText": body, "summary": head}) for asin, body, head in texts]
+    lines = [json.dumps(dict(zip(("asin", "reviewText", "summary"), row), reviewerID="d")) for row in texts]
     reviews, searches = write_lines(tmp_path / "reviews.json", lines), tmp_path / "searches.parquet"
     asked = ["la la", "The end.", "end of", "the", "la unknown", "...", None]
     write_parquet(searches, enumerate(asked), TABLES["saved_searches"])

@@ -207,7 +207,8 @@ def test_the_refreshed_recommender_is_current_after_every_batch(spark, tmp_path,
         users, items = (vectors_of(side.read(version)) for side in (job.users, job.items))
         for end, side in enumerate((job.users, job.items)):
             assert_rows(side.read(version).drop("features"), Counter(pair[end] for pair in current).items())
-        touched = [(item, user, rating) for (user, item), rating in current.items() if item in dict(batch.keys()).values()]
+        moved = {item for _, item in batch}
+        touched = [(item, user, rating) for (user, item), rating in current.items() if item in moved]
         assert_same_vectors(vectors_of(job.items.changes.read(version)), best_vectors(touched, users, params.penalty))
         assert_best_lists(rows_of(lists.unnest(job.lists.read(version))), users, items, 2, set(current))
     assert job.lists.changes.read(3).count() < len(users) / 2

@@ -89,7 +89,8 @@ def test_the_audit_finds_partners_that_are_rare(spark, monkeypatch):
 
 def test_related_terms_occur_together(spark, tmp_path):
     found = rows_of(queries.related_terms(spark, dataset("sf0.01"), str(tmp_path)))
-    uses = f"""WITH {inputs.STOPWORDS}, texts AS (SELECT row_number() OVER () AS n, {inputs.REVIEW_TEXT} AS text FROM reviews)
+    uses = f"""WITH {inputs.STOPWORDS},
+        texts AS (SELECT row_number() OVER () AS n, {inputs.REVIEW_TEXT} AS text FROM reviews)
         SELECT term, n, 1 FROM (SELECT n, unnest(list_distinct({inputs.TEXT_TERMS.format("text")})) AS term FROM texts)
         ANTI JOIN stopwords USING (term) QUALIFY count(*) OVER (PARTITION BY term) >= 5"""
     index, presence = dense(sql_rows(dataset("sf0.01"), uses))
