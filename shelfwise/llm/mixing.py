@@ -69,13 +69,22 @@ class Mixture:
 
     def quotas(self) -> DataFrame:
         """``shard, source, n_blocks``: how many blocks each shard takes from each source, where it takes any."""
-        shards = self._sources.table.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self._n_shards - 1))))
+        # A source with few blocks looks at their shards rather than at all.
+        numbers = F.sequence(F.lit(0), F.least("n_blocks", F.lit(self._n_shards)).cast("int") - 1)
+        touched = F.when(F.col("n_blocks") < self._n_shards, F.array_distinct(F.transform(numbers, self._shard_of)))
+        shards = self._sources.table.where("n_blocks > 0").withColumn("shard", F.explode(touched.otherwise(numbers)))
         quota = self._blocks_before(F.col("shard") + 1) - self._blocks_before(F.col("shard"))
         return shards.select("shard", _source(), quota.alias("n_blocks")).where("n_blocks > 0")
 
     def documents(self) -> DataFrame:
-        """``doc_id, size, source_size, target, taken, source``, where ``taken`` counts the words in chosen blocks."""
-        return self._placed.select("doc_id", "size", "source_size", "target", self._taken().alias("taken"), _source())
+        """``doc_id, size, source_size, target, taken, source, first_shard``.
+
+        ``taken`` counts a document's words in chosen blocks, and ``first_shard`` is null if it has none.
+        """
+        first_block = F.expr(f"offset div {self._recipe.block_words}")
+        first_shard = F.when(self._taken() > 0, self._shard_of(first_block)).alias("first_shard")
+        taken = self._taken().alias("taken")
+        return self._placed.select("doc_id", "size", "source_size", "target", taken, _source(), first_shard)
 
     def pieces(self) -> DataFrame:
         """``shard, source, block, doc_id, first_word, n_words``: the stretches of text that make up each block.

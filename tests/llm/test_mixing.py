@@ -65,16 +65,18 @@ def test_sources_get_their_blocks(mixed):
     sizes, wanted = source_sizes(), targets()
     expected = [(key, len(words_of(text)), sizes[source], wanted[source]) for key, text, _, source in ROWS]
     assert_rows([row[:4] for row in mixed], expected)
-    assert all(0 <= taken <= 2 * size for _, size, _, _, taken, _ in mixed)
+    assert all(0 <= taken <= 2 * size for _, size, _, _, taken, *_ in mixed)
     for source, n_blocks in highest_quotients(wanted, round(sum(wanted.values()) / 16)).items():
         assert sum(row[4] for row in mixed if row[5] == source) == min(16 * n_blocks, 2 * sizes[source])
 
 
 def test_pieces_fill_the_quotas_of_the_shards(mixture, mixed):
-    blocks, taken = Counter(), Counter()
+    blocks, taken, first_shards = Counter(), Counter(), {}
     for shard, source, block, key, _, n_words in rows_of(mixture.pieces()):
         blocks[shard, source, block] += n_words
         taken[key] += n_words
+        first_shards[key] = min(shard, first_shards.get(key, shard))
+    assert all(row[6] == first_shards.get(row[0]) for row in mixed)
     assert taken == Counter({row[0]: row[4] for row in mixed})
     assert max(blocks.values()) == 16 and sum(size < 16 for size in blocks.values()) <= len(SOURCES)
     quotas = Counter(place[:2] for place in blocks)
@@ -84,7 +86,7 @@ def test_pieces_fill_the_quotas_of_the_shards(mixture, mixed):
 
 
 def test_rows_repeat_whole_documents(mixture, mixed):
-    copies = {key: int(taken / size + 0.5) for key, size, _, _, taken, _ in mixed if size}
+    copies = {key: int(taken / size + 0.5) for key, size, _, _, taken, *_ in mixed if size}
     expected = [(*row, "extra") for row in ROWS for _ in range(copies.get(row[0], 0))]
     assert_rows(mixture.rows().select("doc_id", "text", "lang", "source", "lot"), expected)
 
@@ -95,7 +97,9 @@ def test_the_mix_does_not_depend_on_order_or_plan(spark, mixed, cramped):
 
 def test_weights_by_name(spark):
     rows = [(n, "w " * 8, "en", ("a", "b", None)[n % 3]) for n in range(30)]
-    mix = Mixture(documents(spark, rows), Recipe({"a": 1, None: 3}, volume=0.5, max_epochs=1, block_words=8))
+    recipe = Recipe({"a": 1, None: 3}, volume=0.5, max_epochs=1, block_words=8, shard_blocks=2)
+    mix = Mixture(documents(spark, rows), recipe)
+    assert_rows(mix.quotas().groupBy("source").sum("n_blocks"), [("a", 5), (None, 10)])
     assert_rows(mix.documents().groupBy("source").sum("taken"), [("a", 40), ("b", 0), (None, 80)])
 
 
