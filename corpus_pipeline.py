@@ -9,6 +9,8 @@ Further input columns are dropped, and an empty table stays empty. Texts are nev
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from shelfwise.llm.bpe import BytePairCodec
 from shelfwise.llm.mixing import Mixture
 from shelfwise.llm.tables import DOCUMENT_COLUMNS, TRAINING_MIX, pseudonym_key, read_corpus_table
 from shelfwise.plans.workspace import Scratch, stage
+from shelfwise.session import build_session
+from shelfwise.sources import writers
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stage(apply(spark, docs, sf_dir))
             scratch.sweep(docs)
         return scratch.keep(docs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a dataset folder into the token ids of a mix.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path", help="a new folder for the result as Parquet")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    writers.require_unused(spark, args.output_path)
+    writers.write_table(run(spark, args.data_dir), args.output_path)
+
+
+if __name__ == "__main__":
+    main()
