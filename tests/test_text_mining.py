@@ -81,7 +81,7 @@ def test_similar_products_of_the_sample(spark):
 
 
 def test_the_audit_finds_partners_that_are_rare(spark, monkeypatch):
-    """With one champion per term, the first round misses most pairs among the few texts that are alike."""
+    """With one champion per term, the first try misses most pairs among the few texts that are alike."""
     monkeypatch.setattr(similar_texts, "AUDITED_DOCUMENTS", 2)
     weights, entries = weigh(spark, [f"only{n}" for n in range(200)] + [f"alike also too{n}" for n in range(4)])
     assert_good_partners(rows_of(similar_documents(weights, width=1)), entries, 0.9)
