@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,19 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import WORD, constant, free_name, let, matches_of, text_or_empty, total, with_once
 from shelfwise.plans.ordering import top_per_group
+from shelfwise.plans.workspace import Scratch, materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
 
 # The histogram has white space, small or caseless letters, these three classes, and everything else.
-PLAIN = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 MARKED_CLASSES = {"capital": r"\p{Lu}\p{Lt}", "digit": r"\p{N}", "punctuation": r""".,;:!?'"()\-–—‘’“”«»¿¡。，、"""}
 N_CLASSES = len(MARKED_CLASSES) + 3
 
+# Most of a text is these. They are cut out first, and the slower Unicode classes see only the rest.
+BULK = "[ abcdefghijklmnopqrstuvwxyz]+"
+
 # Shares are rounded to so many steps, which keeps the state of an exact median small.
 SHARE_STEPS = 2000
 
@@ -36,8 +41,9 @@ class Rules:
 
     A histogram is judged only from ``min_chars`` or ``min_words`` on. As a short text strays by chance,
     ``chance_allowance`` times the divergence expected of a sample of its length is not held against it.
-    A language has a reference of ``n_common_words`` if it is among the ``max_languages`` most frequent
-    and has ``min_reference_words``.
+    A language has a reference if it is among the ``max_languages`` most frequent and has
+    ``min_reference_chars``. Its common words are its ``n_common_words`` most frequent of up to
+    ``max_common_letters``.
     """
 
     min_words: int = 50
@@ -47,7 +53,8 @@ class Rules:
     max_word_distance: float = 0.26
     chance_allowance: float = 1.5
     n_common_words: int = 16
-    min_reference_words: int = 2000
+    max_common_letters: int = 5
+    min_reference_chars: int = 10_000
     max_languages: int = 500
 
 
@@ -65,17 +72,19 @@ class Reference:
 
 
 def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
-    """The references of the languages in ``text, lang``, from all documents that have enough words.
+    """The references of the languages in ``text, lang``, from all documents that have ``min_chars``.
 
     Documents without a language make a reference only if no language has one.
     """
-    texts = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
-    texts = with_once(texts, "words", matches_of(F.col("text"), WORD)).where(F.size("words") >= max(1, rules.min_words))
-
-    counted = with_once(texts, "counts", _class_counts(F.col("text"), _word_chars(F.col("words"))))
-    steps = (F.round(F.col("counts")[i] * SHARE_STEPS / F.length("text")) for i in range(N_CLASSES))
-    languages = counted.groupBy("lang").agg(F.sum(F.size("words")).alias("n"), F.array(*map(F.median, steps)))
-    languages = languages.where(F.col("n") >= rules.min_reference_words)
+    texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
+    texts = texts.where(F.length("text") >= max(1, rules.min_chars))
+
+    text = F.col("text")
+    counted = with_once(texts, "counts", let(_without_bulk(text), lambda rest: _class_counts(text, rest)))
+    counts = [F.col("counts")[i] for i in range(N_CLASSES)]
+    medians = (F.median(F.rint(count / sum(counts) * SHARE_STEPS)) for count in counts)
+    languages = counted.groupBy("lang").agg(F.sum(sum(counts)).alias("n"), F.array(*medians).alias("medians"))
+    languages = languages.where(F.col("n") >= rules.min_reference_chars)
     largest = languages.orderBy(F.desc("n"), "lang").take(rules.max_languages)
     largest = [row for row in largest if row.lang is not None] or largest
     if not largest:
@@ -83,18 +92,24 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]
 
     names = [row.lang for row in largest]
     texts = texts.where(F.col("lang").isNull() if names == [None] else F.col("lang").isin(names))
-    frequencies = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-    # Tested after counting, a word's spelling is looked at once rather than wherever it stands.
-    frequencies = frequencies.where(F.when(F.col("count") > 0, F.col("word")).rlike(r"^[\p{L}\p{M}]+\z"))
-    common = top_per_group(frequencies, ["lang"], [F.desc("count"), "word"], rules.n_common_words)
-    lists = dict(common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "word", "count")))).collect())
+    words = texts.select("lang", F.explode(matches_of(text, WORD)).alias("word"))
+    # All words that cannot be common are counted together, as null. Spellings are looked at only once.
+    short = F.when(F.length("word") <= rules.max_common_letters, F.col("word")).alias("word")
+    spelled = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word")).alias("word")
+    frequencies = words.groupBy("lang", short).count().groupBy("lang", spelled).agg(F.sum("count").alias("count"))
+    with Scratch():
+        frequencies = materialize(frequencies)
+        sizes = dict(frequencies.groupBy("lang").sum("count").collect())
+        eligible = frequencies.dropna(subset="word")
+        common = top_per_group(eligible, ["lang"], [F.desc("count"), "word"], rules.n_common_words)
+        common = sorted(common.collect(), key=lambda row: row.pos)
 
     references = []
-    for lang, n_words, medians in largest:
-        shares = [count / n_words for _, _, count in lists.get(lang, [])]
-        words = [word for _, word, _ in lists.get(lang, [])]
+    for lang, _, medians in largest:
+        shares = {row.word: row["count"] / sizes[lang] for row in common if row.lang == lang}
         classes = [(median + 1) / (sum(medians) + N_CLASSES) for median in medians]
-        references.append(Reference(lang, classes, words, [*shares, max(0.0, 1 - sum(shares))]))
+        other_words = max(0.0, 1 - sum(shares.values()))
+        references.append(Reference(lang, classes, list(shares), [*shares.values(), other_words]))
     return references
 
 
@@ -111,7 +126,8 @@ def judge(docs: DataFrame, rules: Rules = Rules(), references: list[Reference] |
     them. Texts count in full, however long. Null and repeated ids and rows are judged like any other,
     other columns are ignored, and an empty table gives an empty result.
     """
-    return _with_verdict(docs.select("doc_id", "text", "lang"), "verdict", rules, references).select("doc_id", "verdict.*")
+    judged = _with_verdict(docs.select("doc_id", "text", "lang"), "verdict", rules, references)
+    return judged.select("doc_id", "verdict.*")
 
 
 def passing(docs: DataFrame, rules: Rules = Rules(), references: list[Reference] | None = None) -> DataFrame:
@@ -125,42 +141,42 @@ def _with_verdict(docs: DataFrame, name: str, rules: Rules, references: list[Ref
     known = constant([dataclasses.asdict(reference) for reference in references], REFERENCES)
     own = F.filter(known, lambda reference: reference["lang"] == F.col("lang").cast("string"))
     applicable = let(own, lambda found: F.when(F.size(found) > 0, found).otherwise(known))
-    text = text_or_empty()
-
-    def verdict(words: Column) -> Column:
-        return let(_measures(text, words), lambda measures: _verdict(measures, words, applicable, rules))
+    any_common = {word for reference in references for word in reference.words}
 
-    return with_once(docs, name, let(matches_of(text, WORD), verdict))
+    # Columns of their own are computed by generated code, which the arguments of array functions are not.
+    text, words, windows = text_or_empty(), free_name(docs, "words"), free_name(docs, "windows")
+    rows = docs.withColumn(words, matches_of(text, WORD)).withColumn(windows, _sorted_windows(F.col(words)))
+    measures = _measures(text, F.col(words), F.col(windows), any_common)
+    return with_once(rows, name, let(measures, lambda it: _verdict(it, applicable, rules))).drop(words, windows)
 
 
-def _measures(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _measures(text: Column, words: Column, windows: Column, any_common: set[str]) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
     return let(
-        _word_chars(words),
-        lambda word_chars: F.struct(
+        _without_bulk(text),
+        lambda rest: F.struct(
             F.size(words).cast("bigint").alias("n_words"),
-            word_chars.alias("word_chars"),
-            F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("bigint").alias("n_symbols"),
+            F.length(F.regexp_replace(rest, f"[^{SYMBOLS}]+", "")).cast("bigint").alias("n_symbols"),
             let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))).cast("bigint").alias("n_dup_lines"),
-            _repeat_words(words).alias("n_repeat_words"),
-            _class_counts(text, word_chars).alias("classes"),
+            _repeat_words(words, windows).alias("n_repeat_words"),
+            _class_counts(text, rest).alias("classes"),
+            F.filter(words, lambda word: word.isin(*any_common)).alias("common"),
         ),
     )
 
 
-def _verdict(measures: Column, words: Column, references: Column, rules: Rules) -> Column:
+def _verdict(measures: Column, references: Column, rules: Rules) -> Column:
     n_words, n_chars = measures["n_words"], total(measures["classes"])
     base_failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
 
     def compared(reference: Column) -> Column:
+        word_counts = _word_counts(measures["common"], n_words, reference["words"])
         divergences = F.struct(
             _divergence(measures["classes"], reference["classes"]).alias("classes"),
-            _divergence(_word_counts(words, reference["words"]), reference["shares"]).alias("words"),
-        )
-        return let(
-            divergences,
-            lambda it: F.struct((it["classes"] + it["words"]).alias("sum"), it.alias("of"), reference["lang"].alias("lang")),
+            _divergence(word_counts, reference["shares"]).alias("words"),
         )
+        lang = reference["lang"].alias("lang")
+        return let(divergences, lambda it: F.struct((it["classes"] + it["words"]).alias("sum"), it.alias("of"), lang))
 
     def strays(divergence: Column, limit: float, n: Column, least: int, n_bins: int) -> Column:
         by_chance = (n_bins - 1) / (8 * math.log(2) * F.greatest(n, F.lit(1)))
@@ -170,9 +186,10 @@ def _verdict(measures: Column, words: Column, references: Column, rules: Rules)
         classes, common = nearest["of"]["classes"], nearest["of"]["words"]
         odd_classes = strays(classes, rules.max_class_distance, n_chars, rules.min_chars, N_CLASSES)
         odd_words = strays(common, rules.max_word_distance, n_words, rules.min_words, rules.n_common_words + 1)
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(
-            *(measures[name].alias(name) for name in names),
+            n_words.alias("n_words"),
+            (n_chars - measures["classes"][0]).alias("word_chars"),
+            *(measures[name].alias(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")),
             base_failed.alias("base_failed"),
             (~(base_failed | odd_classes | odd_words)).alias("kept"),
             F.sqrt(classes).alias("class_distance"),
@@ -183,44 +200,69 @@ def _verdict(measures: Column, words: Column, references: Column, rules: Rules)
     return let(F.array_min(F.transform(references, compared)), decided)
 
 
-def _word_chars(words: Column) -> Column:
-    return F.length(F.concat_ws("", words)).cast("bigint")
+def _from(values: Column, start: int) -> Column:
+    return F.slice(values, start + 1, F.size(values))
+
+
+def _sorted_windows(words: Column) -> Column:
+    """A number for each word, with a hash of the window that starts there in its upper half and the start below."""
 
+    def extended(hashes: Column) -> Column:
+        windows = hashes
+        for step in range(1, WINDOW_WORDS):
+            windows = F.zip_with(windows, _from(hashes, step), lambda old, new: F.shiftleft(old, 1).bitwiseXOR(new))
+        return windows
 
-def _repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side. Their starts then tell how many words they cover."""
+    hashes = let(F.transform(words, lambda word: F.shiftleft(F.xxhash64(word), 32)), extended)
+    return F.sort_array(F.transform(hashes, lambda window, start: F.coalesce(window, F.lit(0)).bitwiseOR(start)))
 
-    def window_at(word: Column, start: Column) -> Column:
-        following = (words[start + step] for step in range(1, WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def is_repeated(window: Column, i: Column) -> Column:
-            return window["words"].isin(F.get(windows, i - 1)["words"], F.get(windows, i + 1)["words"])
+def _repeat_words(words: Column, sorted_windows: Column) -> Column:
+    """Only windows with equal hashes are compared in full. The starts of the repeated ones tell what they cover."""
 
-        return F.sort_array(F.filter(windows, is_repeated)["start"])
+    def if_alike(one: Column, following: Column) -> Column:
+        return F.when(F.shiftright(one.bitwiseXOR(following), 32) == 0, F.array(one, following)).otherwise(F.array())
+
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)).alias("words"), start.alias("start"))
+
+    def if_equal(one: Column, following: Column) -> Column:
+        starts = F.array(one["start"], following["start"])
+        return F.when(one["words"] == following["words"], starts).otherwise(F.array())
+
+    def neighbours(ordered: Column, select: Callable[[Column, Column], Column]) -> Column:
+        return let(ordered, lambda it: F.array_distinct(F.flatten(F.zip_with(it, _from(it, 1), select))))
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(WINDOW_WORDS))))
+        gaps = F.zip_with(starts, _from(starts, 1), lambda start, after: F.least(after - start, F.lit(WINDOW_WORDS)))
+        return total(gaps)
+
+    alike = neighbours(sorted_windows, if_alike)
+    suspects = F.transform(alike, lambda window: window.bitwiseAND(2**32 - 1).cast("int"))
+    return let(F.sort_array(neighbours(F.sort_array(F.transform(suspects, spelled_out)), if_equal)), covered)
+
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return let(let(F.sort_array(F.transform(first_words, window_at)), repeated_starts), covered)
+def _without_bulk(text: Column) -> Column:
+    return F.regexp_replace(text, BULK, "")
 
 
-def _class_counts(text: Column, word_chars: Column) -> Column:
-    """Most of a text is plain, so that is cut out first and the other classes are counted in what remains."""
+def _class_counts(text: Column, rest: Column) -> Column:
+    """The histogram of a text, given its ``rest`` without the bulk."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    white_space = spaces + F.length(F.regexp_replace(rest, WORD, ""))
 
     def counts(marked: Column) -> Column:
-        patterns = [f"[^{members}]+" for members in MARKED_CLASSES.values()] + [f"[{''.join(MARKED_CLASSES.values())}]+"]
-        sizes = (F.length(F.regexp_replace(marked, pattern, "")) for pattern in patterns)
-        return let(word_chars, lambda n: F.array(F.length(text) - n, n - F.length(marked), *sizes))
+        classes = MARKED_CLASSES.values()
+        patterns = [*(f"[^{members}]+" for members in classes), f"[{''.join(classes)}]+"]
+        sizes = [F.length(F.regexp_replace(marked, pattern, "")) for pattern in patterns]
+        return let(white_space, lambda n: F.array(n, F.length(text) - n - F.length(marked), *sizes))
 
-    return let(F.regexp_replace(text, PLAIN, ""), counts)
+    return let(F.regexp_replace(rest, PLAIN, ""), counts).cast("array<bigint>")
 
 
-def _word_counts(words: Column, common: Column) -> Column:
+def _word_counts(words: Column, n_words: Column, common: Column) -> Column:
     counts = F.transform(common, lambda word: (F.size(words) - F.size(F.array_remove(words, word))).cast("bigint"))
-    return let(counts, lambda it: F.array_append(it, F.size(words) - total(it)))
+    return let(counts, lambda it: F.array_append(it, n_words - total(it)))
 
 
 def _divergence(counts: Column, reference: Column) -> Column:
