@@ -21,9 +21,10 @@ from shelfwise.plans.workspace import Scratch, materialize
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
 
-# The histogram has white space, small or caseless letters, these three classes, and everything else.
-PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-MARKED_CLASSES = {"capital": r"\p{Lu}\p{Lt}", "digit": r"\p{N}", "punctuation": r""".,;:!?'"()\-–—‘’“”«»¿¡。，、"""}
+# The histogram has white space, plain characters, these two classes, and everything else. Digits are as
+# plain as small letters: figures are normal in prose, and tables of them lack the common words.
+PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]+"
+MARKED_CLASSES = {"capital": r"\p{Lu}\p{Lt}", "punctuation": r""".,;:!?'"()\-–—‘’“”«»¿¡。，、"""}
 N_CLASSES = len(MARKED_CLASSES) + 3
 
 # Most of a text is these. They are cut out first, and the slower Unicode classes see only the rest.
@@ -49,8 +50,8 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     min_chars: int = 200
-    max_class_distance: float = 0.32
-    max_word_distance: float = 0.26
+    max_class_distance: float = 0.16
+    max_word_distance: float = 0.22
     chance_allowance: float = 1.5
     n_common_words: int = 16
     max_common_letters: int = 5

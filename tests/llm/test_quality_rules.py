@@ -77,9 +77,9 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
 
 
 def test_distances_are_those_of_jensen_and_shannon(spark):
-    reference = Reference("en", [0.2, 0.7, 0.05, 0.0, 0.05, 0.0], ["the", "of"], [0.2, 0.1, 0.7])
+    reference = Reference("en", [0.2, 0.7, 0.05, 0.05, 0.0], ["the", "of"], [0.2, 0.1, 0.7])
     judged = quality_rules.judge(documents(spark, [(1, "the Cät, 42 #")]), references=[reference])
-    expected = distance([3, 5, 1, 2, 1, 1], reference.classes), distance([1, 0, 3], reference.shares)
+    expected = distance([3, 7, 1, 1, 1], reference.classes), distance([1, 0, 3], reference.shares)
     assert_rows(judged.select("class_distance", "word_distance"), [expected])
 
 
