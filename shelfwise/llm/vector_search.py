@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import total
+from shelfwise.functions.records import is_finite
 from shelfwise.plans.ordering import top_per_group
 from shelfwise.plans.parallel import pair_blocks
 from shelfwise.plans.workspace import Scratch, materialize_counted, stage
@@ -26,12 +26,11 @@ BLOCK_QUERIES = 8192
 LEAF_VECTORS = 128
 WAVE_GROWTH = 16
 
-NO_SCORE = -(2**63)
-NO_ID = 2**63 - 1
+LARGEST = 2**63 - 1
+NO_SCORE = -LARGEST - 1
 
-# Inner products of vectors whose squared lengths are below these limits fit a long, or exactly a double.
-MAX_SQUARED_LENGTH = 2.0**62
-EXACT_IN_DOUBLES = 2.0**52
+# While the product of two lengths is below these limits, their inner product is exact in that type.
+EXACT_TYPES = ((2.0**52, np.float64), (2.0**62, np.int64), (math.inf, object))
 
 
 def nearest(
@@ -47,9 +46,9 @@ def nearest(
     Both tables hold ``vec_id, embedding``. A component x counts as ``floor(scale * x)``, so scores are
     exact integers, and ties go to the smaller id. With ``skip_own_id`` a query never finds its own id.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the vector is
-    so long that its scores could overflow. Missing trailing components count as 0. Of rows that share an
-    id, the greatest vector counts. Other columns are ignored, and an empty table gives an empty result.
+    Rows take no part if their id or vector is null, or a component is null or not finite. Components and
+    scores beyond the range of a long stop at its ends. Missing trailing components count as 0. Of rows that
+    share an id, the greatest vector counts. Other columns are ignored, and an empty table gives an empty result.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -76,12 +75,9 @@ def nearest(
 
 
 def _quantize(rows: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Spark ranks NaN above all numbers, and a null component makes the sum null.
-    is_usable = total(F.transform(scaled, lambda x: x * x), "double") < MAX_SQUARED_LENGTH
-    usable = rows.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & is_usable)
+    usable = rows.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
     by_id = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.max(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
+    return by_id.agg(F.max(F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))).alias("vector"))
 
 
 def _visit(queries: DataFrame, n_blocks: int, vectors: DataFrame, wave: range, k: int, skip_own_id: bool) -> DataFrame:
@@ -109,6 +105,11 @@ class Ball:
     members: np.ndarray
     children: tuple[Ball, ...]
 
+    @property
+    def reach(self) -> float:
+        """No member is longer than this."""
+        return np.linalg.norm(self.centre) + self.radius
+
     @classmethod
     def around(cls, points: np.ndarray, members: np.ndarray) -> Ball:
         """Members are halved along the line between two that lie far apart."""
@@ -133,13 +134,11 @@ class Search:
         self._lengths = np.linalg.norm(self._queries, axis=1)
         self._floors = asking["floor"].fill_null(NO_SCORE).to_numpy().copy()
         self._scores = np.full((len(asking), k), NO_SCORE)
-        self._ids = np.full((len(asking), k), NO_ID)
+        self._ids = np.full((len(asking), k), LARGEST)
         self._skip_own_id = skip_own_id
         self.n_scored = 0
         if len(asking) and len(offered):
-            self._longest = np.linalg.norm(self._points, axis=1).max()
-            self._exact_type = np.float64 if self._longest * self._lengths.max() < EXACT_IN_DOUBLES else np.int64
-            root, everyone = Ball.around(self._points, np.arange(len(offered))), np.arange(len(asking))
+            root, everyone = Ball.around(self._points.astype(float), np.arange(len(offered))), np.arange(len(asking))
             self._descend(root, everyone, self._bounds(root, everyone))
 
     def results(self) -> pa.Table:
@@ -149,7 +148,8 @@ class Search:
 
     def _bounds(self, ball: Ball, asking: np.ndarray) -> np.ndarray:
         """No member scores higher than this. The small margin covers rounding."""
-        return self._queries[asking] @ ball.centre + self._lengths[asking] * (ball.radius + 1e-9 * self._longest)
+        bounds = self._queries[asking] @ ball.centre + self._lengths[asking] * (ball.radius + 1e-9 * ball.reach)
+        return np.maximum(bounds, NO_SCORE)
 
     def _descend(self, ball: Ball, asking: np.ndarray, bounds: np.ndarray) -> None:
         # A bound that only equals the floor may still win a tie.
@@ -157,7 +157,7 @@ class Search:
         if not len(asking):
             return
         if not ball.children:
-            return self._score(ball.members, asking)
+            return self._score(ball, asking)
         left, right = ball.children
         left_bounds, right_bounds = self._bounds(left, asking), self._bounds(right, asking)
         # Every query visits the child with its higher bound first.
@@ -166,10 +166,11 @@ class Search:
         self._descend(right, asking, right_bounds)
         self._descend(left, asking[~left_first], left_bounds[~left_first])
 
-    def _score(self, members: np.ndarray, asking: np.ndarray) -> None:
-        self.n_scored += len(members) * len(asking)
-        queries, points = self._queries[asking].astype(self._exact_type), self._points[members].astype(self._exact_type)
-        scores, ids = (queries @ points.T).astype(np.int64), self._point_ids[members]
+    def _score(self, leaf: Ball, asking: np.ndarray) -> None:
+        self.n_scored += len(leaf.members) * len(asking)
+        exact = next(kind for limit, kind in EXACT_TYPES if leaf.reach * self._lengths[asking].max() < limit)
+        queries, points = self._queries[asking].astype(exact), self._points[leaf.members].astype(exact)
+        scores, ids = np.clip(queries @ points.T, -LARGEST, LARGEST).astype(np.int64), self._point_ids[leaf.members]
         is_out = scores < self._floors[asking, None]
         if self._skip_own_id:
             is_out |= self._query_ids[asking, None] == ids
@@ -185,6 +186,6 @@ class Search:
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
+    matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

@@ -54,11 +54,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, arch
     Among equal payloads of ``min_revisit_bytes`` or more, that with the least id is the ``response`` and
     the others revisit it. A ``fetched_at`` column, if there is one, dates the records.
 
-    A null html is an empty payload, a null or empty url is ``about:blank``, and a null time is the epoch.
+    A null html is an empty payload, a null or empty url is ``about:blank``, and a missing time is the epoch.
     Payloads are written in full, however long. Repeated rows give repeated records. A row without an id
     is a response that nothing refers to. Other columns are ignored, and an empty table gives no records.
     """
-    time = F.col("fetched_at").cast("timestamp") if "fetched_at" in pages.columns else F.lit(None).cast("timestamp")
+    time = (F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)).try_cast("timestamp")
     in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), time.cast("timestamp_ntz"))
     date = F.coalesce(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(UNKNOWN_TIME))
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

@@ -13,13 +13,17 @@ from shelfwise.llm import vector_search
 from shelfwise.llm.tables import TABLES
 from tests.support import assert_rows, frame, rows_of
 
-UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan]), (-4, [math.inf]), (-5, [1e30]), (None, [1.0])]
+UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan]), (-4, [math.inf]), (None, [1.0])]
 
 
 def brute_force(vectors, query_ids, k):
-    whole = {key: [math.floor(256 * float(np.float32(x))) for x in vector] for key, vector in vectors.items()}
+    def as_long(number):
+        return max(-(2**63) + 1, min(math.floor(number), 2**63 - 1))
+
+    whole = {key: [as_long(256 * float(np.float32(x))) for x in vector] for key, vector in vectors.items()}
     for query in query_ids:
-        scores = sorted((-sum(a * b for a, b in zip(whole[query], whole[key])), key) for key in whole if key != query)
+        products = {key: sum(a * b for a, b in zip(whole[query], whole[key])) for key in whole if key != query}
+        scores = sorted((-as_long(product), key) for key, product in products.items())
         yield from ((query, rank, key, -score) for rank, (score, key) in enumerate(scores[:k], 1))
 
 
@@ -29,6 +33,7 @@ def test_results_are_exact(spark, monkeypatch, n, shard_size, k):
     vectors = dict(enumerate(np.random.default_rng(n).normal(size=(n, 4)).tolist()))
     vectors |= dict.fromkeys(range(1000, 1000 + n // 2), vectors[0])
     vectors |= {2000: [0.0] * 4, 2005: [], 2010: [9.0], 2015: [4e6 + 0.25, 1.01], 2020: [4e6 + 0.75, 1.03, 0, 0, 7.0]}
+    vectors |= {2025: [-1e9, 0.5], 2030: [1e30]}
     rows = [*vectors.items(), *UNUSABLE, (0, vectors[0]), (1, [-99.0])]
     table = frame(spark, rows, TABLES["embeddings"]).withColumns(dict.fromkeys(["vector", "score", "shard"], F.lit(1)))
     found = vector_search.nearest(table.where("vec_id % 5 = 0 OR vec_id < 0"), table, k, shard_size=shard_size)
