@@ -75,7 +75,8 @@ class Reference:
 def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
     """The references of the languages in ``text, lang``, from all documents that have ``min_chars``.
 
-    Documents without a language make a reference only if no language has one.
+    Documents without a language make a reference only if no language has one. Equally frequent words,
+    and languages, rank by their spelling.
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     texts = texts.where(F.length("text") >= max(1, rules.min_chars))

@@ -18,6 +18,7 @@ from shelfwise.llm.tables import TABLES
 from tests.llm.texts import prose
 from tests.support import assert_rows, frame, rows_of
 
+# Made-up pages, some of which deliberately try to break out of their record.
 PAGES = [
     *((n, f"https://example.org/{n}", f"<p>{prose(200, n % 30, 'es')}</p>") for n in range(60, 0, -1)),
     (61, None, None),
