@@ -3,19 +3,21 @@
 The encoding of a word's prefix is the encoding of a shorter prefix plus one *last token*: the only
 token that ends there and that merging would not have fused with the token before it. A task puts the
 distinct words that it has not met yet into a trie and walks it depth first, finding the last token
-of each node from those above it. No text is shuffled.
+of each node from those above it. No text is shuffled, and no word is sent to the library's model.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Collection, Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +37,9 @@ REMEMBERED_PAIRS = 500_000
 FINAL = 0x1000
 START = -1
 
+# Up to here, all text is in composed form, and all Unicode versions agree on letters and their case.
+LAST_LATIN = "\u024f"
+
 
 def default_tokenizer() -> str:
     """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -127,20 +132,56 @@ def _compile(config: dict) -> dict:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     to_byte = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
     front = {**config, "model": {**model, "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+
+    def as_bytes(token: str) -> bytes:
+        return token.replace(suffix, " ").translate(to_byte).encode("latin-1")
+
     return {
         "symbols": [symbols(token) for token in tokens],
         "parts": parts,
         "ids": [vocabulary[token] for token in tokens],
         "specials": specials,
         "spellings": spellings,
-        "bytes": [
-            f"{token} ".encode() if token in specials else token.replace(suffix, " ").translate(to_byte).encode("latin-1")
-            for token in spellings
-        ],
+        "bytes": [f"{token} ".encode() if token in specials else as_bytes(token) for token in spellings],
         "front": json.dumps(front),
+        "pattern": _lowercase_pattern(config),
+        "from_byte": {byte: code for code, byte in to_byte.items()},
     }
 
 
+def _lowercase_pattern(config: dict) -> str | None:
+    """The pattern of a word, if the tokenizer does nothing else to Latin text than lower-case it and match that."""
+    match config["normalizer"], config["pre_tokenizer"]:
+        case (
+            {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+            {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        ):
+            return pattern
+    return None
+
+
+def _trie(words: Collection[str]) -> Iterator[tuple[int, str, str]]:
+    """The trie of some words, as its branches in depth-first order.
+
+    Words are inserted in sorted order. Each adds one branch: the depth at which it leaves the path of
+    the word before, the symbols of its new nodes, and the word that ends there.
+    """
+    path = ""
+    for symbols, word in sorted((word[:-1] + chr(ord(word[-1]) + FINAL), word) for word in words):
+        depth = 0
+        for old, new in zip(path, symbols):
+            if old != new:
+                break
+            depth += 1
+        yield depth, symbols[depth:], word
+        path = symbols
+
+
 class _Encoder:
     """One task's encoder. The ids of a word are kept packed, as little-endian 32-bit numbers."""
 
@@ -149,13 +190,18 @@ class _Encoder:
         front = Tokenizer.from_str(tables["front"])
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
+        self._find_words = tables["pattern"] and regex.compile(tables["pattern"]).findall
+        self._from_byte = tables["from_byte"]
         self._specials = {text: id_.to_bytes(4, "little") for text, id_ in tables["specials"].items()}
+        longest_first = sorted(self._specials, key=len, reverse=True)
+        self._cut_at_specials = re.compile("({})".format("|".join(map(re.escape, longest_first)) or "(?!)")).split
         self._packed = [id_.to_bytes(4, "little") for id_ in tables["ids"]]
         self._lengths = [len(symbols) for symbols in tables["symbols"]]
         self._parts = tables["parts"]
         self._merges = {pair: number for number, pair in enumerate(self._parts) if pair}
         self._known: dict[str, bytes] = {}
-        self._apart: dict[int, bool] = {}
+        self._n_pairs = 0
+        self._may_follow: list[dict[int, bool]] = [{START: True} for _ in self._parts]
 
         # A token that merging never ends with cannot be a last token.
         usable: dict[str, int] = {}
@@ -175,74 +221,73 @@ class _Encoder:
         distinct = runs.distinct.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        for unseen in batched(sorted(run for run in distinct if run not in self._known), WORDS_PER_TRIE):
-            pieces = [self._pieces(run) for run in unseen]
-            words = self._encode_words({piece for some in pieces for piece in some if isinstance(piece, str)})
-            self._known.update(zip(unseen, (b"".join([words.get(piece, piece) for piece in some]) for some in pieces)))
-        packed = [self._known[run] for run in distinct]
+        packed = list(map(self._known.get, distinct))
+        unseen = [place for place, ids in enumerate(packed) if ids is None]
+        unseen.sort(key=lambda place: distinct[place].lower())
+        for places in batched(unseen, WORDS_PER_TRIE):
+            pieces = [self._pieces(distinct[place]) for place in places]
+            words = dict.fromkeys(piece for some in pieces for piece in some if isinstance(piece, str))
+            encoded = self._encode_words(words)
+            for place, some in zip(places, pieces):
+                packed[place] = self._known[distinct[place]] = b"".join(map(encoded.get, some, some))
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         places = spread(offsets_of(sizes)[runs.codes], sizes[runs.codes])
-        return as_lists(np.frombuffer(b"".join(packed), "<i4")[places], run_sums(sizes[runs.codes], runs.counts, np.int64))
+        ids = np.frombuffer(b"".join(packed), "<i4")[places]
+        return as_lists(ids, run_sums(sizes[runs.codes], runs.counts, np.int64))
 
     def _pieces(self, run: str) -> list[str | bytes]:
         """The words of a run in the model's symbols, and between them the packed ids of its special tokens."""
-        found = [(run.find(text), -len(text), text) for text in self._specials if text in run]
-        if not found:
-            return [word for word, _ in self._split(self._normalize(run))]
-        special = min(found)[2]
         pieces = []
-        for part in run.split(special):
-            pieces += [*self._pieces(part), self._specials[special]]
-        return pieces[:-1]
-
-    def _encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Walk the words' trie depth first, keeping the last token of each prefix on the current path."""
-        trie: dict = {}
-        depth = 0
-        for word in words:
-            node = trie
-            for symbol in word[:-1]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[chr(ord(word[-1]) + FINAL)] = word
-            depth = max(depth, len(word))
-
-        if len(self._apart) > REMEMBERED_PAIRS:
-            self._apart.clear()
-        apart, lengths, packed, n_tokens = self._apart, self._lengths, self._packed, len(self._lengths)
-        encoded = {}
-        last = [START] * (depth + 1)
-        pending = [(1, self._state(""), *edge) for edge in trie.items()]
-        while pending:
-            depth, state, symbol, below = pending.pop()
-            state = state[1].get(symbol) or self._follow(state, symbol)
-            for token, length in state[2]:
-                before = last[depth - length]
-                if before == START:
-                    break
-                fits = apart.get(pair := before * n_tokens + token)
-                if fits is None:
-                    fits = apart[pair] = self._stay_apart(before, token, n_tokens)
-                if fits:
-                    break
-            else:
-                raise ValueError(f"the vocabulary lacks the symbol {chr(ord(symbol) % FINAL)!r}")
-            last[depth] = token
-            if isinstance(below, str):
-                ids = []
-                while depth:
-                    ids.append(packed[last[depth]])
-                    depth -= lengths[last[depth]]
-                encoded[below] = b"".join(reversed(ids))
+        for part in self._cut_at_specials(run):
+            if part in self._specials:
+                pieces.append(self._specials[part])
+            elif not self._find_words or not part.isprintable() or not (part.isascii() or max(part) <= LAST_LATIN):
+                pieces += [word for word, _ in self._split(self._normalize(part))]
+            elif part.isascii():
+                pieces += self._find_words(part.lower())
             else:
-                for symbol, child in below.items():
-                    pending.append((depth + 1, state, symbol, child))
+                in_bytes = (word.encode().decode("latin-1") for word in self._find_words(part.lower()))
+                pieces += [word.translate(self._from_byte) for word in in_bytes]
+        return pieces
+
+    def _encode_words(self, words: Collection[str]) -> dict[str, bytes]:
+        """Walk the words' trie depth first, keeping the state and the last token of each prefix on the path."""
+        if self._n_pairs > REMEMBERED_PAIRS:
+            self._n_pairs = 0
+            for verdicts in self._may_follow:
+                verdicts.clear()
+                verdicts[START] = True
+        encoded, lengths, packed = {}, self._lengths, self._packed
+        states, last = [self._state("")], [START]
+        for depth, branch, word in _trie(words):
+            del states[depth + 1 :], last[depth + 1 :]
+            state = states[depth]
+            for symbol in branch:
+                state = state[1].get(symbol) or self._follow(state, symbol)
+                for token, length, may_follow in state[2]:
+                    fits = may_follow.get(last[-length])
+                    if fits is None:
+                        fits = may_follow[last[-length]] = self._stay_apart(last[-length], token, len(lengths))
+                        self._n_pairs += 1
+                    if fits:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary lacks the symbol {chr(ord(symbol) % FINAL)!r}")
+                states.append(state)
+                last.append(token)
+            ids, end = [], len(word)
+            while end:
+                ids.append(packed[last[end]])
+                end -= lengths[last[end]]
+            encoded[word] = b"".join(ids[::-1])
         return encoded
 
     def _state(self, tail: str) -> tuple[str, dict, list]:
         """A prefix's longest ``tail`` that can begin a token, the states after it, and the tokens that end it."""
         if tail not in self._states:
-            endings = (tail[start:] for start in range(len(tail)))
-            self._states[tail] = (tail, {}, [(self._usable[end], len(end)) for end in endings if end in self._usable])
+            tokens = [self._usable[tail[start:]] for start in range(len(tail)) if tail[start:] in self._usable]
+            endings = [(token, self._lengths[token], self._may_follow[token]) for token in tokens]
+            self._states[tail] = (tail, {}, endings)
         return self._states[tail]
 
     def _follow(self, state: tuple[str, dict, list], symbol: str) -> tuple[str, dict, list]:

@@ -70,6 +70,12 @@ def test_glued_vocabulary_words_with_a_short_memory(encoder, library, monkeypatc
         assert encoder.encode(pa.array([text]))[0].as_py() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_around_the_end_of_the_latin_shortcut(encoder, library):
+    texts = [f"{chr(code)} a{chr(code)}'s {chr(code)}1{chr(code)}." for code in range(0x400)]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text() | st.text("ab'sl. \n1"))
 def test_any_text(encoder, library, text):
