@@ -33,6 +33,9 @@ BULK = "[ abcdefghijklmnopqrstuvwxyz]+"
 # Shares are rounded to so many steps, which keeps the state of an exact median small.
 SHARE_STEPS = 2000
 
+# Words are counted in so many panels of documents. Up to three may be spoiled without moving the median far.
+N_PANELS = 7
+
 REFERENCES = "array<struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -75,6 +78,7 @@ class Reference:
 def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
     """The references of the languages in ``text, lang``, from all documents that have ``min_chars``.
 
+    All shares are medians, so neither a huge group of copies nor one huge text sets the standard.
     Documents without a language make a reference only if no language has one. Equally frequent words,
     and languages, rank by their spelling.
     """
@@ -94,27 +98,48 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]
 
     names = [row.lang for row in largest]
     texts = texts.where(F.col("lang").isNull() if names == [None] else F.col("lang").isin(names))
-    words = texts.select("lang", F.explode(matches_of(text, WORD)).alias("word"))
-    # All words that cannot be common are counted together, as null. Spellings are looked at only once.
-    short = F.when(F.length("word") <= rules.max_common_letters, F.col("word")).alias("word")
-    spelled = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word")).alias("word")
-    frequencies = words.groupBy("lang", short).count().groupBy("lang", spelled).agg(F.sum("count").alias("count"))
     with Scratch():
-        frequencies = materialize(frequencies)
-        sizes = dict(frequencies.groupBy("lang").sum("count").collect())
-        eligible = frequencies.dropna(subset="word")
-        common = top_per_group(eligible, ["lang"], [F.desc("count"), "word"], rules.n_common_words)
+        common = top_per_group(_word_shares(texts, rules), ["lang"], [F.desc("share"), "word"], rules.n_common_words)
         common = sorted(common.collect(), key=lambda row: row.pos)
 
     references = []
     for lang, _, medians in largest:
-        shares = {row.word: row["count"] / sizes[lang] for row in common if row.lang == lang}
+        words = {row.word: row.share for row in common if row.lang == lang}
         classes = [(median + 1) / (sum(medians) + N_CLASSES) for median in medians]
-        other_words = max(0.0, 1 - sum(shares.values()))
-        references.append(Reference(lang, classes, list(shares), [*shares.values(), other_words]))
+        shares = [*words.values(), max(0.0, 1 - sum(words.values()))]
+        references.append(Reference(lang, classes, list(words), [share / sum(shares) for share in shares]))
     return references
 
 
+def _word_shares(texts: DataFrame, rules: Rules) -> DataFrame:
+    """``lang, word, share`` for the words that could be common: the median of their shares in the panels.
+
+    A document's panel comes from the least hash of its word pairs, so its copies and most of its near copies
+    share one panel, while unrelated documents spread evenly.
+    """
+    words = F.col("words")
+    pair_hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+    split = texts.select("lang", matches_of(F.col("text"), WORD).alias("words"))
+    split = split.withColumn("panel", F.pmod(F.array_min(pair_hashes), N_PANELS))
+    occurrences = split.select("lang", "panel", F.explode_outer(words).alias("word"))
+    # All words that are too long to be common are counted together, as null.
+    short = F.when(F.length("word") <= rules.max_common_letters, F.col("word")).alias("word")
+    frequencies = materialize(occurrences.groupBy("lang", "panel", short).count())
+
+    by_panel = F.array(*(F.expr(f"sum(if(panel = {panel}, count, 0))") for panel in range(N_PANELS)))
+    spelled = frequencies.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+    counts = spelled.groupBy("lang", "word").agg(by_panel.alias("counts"))
+    # One row for each of at most ``max_languages``.
+    sizes = F.broadcast(frequencies.groupBy(F.col("lang").alias("sized_lang")).agg(by_panel.alias("sizes")))
+
+    def middle(ordered: Column) -> Column:
+        return (ordered[F.shiftright(F.size(ordered) - 1, 1)] + ordered[F.shiftright(F.size(ordered), 1)]) / 2
+
+    shares = F.sort_array(F.array_compact(F.zip_with("counts", "sizes", F.try_divide)))
+    sized = counts.join(sizes, F.col("lang").eqNullSafe(F.col("sized_lang")))
+    return sized.select("lang", "word", let(shares, middle).alias("share")).where("share > 0")
+
+
 def judge(docs: DataFrame, rules: Rules = Rules(), references: list[Reference] | None = None) -> DataFrame:
     """For each row of ``doc_id, text, lang``: its id, its measures and whether it is ``kept``.
 

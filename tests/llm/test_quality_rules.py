@@ -76,6 +76,22 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     assert_rows(kept.select("doc_id", "verdict"), [(n, "extra") for n in range(len(good))])
 
 
+@pytest.mark.parametrize(
+    "flood",
+    [["buy it now " * 300] * 30, [f"{'buy it now ' * 300}offer{n}" for n in range(30)], ["the spam " * 50_000]],
+    ids=["copies", "near_copies", "one_huge_text"],
+)
+def test_a_flood_of_junk_does_not_become_the_reference(spark, flood):
+    clean = [prose(200, n) for n in range(60)]
+    kept = quality_rules.passing(documents(spark, enumerate(clean + flood)))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(len(clean))])
+
+
+def test_documents_without_a_language_make_a_reference_of_their_own(spark):
+    [reference] = quality_rules.learn_references(documents(spark, [(n, prose(200, n), None) for n in range(30)]))
+    assert reference.lang is None and set(reference.words[:10]) == set(COMMON_WORDS["en"])
+
+
 def test_distances_are_those_of_jensen_and_shannon(spark):
     reference = Reference("en", [0.2, 0.7, 0.05, 0.05, 0.0], ["the", "of"], [0.2, 0.1, 0.7])
     judged = quality_rules.judge(documents(spark, [(1, "the Cät, 42 #")]), references=[reference])
