@@ -179,8 +179,7 @@ def _date(layout: str) -> Callable[[Column, Permute], Column]:
 
 def _phone(value: Column, permute: Permute) -> Column:
     """A country code that is set apart stays, so a number is linked with and without it."""
-    n_digits = F.regexp_count(value, F.lit("[0-9]"))
-    return F.when(n_digits.between(8, 15), _between(r"\+[0-9]{1,3}[ .-]|\+[0-9]|", DIGITS)(value, permute))
+    return _between(r"\+[0-9]{1,3}[ .-]|\+[0-9]|", DIGITS)(value, permute)
 
 
 def _formats(day_first: bool) -> list[Format]:
@@ -189,7 +188,8 @@ def _formats(day_first: bool) -> list[Format]:
     mailbox = rf"(?<![{LETTERS}._%+-])[0-9{LETTERS}._%+-]++"
     labelled_secret = rf"{SECRET_LABEL}(?=[A-Za-z_/+-]*+[0-9])[0-9A-Za-z_/+-]{{8,}}+"
     north_american = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
-    international = r"\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -](?:[0-9]{1,8}|\([0-9]{1,4}\))){1,5}"
+    # Counting its 8 to 15 digits here keeps a number from swallowing the value after it, and failing with it.
+    international = r"\+[0-9](?:(?:[ -]?\(|\)?[ -]?)[0-9]){7,14}"
     grouped_card = r"[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"
     return [
         Format(
