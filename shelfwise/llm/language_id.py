@@ -107,11 +107,14 @@ class LanguageModel:
         }
 
 
-def fit(docs: DataFrame, runs_per_language: int = 1000, max_languages: int = 256, seed: int = 0) -> LanguageModel:
+def fit(
+    docs: DataFrame, runs_per_language: int = 1000, runs_per_document: int = 20, max_languages: int = 256, seed: int = 0
+) -> LanguageModel:
     """Learn from the rows of ``text, lang`` in which neither is null.
 
     The sample is bounded: for each of the ``max_languages`` most frequent languages, ``runs_per_language``
-    distinct runs of 32 words, drawn by a seeded hash from anywhere in about as many documents.
+    distinct runs of 32 words, drawn by a seeded hash from anywhere in about as many documents. These take
+    turns and give at most ``runs_per_document``, so one huge text with a wrong label cannot fill the sample.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
@@ -119,13 +122,17 @@ def fit(docs: DataFrame, runs_per_language: int = 1000, max_languages: int = 256
     n_texts = F.try_element_at(constant(sizes, "map<string, bigint>"), "lang")
     drawn = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "text"), n_texts) < runs_per_language)
 
-    def cut(words: Column) -> Column:
+    def drawn_runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(RUN_WORDS))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, RUN_WORDS)))
-
-    runs = drawn.select("lang", F.explode(let(matches_of(F.col("text"), WORD), cut)).alias("text"))
-    runs = runs.where(F.col("text").rlike(r"\p{L}")).distinct()
-    sample = top_per_group(runs, ["lang"], [F.xxhash64(F.lit(seed), "text"), "text"], runs_per_language).toArrow()
+        runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, RUN_WORDS)))
+        runs = F.filter(runs, lambda run: run.rlike(r"\p{L}"))
+        lots = F.transform(runs, lambda run: F.struct(F.xxhash64(F.lit(seed), run).alias("lot"), run.alias("run")))
+        return F.sort_array(lots)["run"]
+
+    runs = drawn.select("lang", F.posexplode(let(matches_of(F.col("text"), WORD), drawn_runs)).alias("turn", "text"))
+    runs = runs.where(F.col("turn") < runs_per_document).groupBy("lang", "text").agg(F.min("turn").alias("turn"))
+    order = ["turn", F.xxhash64(F.lit(seed), "text"), "text"]
+    sample = top_per_group(runs, ["lang"], order, runs_per_language).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("pos", "ascending")])
     return _train(sample["text"].combine_chunks(), sample["lang"].to_pylist(), seed)
 

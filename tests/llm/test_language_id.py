@@ -48,6 +48,14 @@ def test_code_switching_is_found_anywhere_in_a_long_text(spark, model):
     assert [tuple(span.values()) for span in spans] == [(0, 20_000, "en"), (20_000, 30, "es"), (20_030, 10_000, "de")]
 
 
+def test_one_huge_text_with_a_wrong_label_does_not_mislead(spark):
+    rows = [(n, prose(120, n, lang), lang) for lang in COMMON_WORDS for n in range(40)]
+    model = language_id.fit(documents(spark, [*rows, (99, prose(60_000, 99, "es"), "de")]))
+    truth = [(prose(20, 500 + n, lang), lang) for lang in COMMON_WORDS for n in range(10)]
+    found = rows_of(model.identify(documents(spark, [(n, text) for n, (text, _) in enumerate(truth)])))
+    assert all(lang == truth[n][1] for n, lang, _, _ in found)
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 😀 ́"), *[(None, "der die und")] * 2]
     found = model.identify(documents(spark, rows, "score", "lang_pred", "spans"))
