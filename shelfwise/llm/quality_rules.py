@@ -115,16 +115,18 @@ def _word_shares(texts: DataFrame, rules: Rules) -> DataFrame:
     """``lang, word, share`` for the words that could be common: the median of their shares in the panels.
 
     A document's panel comes from the least hash of its word pairs, so its copies and most of its near copies
-    share one panel, while unrelated documents spread evenly.
+    share one panel, while unrelated documents spread evenly. Its words weigh the percentage of those pairs that
+    are distinct, so repetitive spam counts for next to nothing in any panel.
     """
     words = F.col("words")
-    pair_hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
     split = texts.select("lang", matches_of(F.col("text"), WORD).alias("words"))
-    split = split.withColumn("panel", F.pmod(F.array_min(pair_hashes), N_PANELS))
-    occurrences = split.select("lang", "panel", F.explode_outer(words).alias("word"))
+    split = split.withColumn("pairs", F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))
+    variety = F.ceil(100 * F.try_divide(F.size(F.array_distinct("pairs")), F.size("pairs")))
+    split = split.withColumns({"panel": F.pmod(F.array_min("pairs"), N_PANELS), "weight": variety})
+    occurrences = split.select("lang", "panel", "weight", F.explode_outer(words).alias("word"))
     # All words that are too long to be common are counted together, as null.
     short = F.when(F.length("word") <= rules.max_common_letters, F.col("word")).alias("word")
-    frequencies = materialize(occurrences.groupBy("lang", "panel", short).count())
+    frequencies = materialize(occurrences.groupBy("lang", "panel", short).agg(F.sum("weight").alias("count")))
 
     by_panel = F.array(*(F.expr(f"sum(if(panel = {panel}, count, 0))") for panel in range(N_PANELS)))
     spelled = frequencies.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
