@@ -236,14 +236,11 @@ def _from(values: Column, start: int) -> Column:
 def _sorted_windows(words: Column) -> Column:
     """A number for each word, with a hash of the window that starts there in its upper half and the start below."""
 
-    def extended(hashes: Column) -> Column:
-        windows = hashes
-        for step in range(1, WINDOW_WORDS):
-            windows = F.zip_with(windows, _from(hashes, step), lambda old, new: F.shiftleft(old, 1).bitwiseXOR(new))
-        return windows
-
-    hashes = let(F.transform(words, lambda word: F.shiftleft(F.xxhash64(word), 32)), extended)
-    return F.sort_array(F.transform(hashes, lambda window, start: F.coalesce(window, F.lit(0)).bitwiseOR(start)))
+    def numbered(word: Column, start: Column) -> Column:
+        following = (F.get(words, start + step) for step in range(1, WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(word, *following), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, numbered))
 
 
 def _repeat_words(words: Column, sorted_windows: Column) -> Column:
