@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Iterator
@@ -29,6 +30,18 @@ ROUNDING = 1e-14
 # Angles are taken from cosines, which near 0 tell them no more exactly than this.
 ANGLE_MARGIN = 1e-6
 
+# A worker's imported libraries hold more Python objects than this, and a task far fewer.
+LIBRARY_OBJECTS = 50_000
+
+
+def settle_worker() -> None:
+    """Exempt the imported libraries from the garbage collection that Spark runs after every task.
+
+    Walking them takes longer than solving a small block, and delays the next step of a loop.
+    """
+    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+        gc.freeze()
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
@@ -63,6 +76,7 @@ class Ridge:
 
     def solve_block(self, rows: pa.Table, partners: pa.Table) -> pa.Table:
         """``features`` for the rows that hold a whole id, and ``sums`` for those that hold a piece."""
+        settle_worker()
         fixed = to_matrix(partners["features"])
         rank = fixed.shape[1]
         slots = pc.index_in(pc.list_flatten(rows["partners"]), partners["id"].combine_chunks()).to_numpy()

@@ -17,7 +17,7 @@ from shelfwise.functions import kernels
 from shelfwise.operators.ratings import PAIR
 from shelfwise.plans.lookup import Lookup
 from shelfwise.plans.ordering import top_per_group
-from shelfwise.plans.parallel import pair_blocks, task_count
+from shelfwise.plans.parallel import in_blocks, pair_blocks, task_count
 from shelfwise.plans.skew import harmless_rows
 from shelfwise.plans.workspace import materialize
 
@@ -48,7 +48,7 @@ class Side:
         # Every step starts a task for each block, which is not worth it for much less than a piece.
         worthwhile = math.ceil(2 * sizes.total_load / min(piece_size, PAIRS_PER_BLOCK))
         self._n_blocks = min(task_count(spark, sizes.total_load, PAIRS_PER_BLOCK), max(1, worthwhile))
-        self._pieces = materialize(
+        self._lay_out(
             sizes.join(pairs, "n_pairs", "n_ratings")
             .withColumn("piece", F.pmod(F.xxhash64("partner"), F.ceil(F.col("n_pairs") / piece_size)))
             .groupBy("id", "piece", "n_pairs", "n_ratings")
@@ -80,7 +80,7 @@ class Side:
         if self._cut_ids is not None:
             pieces = pieces.unionByName(self._pieces.where("NOT is_whole"))
             self._cut_ids = materialize(other.address(self._cut_ids.drop("feeds")))
-        self._pieces = materialize(pieces)
+        self._lay_out(pieces)
 
     def solve(self, partners: DataFrame, penalty: float, confidence: float | None = None) -> DataFrame:
         """``id, n_ratings, feeds, features`` of this side, from the addressed partner vectors."""
@@ -124,10 +124,15 @@ class Side:
         )
         return top_per_group(shares, ["id", "target"], [F.desc("share"), "partner"], n_reasons)
 
+    def _lay_out(self, pieces: DataFrame) -> None:
+        self._pieces = materialize(pieces)
+        # Renaming keeps these columns apart from those of vectors that derive from the same pairs.
+        self._blocks = in_blocks(self._pieces.toDF(*self._pieces.columns), "block", self._n_blocks)
+
     def _solve_pieces(self, partners: DataFrame, ridge: kernels.Ridge) -> DataFrame:
         id_type = self._pieces.schema["id"].dataType.simpleString()
         delivered = partners.selectExpr("explode(feeds) AS block", "id", "features")
-        return pair_blocks(self._pieces, delivered, "block", self._n_blocks).applyInArrow(
+        return self._blocks.cogroup(in_blocks(delivered, "block", self._n_blocks)).applyInArrow(
             lambda rows, vectors: ridge.solve_block(rows, vectors),
             f"id {id_type}, n_ratings bigint, feeds array<int>, features array<float>, sums array<double>",
         )

@@ -50,14 +50,16 @@ def side_by_side(spark: SparkSession, run: Callable[[T], R], inputs: Iterable[T]
         return [future.result() for future in futures]
 
 
-def pair_blocks(left: DataFrame, right: DataFrame, block: str, n_blocks: int) -> PandasCogroupedOps:
-    """Bring together the rows of both tables that share a block number, dealing blocks evenly to tasks."""
-    spark = left.sparkSession
+def in_blocks(rows: DataFrame, block: str, n_blocks: int) -> GroupedData:
+    """The rows grouped by their block number, with the blocks dealt evenly to tasks."""
+    spark = rows.sparkSession
     width = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    tasks = max(1, min(n_blocks, width))
+    # Spark distrusts a single partition of unknown size, and would shuffle it a second time.
+    return rows.repartitionById(max(2, min(n_blocks, width)), block).groupBy(block)
 
-    def grouped(rows: DataFrame) -> GroupedData:
-        # Renaming gives the columns new identities, in case both sides derive from one table.
-        return rows.toDF(*rows.columns).repartitionById(tasks, block).groupBy(block)
 
-    return grouped(left).cogroup(grouped(right))
+def pair_blocks(left: DataFrame, right: DataFrame, block: str, n_blocks: int) -> PandasCogroupedOps:
+    """Bring together the rows of both tables that share a block number."""
+    # Renaming gives the columns new identities, in case both sides derive from one table.
+    one, other = (in_blocks(rows.toDF(*rows.columns), block, n_blocks) for rows in (left, right))
+    return one.cogroup(other)
