@@ -90,6 +90,19 @@ def stopping_at(table: str, version: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stage_metrics(spark: SparkSession) -> Iterator[list]:
+    """Yields a list that afterwards holds Spark's records of the stages that ran inside the block."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().numTotalJobs(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    numbers = {number for job in jobs for number in job.stageIds}
+    kept = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages += map(context.statusStore().lastStageAttempt, kept)
+
+
 def scratch_folders(spark: SparkSession) -> set[str]:
     return set(Folder(spark, shared_folder(spark)).names())
 

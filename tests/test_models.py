@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import als, tuning
-from shelfwise.operators.factor_model import AlsParams, ModelStore
+from shelfwise.operators.factor_model import AlsParams, FactorModel, ModelStore
 from shelfwise.plans.skew import HOT_KEY_SETTING
 from tests.linear_algebra import (
     assert_best_lists,
@@ -20,7 +21,7 @@ from tests.linear_algebra import (
     planted_ratings,
     vectors_of,
 )
-from tests.support import assert_rows, frame, rows_of, settings, stopping_at
+from tests.support import assert_rows, frame, rows_of, settings, stage_metrics, stopping_at
 
 TRAIN, TEST = planted_ratings()
 PARAMS = AlsParams(rank=4, iterations=8, penalty=0.02)
@@ -201,3 +202,32 @@ def test_a_stopped_training_run_continues_where_it_was(spark, tmp_path, train, h
     assert_rows(curve[-1:], [(5, len(finite(TRAIN)), train_mse + params.penalty * size, train_mse, test_mse)], 1e-5)
     with pytest.raises(ValueError, match="other parameters"):
         tuning.training_curve(train, held_out, store, dataclasses.replace(params, penalty=1.0))
+
+
+def test_training_moves_less_than_a_vector_per_user_for_popular_items(spark, monkeypatch):
+    n_users, rank = 20_000, 8
+    ratings = spark.range(10 * n_users).selectExpr(
+        "id div 10 AS user_id", "pmod(xxhash64(id), 40) AS item_id", "double(pmod(xxhash64(1, id), 5)) AS rating"
+    )
+    trainer, moved = als.Trainer(ratings), []
+    for iterations in (1, 7):
+        with stage_metrics(spark) as stages:
+            trainer.fit(AlsParams(rank, iterations, penalty=0.1))
+        moved.append(sum(stage.shuffleWriteBytes() for stage in stages))
+    assert (moved[1] - moved[0]) / 6 < 4 * rank * n_users
+
+
+@pytest.mark.parametrize("huge", [1.0, 1e7])
+def test_item_vectors_minimise_the_cost_from_listed_and_summed_ratings(spark, huge):
+    with settings(spark, {HOT_KEY_SETTING: "1000"}):
+        trainer = als.Trainer(frame(spark, WITH_BULK_ACCOUNT, "ratings_train"))
+        start = trainer.untrained(PARAMS)
+        scaled = F.expr(f"transform(features, x -> float(if(id = 0, x * {huge}D, x)))")
+        start = FactorModel.of(start.users.table.withColumn("features", scaled), start.items.table, start.params)
+        fitted = vectors_of(trainer.resume(start, 1).items.table)
+    partners, expected = vectors_of(start.users.table), {}
+    for item in {row[1] for row in finite(WITH_BULK_ACCOUNT)}:
+        own = [row for row in finite(WITH_BULK_ACCOUNT) if row[1] == item]
+        x = np.vstack([[partners[row[0]] for row in own], np.sqrt(PARAMS.penalty * len(own)) * np.eye(PARAMS.rank)])
+        expected[item] = np.linalg.lstsq(x, [row[2] for row in own] + [0] * PARAMS.rank)[0]
+    assert_same_vectors(fitted, expected)
