@@ -12,7 +12,7 @@ from shelfwise.queries.preparation import user_item_sets
 from shelfwise.sources import writers
 from shelfwise.sources.versioned import Versions
 from tests.linear_algebra import finite, planted_ratings
-from tests.support import assert_rows, frame, plan_of, rows_of, settings, stopping_at, write_lines
+from tests.support import assert_rows, frame, plan_of, rows_of, settings, stage_metrics, stopping_at, write_lines
 
 TRAIN, TEST = planted_ratings()
 PARAMS = AlsParams(rank=3, iterations=3, penalty=0.05)
@@ -104,3 +104,14 @@ def test_end_to_end(spark, tmp_path, monkeypatch):
     assert abs(n_test - 60) <= 2 * 600**0.5
     assert report == [(k, 600, n_test, n_users, n_users, 1.0) for k in range(1, 6)]
     assert spark.read.parquet(str(tmp_path / "invalid")).count() == 1
+
+
+def test_long_lists_are_judged_without_shuffling_every_entry(spark):
+    """User 0 has seen all but the last of 500 entries, and converts on that one."""
+    recs = spark.range(100 * 500).selectExpr("id div 500 AS user_id", "int(id % 500 + 1) AS list_pos")
+    recs = recs.selectExpr("*", "bigint(list_pos) AS item_id")
+    train = frame(spark, [(0, item, 5.0) for item in range(1, 500)] + [(1, 1, None)], "ratings_train")
+    test = frame(spark, [(0, 500, 5.0), (1, 3, 5.0), *[(user, 3, 5.0) for user in range(2, 100)]], "ratings_test")
+    with stage_metrics(spark) as stages:
+        assert_rows(evaluation.conversion_rates(recs, train, test, 2, 500), [(1, 1, 100, 0.01), (2, 2, 100, 0.02)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100 * 500 / 5
