@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.vectors import random_vector
 from shelfwise.operators import als, tuning
 from shelfwise.operators.factor_model import AlsParams, FactorModel, ModelStore
 from shelfwise.plans.skew import HOT_KEY_SETTING
@@ -231,3 +232,18 @@ def test_item_vectors_minimise_the_cost_from_listed_and_summed_ratings(spark, hu
         x = np.vstack([[partners[row[0]] for row in own], np.sqrt(PARAMS.penalty * len(own)) * np.eye(PARAMS.rank)])
         expected[item] = np.linalg.lstsq(x, [row[2] for row in own] + [0] * PARAMS.rank)[0]
     assert_same_vectors(fitted, expected)
+
+
+@pytest.mark.parametrize("budget", ["-1", "20k"])
+def test_predicting_shuffles_no_vector_with_each_row(spark, budget):
+    rank, n_rows = 50, 40_000
+    users, items = (
+        spark.range(n).select("id", F.lit(1).alias("n_ratings"), random_vector("id", rank, n).alias("features"))
+        for n in (200, 40)
+    )
+    pairs = spark.range(n_rows).selectExpr("nullif(id % 202, 201) AS user_id", "pmod(xxhash64(id), 41) AS item_id")
+    fitted = FactorModel.of(users, items, AlsParams(rank))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": budget}), stage_metrics(spark) as stages:
+        found = rows_of(fitted.predict(pairs))
+    assert Counter(found) == Counter(rows_of(fitted.predict(pairs)))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * n_rows
