@@ -19,7 +19,7 @@ from shelfwise.queries import inputs
 from shelfwise.queries import reviews as queries
 from shelfwise.sources.readers import read_table
 from tests.linear_algebra import assert_best_lists
-from tests.support import dataset, frame, rows_of, sql_rows
+from tests.support import dataset, frame, rows_of, settings, sql_rows, stage_metrics
 
 NO_STOPWORDS = TermSet.of([])
 UNIT_WEIGHTS = "WITH {} SELECT doc_id, term, unit_weight FROM weights"
@@ -169,3 +169,13 @@ def test_hybrid_lists_beat_popularity_on_held_out_picks(spark):
     personal = evaluation.conversion_rates(lists.withColumnRenamed("pos", "list_pos"), train, held_out, max_k=10)
     popular = popularity.popularity_conversion(train, held_out, n_candidates=500, max_k=10)
     assert max(rows_of(personal))[1] > max(rows_of(popular))[1]
+
+
+def test_similar_documents_shuffle_no_products_of_single_terms(spark):
+    dice = random.Random(2)
+    texts = [" ".join(f"t{i % 4}w{word}" for word in dice.sample(range(100), 60)) for i in range(200)]
+    weights, entries = weigh(spark, texts)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stage_metrics(spark) as stages:
+        found = rows_of(similar_documents(weights, recall=0.9))
+    assert_good_partners(found, entries, 0.9)
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 2 * len(entries)
