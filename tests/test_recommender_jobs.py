@@ -115,3 +115,21 @@ def test_long_lists_are_judged_without_shuffling_every_entry(spark):
     with stage_metrics(spark) as stages:
         assert_rows(evaluation.conversion_rates(recs, train, test, 2, 500), [(1, 1, 100, 0.01), (2, 2, 100, 0.02)])
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100 * 500 / 5
+
+
+def test_a_release_gathers_only_the_entries_that_decide(spark, tmp_path, monkeypatch):
+    """User 0 has rated all items but one, which is a hit wherever it ranks."""
+    ratings = [(0, item, 3.0) for item in range(99)] + [(user, user + 60, 1.0) for user in range(1, 40)]
+    train, test = split_file(tmp_path / "train.csv", ratings), split_file(tmp_path / "test.csv", [(0, 99, 5.0)])
+    writers.write_table(frame(spark, [(0, 1, 5, 0.0)], "saved_recs"), str(tmp_path / "recs"))
+    sizes, flag = [], jobs.lists.rated_flags
+
+    def count_and_flag(recs, train, test):
+        sizes.append(recs.count())
+        return flag(recs, train, test)
+
+    monkeypatch.setattr(jobs.lists, "rated_flags", count_and_flag)
+    paths = train, test, str(tmp_path / "recs"), str(tmp_path / "out")
+    report = jobs.release_recommender(spark, *paths, PARAMS, max_k=1)
+    assert_rows(report, [(1, 1, 0, 1, 1, 0, 1.0, False)])
+    assert max(sizes) < 40 * 100 / 10
