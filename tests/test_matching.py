@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfwise.functions import kernels
 from shelfwise.operators import matching
 from tests.linear_algebra import assert_best_lists
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, stage_metrics
 
 
 def table(spark, vectors):
@@ -85,3 +87,36 @@ def test_approximate_matches_reach_their_recall(spark, monkeypatch, scored_pairs
     tenth = np.sort(scores, axis=1)[:, -10]
     assert np.mean([score >= tenth[key] - 1e-9 for key, _, _, score in found]) >= 0.9
     assert sum(scored_pairs) < 0.2 * scores.size
+
+
+def test_a_few_long_items_in_all_directions_settle_every_query(spark, scored_pairs):
+    axes = np.vstack([np.eye(4), -np.eye(4)])
+    queries = random_vectors(30, seed=1)
+    items = random_vectors(80, seed=2) | {-1 - n: 1000 * axis for n, axis in enumerate(axes)}
+    found = matching.best_matches(table(spark, queries), table(spark, items), 1, block_size=8)
+    assert_best_lists(rows_of(found), queries, items, 1)
+    assert scored_pairs == [30 * 8]
+
+
+def test_long_lists_are_not_shuffled_entry_by_entry(spark):
+    queries, items = random_vectors(40, seed=7), random_vectors(400, seed=8)
+    with stage_metrics(spark) as stages:
+        found = rows_of(matching.best_matches(table(spark, queries), table(spark, items), 150, block_size=200))
+    assert_best_lists(found, queries, items, 150)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(found) / 5
+
+
+@pytest.mark.parametrize("k", [1, 7, 40])
+def test_a_tile_returns_only_what_beats_each_floor(monkeypatch, k):
+    monkeypatch.setattr(kernels, "ITEMS_PER_SLAB", 16)
+    queries, items = random_vectors(50, seed=9) | {50: np.zeros(4)}, random_vectors(300, seed=10)
+    floors = [[-np.inf, 0.5, 1e9][key % 3] for key in queries]
+    skips = [list(range(key, 300, 7)) for key in queries]
+    requests = pa.table({"id": list(queries), "features": list(queries.values()), "skip": skips, "floor": floors})
+    found = kernels.top_in_tile(requests, pa.table({"id": list(items), "features": list(items.values())}), k)
+    expected = {}
+    for key, vector in queries.items():
+        ranked = sorted((-vector @ other, item) for item, other in items.items() if item not in skips[key])
+        if best := [item for negated, item in ranked[:k] if -negated > floors[key]]:
+            expected[key] = best
+    assert dict(zip(found["id"].to_pylist(), found["match_ids"].to_pylist())) == expected
