@@ -11,7 +11,7 @@ import pytest
 from shelfwise.operators import graph, neighbours
 from shelfwise.queries.preparation import ratings_dense_core
 from shelfwise.queries.profiles import rating_graph_components
-from tests.support import assert_rows, dataset, frame, sql_rows
+from tests.support import assert_rows, dataset, frame, plan_of, sql_rows
 
 PAIRS = "user_id string, item_id string"
 LINKS_SQL = "SELECT user_id, item_id FROM ratings_raw"
@@ -101,3 +101,17 @@ def test_accounts_that_rated_everything_are_not_paired_up(spark, n):
     rows = spark.range(n * 100_000).selectExpr(f"id % {n} AS user_id", f"id div {n} AS item_id")
     found = neighbours.item_neighbours(rows, k=2).groupBy("neighbour_id", "n_common", "similarity").count()
     assert_rows(found, [(0, n, 1.0, 99_999), (1, n, 1.0, 99_999), (2, n, 1.0, 2)])
+
+
+def test_anchors_and_labels_are_chosen_without_sorting_the_links(spark, monkeypatch):
+    plans, lookup = [], graph.Lookup
+
+    def record_and_look_up(table, *arguments, **options):
+        if {"anchor", "label"} & set(table.columns):
+            plans.append(plan_of(table))
+        return lookup(table, *arguments, **options)
+
+    monkeypatch.setattr(graph, "Lookup", record_and_look_up)
+    rows = [(f"u{n}", item) for n in range(20) for item in ("hub", f"p{n % 7}")]
+    assert_rows(graph.components(frame(spark, rows, PAIRS)), brute_components(rows))
+    assert plans and not any("SortAggregate" in plan for plan in plans)
