@@ -177,3 +177,13 @@ def test_phrases_match_within_one_field_and_need_no_reviews_again(spark, tmp_pat
     for path, output in ((reviews, "first"), ("gone", "second")):
         found = jobs.search_phrases(spark, path, str(searches), str(tmp_path / "index"), str(tmp_path / output))
         assert_rows(found, [(0, "d-1", 5), (1, "d-1", 1), (3, "d-1", 1), (3, "d-2", 1)])
+
+
+def test_a_counting_task_does_not_grow_with_the_corpus(spark):
+    def most_counters(n_texts):
+        texts = spark.range(n_texts).selectExpr("id AS doc_id", "'red fox' AS text")
+        counts = tfidf.count_terms(texts, STOPWORDS).table
+        return max(n for _, n in rows_of(counts.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+
+    n_texts = 20_000 * spark.sparkContext.defaultParallelism
+    assert most_counters(3 * n_texts) < 1.5 * most_counters(n_texts)
