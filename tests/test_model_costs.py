@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from shelfwise.jobs import recommender
 from shelfwise.operators import als, tuning
+from shelfwise.operators.factor_model import AlsParams
 from tests.linear_algebra import planted_ratings
-from tests.support import frame, rows_of, scratch_folders
+from tests.support import frame, rows_of, scratch_folders, write_lines
 
 TRAIN, TEST = planted_ratings()
 
@@ -29,3 +31,17 @@ def test_a_grid_holds_two_large_models_at_most_and_leaves_no_files(spark, monkey
     assert sorted(row[:2] for row in rows_of(errors)) == [(2, 0.01), (2, 0.1), (2, 1.0)]
     assert max(held) <= 2
     assert scratch_folders(spark) <= before
+
+
+def test_only_the_encoded_ratings_are_kept_for_training(spark, tmp_path, monkeypatch):
+    train, before, held = als.train, scratch_folders(spark), []
+
+    def noted_train(*arguments):
+        held.extend(scratch_folders(spark) - before)
+        return train(*arguments)
+
+    monkeypatch.setattr(als, "train", noted_train)
+    export = write_lines(tmp_path / "ratings.csv", (f"u{n // 10},p{n % 13},{n % 5 + 1},{n}" for n in range(200)))
+    rates = recommender.run_end_to_end(spark, export, str(tmp_path / "invalid"), AlsParams(2, 1), candidates=5)
+    assert [row[1] for row in rows_of(rates)] == [200] * recommender.MAX_K
+    assert len(held) == 1
