@@ -120,3 +120,18 @@ def test_a_tile_returns_only_what_beats_each_floor(monkeypatch, k):
         if best := [item for negated, item in ranked[:k] if -negated > floors[key]]:
             expected[key] = best
     assert dict(zip(found["id"].to_pylist(), found["match_ids"].to_pylist())) == expected
+
+
+@pytest.mark.parametrize("block_size", [1000, 40, 12])
+def test_matches_beat_the_floors_that_queries_bring(spark, block_size):
+    queries, items = random_vectors(24, seed=11), random_vectors(60, seed=12)
+    floors, skip = [-np.inf, 2.0, 1e9], {(key, item) for key in queries for item in range(key % 5, 60, 5)}
+    asking = table(spark, queries).selectExpr("*", "array(NULL, 2D, 1e9D)[int(id % 3)] AS floor")
+    pairs = frame(spark, skip, "query bigint, item bigint")
+    found = rows_of(matching.best_matches(asking, table(spark, items), 20, pairs, block_size))
+    expected = []
+    for key, vector in queries.items():
+        ranked = sorted((-vector @ other, item) for item, other in items.items() if (key, item) not in skip)
+        best = [item for negated, item in ranked[:20] if -negated > floors[key % 3]]
+        expected += [(key, pos, item) for pos, item in enumerate(best, 1)]
+    assert sorted(row[:3] for row in found) == expected
