@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from shelfwise.functions import kernels
 from shelfwise.jobs import recommender
 from shelfwise.operators import als, tuning
 from shelfwise.operators.factor_model import AlsParams
@@ -45,3 +50,33 @@ def test_only_the_encoded_ratings_are_kept_for_training(spark, tmp_path, monkeyp
     rates = recommender.run_end_to_end(spark, export, str(tmp_path / "invalid"), AlsParams(2, 1), candidates=5)
     assert [row[1] for row in rows_of(rates)] == [200] * recommender.MAX_K
     assert len(held) == 1
+
+
+@pytest.mark.parametrize(
+    ("penalty", "confidence", "most_bytes"),
+    [(1.0, None, 5600), (0.01, None, 5600), (1e-6, None, 10_600), (1.0, 4.0, 5700)],
+)
+def test_reports_are_short_where_that_leaves_the_solution_exact(penalty, confidence, most_bytes):
+    n_users, n_items, rank, dice = 70, 120, 50, np.random.default_rng(0)
+    ridge, reports = kernels.Ridge(penalty, confidence), []
+    users = dice.random((3, n_users, rank), np.float32) / 4
+    ratings = dice.integers(1, 6, (3, n_users, n_items)).astype(float)
+    # The blocks are large, narrow and short, so that the first item hears from them in all forms.
+    shapes = [(n_users, n_items), (n_users, 1), (3, n_items)]
+    for block, (height, width) in enumerate(shapes):
+        common = {"block": block, "n_ratings": width, "partners": list(range(width)), "copies": [1] * width}
+        rows = pa.Table.from_pylist([{**common, "ratings": own[:width]} for own in ratings[block, :height]])
+        reports.append(ridge.report_block(rows, kernels.to_lists(users[block, :height]), most_listed=0))
+    assert sum(map(len, reports[0]["content"].to_pylist())) <= most_bytes * n_items
+
+    solved = kernels.to_matrix(ridge.solve_reports(pa.concat_tables(reports), rank)["features"])
+    everyone = np.vstack([users[block, :height] for block, (height, _) in enumerate(shapes)]).astype(float)
+    for item, found in enumerate(solved):
+        raters = [(block, slice(height)) for block, (height, width) in enumerate(shapes) if item < width]
+        x = np.vstack([users[own] for own in raters]).astype(float)
+        y = np.concatenate([ratings[own][:, item] for own in raters])
+        gram, right = x.T @ x, x.T @ y
+        if confidence:
+            gram, right = everyone.T @ everyone + (x.T * confidence * y) @ x, x.T @ (1 + confidence * y)
+        expected = np.linalg.solve(gram + penalty * len(y) * np.eye(rank), right)
+        assert np.linalg.norm(found - expected) < 1e-7 * np.linalg.norm(expected)
