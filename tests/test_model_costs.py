@@ -10,8 +10,9 @@ from shelfwise.functions import kernels
 from shelfwise.jobs import recommender
 from shelfwise.operators import als, tuning
 from shelfwise.operators.factor_model import AlsParams
+from shelfwise.sources.writers import write_split
 from tests.linear_algebra import planted_ratings
-from tests.support import frame, rows_of, scratch_folders, write_lines
+from tests.support import assert_rows, frame, rows_of, scratch_folders, stage_metrics, write_lines
 
 TRAIN, TEST = planted_ratings()
 
@@ -80,3 +81,16 @@ def test_reports_are_short_where_that_leaves_the_solution_exact(penalty, confide
             gram, right = everyone.T @ everyone + (x.T * confidence * y) @ x, x.T @ (1 + confidence * y)
         expected = np.linalg.solve(gram + penalty * len(y) * np.eye(rank), right)
         assert np.linalg.norm(found - expected) < 1e-7 * np.linalg.norm(expected)
+
+
+def test_saving_lists_shuffles_none_of_their_entries(spark, tmp_path):
+    n_users, length, params = 400, 180, AlsParams(2, 1)
+    ratings = spark.range(n_users).selectExpr("id AS user_id", "id % 200 AS item_id", "1 + id / 100 AS rating")
+    write_split(ratings, path := str(tmp_path / "ratings"))
+    moved = []
+    for k in (1, length):
+        with stage_metrics(spark) as stages:
+            saved = recommender.save_recommendations(spark, path, path, str(tmp_path / f"best-{k}"), params, k)
+        moved.append(sum(stage.shuffleWriteBytes() for stage in stages))
+    assert moved[1] - moved[0] < n_users * length
+    assert_rows(saved.where("user_id < 5"), rows_of(als.train(ratings, params).recommend(length).where("user_id < 5")))
