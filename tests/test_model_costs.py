@@ -12,7 +12,7 @@ from shelfwise.operators import als, tuning
 from shelfwise.operators.factor_model import AlsParams
 from shelfwise.sources.writers import write_split
 from tests.linear_algebra import planted_ratings
-from tests.support import assert_rows, frame, rows_of, scratch_folders, stage_metrics, write_lines
+from tests.support import assert_rows, frame, plan_of, rows_of, scratch_folders, stage_metrics, write_lines
 
 TRAIN, TEST = planted_ratings()
 
@@ -94,3 +94,12 @@ def test_saving_lists_shuffles_none_of_their_entries(spark, tmp_path):
         moved.append(sum(stage.shuffleWriteBytes() for stage in stages))
     assert moved[1] - moved[0] < n_users * length
     assert_rows(saved.where("user_id < 5"), rows_of(als.train(ratings, params).recommend(length).where("user_id < 5")))
+
+
+def test_the_reasons_of_ordinary_users_are_ranked_where_they_are_found(spark):
+    ratings = frame(spark, TRAIN, "ratings_train")
+    model = als.train(ratings, AlsParams(3, 1, 0.1))
+    explained = model.explain(model.recommend(2, seen=ratings), ratings, 3)
+    assert "Window" not in plan_of(explained)
+    rows = rows_of(explained.selectExpr("user_id", "pos", "-contribution", "rated_item_id", "reason_no"))
+    assert rows and sorted(rows) == sorted(rows, key=lambda row: (*row[:2], row[-1]))
