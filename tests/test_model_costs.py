@@ -11,7 +11,7 @@ from shelfwise.jobs import recommender
 from shelfwise.operators import als, tuning
 from shelfwise.operators.factor_model import AlsParams
 from shelfwise.sources.writers import write_split
-from tests.linear_algebra import planted_ratings
+from tests.linear_algebra import assert_same_vectors, planted_ratings, vectors_of
 from tests.support import assert_rows, frame, plan_of, rows_of, scratch_folders, stage_metrics, write_lines
 
 TRAIN, TEST = planted_ratings()
@@ -103,3 +103,13 @@ def test_the_reasons_of_ordinary_users_are_ranked_where_they_are_found(spark):
     assert "Window" not in plan_of(explained)
     rows = rows_of(explained.selectExpr("user_id", "pos", "-contribution", "rated_item_id", "reason_no"))
     assert rows and sorted(rows) == sorted(rows, key=lambda row: (*row[:2], row[-1]))
+
+
+def test_unique_pairs_give_the_same_model_without_being_shuffled_one_by_one(spark):
+    n_pairs, params = 6000, AlsParams(3, 2, 0.05, confidence=10.0)
+    picks = spark.range(0, n_pairs, 1, 2)
+    picks = picks.selectExpr("id div 30 AS user_id", "string(id % 47) AS item_id", "1 AS rating")
+    with stage_metrics(spark) as stages:
+        model = als.train(picks, params, unique_pairs=True)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < n_pairs / 10
+    assert_same_vectors(vectors_of(model.items.table), vectors_of(als.train(picks, params).items.table))
