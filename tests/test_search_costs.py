@@ -28,3 +28,11 @@ def test_a_large_batch_of_alerts_is_counted_in_many_tasks(spark, tmp_path, monke
         job.apply(job.prepare(frame(spark, lines, "review_json_lines")), 0)
     assert sorted(row[:2] for row in rows_of(job.read())) == [(n, n % 2) for n, _ in TEXTS]
     assert max(stage.numTasks() for stage in stages) >= len(TEXTS) / 3
+
+
+def test_coverage_takes_more_tasks_for_more_matches(spark, monkeypatch):
+    weights, searches = weights_and_searches(spark)
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 3)
+    with stage_metrics(spark) as stages:
+        assert sorted(rows_of(searches.coverage(weights))) == [(0, 1, 0, 60, 60), (1, 1, 0, 60, 60)]
+    assert max(stage.numTasks() for stage in stages) >= len(TEXTS) / 3
