@@ -36,3 +36,11 @@ def test_coverage_takes_more_tasks_for_more_matches(spark, monkeypatch):
     with stage_metrics(spark) as stages:
         assert sorted(rows_of(searches.coverage(weights))) == [(0, 1, 0, 60, 60), (1, 1, 0, 60, 60)]
     assert max(stage.numTasks() for stage in stages) >= len(TEXTS) / 3
+
+
+def test_scoring_takes_more_tasks_for_more_matches(spark, monkeypatch):
+    weights, searches = weights_and_searches(spark)
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 3)
+    with stage_metrics(spark) as stages:
+        assert sorted(row[:3] for row in rows_of(searches.best_documents(weights, 1))) == [(0, 1, 0), (1, 1, 1)]
+    assert max(stage.numTasks() for stage in stages) >= len(TEXTS) / 3
