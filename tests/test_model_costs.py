@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.functions import kernels
+from shelfwise.functions import bundles, kernels
 from shelfwise.jobs import recommender
-from shelfwise.operators import als, tuning
+from shelfwise.operators import als, least_squares, tuning
 from shelfwise.operators.factor_model import AlsParams
+from shelfwise.plans.skew import HOT_KEY_SETTING
 from shelfwise.sources.writers import write_split
 from tests.linear_algebra import assert_same_vectors, planted_ratings, vectors_of
-from tests.support import assert_rows, frame, plan_of, rows_of, scratch_folders, stage_metrics, write_lines
+from tests.support import assert_rows, frame, plan_of, rows_of, scratch_folders, settings, stage_metrics, write_lines
 
 TRAIN, TEST = planted_ratings()
 
@@ -113,3 +114,39 @@ def test_unique_pairs_give_the_same_model_without_being_shuffled_one_by_one(spar
         model = als.train(picks, params, unique_pairs=True)
     assert max(stage.shuffleWriteRecords() for stage in stages) < n_pairs / 10
     assert_same_vectors(vectors_of(model.items.table), vectors_of(als.train(picks, params).items.table))
+
+
+def test_rare_items_share_the_vectors_of_their_raters(spark):
+    n_pairs, rank = 9000, 50
+    ratings = spark.range(n_pairs).selectExpr(
+        "id div 30 AS user_id", "pmod(xxhash64(id), 450) AS item_id", "double(pmod(xxhash64(1, id), 5)) AS rating"
+    )
+    trainer, moved = als.Trainer(ratings), []
+    for iterations in (1, 3):
+        with stage_metrics(spark) as stages:
+            trainer.fit(AlsParams(rank, iterations, penalty=0.1))
+        moved.append(sum(stage.shuffleWriteBytes() for stage in stages))
+    assert (moved[1] - moved[0]) / 2 < 4 * rank * n_pairs / 5
+
+
+@pytest.mark.parametrize("width", [4, 8])
+def test_bundles_keep_every_bit(width):
+    vectors = np.frombuffer(np.random.default_rng(0).bytes(7000 * width), f"f{width}").reshape(1000, 7)
+    found, starts = bundles.unbundle([pa.py_buffer(bundles.bundle(part)) for part in np.split(vectors, [1, 600])])
+    assert (found.shape, found.tobytes(), starts.tolist()) == (vectors.shape, vectors.tobytes(), [0, 1, 600])
+
+
+@pytest.mark.parametrize("confidence", [None, 4.0])
+def test_the_plan_for_many_ratings_gives_the_same_model(spark, monkeypatch, confidence):
+    bulk = [(7, n, n % 4 + 1.0) for n in range(130)]
+    ratings = frame(spark, TRAIN + bulk, "ratings_train")
+    ratings = ratings.selectExpr("user_id", "string(item_id) AS item_id", "abs(rating) AS rating")
+    params = AlsParams(6, 2, 0.1, confidence)
+    expected = als.train(ratings, params)
+    for name, value in {"BUNDLED_FROM_PAIRS": 0, "REPORTED_VECTORS_PER_TASK": 200, "IDS_PER_BLOCK": 4}.items():
+        monkeypatch.setattr(least_squares, name, value)
+    monkeypatch.setattr(kernels, "BUNDLE_BYTES", 200)
+    with settings(spark, {HOT_KEY_SETTING: "50"}):
+        found = als.train(ratings, params)
+    assert_same_vectors(vectors_of(found.users.table), vectors_of(expected.users.table))
+    assert_same_vectors(vectors_of(found.items.table), vectors_of(expected.items.table))
