@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfwise.functions import bundles, kernels
+from shelfwise.functions.vectors import random_vector
 from shelfwise.jobs import recommender
 from shelfwise.operators import als, least_squares, tuning
-from shelfwise.operators.factor_model import AlsParams
+from shelfwise.operators.factor_model import AlsParams, FactorModel, ModelStore, predict_in_blocks
 from shelfwise.plans.skew import HOT_KEY_SETTING
 from shelfwise.sources.writers import write_split
 from tests.linear_algebra import assert_same_vectors, planted_ratings, vectors_of
@@ -150,3 +153,32 @@ def test_the_plan_for_many_ratings_gives_the_same_model(spark, monkeypatch, conf
         found = als.train(ratings, params)
     assert_same_vectors(vectors_of(found.users.table), vectors_of(expected.users.table))
     assert_same_vectors(vectors_of(found.items.table), vectors_of(expected.items.table))
+
+
+@pytest.mark.parametrize(("id_type", "most_moves"), [("bigint", 1.7), ("int", 3)])
+def test_predicting_for_all_users_moves_their_vectors_once(spark, id_type, most_moves):
+    n_users, rank = 10_000, 50
+    users, items = (
+        spark.range(n).selectExpr("id", "1 AS n_ratings").withColumn("features", random_vector("id", rank, n))
+        for n in (n_users, 10)
+    )
+    model = FactorModel.of(users, items, AlsParams(rank))
+    pairs = spark.range(5, n_users + 5).selectExpr(f"{id_type}(nullif(id, 9)) AS user_id", "id % 11 AS item_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stage_metrics(spark) as stages:
+        found = rows_of(predict_in_blocks(pairs, {"prediction": model}, for_all_users=True))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < most_moves * 4 * rank * n_users
+    assert Counter(found) == Counter(rows_of(model.predict(pairs)))
+
+
+def test_a_training_curve_shuffles_its_ratings_once_for_all_points(spark, tmp_path):
+    n_test, params, passes = 20_000, AlsParams(3, 3, 0.1), []
+    train = frame(spark, TRAIN, "ratings_train")
+    test = frame(spark, TEST * (n_test // len(TEST)), "ratings_test")
+    for every in (3, 1):
+        store = ModelStore(spark, str(tmp_path / str(every)))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stage_metrics(spark) as stages:
+            curve = sorted(rows_of(tuning.training_curve(train, test, store, params, every).drop("mean_cost")))
+        passes.append(sum(stage.shuffleWriteRecords() > n_test / 2 for stage in stages))
+    assert passes[0] == passes[1]
+    for point, number in zip(curve, store.numbers(), strict=True):
+        assert_rows(tuning.model_errors(store.load(number), train, test).drop("n_test"), [point[1:]])
