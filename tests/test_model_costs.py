@@ -132,6 +132,68 @@ def test_rare_items_share_the_vectors_of_their_raters(spark):
     assert (moved[1] - moved[0]) / 2 < 4 * rank * n_pairs / 5
 
 
+@pytest.fixture
+def many_blocks(monkeypatch):
+    """A few hundred users get the plan for many ratings."""
+    monkeypatch.setattr(least_squares, "BUNDLED_FROM_PAIRS", 0)
+    monkeypatch.setattr(least_squares, "IDS_PER_BLOCK", 100)
+
+
+def laid_out(ratings):
+    pairs = least_squares.merge_repeats(ratings.selectExpr("user_id", "item_id", "3D AS rating"))
+    users = least_squares.Side(pairs, "user_id", "item_id", for_reports=True)
+    items = least_squares.Partners(pairs, "item_id", users)
+    start = users.ids.withColumn("features", random_vector("id", 50, 0))
+    return items, users.reports(start, items.n_homes, 0.1)
+
+
+def test_starting_vectors_are_not_shuffled(spark):
+    n_users, rank = 5000, 50
+    trainer = als.Trainer(spark.range(n_users).selectExpr("id AS user_id", "id % 3 AS item_id", "4D AS rating"))
+    with stage_metrics(spark) as stages:
+        trainer.fit(AlsParams(rank, iterations=1))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 4 * rank * n_users / 10
+
+
+def test_the_raters_of_a_rare_item_share_a_block(spark, many_blocks):
+    items, reports = laid_out(spark.range(400).selectExpr("id AS user_id", "explode(array(-1, id div 5)) AS item_id"))
+    n_blocks = dict(rows_of(items.solve(reports, 50, 0.1).selectExpr("id", "size(feeds)")))
+    assert n_blocks.pop(-1) > 1
+    assert n_blocks == dict.fromkeys(range(80), 1)
+
+
+def test_heavy_raters_of_the_same_items_stay_apart(spark, many_blocks):
+    heavy = spark.range(40 * 600).selectExpr("id % 40 AS user_id", "id div 40 AS item_id")
+    _, reports = laid_out(heavy.union(spark.range(40, 400).selectExpr("id", "-1")))
+    assert reports.where("id = 0").count() > 1
+
+
+def test_shared_vectors_are_copied_to_no_more_tasks_than_they_fill(spark, many_blocks, monkeypatch):
+    n_users, n_rated, room = 400, 20, 250
+    monkeypatch.setattr(least_squares, "REPORTED_VECTORS_PER_TASK", room)
+    ratings = spark.range(n_users * n_rated)
+    items, reports = laid_out(ratings.selectExpr(f"id div {n_rated} AS user_id", "pmod(xxhash64(id), 2000) AS item_id"))
+    held = Counter()
+    for home, content in rows_of(reports.where(f"form = {kernels.BUNDLED}").select("home", "content")):
+        held[home] += len(bundles.unbundle([pa.py_buffer(content)])[0])
+    assert 0.9 * room < held.total() / items.n_homes < 1.05 * room
+
+
+@pytest.mark.parametrize("is_resumed", [False, True])
+def test_placing_users_by_their_items_gives_the_same_model(spark, request, is_resumed):
+    ratings = spark.range(4000).selectExpr(
+        "id div 10 AS user_id", "pmod(xxhash64(id), if(id % 2 = 0, 5, 500)) AS item_id", "id % 7 / 2 AS rating"
+    )
+    params = AlsParams(6, 2, 0.1)
+    expected = als.train(ratings, params)
+    request.getfixturevalue("many_blocks")
+    trainer = als.Trainer(ratings)
+    found = trainer.resume(trainer.untrained(params), params.iterations) if is_resumed else trainer.fit(params)
+    assert_rows(found.vectors().drop("features"), rows_of(expected.vectors().drop("features")))
+    assert_same_vectors(vectors_of(found.users.table), vectors_of(expected.users.table))
+    assert_same_vectors(vectors_of(found.items.table), vectors_of(expected.items.table))
+
+
 @pytest.mark.parametrize("width", [4, 8])
 def test_bundles_keep_every_bit(width):
     vectors = np.frombuffer(np.random.default_rng(0).bytes(7000 * width), f"f{width}").reshape(1000, 7)
