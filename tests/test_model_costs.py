@@ -244,3 +244,29 @@ def test_a_training_curve_shuffles_its_ratings_once_for_all_points(spark, tmp_pa
     assert passes[0] == passes[1]
     for point, number in zip(curve, store.numbers(), strict=True):
         assert_rows(tuning.model_errors(store.load(number), train, test).drop("n_test"), [point[1:]])
+
+
+def block_of_rare_items(n_users, n_items, n_rated):
+    dice = np.random.default_rng(0)
+    rated = np.array([dice.choice(n_items, n_rated, replace=False) for _ in range(n_users)])
+    ratings = dice.integers(1, 6, rated.shape).astype(float)
+    lists = {"partners": rated, "ratings": ratings, "copies": np.ones_like(rated)}
+    columns = {name: kernels.to_lists(cells) for name, cells in lists.items()}
+    rows = pa.table({"block": [0] * n_users, "n_ratings": [n_rated] * n_users, **columns})
+    return rows, dice.random((n_users, 50), np.float32), rated, ratings
+
+
+def test_a_report_of_many_bundles_holds_each_vector_once(monkeypatch):
+    monkeypatch.setattr(kernels, "BUNDLE_BYTES", 10_000)
+    ridge, (rows, users, rated, ratings) = kernels.Ridge(0.1), block_of_rare_items(400, 500, 20)
+    halves = [(rows[part], kernels.to_lists(users[part])) for part in (slice(200), slice(200, None))]
+    reports = pa.concat_tables(ridge.report_block(*half, 0, is_rest=bool(n)) for n, half in enumerate(halves))
+    sent = [content.as_buffer() for content in reports.filter(reports["form"].to_numpy() == kernels.BUNDLED)["content"]]
+    assert len(bundles.unbundle(sent)[0]) == len(users)
+    assert max(map(len, sent)) <= kernels.BUNDLE_BYTES
+
+    arrived = reports.take(np.random.default_rng(1).permutation(reports.num_rows))
+    for item, found in enumerate(kernels.to_matrix(ridge.solve_reports(arrived, 50)["features"])):
+        x, y = users[(rated == item).any(axis=1)].astype(float), ratings[rated == item]
+        expected = np.linalg.solve(x.T @ x + ridge.penalty * len(y) * np.eye(50), x.T @ y)
+        assert np.linalg.norm(found - expected) < 1e-7 * np.linalg.norm(expected)
