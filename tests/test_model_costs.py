@@ -270,3 +270,11 @@ def test_a_report_of_many_bundles_holds_each_vector_once(monkeypatch):
         x, y = users[(rated == item).any(axis=1)].astype(float), ratings[rated == item]
         expected = np.linalg.solve(x.T @ x + ridge.penalty * len(y) * np.eye(50), x.T @ y)
         assert np.linalg.norm(found - expected) < 1e-7 * np.linalg.norm(expected)
+
+
+def test_a_listed_rating_takes_few_bytes_beside_its_vector():
+    rows, users, rated, _ = block_of_rare_items(3000, 2000, 20)
+    reports = kernels.Ridge(0.1).report_block(rows, kernels.to_lists(users), most_listed=0)
+    is_listing = ~np.isin(reports["form"].to_numpy(), (kernels.BUNDLED, kernels.SUMMED, kernels.PACKED))
+    shuffled = pa.compress(b"".join(reports["content"].filter(is_listing).to_pylist()), "lz4")
+    assert len(shuffled) < 3 * rated.size
