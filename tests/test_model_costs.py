@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.functions import bundles, kernels
-from shelfwise.functions.vectors import random_vector
+from shelfwise.functions.vectors import random_vector, with_unit_length
 from shelfwise.jobs import recommender
-from shelfwise.operators import als, least_squares, tuning
+from shelfwise.operators import als, least_squares, matching, tuning
 from shelfwise.operators.factor_model import AlsParams, FactorModel, ModelStore, predict_in_blocks
 from shelfwise.plans.skew import HOT_KEY_SETTING
 from shelfwise.sources.writers import write_split
@@ -278,3 +279,33 @@ def test_a_listed_rating_takes_few_bytes_beside_its_vector():
     is_listing = ~np.isin(reports["form"].to_numpy(), (kernels.BUNDLED, kernels.SUMMED, kernels.PACKED))
     shuffled = pa.compress(b"".join(reports["content"].filter(is_listing).to_pylist()), "lz4")
     assert len(shuffled) < 3 * rated.size
+
+
+def random_model(spark, n_users, n_items, rank=50):
+    users, items = (
+        spark.range(n).selectExpr("id", "1L AS n_ratings").withColumn("features", random_vector("id", rank, n))
+        for n in (n_users, n_items)
+    )
+    return FactorModel.of(users, items, AlsParams(rank))
+
+
+def shuffled_bytes(stages):
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_similar_items_move_their_vectors_in_single_precision(spark):
+    model = random_model(spark, 1, 2000)
+    directions = with_unit_length(model.items.table)
+    with stage_metrics(spark) as in_doubles:
+        expected = rows_of(matching.best_matches(directions, directions, 3, skip=directions.select("id", "id")))
+    with stage_metrics(spark) as stages:
+        found = rows_of(model.similar_items(3))
+    assert shuffled_bytes(stages) < 0.6 * shuffled_bytes(in_doubles)
+    assert sorted(found) == sorted(expected)
+
+
+def test_divided_vectors_find_the_same_matches_in_many_blocks(spark):
+    items = random_model(spark, 1, 60, rank=3).items.table.withColumn("divisor", F.expr("0.1D + id % 4 / 5"))
+    divided = items.selectExpr("id", "transform(features, x -> x / divisor) AS features")
+    expected = rows_of(matching.best_matches(divided, divided, 25))
+    assert_rows(matching.best_matches(items, items, 25, block_size=20), expected)
