@@ -309,3 +309,12 @@ def test_divided_vectors_find_the_same_matches_in_many_blocks(spark):
     divided = items.selectExpr("id", "transform(features, x -> x / divisor) AS features")
     expected = rows_of(matching.best_matches(divided, divided, 25))
     assert_rows(matching.best_matches(items, items, 25, block_size=20), expected)
+
+
+def test_approximate_lists_shuffle_a_user_vector_twice(spark):
+    n_users = 20_000
+    model = random_model(spark, n_users, 4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), stage_metrics(spark) as stages:
+        found = rows_of(model.recommend_approximately(4))
+    assert shuffled_bytes(stages) < 3.5 * 4 * model.params.rank * n_users
+    assert_rows(found, rows_of(model.recommend(4)))
