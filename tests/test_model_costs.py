@@ -318,3 +318,13 @@ def test_approximate_lists_shuffle_a_user_vector_twice(spark):
         found = rows_of(model.recommend_approximately(4))
     assert shuffled_bytes(stages) < 3.5 * 4 * model.params.rank * n_users
     assert_rows(found, rows_of(model.recommend(4)))
+
+
+def test_folding_in_shuffles_no_ratings_of_known_users_while_their_ids_fit_a_broadcast(spark, tmp_path):
+    n_ratings, store = 30_000, ModelStore(spark, str(tmp_path))
+    model = store.load(store.save(random_model(spark, 1000, 900)))
+    ratings = spark.range(n_ratings).selectExpr("id % 1002 AS user_id", "id % 899 AS item_id", "4D AS rating")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), stage_metrics(spark) as stages:
+        found = rows_of(model.fold_in(ratings).drop("features"))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < n_ratings / 10
+    assert sorted(found) == [(1000, 29), (1001, 29)]
