@@ -328,3 +328,13 @@ def test_folding_in_shuffles_no_ratings_of_known_users_while_their_ids_fit_a_bro
         found = rows_of(model.fold_in(ratings).drop("features"))
     assert max(stage.shuffleWriteRecords() for stage in stages) < n_ratings / 10
     assert sorted(found) == [(1000, 29), (1001, 29)]
+
+
+def test_predicting_for_most_users_moves_their_vectors_once(spark):
+    n_users = 10_000
+    model = random_model(spark, n_users, 10)
+    pairs = spark.range(1000, n_users + 5).selectExpr("nullif(id, 2000) AS user_id", "id % 11 AS item_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stage_metrics(spark) as stages:
+        found = rows_of(model.predict(pairs))
+    assert shuffled_bytes(stages) < 1.7 * 4 * model.params.rank * n_users
+    assert Counter(found) == Counter(rows_of(model.predict(pairs)))
