@@ -338,3 +338,12 @@ def test_predicting_for_most_users_moves_their_vectors_once(spark):
         found = rows_of(model.predict(pairs))
     assert shuffled_bytes(stages) < 1.7 * 4 * model.params.rank * n_users
     assert Counter(found) == Counter(rows_of(model.predict(pairs)))
+
+
+def test_scattered_ratings_are_shuffled_one_by_one_only_once(spark):
+    n_ratings, n_users = 80_000, 10_000
+    ratings = spark.range(0, n_ratings, 1, 8)
+    ratings = ratings.selectExpr(f"id % {n_users} AS user_id", f"id div {n_users} AS item_id", "4D AS rating")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), stage_metrics(spark) as stages:
+        als.Trainer(ratings)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * (n_ratings + n_users)
